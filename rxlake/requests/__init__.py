@@ -1,0 +1 @@
+"""Requests from operators, applied in order to lots, drafted orders and reorder policies."""

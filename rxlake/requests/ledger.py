@@ -1,0 +1,166 @@
+"""The guarded ledger: applying stock requests to lots in order, without ever overselling.
+
+Whether a request is accepted depends on the stock that the earlier ones left, so no sum or window
+expresses it. Each lot's requests are scanned in order, and lots are spread over the cluster.
+
+A lot with too many requests for one task is cut into slices that are scanned side by side, each
+from a predicted opening state. The predictions are revised from the results until they no longer
+change, and then every slice has started exactly where the one before it ended. Each pass settles at
+least one more slice; usually a few settle all, because away from zero the stock is a running sum,
+and near zero it soon stops depending on where it began.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.events.domains import LOT
+from rxlake.operators.frames import summarize, union_all
+from rxlake.operators.scan import Step, scan_groups
+from rxlake.operators.skew import SLICE, find_hot_groups
+from rxlake.requests.stock_rules import ADJUSTED, RECEIVED, RETRY_WINDOW_MICROS
+from rxlake.storage.scratch import materialize
+
+ACCEPTED, REPLAYED = "accepted", "replayed"
+UNKNOWN_LOT, INSUFFICIENT_STOCK = "unknown_lot", "insufficient_stock"
+IS_ACCEPTED = f"outcome = '{ACCEPTED}'"
+
+REQUEST_ORDER = ("received_at", "request_id")
+
+_FINAL_STOCK = f"(max(struct(received_at, request_id, on_hand_after)) FILTER (WHERE {IS_ACCEPTED})).on_hand_after"
+_LOT_COLUMNS = ", ".join(LOT)
+
+
+def apply_requests(requests: DataFrame) -> DataFrame:
+    """Add ``outcome`` and, where accepted, ``on_hand_after`` to well-formed stock requests."""
+    groups = find_hot_groups(requests, LOT)
+    outcomes = _scan(groups.ordinary, LOT)
+    if groups.hot is None:
+        return outcomes
+    return outcomes.unionByName(_settle(groups.hot_slices(REQUEST_ORDER)))
+
+
+def lot_ledger(outcomes: DataFrame) -> DataFrame:
+    """Every lot that a receipt has created, with its final stock and its request counts."""
+    lots = summarize(
+        outcomes,
+        LOT,
+        quantity_on_hand=_FINAL_STOCK,
+        expiry_date=f"(min(struct(received_at, request_id, expiry_date)) FILTER (WHERE {IS_ACCEPTED})).expiry_date",
+        last_received_at=f"max(received_at) FILTER (WHERE {IS_ACCEPTED} AND route = '{RECEIVED}')",
+        accepted_requests=f"count_if({IS_ACCEPTED})",
+        refused_requests=f"count_if(outcome IN ('{UNKNOWN_LOT}', '{INSUFFICIENT_STOCK}'))",
+    )
+    return lots.where("accepted_requests > 0")
+
+
+def opening_entries(earlier_outcomes: DataFrame) -> DataFrame:
+    """Entries that put each lot into the state it had at the time in its column ``resume_at``.
+
+    A state is written as receipts without a request_id: one of the whole stock, and one of nothing
+    for each key that is still within its retry window. The ledger needs no other way to resume.
+    """
+    accepted = earlier_outcomes.where(IS_ACCEPTED)
+    stock = summarize(accepted, LOT, received_at="max(resume_at)", quantity_delta=_FINAL_STOCK)
+    recent = f"retry_key IS NOT NULL AND unix_micros(resume_at) - unix_micros(received_at) <= {RETRY_WINDOW_MICROS}"
+    return _as_receipts(stock, accepted.where(recent).select(*LOT, "received_at", "retry_key"))
+
+
+def _as_receipts(stock: DataFrame, keys: DataFrame) -> DataFrame:
+    entries = union_all([stock, keys.selectExpr("*", "0L AS quantity_delta")])
+    return entries.withColumn("route", F.lit(RECEIVED))
+
+
+def _new_lot() -> Step:
+    stock = None
+    accepted_at = {}
+
+    def apply(route: str, delta: int, key: str | None, micros: int) -> tuple[str, int | None]:
+        nonlocal stock
+        if key in accepted_at and micros - accepted_at[key] <= RETRY_WINDOW_MICROS:
+            return REPLAYED, None
+        if stock is None and route != RECEIVED:
+            return UNKNOWN_LOT, None
+        remaining = (stock or 0) + delta
+        if remaining < 0 and route != ADJUSTED:
+            return INSUFFICIENT_STOCK, None
+        stock = max(remaining, 0)
+        if key is not None:
+            accepted_at[key] = micros
+        return ACCEPTED, stock
+
+    return apply
+
+
+def _scan(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    timed = requests.withColumn("_micros", F.unix_micros("received_at"))
+    inputs = ["route", "quantity_delta", "retry_key", "_micros"]
+    scanned = scan_groups(timed, keys, REQUEST_ORDER, _new_lot, inputs, "outcome string, on_hand_after bigint")
+    return scanned.drop("_micros")
+
+
+def _settle(slices: DataFrame) -> DataFrame:
+    requests = slices.withColumn("_carried", F.lit(False))
+    all_accepted = requests.selectExpr("*", f"'{ACCEPTED}' AS outcome", "bigint(NULL) AS on_hand_after")
+    carried = materialize(_carried_entries(all_accepted))
+    while True:
+        outcomes = materialize(_scan(union_all([requests, carried]), [*LOT, SLICE]))
+        revised = materialize(_carried_entries(outcomes))
+        if _same_rows(revised, carried):
+            return outcomes.where("NOT _carried").drop("_carried", SLICE)
+        carried = revised
+
+
+def _carried_entries(outcomes: DataFrame) -> DataFrame:
+    """Each slice's opening state as the slices before it imply; exact if these were scanned from exact states."""
+    return _as_receipts(_opening_stock(outcomes), _open_keys(outcomes)).withColumn("_carried", F.lit(True))
+
+
+def _opening_stock(outcomes: DataFrame) -> DataFrame:
+    """Predict each slice's opening stock, taking a slice to map stock x to max(floor, x + change).
+
+    The floor is the slice's last closing stock if it ran out on the way, and else 0. Such maps
+    compose into a running sum and a running maximum, so one correction reaches all later slices.
+    """
+    ran_out = f"bool_or(outcome = '{INSUFFICIENT_STOCK}' OR (route = '{ADJUSTED}' AND on_hand_after = 0))"
+    effective = f"NOT _carried AND outcome IN ('{ACCEPTED}', '{INSUFFICIENT_STOCK}')"
+    slices = summarize(
+        outcomes,
+        [*LOT, SLICE],
+        received_at="min(received_at) FILTER (WHERE NOT _carried)",
+        stocked=f"bool_or(NOT _carried AND route = '{RECEIVED}')",
+        change=f"coalesce(sum(quantity_delta) FILTER (WHERE {effective}), 0)",
+        floor=f"IF({ran_out}, {_FINAL_STOCK}, 0)",
+    )
+    so_far = f"OVER (PARTITION BY {_LOT_COLUMNS} ORDER BY {SLICE})"
+    before = f"OVER (PARTITION BY {_LOT_COLUMNS} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    openings = slices.selectExpr("*", f"floor - sum(change) {so_far} AS lift").selectExpr(
+        *LOT,
+        SLICE,
+        "received_at",
+        f"sum(change) {before} + greatest(max(lift) {before}, 0) AS quantity_delta",
+        f"bool_or(stocked) {before} AS lot_exists",
+    )
+    return openings.where("lot_exists").drop("lot_exists")
+
+
+def _open_keys(outcomes: DataFrame) -> DataFrame:
+    """The keys that a slice uses while an acceptance in an earlier slice still covers them."""
+    uses = summarize(
+        outcomes.where("NOT _carried AND retry_key IS NOT NULL"),
+        [*LOT, "retry_key", SLICE],
+        first_use="min(received_at)",
+        last_accepted=f"max(received_at) FILTER (WHERE {IS_ACCEPTED})",
+    )
+    earlier_slices = f"ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    accepted_before = f"max(last_accepted) OVER (PARTITION BY {_LOT_COLUMNS}, retry_key {earlier_slices})"
+    covered = uses.selectExpr("*", f"{accepted_before} AS received_at").where(
+        f"unix_micros(first_use) - unix_micros(received_at) <= {RETRY_WINDOW_MICROS}"
+    )
+    return covered.select(*LOT, SLICE, "received_at", "retry_key")
+
+
+def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+    sides = union_all([left.selectExpr("*", "1 AS _side"), right.selectExpr("*", "-1 AS _side")])
+    return summarize(sides, left.columns, surplus="sum(_side)").where("surplus <> 0").isEmpty()

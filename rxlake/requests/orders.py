@@ -1,0 +1,155 @@
+"""Moving drafted orders through approval, sending and receipt, or cancelling them.
+
+    DRAFT -> APPROVED -> SENT -> RECEIVED
+    DRAFT or APPROVED -> CANCELLED
+
+No state is ever re-entered, so the request that makes a move is simply the first of its route
+after the previous move. That takes three minimums per order, and no request-by-request replay.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.events.domains import PAIR, STOCK_RECEIVED
+from rxlake.functions.text import sql_list
+from rxlake.functions.times import utc_iso_text
+from rxlake.operators.frames import summarize, union_all
+from rxlake.operators.skew import with_group_aggregates
+from rxlake.requests import outbox
+from rxlake.storage.lake import Lake
+from rxlake.storage.versioned import TableSpec
+from rxlake.warehouse.reorder import DRAFTED_ORDERS
+
+
+class Move(NamedTuple):
+    """A route, the status it leads to, and the answer it gets when the order is in the wrong state."""
+
+    route: str
+    status: str
+    refusal: str
+
+    @property
+    def result(self) -> str:
+        """The answer when the move is made."""
+        return self.status.lower()
+
+
+APPROVE = Move("order_approve", "APPROVED", "not_found_or_wrong_state")
+SEND = Move("order_send", "SENT", "not_found_or_not_approved")
+RECEIVE = Move("order_receive", "RECEIVED", "not_found_or_not_sent")
+CANCEL = Move("order_cancel", "CANCELLED", "not_found_or_already_terminal")
+MOVES = (APPROVE, SEND, RECEIVE, CANCEL)
+
+ORDER_REQUEST_COLUMNS = ("request_id", "po_id", "route", "received_at", "operator_name")
+ORDER_OUTCOMES = TableSpec(
+    "requests/order_outcomes",
+    ("request_id",),
+    """request_id bigint, po_id string, route string, received_at timestamp, operator_name string,
+       applied boolean, result string, status_after string""",
+)
+RECEIPT_MESSAGES = TableSpec("outbox/order_receipts", ("po_id",), f"po_id string, {outbox.MESSAGE_SCHEMA}")
+
+
+def order_requests(requests: DataFrame) -> DataFrame:
+    """The requests of the four order routes."""
+    return requests.where(f"route IN {sql_list(move.route for move in MOVES)}").select(*ORDER_REQUEST_COLUMNS)
+
+
+def _first(move: Move, possible: str) -> Column:
+    return F.expr(f"min(IF(route = '{move.route}' AND ({possible}), place, NULL))")
+
+
+def order_outcomes(orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each order request, in order of arrival, starting from the orders' stored status."""
+    timeline = union_all(
+        [
+            requests.selectExpr("*", "struct(received_at, request_id) AS place"),
+            orders.select("po_id", "status"),
+        ]
+    )
+    not_cancelled = "(first_cancel IS NULL OR place < first_cancel)"
+    moves = with_group_aggregates(
+        timeline,
+        ["po_id"],
+        {"stored": F.max("status"), "first_cancel": _first(CANCEL, "true")},
+        {APPROVE.result: _first(APPROVE, f"stored = 'DRAFT' AND {not_cancelled}")},
+        {SEND.result: _first(SEND, f"(stored = 'APPROVED' OR place > approved) AND {not_cancelled}")},
+        {RECEIVE.result: _first(RECEIVE, "stored = 'SENT' OR place > sent")},
+    ).selectExpr("*", f"IF(stored IN ('DRAFT', 'APPROVED') AND sent IS NULL, first_cancel, NULL) AS {CANCEL.result}")
+
+    applied = " OR ".join(f"place <=> {move.result}" for move in MOVES)
+    results = " ".join(f"WHEN '{move.route}' THEN IF(applied, '{move.result}', '{move.refusal}')" for move in MOVES)
+    statuses = " ".join(f"WHEN place >= {move.result} THEN '{move.status}'" for move in reversed(MOVES))
+    return moves.where("request_id IS NOT NULL").selectExpr(
+        *ORDER_REQUEST_COLUMNS,
+        f"{applied} AS applied",
+        f"CASE route {results} END AS result",
+        f"CASE {statuses} ELSE stored END AS status_after",
+    )
+
+
+def apply_outcomes(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The orders with the status, times and approver that their moves set, and their request counts.
+
+    Applying the same outcomes again changes nothing.
+    """
+    progress = summarize(
+        outcomes,
+        ["po_id"],
+        **{move.result: f"max(received_at) FILTER (WHERE result = '{move.result}')" for move in MOVES},
+        approver=f"max({outbox.OPERATOR}) FILTER (WHERE result = '{APPROVE.result}')",
+        applied_requests="count_if(applied)",
+        refused_requests="count_if(NOT applied)",
+    )
+    statuses = " ".join(f"WHEN {move.result} IS NOT NULL THEN '{move.status}'" for move in reversed(MOVES))
+    updates = {
+        "status": f"CASE {statuses} ELSE status END",
+        "approved_at": "coalesce(approved, approved_at)",
+        "approved_by": "coalesce(approver, approved_by)",
+        "sent_at": "coalesce(sent, sent_at)",
+        "received_at": "coalesce(received, received_at)",
+    }
+    return orders.join(progress, "po_id", "left").selectExpr(
+        *(f"{updates.get(name, name)} AS {name}" for name in orders.columns),
+        "coalesce(applied_requests, 0) AS applied_requests",
+        "coalesce(refused_requests, 0) AS refused_requests",
+    )
+
+
+def receipt_messages(orders: DataFrame, outcomes: DataFrame, id_seed: str = outbox.DEFAULT_ID_SEED) -> DataFrame:
+    """A stock receipt for each order that a request moved to RECEIVED.
+
+    An order knows no expiry date, so silver holds these events in quarantine until they are sent
+    again with one.
+    """
+    receipts = outcomes.where(f"result = '{RECEIVE.result}'").select(
+        "po_id",
+        outbox.event_id(id_seed, "'po_received:' || po_id").alias("event_id"),
+        utc_iso_text("received_at").alias("event_time"),
+        F.expr(f"{outbox.OPERATOR} AS producer"),
+    )
+    goods = orders.selectExpr(
+        "po_id",
+        f"'{STOCK_RECEIVED}' AS event_type",
+        *PAIR,
+        "'PO-' || upper(left(po_id, 8)) AS batch_number",
+        "ordered_quantity AS quantity_delta",
+        "supplier_id",
+    )
+    return outbox.to_messages(receipts.join(goods, "po_id"), "po_id")
+
+
+def run_order_requests(lake: Lake, earlier_orders: DataFrame, requests: DataFrame) -> None:
+    """Answer the requests that have no stored outcome yet, then update the lake's drafted orders.
+
+    The outcomes are stored first and the orders follow from them, so a run that stops between the
+    two writes is completed by the next, and no request is applied twice.
+    """
+    order_table, outcome_table = lake.table(DRAFTED_ORDERS), lake.table(ORDER_OUTCOMES)
+    stored = order_table.read() if order_table.exists() else earlier_orders
+    answered = outcome_table.read()
+    unanswered = order_requests(requests).join(answered.select("request_id"), "request_id", "left_anti")
+    outcome_table.upsert(order_outcomes(apply_outcomes(stored, answered), unanswered))
+    order_table.replace(apply_outcomes(stored, outcome_table.read()))

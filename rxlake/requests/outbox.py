@@ -1,0 +1,39 @@
+"""Inventory events that requests give rise to, as messages ready for the broker."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.events.domains import INVENTORY, SCHEMA_VERSION
+from rxlake.functions.text import uuid5
+
+MESSAGE_SCHEMA = "topic string, key string, value string"
+DEFAULT_ID_SEED = "local"
+OPERATOR = "coalesce(operator_name, 'webapp')"
+
+_PAYLOAD = {INVENTORY.json_name(column): data_type for column, data_type in INVENTORY.payload.items()}
+_ENVELOPE = ("event_id", "event_type", "event_time", "producer")
+
+
+def event_id(seed: str, name: str) -> Column:
+    """A reproducible id from an installation's seed and a SQL expression that names the event."""
+    return uuid5(F.concat(F.lit(f"{seed}:"), F.expr(name)))
+
+
+def to_messages(events: DataFrame, origin: str) -> DataFrame:
+    """Wrap flat events in the JSON envelope, keyed by product and with the column ``origin`` kept."""
+    payload = ", ".join(name if name in events.columns else f"string(NULL) AS {name}" for name in _PAYLOAD)
+    envelope = f"struct({', '.join(_ENVELOPE)}, {SCHEMA_VERSION} AS schema_version, struct({payload}) AS payload)"
+    return events.selectExpr(
+        origin,
+        f"'{INVENTORY.topic}' AS topic",
+        "product_id AS key",
+        f"to_json({envelope}, map('ignoreNullFields', 'false')) AS value",
+    )
+
+
+def from_messages(messages: DataFrame, origin: str) -> DataFrame:
+    """The flat events inside stored messages, with event_time as the text that was sent."""
+    payload = ", ".join(f"{name}: {data_type}" for name, data_type in {**_PAYLOAD, "quantity_delta": "bigint"}.items())
+    schema = ", ".join(f"{name} string" for name in _ENVELOPE) + f", payload struct<{payload}>"
+    events = messages.selectExpr(origin, f"inline(array(from_json(value, '{schema}')))")
+    return events.selectExpr(origin, *_ENVELOPE, "payload.*")

@@ -1,0 +1,111 @@
+"""Creating, updating and deactivating reorder policies, and the rules that policies must keep."""
+
+from pyspark.sql import DataFrame
+
+from rxlake.events.domains import PAIR
+from rxlake.operators.frames import summarize, union_all
+from rxlake.operators.joins import lookup
+from rxlake.operators.skew import with_next_value
+from rxlake.storage.lake import Lake
+from rxlake.storage.versioned import TableSpec
+
+DEFAULT_LEAD_TIME_DAYS = 7
+
+# The name of each limit on a policy's settings, and the values that break it.
+SETTING_CHECKS = {
+    "negative_reorder_point": "reorder_point < 0",
+    "non_positive_reorder_quantity": "reorder_quantity < 1",
+    "non_positive_lead_time": "lead_time_days < 1",
+}
+
+POLICIES = TableSpec(
+    "requests/policies",
+    ("origin", "source_id"),
+    """origin string, source_id bigint, product_id string, warehouse_id string, reorder_point int,
+       reorder_quantity int, preferred_supplier_id string, lead_time_days int, active boolean,
+       updated_at timestamp""",
+)
+
+_SETTINGS = ("reorder_point", "reorder_quantity", "preferred_supplier_id", "lead_time_days")
+_WITHIN_LIMITS = f"({' OR '.join(SETTING_CHECKS.values())}) IS NOT TRUE"
+_PLACE = "struct(received_at, request_id)"
+
+
+def apply_policy_requests(policies: DataFrame, requests: DataFrame) -> DataFrame:
+    """All policies, stored and newly created, after the policy requests in order of arrival.
+
+    Requests that break a limit or lack what they need are ignored. A create replaces the active
+    policies of its product and warehouse, which stay as inactive rows. Updates and deactivations
+    address stored policies by id.
+    """
+    requests = requests.withColumnRenamed("supplier_id", "preferred_supplier_id")
+    creates = requests.where(f"route = 'policy_create' AND {_WITHIN_LIMITS}").dropna(
+        subset=[*PAIR, "reorder_point", "reorder_quantity"]
+    )
+    return _stored_policies(policies, requests, creates).unionByName(_created_policies(creates))
+
+
+def _stored_policies(policies: DataFrame, requests: DataFrame, creates: DataFrame) -> DataFrame:
+    updates = requests.where(f"route = 'policy_update' AND {_WITHIN_LIMITS}").dropna(how="all", subset=list(_SETTINGS))
+    stops = requests.where("route = 'policy_deactivate'").selectExpr("policy_id", "received_at", f"{_PLACE} AS stop")
+    edits = summarize(
+        union_all([updates, stops]),
+        ["policy_id"],
+        **{f"new_{name}": f"max_by({name}, {_PLACE}) FILTER (WHERE {name} IS NOT NULL)" for name in _SETTINGS},
+        first_stop="min(stop)",
+        last_edit="max(received_at)",
+    )
+    replacements = summarize(creates, PAIR, first_create=f"min({_PLACE})")
+    replaced_while_active = "active AND (first_stop IS NULL OR first_create < first_stop)"
+    return lookup(policies.join(edits, "policy_id", "left"), replacements, PAIR).selectExpr(
+        "'stored' AS origin",
+        "policy_id AS source_id",
+        *PAIR,
+        *(f"coalesce(new_{name}, {name}) AS {name}" for name in _SETTINGS),
+        "active AND first_stop IS NULL AND first_create IS NULL AS active",
+        f"""coalesce(
+                greatest(last_edit, IF({replaced_while_active}, first_create.received_at, NULL)), updated_at
+            ) AS updated_at""",
+    )
+
+
+def _created_policies(creates: DataFrame) -> DataFrame:
+    settings = creates.select("request_id", "received_at", *PAIR, *_SETTINGS)
+    created = with_next_value(settings, PAIR, ["received_at", "request_id"], "received_at", "replaced_at")
+    return created.fillna({"lead_time_days": DEFAULT_LEAD_TIME_DAYS}).selectExpr(
+        "'created' AS origin",
+        "request_id AS source_id",
+        *PAIR,
+        *_SETTINGS,
+        "replaced_at IS NULL AS active",
+        "coalesce(replaced_at, received_at) AS updated_at",
+    )
+
+
+def run_policy_requests(lake: Lake, policies: DataFrame, requests: DataFrame) -> None:
+    """Store the policies with all requests merged in, and publish the view ``active_policies``."""
+    table = lake.table(POLICIES)
+    table.replace(apply_policy_requests(policies, requests))
+    table.read().where("active").createOrReplaceTempView("active_policies")
+
+
+def policy_checks(policies: DataFrame, requests: DataFrame) -> DataFrame:
+    """How many stored and how many requested policies break each rule of the policy table."""
+    settings = (*PAIR, "reorder_point", "reorder_quantity", "lead_time_days")
+    requested = requests.where("route IN ('policy_create', 'policy_update')")
+    sources = {
+        "stored": policies.select(*settings, "active"),
+        "requested": requested.selectExpr(*settings, "route = 'policy_create' AS active"),
+    }
+    results = []
+    for source, rows in sources.items():
+        broken = {name: f"count_if({condition})" for name, condition in SETTING_CHECKS.items()}
+        totals = summarize(
+            summarize(rows, PAIR, actives="count_if(active)", **broken),
+            [],
+            **{name: f"coalesce(sum({name}), 0)" for name in SETTING_CHECKS},
+            several_active_per_pair="count_if(actives > 1 AND product_id IS NOT NULL AND warehouse_id IS NOT NULL)",
+        )
+        checks = totals.unpivot([], None, "check_name", "violations")
+        results.append(checks.selectExpr(f"'{source}' AS source", "*", "violations = 0 AS passed"))
+    return union_all(results)

@@ -1,0 +1,72 @@
+"""The request jobs, run over a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rxlake.events.domains import LOT
+from rxlake.inputs import Inputs
+from rxlake.requests import ledger, orders, outbox, policies, stock
+from rxlake.requests.stock_rules import well_formed_requests
+from rxlake.storage.lake import Lake
+
+
+def stock_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every stock request, and the stock that each accepted one leaves."""
+    lake = Lake.scratch(spark)
+    stock.run_stock_intake(lake, Inputs(spark, data_dir)["operator_requests"])
+    return lake.table(stock.STOCK_OUTCOMES).read().select("request_id", "route", "outcome", "on_hand_after")
+
+
+def lot_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock on hand of every lot after all stock requests."""
+    outcomes = ledger.apply_requests(well_formed_requests(Inputs(spark, data_dir)["operator_requests"]))
+    table = Lake.scratch(spark).table(stock.LOTS)
+    table.upsert(ledger.lot_ledger(outcomes))
+    return table.read()
+
+
+def stock_request_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory event of every accepted stock request, as read back from its JSON message."""
+    outcomes = ledger.apply_requests(well_formed_requests(Inputs(spark, data_dir)["operator_requests"]))
+    table = Lake.scratch(spark).table(stock.STOCK_MESSAGES)
+    table.replace(stock.stock_messages(outcomes))
+    return outbox.from_messages(table.read(), "request_id")
+
+
+def order_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every order request, and the order's status after it."""
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    orders.run_order_requests(lake, inputs["pending_orders"], inputs["operator_requests"])
+    return lake.table(orders.ORDER_OUTCOMES).read().select("request_id", "po_id", "route", "result", "status_after")
+
+
+def order_receipt_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock receipt of every order that is marked as received, as read back from its JSON message."""
+    inputs = Inputs(spark, data_dir)
+    drafted = inputs["pending_orders"]
+    outcomes = orders.order_outcomes(drafted, orders.order_requests(inputs["operator_requests"]))
+    table = Lake.scratch(spark).table(orders.RECEIPT_MESSAGES)
+    table.replace(orders.receipt_messages(drafted, outcomes))
+    return outbox.from_messages(table.read(), "po_id").selectExpr(
+        "po_id",
+        "event_id",
+        "event_type",
+        "timestamp(event_time) AS event_time",
+        "producer",
+        *LOT,
+        "expiry_date",
+        "int(quantity_delta) AS quantity_delta",
+        "supplier_id",
+    )
+
+
+def policy_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reorder policy, active or replaced, after all policy requests."""
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    policies.run_policy_requests(lake, inputs["reorder_policies"], inputs["operator_requests"])
+    return lake.table(policies.POLICIES).read()
+
+
+def policy_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations of the policy table's rules among stored and requested policies."""
+    inputs = Inputs(spark, data_dir)
+    return policies.policy_checks(inputs["reorder_policies"], inputs["operator_requests"])

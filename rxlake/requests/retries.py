@@ -1,0 +1,83 @@
+"""Recognising retried requests by their key alone, whatever lot they are for.
+
+A request is executed unless one with its key was executed within the retry window before it.
+Retries do not extend the window, so a key has at most one execution a day.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.operators.frames import summarize, union_all
+from rxlake.operators.joins import lookup
+from rxlake.operators.scan import Step, scan_groups
+from rxlake.operators.skew import SLICE, find_hot_groups
+from rxlake.requests.stock_rules import RETRY_WINDOW_MICROS
+from rxlake.storage.scratch import materialize
+
+_KEY = ["retry_key"]
+_ORDER = ["_micros", "request_id"]
+
+
+def recognise_retries(requests: DataFrame) -> DataFrame:
+    """Add ``replayed`` and ``executed_request_id``, the executed request that answers each one."""
+    unkeyed = requests.where("retry_key IS NULL").selectExpr("*", "request_id AS executed_request_id")
+    keyed = requests.where("retry_key IS NOT NULL").withColumn("_micros", F.unix_micros("received_at"))
+    groups = find_hot_groups(keyed, _KEY)
+    answered = [unkeyed, _scan(groups.ordinary)]
+    if groups.hot is not None:
+        slices = groups.hot_slices(_ORDER)
+        answered.append(_answer_from(slices.drop(SLICE), _executions(slices)))
+    return union_all(answered).drop("_micros").selectExpr("*", "executed_request_id <> request_id AS replayed")
+
+
+def _new_key() -> Step:
+    covered_until, executed_id = None, None
+
+    def answer(micros: int, request_id: int) -> tuple[int]:
+        nonlocal covered_until, executed_id
+        if covered_until is None or micros > covered_until:
+            covered_until, executed_id = micros + RETRY_WINDOW_MICROS, request_id
+        return (executed_id,)
+
+    return answer
+
+
+def _scan(requests: DataFrame) -> DataFrame:
+    return scan_groups(requests, _KEY, _ORDER, _new_key, _ORDER, "executed_request_id bigint")
+
+
+def _executions(slices: DataFrame) -> DataFrame:
+    """The executed requests of hot keys, found by jumping to the slice where each window runs out.
+
+    A pass scans one slice per key and finds at least one execution in it, so there are no more
+    passes than slices or days, and slices that hold only retries are never scanned.
+    """
+    requests = slices.select(*_KEY, *_ORDER, SLICE)
+    slice_ends = materialize(summarize(requests, [*_KEY, SLICE], last_micros="max(_micros)"))
+    uncovered = slice_ends.selectExpr("*", "bigint(NULL) AS covered_until")
+    executions = requests.drop(SLICE).limit(0)
+    while True:
+        frontier = summarize(uncovered, [*_KEY, "covered_until"], **{SLICE: f"min({SLICE})"})
+        wanted = [row[SLICE] for row in frontier.select(SLICE).distinct().collect()]
+        if not wanted:
+            return executions
+        candidates = lookup(requests.where(F.col(SLICE).isin(wanted)), frontier, [*_KEY, SLICE], "inner")
+        scanned = _scan(candidates.where("covered_until IS NULL OR _micros > covered_until"))
+        found = scanned.where("executed_request_id = request_id").select(*executions.columns)
+        executions = materialize(executions.unionByName(found))
+        covered = summarize(executions, _KEY, covered_until=f"max(_micros) + {RETRY_WINDOW_MICROS}")
+        uncovered = slice_ends.join(covered, _KEY).where("last_micros > covered_until")
+
+
+def _answer_from(requests: DataFrame, executions: DataFrame) -> DataFrame:
+    """Match requests to the execution that covers them. A window touches two periods of its length."""
+    period = f"(_micros - pmod(_micros, {RETRY_WINDOW_MICROS})) div {RETRY_WINDOW_MICROS}"
+    windows = executions.selectExpr(
+        *_KEY,
+        f"explode(array({period}, {period} + 1)) AS _period",
+        "_micros AS _opened",
+        "request_id AS executed_request_id",
+    )
+    covers = f"_micros - _opened BETWEEN 0 AND {RETRY_WINDOW_MICROS}"
+    answered = lookup(requests.selectExpr("*", f"{period} AS _period"), windows, [*_KEY, "_period"], condition=covers)
+    return answered.drop("_period", "_opened")

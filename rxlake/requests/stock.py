@@ -1,0 +1,66 @@
+"""The intake of stock requests: an outcome for each, the resulting lots, and the events to publish."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.events.domains import LOT
+from rxlake.functions.times import utc_iso_text
+from rxlake.operators.frames import union_all
+from rxlake.requests import outbox
+from rxlake.requests.ledger import IS_ACCEPTED, apply_requests, lot_ledger
+from rxlake.requests.stock_rules import ADJUSTED, IS_WELL_FORMED, RECEIVED, SOLD, STOCK_REQUEST_SCHEMA, stock_requests
+from rxlake.session import concurrently
+from rxlake.storage.lake import Lake
+from rxlake.storage.versioned import TableSpec
+
+STOCK_OUTCOMES = TableSpec(
+    "requests/stock_outcomes", ("request_id",), f"{STOCK_REQUEST_SCHEMA}, outcome string, on_hand_after bigint"
+)
+LOTS = TableSpec(
+    "requests/lots",
+    LOT,
+    """product_id string, warehouse_id string, batch_number string, quantity_on_hand bigint, expiry_date date,
+       last_received_at timestamp, accepted_requests bigint, refused_requests bigint""",
+)
+STOCK_MESSAGES = TableSpec("outbox/stock", ("request_id",), f"request_id bigint, {outbox.MESSAGE_SCHEMA}")
+
+
+def stock_outcomes(requests: DataFrame) -> DataFrame:
+    """Every stock request with its outcome: invalid if it is not well-formed, else the ledger's."""
+    stock = stock_requests(requests)
+    invalid = stock.where(f"NOT {IS_WELL_FORMED}").withColumn("outcome", F.lit("invalid"))
+    return union_all([apply_requests(stock.where(IS_WELL_FORMED)), invalid])
+
+
+def stock_messages(outcomes: DataFrame, id_seed: str = outbox.DEFAULT_ID_SEED) -> DataFrame:
+    """An inventory event for each accepted request, carrying only the fields that its route uses."""
+    events = outcomes.where(IS_ACCEPTED).withColumn("event_time", utc_iso_text("received_at"))
+    subject = f"IF(route = '{SOLD}', sale_id, product_id || ':' || batch_number)"
+    name = f"concat_ws(':', substring_index(route, '_', -1), {subject}, event_time)"
+    events = events.withColumn("event_id", outbox.event_id(id_seed, name)).selectExpr(
+        "request_id",
+        "event_id",
+        "upper(route) AS event_type",
+        "event_time",
+        f"{outbox.OPERATOR} AS producer",
+        *LOT,
+        f"IF(route = '{ADJUSTED}', NULL, expiry_date) AS expiry_date",
+        "quantity_delta",
+        f"IF(route = '{RECEIVED}', supplier_id, NULL) AS supplier_id",
+        f"IF(route = '{SOLD}', sale_id, NULL) AS sale_id",
+        f"IF(route = '{ADJUSTED}', reason, NULL) AS reason",
+    )
+    return outbox.to_messages(events, "request_id")
+
+
+def run_stock_intake(lake: Lake, requests: DataFrame) -> None:
+    """Apply the whole request log and store all outcomes, refusals included, the lots and the events."""
+    lake.table(STOCK_OUTCOMES).replace(stock_outcomes(requests))
+    outcomes = lake.table(STOCK_OUTCOMES).read()
+    concurrently(
+        lake.spark,
+        partial(lake.table(LOTS).replace, lot_ledger(outcomes)),
+        partial(lake.table(STOCK_MESSAGES).replace, stock_messages(outcomes)),
+    )

@@ -1,0 +1,50 @@
+"""What makes a stock request well-formed, and when a repeated key marks it as a retry."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.functions.text import sql_list, trimmed_or_null
+from rxlake.functions.times import MICROS_PER_DAY
+
+RECEIVED, SOLD, ADJUSTED, EXPIRED = "stock_received", "stock_sold", "stock_adjusted", "stock_expired"
+STOCK_ROUTES = (RECEIVED, SOLD, ADJUSTED, EXPIRED)
+
+RETRY_WINDOW_MICROS = MICROS_PER_DAY
+
+STOCK_REQUEST_SCHEMA = """
+    request_id bigint, received_at timestamp, route string, operator_name string, retry_key string,
+    product_id string, warehouse_id string, batch_number string, expiry_date date, quantity_delta bigint,
+    supplier_id string, sale_id string, reason string"""
+
+IS_WELL_FORMED = f"""(
+    product_id <> '' AND warehouse_id <> '' AND batch_number <> '' AND quantity_delta <> 0 AND CASE route
+        WHEN '{RECEIVED}' THEN expiry_date IS NOT NULL AND quantity_delta > 0
+        WHEN '{SOLD}' THEN expiry_date IS NOT NULL AND sale_id <> ''
+        WHEN '{ADJUSTED}' THEN reason <> ''
+        WHEN '{EXPIRED}' THEN expiry_date IS NOT NULL
+    END) IS TRUE"""
+
+
+def stock_requests(requests: DataFrame) -> DataFrame:
+    """The requests of the stock routes in STOCK_REQUEST_SCHEMA: key trimmed, withdrawals negative."""
+    signed = f"IF(route IN {sql_list((SOLD, EXPIRED))}, -abs(bigint(quantity)), quantity) AS quantity_delta"
+    return requests.where(f"route IN {sql_list(STOCK_ROUTES)}").select(
+        "request_id",
+        "received_at",
+        "route",
+        "operator_name",
+        trimmed_or_null("idempotency_key").alias("retry_key"),
+        "product_id",
+        "warehouse_id",
+        "batch_number",
+        "expiry_date",
+        F.expr(signed),
+        "supplier_id",
+        "sale_id",
+        "reason",
+    )
+
+
+def well_formed_requests(requests: DataFrame) -> DataFrame:
+    """The stock requests that have all that their route needs."""
+    return stock_requests(requests).where(IS_WELL_FORMED)
