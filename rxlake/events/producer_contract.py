@@ -75,6 +75,6 @@ def contract_rules(domain: d.Domain) -> list[Rule]:
 def contract_violations(bronze: DataFrame, domain: d.Domain) -> DataFrame:
     """The address and violations of every record that breaks the contract. Needs no shuffle."""
     checked = read_fields(bronze, domain).withColumn("violations", broken_rules(contract_rules(domain)))
-    return checked.where("violations <> ''").select(
-        "source_partition", "source_offset", "event_id", "event_type", "violations"
-    )
+    # A plain filter would have all rules copied into it, giving a method too large for the JVM to compile.
+    if_any = "explode(IF(violations = '', NULL, array(violations))) AS violations"
+    return checked.selectExpr("source_partition", "source_offset", "event_id", "event_type", if_any)

@@ -16,7 +16,8 @@ from rxlake.operators.skew import with_row_number
 DUPLICATE = "duplicate_event_id"
 IS_VALID = "violations = ''"
 
-_COPY_KEYS = ("event_id", "_text_digest", "source_topic")
+# What the copies of a topic share: their event_id, or without one their text.
+COPY_KEY = "coalesce(event_id || ':id', sha2(raw_event, 256), '') AS copy_key"
 
 
 def newest_first() -> list[Column]:
@@ -53,16 +54,18 @@ def with_reasons(ranked: DataFrame) -> DataFrame:
     return ranked.withColumn("quarantine_reasons", reasons).drop("violations")
 
 
-def rank_copies(validated: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Number copies from the newest. Records without an id are copies if their text is equal."""
-    digest = F.expr("CASE WHEN event_id IS NULL THEN sha2(raw_event, 256) END")
+def rank_copies(validated: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
+    """Add ``dedupe_rank``, which numbers copies from the newest.
+
+    Given the ``bronze`` records behind ``validated``, looking for hot ids parses only a few of them.
+    """
 
     def probe(fraction: float) -> DataFrame:
         sampled = with_document(bronze.sample(fraction, seed=0), "event_id string")
-        return sampled.selectExpr("*", "document.event_id").withColumn("_text_digest", digest)
+        return sampled.selectExpr("*", "document.event_id").selectExpr("*", COPY_KEY)
 
-    keyed = validated.withColumn("_text_digest", digest)
-    return with_row_number(keyed, _COPY_KEYS, newest_first(), "dedupe_rank", probe).drop("_text_digest")
+    keyed, sampler = validated.selectExpr("*", COPY_KEY), None if bronze is None else probe
+    return with_row_number(keyed, ["copy_key", "source_topic"], newest_first(), "dedupe_rank", sampler).drop("copy_key")
 
 
 def quarantine_summary(classified: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def days_between(start: str, end: str) -> Column:
 
 def utc_iso_text(timestamp: str) -> Column:
     """Write a timestamp column as YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00, omitting a zero fraction."""
-    micros = f"unix_micros({timestamp})"
-    wall_clock = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '0.000001' SECOND * {micros}"
-    text = f"date_format({wall_clock}, 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    return F.expr(f"replace(replace({text}, ' ', 'T'), '.000000', '') || '+00:00'")
+    second = f"pmod(unix_seconds({timestamp}), {SECONDS_PER_DAY})"
+    fraction = f"pmod(unix_micros({timestamp}), {MICROS_PER_SECOND})"
+    parts = f"{second} div {SECONDS_PER_HOUR}, {second} div 60 % 60, {second} % 60, {fraction}"
+    time_of_day = F.expr(f"replace(format_string('T%02d:%02d:%02d.%06d+00:00', {parts}), '.000000', '')")
+    return F.concat(utc_day(timestamp).cast("string"), time_of_day)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.events import layers
-from rxlake.events.domains import DOMAINS, INVENTORY, LOT
+from rxlake.events.domains import DOMAINS, INVENTORY, LOT, PAIR, PROCUREMENT, SALES, Domain
 from rxlake.events.silver import classify_all, silver_events
 from rxlake.operators.frames import summarize, union_all
 from rxlake.reports.common import with_details
@@ -44,12 +44,15 @@ def stored_activity(lake: Lake) -> DataFrame:
 
 def arrival_activity(records: DataFrame) -> DataFrame:
     """Row by row, the bronze and silver layers that a log gives."""
-    return _bronze_activity(records).unionByName(_spread(_all_silver(records), silver=("1L", _ARRIVAL)))
+    events = union_all(_silver_times(records, domain) for domain in DOMAINS)
+    return _bronze_activity(records).unionByName(_spread(events, silver=("1L", _ARRIVAL)))
 
 
 def flow_activity(records: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Row by row, the bronze, silver, staging and fact layers that a log gives."""
-    events = _with_loadable(_all_silver(records), products, warehouses)
+    movements = _with_loadable(_silver_times(records, INVENTORY), products, warehouses)
+    others = (_silver_times(records, domain).withColumn("loadable", F.lit(True)) for domain in (PROCUREMENT, SALES))
+    events = union_all([movements, *others])
     later_layers = _spread(
         events, silver=("1L", _ARRIVAL), staging=("1L", "event_time"), fact=("bigint(loadable)", "event_time")
     )
@@ -90,11 +93,8 @@ def _bronze_activity(records: DataFrame) -> DataFrame:
     )
 
 
-def _all_silver(records: DataFrame) -> DataFrame:
-    shared = (_ARRIVAL, "event_time", "product_id", "warehouse_id")
-    return union_all(
-        silver_events(records, domain).selectExpr(f"'{domain.name}' AS domain", *shared) for domain in DOMAINS
-    )
+def _silver_times(records: DataFrame, domain: Domain) -> DataFrame:
+    return silver_events(records, domain).selectExpr(f"'{domain.name}' AS domain", _ARRIVAL, "event_time", *PAIR)
 
 
 def _with_loadable(events: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:

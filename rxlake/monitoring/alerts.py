@@ -106,6 +106,19 @@ def health_summary(evaluations: DataFrame, sources: Sequence[str] | None = None)
     return days.withColumn("health", F.expr(health))
 
 
+def freshness_incidents(freshness: DataFrame) -> DataFrame:
+    """One alert for each silence of a layer that hourly checks found stale, however many checks it spanned."""
+    silences = summarize(
+        freshness.where("alert"),
+        ["domain", "layer", "last_update"],
+        first_alert="min(check_time)",
+        last_alert="max(check_time)",
+        severity="IF(bool_or(status = 'critical'), 'CRITICAL', 'WARNING')",
+        longest_lag_seconds="max(lag_seconds)",
+    )
+    return silences.selectExpr("concat_ws(':', 'freshness', domain, layer) AS alert_id", *silences.columns[2:])
+
+
 def compliance_alerts(suppliers: DataFrame, invoices: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """The alerts for lapsing supplier licences and for controlled drugs dispensed without a prescription."""
     licences = summarize(

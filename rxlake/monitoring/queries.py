@@ -38,6 +38,11 @@ def stage_freshness(
     return status.stage_freshness(updates, first_check, last_check)
 
 
+def freshness_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The freshness alerts, one per outage instead of one per hourly check."""
+    return alerts.freshness_incidents(stage_freshness(spark, data_dir))
+
+
 def volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's bronze and silver volume, graded against the days before."""
     return status.volume_anomaly(activity.arrival_activity(Inputs(spark, data_dir).records))

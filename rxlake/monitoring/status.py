@@ -5,7 +5,7 @@ without a join. The windows then run over one row per hour or day.
 """
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,13 +100,17 @@ def stage_freshness(activity: DataFrame, first_check: datetime, last_check: date
     )
 
 
-def volume_anomaly(activity: DataFrame) -> DataFrame:
-    """Bronze and silver rows on every day from the first arrival to the last, graded against their baseline."""
+def volume_anomaly(activity: DataFrame, at_least_until: date = date.min) -> DataFrame:
+    """Bronze and silver rows on every day from the first arrival to the last, graded against their baseline.
+
+    ``at_least_until`` extends the days beyond the last arrival, so that a total outage shows.
+    """
     layers = ("bronze", "silver")
     arrivals = activity.where(f"layer IN {sql_list(layers)} AND stamped_at IS NOT NULL")
     arrivals = arrivals.withColumn("sample_date", utc_day("stamped_at"))
     span = summarize(arrivals.where("layer = 'bronze'"), [], first="min(sample_date)", last="max(sample_date)")
-    days = span.selectExpr("explode(sequence(first, last)) AS sample_date").select("*", _each_series(layers))
+    calendar = span.selectExpr(f"explode(sequence(first, greatest(last, DATE '{at_least_until}'))) AS sample_date")
+    days = calendar.select("*", _each_series(layers))
     daily = summarize(
         union_all([arrivals.where("domain IS NOT NULL"), days]),
         ["domain", "layer", "sample_date"],

@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rxlake.events import layers
 from rxlake.events.domains import INVENTORY
+from rxlake.events.layers import build_silver, read_bronze, read_quarantine, read_silver
 from rxlake.inputs import Inputs
 from rxlake.operators.frames import union_all
 from rxlake.plans.gold import build_gold
+from rxlake.requests.policies import latest_policies
 from rxlake.storage.lake import Lake
 from rxlake.streaming.bronze import ingest_bronze
 from rxlake.warehouse.balance import LOT_BALANCES, lot_balances, refresh_balances
@@ -18,26 +19,28 @@ from rxlake.warehouse.reorder import drafts_of_run, run_reorder_check
 from rxlake.warehouse.staging import read_staging
 
 
-def run_inventory_flow(lake: Lake, inputs: Inputs, run_time: datetime, strict: bool = False) -> DataFrame:
-    """Ingest, build silver and gold, refresh the balances and draft orders.
+def run_inventory_flow(
+    lake: Lake, records: DataFrame, inputs: Inputs, run_time: datetime, strict: bool = False
+) -> DataFrame:
+    """Ingest the stream ``records``, build silver and gold, refresh the balances and draft orders.
 
     Returns one row per step with the number of rows it has stored. Each step either replaces its
     output or adds only what is missing, so a run that stops anywhere and is started again ends with
     the same tables and the same report. In strict mode a failed quality check stops the run before
     the balances are touched.
     """
-    ingest_bronze(lake, inputs.stream_records(), INVENTORY).awaitTermination()
-    layers.build_silver(lake, INVENTORY)
+    ingest_bronze(lake, records, INVENTORY).awaitTermination()
+    build_silver(lake, INVENTORY)
     gold = build_gold(lake, INVENTORY, inputs.extracts, run_time, strict, allow_empty=True)
     facts = read_facts(lake, INVENTORY)
     refresh_balances(lake, lot_balances(facts))
-    earlier_orders = inputs["pending_orders"]
-    run_reorder_check(lake, inputs["reorder_policies"], inputs.products, earlier_orders, run_time)
+    policies, earlier_orders = latest_policies(lake, inputs["reorder_policies"]), inputs["pending_orders"]
+    run_reorder_check(lake, policies, inputs.products, earlier_orders, run_time)
 
     stored = {
-        "bronze": layers.read_bronze(lake, INVENTORY),
-        "silver": layers.read_silver(lake, INVENTORY),
-        "quarantine": layers.read_quarantine(lake, INVENTORY),
+        "bronze": read_bronze(lake, INVENTORY),
+        "silver": read_silver(lake, INVENTORY),
+        "quarantine": read_quarantine(lake, INVENTORY),
         "staging": read_staging(lake, INVENTORY),
         "dimensions": union_all(current_versions(lake, dimension).select("valid_from") for dimension in DIMENSIONS),
         "facts": facts,

@@ -1,0 +1,27 @@
+"""Monitoring a running installation: the reports applied to what its lake holds at a given time."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxlake.monitoring.activity import stored_activity
+from rxlake.monitoring.alerts import evaluate_alerts
+from rxlake.monitoring.status import stage_freshness, volume_anomaly
+from rxlake.storage.lake import Lake
+
+
+def recent_freshness(lake: Lake, run_time: datetime) -> DataFrame:
+    """How stale each stored layer was at the last full hour."""
+    check_time = run_time.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+    return stage_freshness(stored_activity(lake), check_time, check_time)
+
+
+def finished_days(lake: Lake, run_time: datetime) -> DataFrame:
+    """The alert evaluations of all days up to yesterday.
+
+    Today is left out because it is incomplete, and days on which nothing arrived at all are included.
+    """
+    yesterday = run_time.astimezone(UTC).date() - timedelta(days=1)
+    volumes = volume_anomaly(stored_activity(lake), at_least_until=yesterday)
+    return evaluate_alerts(volumes.where(F.col("sample_date") <= yesterday))

@@ -78,4 +78,5 @@ def inventory_incremental_load(
 
 def inventory_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = period.LAST_REORDER_RUN) -> DataFrame:
     """The rows that each step of the inventory flow stores, starting from an empty lake."""
-    return run_inventory_flow(Lake.scratch(spark), Inputs(spark, data_dir), run_time)
+    inputs = Inputs(spark, data_dir)
+    return run_inventory_flow(Lake.scratch(spark), inputs.stream_records(), inputs, run_time)

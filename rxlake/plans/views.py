@@ -1,38 +1,88 @@
-"""Publishing the reports as SQL views on the lake's facts and dimensions.
+"""Publishing the reports as SQL views.
 
 The views belong to the session and show the lake as it was when they were published.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from rxlake.events.domains import INVENTORY, PROCUREMENT, SALES, Domain
-from rxlake.reports import inventory, procurement, sales
+from rxlake.inputs import Inputs
+from rxlake.reports import (
+    audit,
+    customers,
+    finance,
+    inventory,
+    prescriptions,
+    procurement,
+    recalls,
+    sales,
+    staff,
+    suppliers,
+)
+from rxlake.requests.policies import latest_policies
 from rxlake.storage.lake import Lake
-from rxlake.warehouse.balance import detailed_balances
+from rxlake.warehouse.balance import LOT_BALANCES, detailed_balances
 from rxlake.warehouse.dimensions import DIMENSIONS, publish_current
 from rxlake.warehouse.facts import read_facts
+from rxlake.warehouse.reorder import DRAFTED_ORDERS
 
 
 def publish_views(lake: Lake, domain: Domain, as_of: datetime) -> dict[str, DataFrame]:
     """Publish a domain's facts and reports, and the current dimension rows; returns the former by name."""
     facts = read_facts(lake, domain)
-    products, suppliers, warehouses = (publish_current(lake, dimension) for dimension in DIMENSIONS)
+    products, vendors, warehouses = (publish_current(lake, dimension) for dimension in DIMENSIONS)
     views = {f"{domain.name}_facts": facts}
     if domain.name == INVENTORY.name:
         balances = detailed_balances(facts)
         views["inventory_balance"] = balances
-        views["inventory_snapshot"] = inventory.inventory_snapshot(balances, products, warehouses, suppliers)
+        views["inventory_snapshot"] = inventory.inventory_snapshot(balances, products, warehouses, vendors)
     elif domain.name == PROCUREMENT.name:
         orders = procurement.order_milestones(facts)
-        views["po_lifecycle"] = procurement.po_lifecycle(orders, products, suppliers, warehouses)
-        views["supplier_performance"] = procurement.supplier_performance(orders, suppliers)
-        views["po_aging"] = procurement.po_aging(orders, products, suppliers, as_of)
+        views["po_lifecycle"] = procurement.po_lifecycle(orders, products, vendors, warehouses)
+        views["supplier_performance"] = procurement.supplier_performance(orders, vendors)
+        views["po_aging"] = procurement.po_aging(orders, products, vendors, as_of)
     elif domain.name == SALES.name:
         views["revenue_summary"] = sales.revenue_summary(facts, products, warehouses)
         views["sales_velocity"] = sales.sales_velocity(facts, products, warehouses)
         views["returns_analysis"] = sales.returns_analysis(facts, products, warehouses)
+    return _publish(views)
+
+
+def publish_operational_views(lake: Lake, inputs: Inputs, as_of: datetime) -> dict[str, DataFrame]:
+    """Publish the reports that read the operational tables or the lake's balances and orders."""
+    day = as_of.astimezone(UTC).date()
+    products, vendors, warehouses = inputs.products, inputs.suppliers, inputs.warehouses
+    invoices, scripts, patients = inputs["invoices"], inputs["prescriptions"], inputs["customers"]
+    users, logs = inputs["staff_users"], inputs["audit_logs"]
+    purchases, payments = inputs["purchase_orders"], inputs["payments"]
+    lots, policies = lake.table(LOT_BALANCES).read(), latest_policies(lake, inputs["reorder_policies"])
+    drafted = lake.table(DRAFTED_ORDERS).read()
+    views = {
+        "reorder_risk": inventory.reorder_risk(lots, policies, products, warehouses),
+        "purchase_order_status": procurement.purchase_order_status(drafted, products, warehouses, vendors),
+        "prescription_fill_rate": prescriptions.prescription_fill_rate(scripts, invoices, patients),
+        "controlled_substance_register": prescriptions.controlled_substance_register(
+            invoices, products, patients, scripts, users
+        ),
+        "prescription_violations": prescriptions.prescription_violations(invoices, products, patients, users),
+        "doctor_prescribing_patterns": prescriptions.doctor_prescribing_patterns(scripts, products),
+        "supplier_license_expiry": suppliers.supplier_license_expiry(vendors, day),
+        "supplier_directory": suppliers.supplier_directory(vendors),
+        "accounts_payable": finance.accounts_payable(purchases, payments, vendors, day),
+        "payment_method_breakdown": finance.payment_method_breakdown(payments),
+        "daily_collections": finance.daily_collections(payments),
+        "customer_summary": customers.customer_summary(patients, invoices, scripts, day),
+        "audit_activity": audit.audit_activity(logs, users),
+        "recalled_product_sales": recalls.recalled_product_sales(invoices, products, patients, users),
+        "staff_performance": staff.staff_performance(users, invoices, logs, purchases),
+        "inactive_user_accounts": staff.inactive_user_accounts(users, as_of),
+    }
+    return _publish(views)
+
+
+def _publish(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return views

@@ -1,14 +1,17 @@
 """Money owed, money received and sales tax."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from rxlake.functions.numbers import rounded_ratio
-from rxlake.functions.times import utc_day, utc_month
+from rxlake.functions.times import micros_between, utc_day, utc_month
 from rxlake.operators.frames import summarize
+from rxlake.operators.skew import with_next_value
 from rxlake.reports.common import completed, with_details
 
+DOUBLE_BOOKING_WINDOW = timedelta(minutes=10)
+
 
 def accounts_payable(purchase_orders: DataFrame, payments: DataFrame, suppliers: DataFrame, as_of: date) -> DataFrame:
     """What is still owed on each purchase order that was not cancelled.
@@ -34,6 +37,40 @@ def accounts_payable(purchase_orders: DataFrame, payments: DataFrame, suppliers:
     )
 
 
+def accounts_receivable(invoices: DataFrame, payments: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """What is still to be collected on each completed invoice, and for how long."""
+    settled = completed(payments).selectExpr("related_sale_id AS sale_id", "amount")
+    billed = completed(invoices).withColumn("sale_date", utc_day("sale_timestamp"))
+    billed = billed.join(summarize(settled, ["sale_id"], paid="sum(amount)"), "sale_id", "left")
+    owing = billed.where("total_amount_payable > coalesce(paid, 0)")
+    return with_details(owing, customers, "customer_id", "full_name").selectExpr(
+        "sale_id",
+        "invoice_number",
+        "customer_id",
+        "full_name AS customer_name",
+        "sale_date",
+        "total_amount_payable",
+        "coalesce(paid, 0) AS amount_paid",
+        "CAST(total_amount_payable - amount_paid AS decimal(22,2)) AS outstanding_amount",
+        f"datediff(DATE '{as_of}', sale_date) AS age_days",
+    )
+
+
+def duplicate_payments(payments: DataFrame, within: timedelta = DOUBLE_BOOKING_WINDOW) -> DataFrame:
+    """The completed payments that repeat the one before them too quickly to be an instalment.
+
+    Two payments are alike if they settle the same invoice or order with the same method and amount.
+    """
+    alike = ["related_sale_id", "related_po_id", "payer_type", "payment_method", "amount"]
+    booked = completed(payments).dropna(subset=["payment_date", "amount"]).dropna(how="all", subset=alike[:2])
+    booked = booked.selectExpr(*alike, "payment_date", "payment_id", "struct(payment_id, payment_date) AS booking")
+    followed = with_next_value(booked, alike, ["payment_date", "payment_id"], "booking", "repeat")
+    gap = micros_between("payment_date", "repeat.payment_date")
+    return followed.where(gap <= within // timedelta(microseconds=1)).selectExpr(
+        "repeat.*", "payment_id AS repeated_payment_id", "payment_date AS repeated_payment_date", *alike
+    )
+
+
 def payment_method_breakdown(payments: DataFrame) -> DataFrame:
     """Monthly counts and amounts of all payments by payer, method and status."""
     keys = [utc_month("payment_date").alias("payment_month"), "payer_type", "payment_method", "status"]

@@ -181,12 +181,29 @@ def supplier_scorecard(spark: SparkSession, data_dir: str, as_of: date = period.
     return suppliers.supplier_scorecard(inputs.suppliers, orders, as_of)
 
 
+def unlicensed_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase orders placed with a supplier whose drug licence had expired."""
+    inputs = Inputs(spark, data_dir)
+    return suppliers.unlicensed_supplier_orders(inputs["purchase_orders"], inputs.suppliers)
+
+
 def accounts_payable(spark: SparkSession, data_dir: str, as_of: date = period.REPORTING_DAY) -> DataFrame:
     """What is still owed to suppliers, and for how long."""
     inputs = Inputs(spark, data_dir)
     return finance.accounts_payable(inputs["purchase_orders"], inputs["payments"], inputs.suppliers, as_of)
 
 
+def accounts_receivable(spark: SparkSession, data_dir: str, as_of: date = period.REPORTING_DAY) -> DataFrame:
+    """What customers still owe, and for how long."""
+    inputs = Inputs(spark, data_dir)
+    return finance.accounts_receivable(inputs["invoices"], inputs["payments"], inputs["customers"], as_of)
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that look like double bookings, which the collection reports count twice."""
+    return finance.duplicate_payments(Inputs(spark, data_dir)["payments"])
+
+
 def payment_method_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly payments by payer, method and status."""
     return finance.payment_method_breakdown(Inputs(spark, data_dir)["payments"])

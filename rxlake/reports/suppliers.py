@@ -1,10 +1,10 @@
-"""Active suppliers: their licences, whom to call, and how they deliver."""
+"""Suppliers: their licences, whom to call, and how they deliver."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rxlake.reports.common import active
+from rxlake.reports.common import active, with_details
 from rxlake.reports.procurement import delivery_record
 
 LICENSE_CRITICAL_DAYS = 30
@@ -66,3 +66,17 @@ def supplier_scorecard(suppliers: DataFrame, orders: DataFrame, as_of: date) ->
         "typical_lead_time_days",
         "avg_lead_time_days - typical_lead_time_days AS lead_time_gap_days",
     )
+
+
+def unlicensed_supplier_orders(purchase_orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The orders, unless cancelled, that were placed after their supplier's present licence had expired."""
+    licence = ("supplier_id", "supplier_name", "drug_license_no", "license_expiry_date")
+    placed = with_details(purchase_orders.where("status IS DISTINCT FROM 'cancelled'"), suppliers, *licence, how="inner")
+    return placed.where("order_date > license_expiry_date").selectExpr(
+        "po_id",
+        "po_number",
+        "order_date",
+        "status AS po_status",
+        *licence,
+        "datediff(order_date, license_expiry_date) AS days_unlicensed",
+    )

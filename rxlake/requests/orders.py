@@ -153,3 +153,9 @@ def run_order_requests(lake: Lake, earlier_orders: DataFrame, requests: DataFram
     unanswered = order_requests(requests).join(answered.select("request_id"), "request_id", "left_anti")
     outcome_table.upsert(order_outcomes(apply_outcomes(stored, answered), unanswered))
     order_table.replace(apply_outcomes(stored, outcome_table.read()))
+
+
+def store_receipt_messages(lake: Lake) -> None:
+    """Fill the outbox with the stock receipts that the lake's order outcomes call for."""
+    messages = receipt_messages(lake.table(DRAFTED_ORDERS).read(), lake.table(ORDER_OUTCOMES).read())
+    lake.table(RECEIPT_MESSAGES).replace(messages)

@@ -1,10 +1,15 @@
 """Inventory events that requests give rise to, as messages ready for the broker."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.events.domains import INVENTORY, SCHEMA_VERSION
 from rxlake.functions.text import uuid5
+from rxlake.storage.lake import Lake
+from rxlake.storage.versioned import TableSpec
 
 MESSAGE_SCHEMA = "topic string, key string, value string"
 DEFAULT_ID_SEED = "local"
@@ -37,3 +42,14 @@ def from_messages(messages: DataFrame, origin: str) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in _ENVELOPE) + f", payload struct<{payload}>"
     events = messages.selectExpr(origin, f"inline(array(from_json(value, '{schema}')))")
     return events.selectExpr(origin, *_ENVELOPE, "payload.*")
+
+
+def deliver(lake: Lake, messages: TableSpec, send: Callable[[DataFrame], None]) -> None:
+    """Pass the stored messages that have not been delivered yet to ``send``, then note them as delivered.
+
+    A stop between the two steps sends them again, which silver absorbs as copies.
+    """
+    delivered = lake.table(replace(messages, folder=f"{messages.folder}_delivered"))
+    unsent = lake.table(messages).read().join(delivered.read(), list(messages.keys), "left_anti")
+    send(unsent)
+    delivered.upsert(unsent)

@@ -1,9 +1,10 @@
 """Creating, updating and deactivating reorder policies, and the rules that policies must keep."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxlake.events.domains import PAIR
-from rxlake.operators.frames import summarize, union_all
+from rxlake.operators.frames import first_per_key, summarize, union_all
 from rxlake.operators.joins import lookup
 from rxlake.operators.skew import with_next_value
 from rxlake.storage.lake import Lake
@@ -82,11 +83,22 @@ def _created_policies(creates: DataFrame) -> DataFrame:
     )
 
 
+def in_force(merged: DataFrame) -> DataFrame:
+    """The one merged policy that governs each product and warehouse."""
+    return first_per_key(merged.where("active"), PAIR, [F.desc("source_id")]).drop("active")
+
+
+def latest_policies(lake: Lake, stored: DataFrame) -> DataFrame:
+    """The policies for a reorder check: the lake's if requests have been merged into it, else ``stored``."""
+    table = lake.table(POLICIES)
+    return table.read().withColumnRenamed("source_id", "policy_id") if table.exists() else stored
+
+
 def run_policy_requests(lake: Lake, policies: DataFrame, requests: DataFrame) -> None:
     """Store the policies with all requests merged in, and publish the view ``active_policies``."""
     table = lake.table(POLICIES)
     table.replace(apply_policy_requests(policies, requests))
-    table.read().where("active").createOrReplaceTempView("active_policies")
+    in_force(table.read()).createOrReplaceTempView("active_policies")
 
 
 def policy_checks(policies: DataFrame, requests: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.events.domains import LOT
+from rxlake.events.domains import LOT, PAIR
 from rxlake.inputs import Inputs
 from rxlake.requests import ledger, orders, outbox, policies, stock
 from rxlake.requests.stock_rules import well_formed_requests
@@ -66,6 +66,14 @@ def policy_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(policies.POLICIES).read()
 
 
+def active_reorder_policies(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+    """The policy in force for each product and warehouse after all policy requests, by both if ``ordered``."""
+    inputs = Inputs(spark, data_dir)
+    merged = policies.apply_policy_requests(inputs["reorder_policies"], inputs["operator_requests"])
+    in_force = policies.in_force(merged)
+    return in_force.orderBy(*PAIR) if ordered else in_force
+
+
 def policy_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of the policy table's rules among stored and requested policies."""
     inputs = Inputs(spark, data_dir)

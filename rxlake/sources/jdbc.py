@@ -11,7 +11,10 @@ from pyspark.sql.types import ArrayType, IntegralType, StructType
 from rxlake.sources.schemas import SCHEMAS
 
 ROWS_PER_TRIP = 10_000
+
 _HEX_PREFIXES = 16**4
+_NESTED = (ArrayType, StructType)
+_EXACT_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ def read_operational_table(spark: SparkSession, database: Database, name: str) -
     rows = spark.read.jdbc(database.url, name, predicates=range_predicates(column, borders), properties=properties)
 
     def typed(name: str, data_type):
-        nested = isinstance(data_type, (ArrayType, StructType))
+        nested = isinstance(data_type, _NESTED)
         return (F.from_json(name, data_type) if nested else F.col(name).cast(data_type)).alias(name)
 
     return rows.select(*(typed(declared.name, declared.dataType) for declared in schema))
@@ -72,8 +75,11 @@ def _uuid_borders(ranges: int) -> list[str]:
 def reload_table(rows: DataFrame, database: Database, name: str, column_types: str | None = None) -> None:
     """Empty a table and insert rows in parallel batches, keeping its indexes and grants.
 
-    A missing table is created, with ``column_types`` overriding Spark's choice of types.
+    Lists and structs are stored as JSON text. A missing table is created, with ``column_types``
+    overriding Spark's choice of types.
     """
+    nested = [column.name for column in rows.schema if isinstance(column.dataType, _NESTED)]
+    rows = rows.withColumns({name: F.to_json(name, {"timestampFormat": _EXACT_TIMES}) for name in nested})
     options = {"truncate": "true", "batchsize": str(ROWS_PER_TRIP), "numPartitions": str(database.connections)}
     if column_types:
         options["createTableColumnTypes"] = column_types

@@ -34,8 +34,10 @@ def sales_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The silver events of all domains as the stream leaves them."""
-    lake = Lake.scratch(spark)
-    silver.stream_silver(lake, Inputs(spark, data_dir).stream_records(files_per_batch)).awaitTermination()
+    lake, records = Lake.scratch(spark), Inputs(spark, data_dir).stream_records(files_per_batch)
+    streams = [silver.stream_silver(lake, records, domain) for domain in DOMAINS]
+    for stream in streams:
+        stream.awaitTermination()
     shown = ("event_id", "event_type", "event_time", "producer", "source_partition", "source_offset")
     return union_all(
         silver.live_silver(lake, domain).selectExpr(f"'{domain.name}' AS domain", *shown) for domain in DOMAINS

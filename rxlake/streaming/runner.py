@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rxlake.operators.frames import cached
 from rxlake.storage.lake import Lake
 
 BatchHandler = Callable[[Lake, DataFrame, int], None]
@@ -25,13 +26,16 @@ def checkpointed(lake: Lake, stream: DataFrame, name: str, every: str | None) ->
 
 
 def for_each_batch(lake: Lake, stream: DataFrame, name: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
-    """Call ``handle(lake, batch, version)`` for each micro-batch.
+    """Call ``handle(lake, batch, version)`` for each micro-batch, which is read only once.
 
     A handler reads its tables as of ``version - 1`` and writes them as ``version``. A batch that is
     run again after a stop therefore sees the same state, and skips the writes it had finished.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        handle(Lake(batch.sparkSession, lake.root), batch, batch_id + 1)
+        # Compressing rows that are cached for one batch costs more than parsing them. The session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        with cached(batch):
+            handle(Lake(batch.sparkSession, lake.root), batch, batch_id + 1)
 
     return checkpointed(lake, stream, name, every).foreachBatch(run).start()

@@ -6,59 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxlake.events.domains import DOMAINS, Domain
+from rxlake.events.domains import Domain
 from rxlake.events.layers import silver_schema
-from rxlake.events.parsing import of_topic
-from rxlake.events.silver import IS_VALID, rank_copies, validate, with_reasons
+from rxlake.events.silver import COPY_KEY, IS_VALID, rank_copies, validate, with_reasons
 from rxlake.operators.frames import cached
 from rxlake.operators.joins import having_keys_of
-from rxlake.session import concurrently
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
 from rxlake.streaming.runner import for_each_batch
 
 
 def _newest_copies(domain: Domain) -> TableSpec:
-    return TableSpec(f"live/newest_copies/{domain.name}", ("event_id",), f"{silver_schema(domain)}, violations string")
+    schema = f"{silver_schema(domain)}, violations string, copy_key string"
+    return TableSpec(f"live/newest_copies/{domain.name}", ("copy_key",), schema)
 
 
-def _rejects_folder(domain: Domain) -> str:
-    return f"live/rejects/{domain.name}"
+def _superseded_folder(domain: Domain) -> str:
+    return f"live/superseded/{domain.name}"
 
 
-def stream_silver(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of all topics into the live silver and quarantine tables of each domain.
+def stream_silver(lake: Lake, records: DataFrame, domain: Domain, every: str | None = None) -> StreamingQuery:
+    """Merge a stream's records of one domain into its live silver and quarantine tables.
 
     The newest copy of each event is stored whether or not it is valid, because an invalid one must
-    keep older copies out. A record that can never be silver again is appended to the rejects. The
+    keep older copies out. Superseded copies, which never come back, are appended to a folder. The
     tables equal those of the batch job, however the records are ordered or cut into batches.
     """
-
-    def merge_all(lake: Lake, batch: DataFrame, version: int) -> None:
-        concurrently(lake.spark, *(partial(_merge, lake, batch, version, domain) for domain in DOMAINS))
-
-    return for_each_batch(lake, records, "live/silver", merge_all, every)
+    merge = partial(_merge, domain=domain)
+    return for_each_batch(lake, validate(records, domain), _newest_copies(domain).folder, merge, every)
 
 
 def _merge(lake: Lake, batch: DataFrame, version: int, domain: Domain) -> None:
     table = lake.table(_newest_copies(domain))
-    with cached(validate(batch, domain)) as arrived:
-        stored = table.read(version - 1, having_keys_of(arrived, ["event_id"]))
-        with cached(rank_copies(arrived.unionByName(stored), of_topic(batch, domain))) as ranked:
-            is_newest = F.expr("dedupe_rank = 1 AND event_id IS NOT NULL")
-            rejects = with_reasons(ranked.where(~is_newest)).drop("dedupe_rank")
-            rejects.write.mode("overwrite").parquet(lake.path(f"{_rejects_folder(domain)}/batch={version}"))
-            table.upsert(ranked.where(is_newest), version)
+    stored = table.read(version - 1, having_keys_of(batch.selectExpr(COPY_KEY), ["copy_key"])).drop("copy_key")
+    with cached(rank_copies(batch.unionByName(stored))) as ranked:
+        superseded = with_reasons(ranked.where("dedupe_rank > 1")).drop("dedupe_rank")
+        superseded.write.mode("overwrite").parquet(lake.path(f"{_superseded_folder(domain)}/batch={version}"))
+        table.upsert(ranked.where("dedupe_rank = 1").selectExpr("*", COPY_KEY), version)
 
 
 def live_silver(lake: Lake, domain: Domain) -> DataFrame:
     """A domain's silver events as the stream has them now."""
-    return lake.table(_newest_copies(domain)).read(only=lambda copies: copies.where(IS_VALID)).drop("violations")
+    valid = lake.table(_newest_copies(domain)).read(only=lambda copies: copies.where(IS_VALID))
+    return valid.drop("violations", "copy_key")
 
 
 def live_quarantine(lake: Lake, domain: Domain) -> DataFrame:
     """A domain's invalid and superseded records as the stream has them now, with their reasons."""
     invalid = lake.table(_newest_copies(domain)).read(only=lambda copies: copies.where(f"NOT {IS_VALID}"))
-    held = with_reasons(invalid.withColumn("dedupe_rank", F.lit(1))).drop("dedupe_rank")
-    rejects = lake.read(_rejects_folder(domain), f"{silver_schema(domain)}, quarantine_reasons array<string>")
-    return held.unionByName(rejects.select(*held.columns))
+    held = with_reasons(invalid.withColumn("dedupe_rank", F.lit(1))).drop("dedupe_rank", "copy_key")
+    superseded = lake.read(_superseded_folder(domain), f"{silver_schema(domain)}, quarantine_reasons array<string>")
+    return held.unionByName(superseded.select(*held.columns))

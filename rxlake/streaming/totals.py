@@ -70,7 +70,7 @@ def _stream_effects(
 ) -> StreamingQuery:
     def handle(lake: Lake, batch: DataFrame, version: int) -> None:
         table = lake.table(copies)
-        with cached(batch), cached(replacements(table, batch, version)) as replaced:
+        with cached(replacements(table, batch, version)) as replaced:
             table.upsert(replaced.select("arrived.*"), version)
             update(lake, signed_events(replaced), version)
 

@@ -1,0 +1,133 @@
+"""Operator requests applied by Spark, against worked examples and one-by-one replays."""
+
+import json
+import uuid
+
+import pytest
+
+from rxlake.definitions import definition
+from rxlake.events.domains import INVENTORY
+from rxlake.events.producer_contract import contract_violations
+from rxlake.events.silver import silver_events
+from rxlake.requests import orders, outbox, policies, queries, stock
+from rxlake.requests.retries import recognise_retries
+from rxlake.requests.stock_rules import well_formed_requests
+from rxlake.warehouse.reorder import DRAFTED_ORDERS
+from tests import replay
+from tests.replay import stock_request
+from tests.support import DAY, assert_matches, at, bronze, frame, make_inputs, record, rows, run_sql
+
+
+def outcomes_of(spark, requests):
+    outcomes = stock.stock_outcomes(frame(spark, "operator_requests", requests))
+    answered = rows(outcomes, "request_id", "outcome", "on_hand_after")
+    assert len(answered) == len(requests)
+    return {request_id: (outcome, on_hand) for request_id, outcome, on_hand in answered}
+
+
+def test_the_life_of_a_lot(spark):
+    story = [
+        (stock_request(1, "sold", 1, idempotency_key="k"), ("unknown_lot", None)),
+        (stock_request(2, "received", 10), ("accepted", 10)),
+        (stock_request(3, "sold", 11), ("insufficient_stock", None)),
+        (stock_request(4, "sold", -4, idempotency_key="k"), ("accepted", 6)),
+        (stock_request(5, "sold", 4, DAY, idempotency_key=" k "), ("replayed", None)),
+        (stock_request(6, "expired", 6, DAY + 0.000001, idempotency_key="k"), ("accepted", 0)),
+        (stock_request(7, "adjusted", -5, 2 * DAY, idempotency_key=" "), ("accepted", 0)),
+        (stock_request(8, "adjusted", 3, 2 * DAY, idempotency_key=" "), ("accepted", 3)),
+        (stock_request(9, "sold", -(2**31), 2 * DAY), ("insufficient_stock", None)),
+        (stock_request(10, "received", -1), ("invalid", None)),
+        (stock_request(11, "sold", 1, sale_id=""), ("invalid", None)),
+        (stock_request(12, "adjusted", 0), ("invalid", None)),
+        (stock_request(13, "expired", 1, batch_number=None), ("invalid", None)),
+    ]
+    expected = {request["request_id"]: outcome for request, outcome in story}
+    assert outcomes_of(spark, [request for request, _ in reversed(story)]) == expected
+
+
+@pytest.mark.usefixtures("any_group_size")
+@pytest.mark.parametrize("receipt_share", [0.02, 0.35, 0.8], ids=["starved", "balanced", "plentiful"])
+def test_stock_outcomes_equal_a_replay(spark, configure, receipt_share):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    requests = replay.random_stock_requests(3, 400, receipt_share)
+    assert outcomes_of(spark, requests) == replay.replay_stock(requests)
+
+
+@pytest.mark.usefixtures("any_group_size")
+def test_a_lot_whose_stock_never_forgets_its_start(spark):
+    requests = [stock_request(0, "received", 1)]
+    requests += [stock_request(n, "received" if n % 3 == 0 else "sold", 2, n) for n in range(1, 150)]
+    assert outcomes_of(spark, requests) == replay.replay_stock(requests)
+
+
+@pytest.mark.usefixtures("any_group_size")
+def test_retries_equal_a_replay(spark):
+    requests = replay.random_stock_requests(4, 500, 0.3)
+    decided = recognise_retries(well_formed_requests(frame(spark, "operator_requests", requests)))
+    assert sorted(rows(decided, "request_id", "executed_request_id")) == sorted(replay.replay_retries(requests).items())
+
+
+def test_the_intake_stores_lots_refusals_and_events_that_pass_silver(spark, lake):
+    requests = [stock_request(n, route, 5, n / 2) for n, route in enumerate(["received", "sold", "expired", "adjusted"])]
+    stock.run_stock_intake(lake, frame(spark, "operator_requests", requests))
+    assert rows(lake.table(stock.LOTS).read(), "quantity_on_hand", "accepted_requests", "refused_requests") == [(5, 3, 1)]
+    assert lake.table(stock.STOCK_OUTCOMES).read().count() == 4
+
+    messages = sorted(rows(lake.table(stock.STOCK_MESSAGES).read(), "request_id", "key", "value"))
+    assert {key for _, key, _ in messages} == {"p1"}
+    sale = json.loads(messages[1][2])
+    assert sale["event_time"] == "2026-01-10T00:00:00.500000+00:00"
+    assert sale["event_id"] == str(uuid.uuid5(uuid.NAMESPACE_URL, f"local:sold:sale1:{sale['event_time']}"))
+    assert (sale["payload"]["supplier_id"], sale["payload"]["reason"]) == (None, None)
+
+    published = bronze(spark, [record(value) for _, _, value in messages])
+    assert contract_violations(published, INVENTORY).count() == 0
+    assert sorted(rows(silver_events(published, INVENTORY), "quantity_delta")) == [(-5,), (5,), (5,)]
+
+
+def test_the_outbox_delivers_each_message_once(spark, lake):
+    deliveries = []
+    for count in (1, 3, 3):
+        requests = [stock_request(n, "received", 5, n) for n in range(count)]
+        stock.run_stock_intake(lake, frame(spark, "operator_requests", requests))
+        outbox.deliver(lake, stock.STOCK_MESSAGES, lambda unsent: deliveries.append(sorted(rows(unsent, "request_id"))))
+    assert deliveries == [[(0,)], [(1,), (2,)], []]
+
+
+@pytest.mark.usefixtures("any_group_size")
+@pytest.mark.parametrize("query", [queries.order_request_outcomes, queries.order_receipt_events])
+def test_order_requests_equal_a_replay(spark, tmp_path, query):
+    drafted, requests = replay.random_orders_and_requests(5)
+    folder = make_inputs(spark, tmp_path, pending_orders=drafted, operator_requests=requests).data_dir
+    assert_matches(query(spark, folder), run_sql(folder, definition(query.__name__)))
+
+
+def test_a_refused_order_request_does_not_succeed_on_a_rerun(spark, lake):
+    drafted = frame(spark, "pending_orders", [{"po_id": "abcdef0123", "status": "DRAFT", "ordered_quantity": 7}])
+    routes = ["order_send", "order_approve", "order_send", "order_receive"]
+    log = [{"request_id": n, "received_at": at(n), "route": r, "po_id": "abcdef0123"} for n, r in enumerate(routes)]
+
+    def run(count):
+        orders.run_order_requests(lake, drafted, frame(spark, "operator_requests", log[:count]))
+        return rows(lake.table(DRAFTED_ORDERS).read(), "status", "approved_by", "approved_at", "sent_at", "received_at")
+
+    assert run(2) == run(2) == [("APPROVED", "webapp", at(1), None, None)]
+    assert run(4) == [("RECEIVED", "webapp", at(1), at(2), at(3))]
+    orders.store_receipt_messages(lake)
+    receipts = outbox.from_messages(lake.table(orders.RECEIPT_MESSAGES).read(), "po_id")
+    assert rows(receipts, "batch_number", "quantity_delta", "expiry_date") == [("PO-ABCDEF01", 7, None)]
+
+
+@pytest.mark.usefixtures("any_group_size")
+def test_policy_requests_equal_a_replay(spark, lake):
+    stored, requests = replay.random_policies_and_requests(6)
+    expected = replay.replay_policies(stored, requests)
+    policies.run_policy_requests(
+        lake, frame(spark, "reorder_policies", stored), frame(spark, "operator_requests", requests)
+    )
+    merged = lake.table(policies.POLICIES).read()
+    assert sorted(rows(merged)) == sorted(
+        (*key, *(policy[name] for name in merged.columns[2:])) for key, policy in expected.items()
+    )
+    with_policy = {policy["product_id"] for policy in expected.values() if policy["active"]}
+    assert sorted(rows(spark.table("active_policies"), "product_id")) == [(name,) for name in sorted(with_policy)]
