@@ -59,6 +59,7 @@ _COMMANDS = {
     commands.publish: (),
     commands.live_silver: ("domain", "--every"),
     commands.live: ("table", "--every"),
+    commands.compact: (),
     commands.monitor: ("report", "--source"),
     commands.sql: ("statement",),
 }

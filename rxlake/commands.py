@@ -26,10 +26,10 @@ from rxlake.streaming import totals
 from rxlake.streaming.bronze import ingest_bronze
 from rxlake.warehouse import staging
 from rxlake.warehouse.balance import lot_balances, refresh_balances
-from rxlake.warehouse.dimensions import refresh_dimensions
+from rxlake.warehouse.dimensions import CUSTOMER_TYPES, refresh_dimensions
 from rxlake.warehouse.facts import load_facts, read_facts
 from rxlake.warehouse.quality import failed_checks
-from rxlake.warehouse.reorder import run_reorder_check
+from rxlake.warehouse.reorder import DRAFTED_ORDERS, run_reorder_check
 
 
 class MissingOption(ValueError):
@@ -174,6 +174,25 @@ def live(run: Run) -> None:
     LIVE_TABLES[run.options.table](run, run.options.every).awaitTermination()
 
 
+UPSERTED_TABLES = (
+    DRAFTED_ORDERS,
+    CUSTOMER_TYPES,
+    alerts.ALERT_LOG,
+    orders.ORDER_OUTCOMES,
+    *(silver_stream.newest_copies(domain) for domain in DOMAINS),
+    *totals.TABLES,
+    *request_streams.TABLES,
+)
+
+
+def compact(run: Run) -> None:
+    """Merge the changes of all upserted tables for faster reading, and print the folders that may be expired."""
+    for table in map(run.lake.table, UPSERTED_TABLES):
+        table.compact()
+        for folder in table.obsolete_folders():
+            print(folder)
+
+
 def _reconciled_alerts(run: Run) -> DataFrame:
     alerts.reconcile_alerts(run.lake, finished_days(run.lake, run.options.run_time))
     return run.lake.table(alerts.ACTIVE_ALERTS).read().orderBy("severity", "alert_id")

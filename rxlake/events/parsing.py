@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rxlake.events.domains import Domain
 from rxlake.functions.times import parse_iso_date, parse_iso_time, utc_day
+from rxlake.operators.spread import spread_few_files
 
 _ENVELOPE = {
     "event_id": "string",
@@ -40,7 +41,8 @@ def read_fields(bronze: DataFrame, domain: Domain) -> DataFrame:
         f"{domain.json_name(name)}: {'string' if data_type == 'date' else data_type}"
         for name, data_type in domain.payload.items()
     )
-    return with_document(of_topic(bronze, domain), f"{envelope}, payload struct<{payload}>").selectExpr(
+    records = spread_few_files(of_topic(bronze, domain), "source_offset")
+    return with_document(records, f"{envelope}, payload struct<{payload}>").selectExpr(
         *(f"document.{name}" for name in _ENVELOPE),
         *(f"document.payload.{domain.json_name(name)} AS {name}" for name in domain.payload),
         *bronze.columns,

@@ -45,7 +45,8 @@ def stored_activity(lake: Lake) -> DataFrame:
 def arrival_activity(records: DataFrame) -> DataFrame:
     """Row by row, the bronze and silver layers that a log gives."""
     events = union_all(_silver_times(records, domain) for domain in DOMAINS)
-    return _bronze_activity(records).unionByName(_spread(events, silver=("1L", _ARRIVAL)))
+    silver = events.selectExpr("domain", "'silver' AS layer", f"{_ARRIVAL} AS stamped_at", "1L AS row_count")
+    return _bronze_activity(records).unionByName(silver)
 
 
 def flow_activity(records: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:

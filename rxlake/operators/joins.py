@@ -1,6 +1,6 @@
 """Joins whose large side may be dominated by one key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +32,13 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
-def having_keys_of(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows whose key occurs in ``wanted``.
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of rows, for picking a micro-batch's few keys out of a large table.
 
-    It serves to pick the few keys of a micro-batch out of a large stored table. On first use the
-    keys are measured: up to MAX_BROADCAST_BYTES they are broadcast, so that the stored table is
-    only scanned, and beyond that both sides are shuffled.
+    They are measured first. Up to MAX_BROADCAST_BYTES they are broadcast, so that the table is only
+    scanned; beyond that the join shuffles both sides.
     """
-    distinct_keys = None
-
-    def keep(rows: DataFrame) -> DataFrame:
-        nonlocal distinct_keys
-        if distinct_keys is None:
-            distinct_keys = _broadcast_if_small(wanted.select(*keys).distinct())
-        return lookup(rows, distinct_keys, keys, "left_semi")
-
-    return keep
-
-
-def _broadcast_if_small(rows: DataFrame) -> DataFrame:
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
-    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if total_bytes <= MAX_BROADCAST_BYTES else rows
+    distinct = rows.select(*keys).distinct()
+    row_bytes = F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES
+    total_bytes = distinct.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(distinct) if total_bytes <= MAX_BROADCAST_BYTES else distinct

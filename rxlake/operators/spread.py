@@ -1,0 +1,25 @@
+"""Using all cores on input that comes as a few files which cannot be split."""
+
+import math
+
+from pyspark.sql import DataFrame
+
+from rxlake.storage import files
+
+FEW_FILES = 16
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+MIN_TASK_BYTES = 2 * 1024 * 1024
+
+
+def spread_few_files(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows by a well-spread key before costly per-row work, if a scan would leave most cores idle.
+
+    A Parquet row group is read by a single task. Input of many files or row groups is left alone.
+    """
+    paths = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(paths) <= FEW_FILES:
+        return rows
+    sizes = [files.size(rows.sparkSession, path) for path in paths]
+    scan_tasks = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes if size > MIN_TASK_BYTES)
+    useful_tasks = min(sum(sizes) // MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(useful_tasks, key) if 0 < 2 * scan_tasks < useful_tasks else rows

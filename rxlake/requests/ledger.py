@@ -27,13 +27,15 @@ UNKNOWN_LOT, INSUFFICIENT_STOCK = "unknown_lot", "insufficient_stock"
 IS_ACCEPTED = f"outcome = '{ACCEPTED}'"
 
 REQUEST_ORDER = ("received_at", "request_id")
+OUTCOME_SCHEMA = "outcome string, on_hand_before bigint, on_hand_after bigint"
 
+_IS_REFUSED = f"outcome IN ('{UNKNOWN_LOT}', '{INSUFFICIENT_STOCK}')"
 _FINAL_STOCK = f"(max(struct(received_at, request_id, on_hand_after)) FILTER (WHERE {IS_ACCEPTED})).on_hand_after"
 _LOT_COLUMNS = ", ".join(LOT)
 
 
 def apply_requests(requests: DataFrame) -> DataFrame:
-    """Add ``outcome`` and, where accepted, ``on_hand_after`` to well-formed stock requests."""
+    """Give each well-formed stock request its outcome, the stock before it and, if accepted, that after."""
     groups = find_hot_groups(requests, LOT)
     outcomes = _scan(groups.ordinary, LOT)
     if groups.hot is None:
@@ -50,21 +52,48 @@ def lot_ledger(outcomes: DataFrame) -> DataFrame:
         expiry_date=f"(min(struct(received_at, request_id, expiry_date)) FILTER (WHERE {IS_ACCEPTED})).expiry_date",
         last_received_at=f"max(received_at) FILTER (WHERE {IS_ACCEPTED} AND route = '{RECEIVED}')",
         accepted_requests=f"count_if({IS_ACCEPTED})",
-        refused_requests=f"count_if(outcome IN ('{UNKNOWN_LOT}', '{INSUFFICIENT_STOCK}'))",
+        refused_requests=f"count_if({_IS_REFUSED})",
     )
     return lots.where("accepted_requests > 0")
 
 
-def opening_entries(earlier_outcomes: DataFrame) -> DataFrame:
-    """Entries that put each lot into the state it had at the time in its column ``resume_at``.
+def rewind(lots: DataFrame, last_outcomes: DataFrame) -> DataFrame:
+    """The lots' stock and request counts as they were before the given last outcomes of each."""
+    undone = summarize(
+        last_outcomes,
+        LOT,
+        restored="min(struct(received_at, request_id, on_hand_before))",
+        accepted=f"count_if({IS_ACCEPTED})",
+        refused=f"count_if({_IS_REFUSED})",
+    )
+    return lots.join(undone, list(LOT), "left").selectExpr(
+        *LOT,
+        "IF(restored IS NULL, quantity_on_hand, restored.on_hand_before) AS quantity_on_hand",
+        "accepted_requests - coalesce(accepted, 0) AS accepted_requests",
+        "refused_requests - coalesce(refused, 0) AS refused_requests",
+    )
+
+
+def advance(lots: DataFrame, next_outcomes: DataFrame) -> DataFrame:
+    """The lots' stock and request counts after further outcomes; the stock is null until a lot exists."""
+    return summarize(
+        union_all([lots, next_outcomes]),
+        LOT,
+        quantity_on_hand=f"coalesce({_FINAL_STOCK}, max(quantity_on_hand))",
+        accepted_requests=f"coalesce(sum(accepted_requests), 0) + count_if({IS_ACCEPTED})",
+        refused_requests=f"coalesce(sum(refused_requests), 0) + count_if({_IS_REFUSED})",
+    )
+
+
+def opening_entries(lots: DataFrame, recent_outcomes: DataFrame) -> DataFrame:
+    """Entries that, applied along with new requests, make the lots resume where they left off.
 
-    A state is written as receipts without a request_id: one of the whole stock, and one of nothing
-    for each key that is still within its retry window. The ledger needs no other way to resume.
+    A state is written as receipts without a request_id: one of the whole stock, which has no time
+    and so comes first, and one of nothing for each recently accepted key.
     """
-    accepted = earlier_outcomes.where(IS_ACCEPTED)
-    stock = summarize(accepted, LOT, received_at="max(resume_at)", quantity_delta=_FINAL_STOCK)
-    recent = f"retry_key IS NOT NULL AND unix_micros(resume_at) - unix_micros(received_at) <= {RETRY_WINDOW_MICROS}"
-    return _as_receipts(stock, accepted.where(recent).select(*LOT, "received_at", "retry_key"))
+    stock = lots.where("quantity_on_hand IS NOT NULL").selectExpr(*LOT, "quantity_on_hand AS quantity_delta")
+    keys = recent_outcomes.where(f"{IS_ACCEPTED} AND retry_key IS NOT NULL").select(*LOT, "received_at", "retry_key")
+    return _as_receipts(stock, keys)
 
 
 def _as_receipts(stock: DataFrame, keys: DataFrame) -> DataFrame:
@@ -76,28 +105,27 @@ def _new_lot() -> Step:
     stock = None
     accepted_at = {}
 
-    def apply(route: str, delta: int, key: str | None, micros: int) -> tuple[str, int | None]:
+    def apply(route: str, delta: int, key: str | None, micros: int) -> tuple[str, int | None, int | None]:
         nonlocal stock
+        before, remaining = stock, (stock or 0) + delta
         if key in accepted_at and micros - accepted_at[key] <= RETRY_WINDOW_MICROS:
-            return REPLAYED, None
-        if stock is None and route != RECEIVED:
-            return UNKNOWN_LOT, None
-        remaining = (stock or 0) + delta
+            return REPLAYED, before, None
+        if before is None and route != RECEIVED:
+            return UNKNOWN_LOT, before, None
         if remaining < 0 and route != ADJUSTED:
-            return INSUFFICIENT_STOCK, None
+            return INSUFFICIENT_STOCK, before, None
         stock = max(remaining, 0)
         if key is not None:
             accepted_at[key] = micros
-        return ACCEPTED, stock
+        return ACCEPTED, before, stock
 
     return apply
 
 
 def _scan(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    timed = requests.withColumn("_micros", F.unix_micros("received_at"))
+    timed = requests.withColumn("_micros", F.expr("coalesce(unix_micros(received_at), 0)"))
     inputs = ["route", "quantity_delta", "retry_key", "_micros"]
-    scanned = scan_groups(timed, keys, REQUEST_ORDER, _new_lot, inputs, "outcome string, on_hand_after bigint")
-    return scanned.drop("_micros")
+    return scan_groups(timed, keys, REQUEST_ORDER, _new_lot, inputs, OUTCOME_SCHEMA).drop("_micros")
 
 
 def _settle(slices: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The few file system calls the lake needs, on any store that Hadoop can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,3 +22,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not store.exists(location):
         return []
     return sorted(status.getPath().getName() for status in store.listStatus(location))
+
+
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named by a URI as ``DataFrame.inputFiles`` gives it."""
+    store, location = _locate(spark, unquote(uri))
+    return store.getFileStatus(location).getLen()

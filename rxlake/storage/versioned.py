@@ -1,20 +1,24 @@
-"""Keyed tables on plain Parquet that can be replaced and upserted safely."""
+"""Keyed tables on plain Parquet, which has no MERGE, that can be replaced and upserted safely."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxlake.operators.frames import empty_frame, first_per_key, union_all
+from rxlake.operators.frames import empty_frame, first_per_key
+from rxlake.operators.joins import distinct_keys, lookup
 from rxlake.storage import files
 
-MAX_CHANGE_SETS = 16
+# So many change sets of one tier are folded into one of the next. The whole table is the top tier.
+FOLD_AT = 16
+_WHOLE_TABLE = 99
 
-_FULL, _CHANGES = "full", "changes"
-_DELETED, _VERSION = "_deleted", "_version"
+_DELETED, _FILE = "_deleted", "_file"
 
 
 @dataclass(frozen=True)
@@ -26,13 +30,18 @@ class TableSpec:
     schema: str
 
 
+class _Write(NamedTuple):
+    version: int
+    tier: int
+
+
 class VersionedTable:
     """A table in which every write is a new numbered folder, visible once Spark has finished it.
 
     A write never touches what readers see, so a stopped job leaves the previous table readable.
-    An upsert stores only its changes, which are merged on reading; after MAX_CHANGE_SETS of them
-    the next one stores the whole table again. A writer that names its version, as streams do with
-    their batch number, can repeat the write without effect. There is one writer at a time.
+    An upsert stores only its changes, which are merged on reading, so its cost does not grow with
+    the table. A writer that names its version, as streams do with their batch number, can repeat
+    the write without effect. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
@@ -47,94 +56,126 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The number of the last finished write, or None if there is none."""
-        live = self._live_folders()
-        return _version_of(live[-1]) if live else None
+        live = self._live()
+        return live[-1].version if live else None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_folders())
+        return bool(self._live())
 
-    def read(self, as_of: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest; no rows before the first write.
-
-        ``only`` is a row filter or semi-join. It is applied before changes are merged in, so that
-        picking a few rows does not shuffle the whole table.
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest; no rows before the first write."""
+        live = self._paths(self._live(as_of))
+        if not live:
+            return empty_frame(self.spark, self.schema)
+        base = self.spark.read.schema(self.schema).parquet(live[0])
+        if len(live) == 1:
+            return base
+        changes, keys = self._load(live[1:]), list(self.spec.keys)
+        changed = self._present(self._newest(changes) if len(live) > 2 else changes)
+        return changed.unionByName(base.join(changes.select(*keys), keys, "left_anti"))
+
+    def matching(
+        self, wanted: DataFrame, columns: Sequence[str], as_of: int | None = None, where: Column | str = "true"
+    ) -> DataFrame:
+        """The rows that meet ``where`` and share the values of ``columns`` with a row of ``wanted``.
+
+        Only these columns are scanned to find the files with a match, and only those files are read
+        in full. Both conditions must be on columns that never change for a key.
         """
-        return self._merge(self._live_folders(as_of), [], only or (lambda rows: rows))
+        live = self._paths(self._live(as_of))
+        if not live:
+            return empty_frame(self.spark, self.schema)
+        values = distinct_keys(wanted, columns)
+
+        def matches(paths: list[str]) -> DataFrame:
+            return lookup(self._load(paths).where(where), values, columns, "left_semi")
+
+        touched = [unquote(row[_FILE]) for row in matches(live).select(_FILE).distinct().collect()]
+        return self._present(self._newest(matches(touched))) if touched else empty_frame(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make rows the whole content of the table."""
-        number = self._number_for_write(self._live_folders(), version)
+        number = self._number_for_write(self._live(), version)
         if number is not None:
-            self._write(rows.to(self.schema), number, _FULL)
+            self._write(rows.to(self.schema), _Write(number, _WHOLE_TABLE))
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete: Column | None = None) -> None:
         """Insert or update one row per key; where ``delete`` holds, remove the key instead."""
-        live = self._live_folders()
+        live = self._live()
         number = self._number_for_write(live, version)
         if number is None:
             return
         changes = rows.withColumn(_DELETED, F.lit(False) if delete is None else delete).to(self._change_schema)
-        if not live or len(live) > MAX_CHANGE_SETS:
-            self._write(self._merge(live, [changes], lambda merged: merged), number, _FULL)
-        else:
-            self._write(changes, number, _CHANGES)
+        if not live:
+            self._write(self._present(changes), _Write(number, _WHOLE_TABLE))
+            return
+        tier = 0
+        while sum(write.tier == tier for write in live) >= FOLD_AT - 1:
+            tier += 1
+        if tier:
+            folded = self._load(self._paths([write for write in live if write.tier < tier]))
+            changes = self._newest(changes.unionByName(folded, allowMissingColumns=True)).drop(_FILE)
+        self._write(changes, _Write(number, tier))
+
+    def compact(self) -> None:
+        """Store the latest version as a whole, so that readers have nothing to merge. A writer may be running."""
+        live = self._live()
+        if len(live) > 1:
+            self._write(self.read(live[-1].version), _Write(live[-1].version, _WHOLE_TABLE))
 
     def obsolete_folders(self) -> list[str]:
-        """Version folders that neither readers nor a repeated last write need any more."""
-        latest = self.latest_version()
-        needed = [] if latest is None else self._live_folders(latest - 1)
-        if not needed:
+        """The folders that neither new readers nor a repeated last write need, and that may be expired."""
+        live = self._live()
+        if not live:
             return []
-        return [f"{self.path}/{name}" for name in self._folders() if name < needed[0]]
+        needed = {*live, *self._live(live[-1].version - 1)}
+        return self._paths([write for write in self._writes() if write < live[-1] and write not in needed])
 
     @cached_property
     def _change_schema(self) -> StructType:
         return StructType(list(self.schema.fields)).add(_DELETED, "boolean")
 
-    def _folders(self) -> list[str]:
-        return [name for name in files.child_names(self.spark, self.path) if name.endswith((_FULL, _CHANGES))]
+    def _paths(self, writes: list[_Write]) -> list[str]:
+        return [f"{self.path}/v{write.version:012d}.{write.tier:02d}" for write in writes]
 
-    def _live_folders(self, as_of: int | None = None) -> list[str]:
-        """The last finished full version and the finished change sets after it, oldest first."""
+    def _writes(self) -> list[_Write]:
+        names = files.child_names(self.spark, self.path)
+        return [_Write(*map(int, name[1:].split("."))) for name in names if name.startswith("v")]
+
+    def _live(self, as_of: int | None = None) -> list[_Write]:
+        """The last finished whole table and the change sets on top of it that are not folded yet, oldest first."""
         live = []
-        for name in reversed(self._folders()):
-            too_new = as_of is not None and _version_of(name) > as_of
-            if not too_new and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.insert(0, name)
-                if name.endswith(_FULL):
+        for write in reversed(self._writes()):
+            too_new = as_of is not None and write.version > as_of
+            folded = bool(live) and write.tier < live[0].tier
+            if not too_new and not folded and files.exists(self.spark, f"{self._paths([write])[0]}/_SUCCESS"):
+                live.insert(0, write)
+                if write.tier == _WHOLE_TABLE:
                     break
         return live
 
-    def _number_for_write(self, live: list[str], version: int | None) -> int | None:
+    def _number_for_write(self, live: list[_Write], version: int | None) -> int | None:
         """The version to write, or None if this very write has finished before."""
-        latest = _version_of(live[-1]) if live else -1
+        latest = live[-1].version if live else -1
         if version is None:
             return latest + 1
         if version < latest:
             raise ValueError(f"{self.path} is already at version {latest}; refusing to write version {version}.")
         return version if version > latest else None
 
-    def _merge(self, live: list[str], unsaved: list[DataFrame], only: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        keys = list(self.spec.keys)
-        change_sets = [self._load(name, self._change_schema) for name in live[1:]] + unsaved
-        if not change_sets:
-            return only(self._load(live[0], self.schema)) if live else empty_frame(self.spark, self.schema)
-        changes = union_all(rows.withColumn(_VERSION, F.lit(order)) for order, rows in enumerate(change_sets))
-        newest = first_per_key(changes, keys, [F.desc(_VERSION)]) if len(change_sets) > 1 else changes
-        changed = only(newest.where(f"NOT {_DELETED}").drop(_DELETED, _VERSION))
-        if not live:
-            return changed
-        untouched = only(self._load(live[0], self.schema)).join(changes.select(*keys), keys, "left_anti")
-        return changed.unionByName(untouched)
+    def _load(self, paths: list[str]) -> DataFrame:
+        stored = self.spark.read.schema(self._change_schema).parquet(*paths)
+        return stored.selectExpr("*", f"_metadata.file_path AS {_FILE}")
 
-    def _load(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{version:012d}.{kind}")
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """Paths sort by version, and rows without one have not been written yet."""
+        return first_per_key(changes, self.spec.keys, [F.desc_nulls_first(_FILE)])
 
+    @staticmethod
+    def _present(changes: DataFrame) -> DataFrame:
+        return changes.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED, _FILE)
 
-def _version_of(folder_name: str) -> int:
-    return int(folder_name[1:].partition(".")[0])
+    def _write(self, rows: DataFrame, write: _Write) -> None:
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._paths([write])[0])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rxlake.events.silver import newest_first
 from rxlake.operators.frames import first_per_key
-from rxlake.operators.joins import having_keys_of
 from rxlake.storage.versioned import VersionedTable
 
 ADDRESS_SCHEMA = "source_kafka_timestamp timestamp, source_offset bigint, source_partition int"
@@ -26,7 +25,7 @@ def replacements(newest_copies: VersionedTable, batch: DataFrame, version: int)
     copy = f"struct({', '.join(newest_copies.schema.names)})"
     identified = batch.where("event_id IS NOT NULL")
     arrived = first_per_key(identified, ["event_id"], newest_first()).selectExpr("event_id", f"{copy} AS arrived")
-    stored = newest_copies.read(version - 1, having_keys_of(identified, ["event_id"]))
+    stored = newest_copies.matching(identified, ["event_id"], version - 1)
 
     def address(side: str):
         return F.struct(*(f"{side}.{name}" for name in _ADDRESS))

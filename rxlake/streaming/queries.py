@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.events.domains import DOMAINS, INVENTORY, LOT, PROCUREMENT, SALES, Domain
+from rxlake.events.domains import DOMAINS, INVENTORY, PROCUREMENT, SALES, Domain
 from rxlake.events.layers import read_bronze
 from rxlake.inputs import Inputs
 from rxlake.operators.frames import union_all
@@ -71,8 +71,7 @@ def lot_ledger_stream(spark: SparkSession, data_dir: str, files_per_batch: int |
     """The live guarded stock on hand of every lot."""
     lake = Lake.scratch(spark)
     requests.stream_lots(lake, Inputs(spark, data_dir).stream_requests(files_per_batch)).awaitTermination()
-    lots = lake.table(requests.LIVE_LOTS).read()
-    return lots.select(*LOT, "quantity_on_hand", "accepted_requests", "refused_requests")
+    return requests.live_lots(lake)
 
 
 def order_state_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,30 +1,36 @@
 """Operators' requests as a stream, with the same results as applying the whole log in order.
 
-A request may arrive after later ones have been decided. Each job therefore stores its decisions,
-and decides again those that a batch can affect: never other lots, keys or orders than it names.
+A request may arrive after later ones have been decided. Each job therefore stores its decisions.
+For every lot, key or order that a batch names, it goes back to the time of the batch's first request
+for it and decides again from there. Requests that arrive in order are decided only once.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxlake.events.domains import LOT
 from rxlake.operators.frames import cached, summarize, union_all
-from rxlake.operators.joins import having_keys_of, lookup
+from rxlake.operators.joins import distinct_keys, lookup
 from rxlake.requests import ledger, orders
 from rxlake.requests.retries import recognise_retries
-from rxlake.requests.stock import LOTS, STOCK_OUTCOMES
-from rxlake.requests.stock_rules import STOCK_REQUEST_SCHEMA, well_formed_requests
+from rxlake.requests.stock_rules import RETRY_WINDOW_MICROS, STOCK_REQUEST_SCHEMA, well_formed_requests
 from rxlake.sources.schemas import SCHEMAS
 from rxlake.storage.lake import Lake
-from rxlake.storage.versioned import TableSpec
+from rxlake.storage.versioned import TableSpec, VersionedTable
 from rxlake.streaming.runner import for_each_batch
 
-LIVE_LOTS = replace(LOTS, folder="live/lots")
-LIVE_STOCK_OUTCOMES = replace(STOCK_OUTCOMES, folder="live/stock_outcomes")
+LIVE_LOTS = TableSpec(
+    "live/lots",
+    LOT,
+    """product_id string, warehouse_id string, batch_number string, quantity_on_hand bigint,
+       accepted_requests bigint, refused_requests bigint""",
+)
+LIVE_STOCK_OUTCOMES = TableSpec("live/stock_outcomes", ("request_id",), f"{STOCK_REQUEST_SCHEMA}, {ledger.OUTCOME_SCHEMA}")
 LIVE_ORDER_OUTCOMES = replace(orders.ORDER_OUTCOMES, folder="live/order_outcomes")
 LIVE_ORDERS = TableSpec(
     "live/orders", ("po_id",), f"{SCHEMAS['pending_orders']}, applied_requests bigint, refused_requests bigint"
@@ -33,13 +39,21 @@ RETRY_DECISIONS = TableSpec(
     "live/retry_decisions", ("request_id",), f"{STOCK_REQUEST_SCHEMA}, replayed boolean, executed_request_id bigint"
 )
 EXECUTED_REQUESTS = TableSpec("live/executed_requests", ("request_id",), STOCK_REQUEST_SCHEMA)
+TABLES = (LIVE_LOTS, LIVE_STOCK_OUTCOMES, LIVE_ORDER_OUTCOMES, LIVE_ORDERS, RETRY_DECISIONS, EXECUTED_REQUESTS)
+
+_OVERTAKEN = "received_at >= resume_at"
 
 
 def stream_lots(lake: Lake, requests: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep LIVE_LOTS, the guarded stock on hand, up to date."""
+    """Keep the guarded stock on hand up to date; live_lots reads it."""
     return for_each_batch(lake, well_formed_requests(requests), LIVE_LOTS.folder, _update_lots, every)
 
 
+def live_lots(lake: Lake) -> DataFrame:
+    """The lots that exist. The stored table also counts the refusals of those still waiting for a receipt."""
+    return lake.table(LIVE_LOTS).read().where("quantity_on_hand IS NOT NULL")
+
+
 def stream_retries(lake: Lake, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep RETRY_DECISIONS up to date, and EXECUTED_REQUESTS with the requests that are no retries."""
     return for_each_batch(lake, well_formed_requests(requests), RETRY_DECISIONS.folder, _update_retries, every)
@@ -54,35 +68,52 @@ def stream_orders(lake: Lake, requests: DataFrame, drafted: DataFrame, every: st
     return for_each_batch(lake, orders.order_requests(requests), LIVE_ORDERS.folder, update, every)
 
 
-def _with_resume_time(history: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Add ``resume_at``, the time of the batch's first request for the same key; earlier decisions stand."""
-    return lookup(history, summarize(batch, keys, resume_at="min(received_at)"), keys, "inner")
+def _earlier_decisions(
+    decisions: VersionedTable, batch: DataFrame, keys: Sequence[str], version: int, where: Column | str = "true"
+) -> DataFrame:
+    """The stored decisions on the batch's keys, with ``resume_at``: the time of its first request for the key."""
+    resume_times = summarize(batch, keys, resume_at="min(received_at)")
+    return lookup(decisions.matching(batch, keys, version - 1, where), resume_times, keys, "inner")
+
+
+def _within_reach_of(batch: DataFrame) -> Column:
+    """Whether a decision is recent enough to matter to a batch. The constant lets Parquet skip all older ones."""
+    earliest = batch.selectExpr("min(unix_micros(received_at))").first()[0] or 0
+    return F.col("received_at") >= F.timestamp_micros(F.lit(earliest - RETRY_WINDOW_MICROS))
 
 
 def _update_lots(lake: Lake, batch: DataFrame, version: int) -> None:
-    outcomes, of_batch_lots = lake.table(LIVE_STOCK_OUTCOMES), having_keys_of(batch, LOT)
-    with cached(_with_resume_time(outcomes.read(version - 1, of_batch_lots), batch, LOT)) as history:
-        opening = ledger.opening_entries(history.where("received_at < resume_at"))
-        overtaken = history.where("received_at >= resume_at").select(*batch.columns)
-        decided = ledger.apply_requests(union_all([batch, overtaken, opening]))
-        outcomes.upsert(decided.where("request_id IS NOT NULL"), version)
-    lake.table(LIVE_LOTS).upsert(ledger.lot_ledger(outcomes.read(version, of_batch_lots)), version)
+    outcomes, lots = lake.table(LIVE_STOCK_OUTCOMES), lake.table(LIVE_LOTS)
+    with cached(_earlier_decisions(outcomes, batch, LOT, version, _within_reach_of(batch))) as recent:
+        overtaken = recent.where(_OVERTAKEN)
+        rewound = ledger.rewind(lots.matching(batch, LOT, version - 1), overtaken)
+        opening = ledger.opening_entries(rewound, recent.where(f"NOT {_OVERTAKEN}"))
+        entries = ledger.apply_requests(union_all([batch, overtaken.select(*batch.columns), opening]))
+        with cached(entries.where("request_id IS NOT NULL")) as decided:
+            outcomes.upsert(decided, version)
+            lots.upsert(ledger.advance(rewound, decided), version)
 
 
 def _update_retries(lake: Lake, batch: DataFrame, version: int) -> None:
-    decisions, key = lake.table(RETRY_DECISIONS), ("retry_key",)
-    history = _with_resume_time(decisions.read(version - 1, having_keys_of(batch, key)), batch, key)
-    # Earlier executions are executed again whatever follows them, and tell which windows are open.
-    with cached(history.where("received_at >= resume_at OR NOT replayed").select(*batch.columns)) as affected:
-        with cached(recognise_retries(batch.unionByName(affected))) as decided:
-            decisions.upsert(decided, version)
-            lake.table(EXECUTED_REQUESTS).upsert(decided, version, delete=F.col("replayed"))
+    decisions = lake.table(RETRY_DECISIONS)
+    recent = _earlier_decisions(decisions, batch, ["retry_key"], version, _within_reach_of(batch))
+    # Earlier executions come out the same again, and tell which windows are open.
+    with (
+        cached(recent.where(f"{_OVERTAKEN} OR NOT replayed").select(*batch.columns)) as reopened,
+        cached(recognise_retries(batch.unionByName(reopened))) as decided,
+    ):
+        decisions.upsert(decided, version)
+        lake.table(EXECUTED_REQUESTS).upsert(decided, version, delete=F.col("replayed"))
 
 
 def _update_orders(lake: Lake, batch: DataFrame, version: int, drafted: DataFrame) -> None:
-    outcomes, of_batch_orders = lake.table(LIVE_ORDER_OUTCOMES), having_keys_of(batch, ["po_id"])
-    touched = of_batch_orders(drafted)
-    requests = batch.unionByName(outcomes.read(version - 1, of_batch_orders).select(*batch.columns))
+    outcomes, key = lake.table(LIVE_ORDER_OUTCOMES), ["po_id"]
+    touched = lookup(drafted, distinct_keys(batch, key), key, "left_semi")
+    earlier = _earlier_decisions(outcomes, batch, key, version).drop("result", "status_after")
+    # Earlier moves come out the same again, and bring an order to the state it was in.
+    reopened = F.expr(f"{_OVERTAKEN} OR applied")
+    requests = batch.unionByName(earlier.where(reopened).select(*batch.columns))
     with cached(orders.order_outcomes(touched, requests)) as decided:
         outcomes.upsert(decided, version)
-        lake.table(LIVE_ORDERS).upsert(orders.apply_outcomes(touched, decided), version)
+        all_outcomes = union_all([decided, earlier.where(~reopened)])
+        lake.table(LIVE_ORDERS).upsert(orders.apply_outcomes(touched, all_outcomes), version)

@@ -10,13 +10,12 @@ from rxlake.events.domains import Domain
 from rxlake.events.layers import silver_schema
 from rxlake.events.silver import COPY_KEY, IS_VALID, rank_copies, validate, with_reasons
 from rxlake.operators.frames import cached
-from rxlake.operators.joins import having_keys_of
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
 from rxlake.streaming.runner import for_each_batch
 
 
-def _newest_copies(domain: Domain) -> TableSpec:
+def newest_copies(domain: Domain) -> TableSpec:
     schema = f"{silver_schema(domain)}, violations string, copy_key string"
     return TableSpec(f"live/newest_copies/{domain.name}", ("copy_key",), schema)
 
@@ -33,12 +32,12 @@ def stream_silver(lake: Lake, records: DataFrame, domain: Domain, every: str | N
     tables equal those of the batch job, however the records are ordered or cut into batches.
     """
     merge = partial(_merge, domain=domain)
-    return for_each_batch(lake, validate(records, domain), _newest_copies(domain).folder, merge, every)
+    return for_each_batch(lake, validate(records, domain), newest_copies(domain).folder, merge, every)
 
 
 def _merge(lake: Lake, batch: DataFrame, version: int, domain: Domain) -> None:
-    table = lake.table(_newest_copies(domain))
-    stored = table.read(version - 1, having_keys_of(batch.selectExpr(COPY_KEY), ["copy_key"])).drop("copy_key")
+    table = lake.table(newest_copies(domain))
+    stored = table.matching(batch.selectExpr(COPY_KEY), ["copy_key"], version - 1).drop("copy_key")
     with cached(rank_copies(batch.unionByName(stored))) as ranked:
         superseded = with_reasons(ranked.where("dedupe_rank > 1")).drop("dedupe_rank")
         superseded.write.mode("overwrite").parquet(lake.path(f"{_superseded_folder(domain)}/batch={version}"))
@@ -47,13 +46,12 @@ def _merge(lake: Lake, batch: DataFrame, version: int, domain: Domain) -> None:
 
 def live_silver(lake: Lake, domain: Domain) -> DataFrame:
     """A domain's silver events as the stream has them now."""
-    valid = lake.table(_newest_copies(domain)).read(only=lambda copies: copies.where(IS_VALID))
-    return valid.drop("violations", "copy_key")
+    return lake.table(newest_copies(domain)).read().where(IS_VALID).drop("violations", "copy_key")
 
 
 def live_quarantine(lake: Lake, domain: Domain) -> DataFrame:
     """A domain's invalid and superseded records as the stream has them now, with their reasons."""
-    invalid = lake.table(_newest_copies(domain)).read(only=lambda copies: copies.where(f"NOT {IS_VALID}"))
+    invalid = lake.table(newest_copies(domain)).read().where(f"NOT {IS_VALID}")
     held = with_reasons(invalid.withColumn("dedupe_rank", F.lit(1))).drop("dedupe_rank", "copy_key")
     superseded = lake.read(_superseded_folder(domain), f"{silver_schema(domain)}, quarantine_reasons array<string>")
     return held.unionByName(superseded.select(*held.columns))

@@ -15,7 +15,6 @@ from rxlake.events.domains import INVENTORY, LOT, SALE_CREATED, SALES
 from rxlake.events.silver import IS_VALID, validate
 from rxlake.functions.times import MICROS_PER_HOUR, hour_floor, micros_between
 from rxlake.operators.frames import cached, summarize, union_all
-from rxlake.operators.joins import having_keys_of
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
 from rxlake.streaming.copies import ADDRESS_SCHEMA, replacements, signed_events
@@ -36,18 +35,19 @@ HOURLY_REVENUE = TableSpec(
     """hour_start timestamp, currency string, transactions bigint, units_sold bigint, gross_revenue decimal(30,2),
        late_transactions bigint""",
 )
-_MOVEMENTS = TableSpec(
+COUNTED_MOVEMENTS = TableSpec(
     "live/counted_movements",
     ("event_id",),
     f"""event_id string, {ADDRESS_SCHEMA}, counts boolean, event_time timestamp, product_id string,
         warehouse_id string, batch_number string, quantity_delta int""",
 )
-_SALES = TableSpec(
+COUNTED_SALES = TableSpec(
     "live/counted_sales",
     ("event_id",),
     f"""event_id string, {ADDRESS_SCHEMA}, counts boolean, event_time timestamp, currency string, quantity int,
         unit_price decimal(10,2)""",
 )
+TABLES = (LIVE_BALANCES, HOURLY_REVENUE, COUNTED_MOVEMENTS, COUNTED_SALES)
 
 
 def stream_balances(
@@ -56,13 +56,13 @@ def stream_balances(
     """Keep LIVE_BALANCES, the stock of each lot of the given products and warehouses, up to date."""
     events = validate(records, INVENTORY).withColumn("counts", F.expr(IS_VALID))
     update = partial(_update_balances, products=products, warehouses=warehouses)
-    return _stream_effects(lake, events, _MOVEMENTS, update, every)
+    return _stream_effects(lake, events, COUNTED_MOVEMENTS, update, every)
 
 
 def stream_hourly_revenue(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep HOURLY_REVENUE up to date; a late sale corrects the hour in which it happened."""
     events = validate(records, SALES).withColumn("counts", F.expr(f"{IS_VALID} AND event_type = '{SALE_CREATED}'"))
-    return _stream_effects(lake, events, _SALES, _update_revenue, every)
+    return _stream_effects(lake, events, COUNTED_SALES, _update_revenue, every)
 
 
 def _stream_effects(
@@ -87,7 +87,7 @@ def _update_revenue(lake: Lake, effects: DataFrame, version: int) -> None:
         "sign * quantity * unit_price AS gross_revenue",
         "IF(is_late, sign, 0) AS late_transactions",
     )
-    stored = table.read(version - 1, having_keys_of(changes, HOURLY_REVENUE.keys))
+    stored = table.matching(changes, HOURLY_REVENUE.keys, version - 1)
     sums = {name: f"sum({name})" for name in changes.columns if name not in HOURLY_REVENUE.keys}
     totals = summarize(union_all([stored, changes]), HOURLY_REVENUE.keys, **sums)
     table.upsert(totals, version, delete=F.expr("transactions = 0"))
@@ -103,7 +103,7 @@ def _update_balances(lake: Lake, effects: DataFrame, version: int, products: Dat
         "IF(sign < 0, event_time, NULL) AS withdrawn_time",
     )
     totals = summarize(
-        union_all([table.read(version - 1, having_keys_of(changes, LOT)), changes]),
+        union_all([table.matching(changes, LOT, version - 1), changes]),
         LOT,
         current_quantity="sum(current_quantity)",
         movements="sum(movements)",
@@ -120,6 +120,8 @@ def _with_latest_times(lake: Lake, lots: DataFrame, version: int) -> DataFrame:
     stale = lots.where("lost_latest")
     if stale.isEmpty():
         return lots
-    movements = lake.table(_MOVEMENTS).read(version, having_keys_of(stale, LOT)).where("counts")
-    latest = summarize(movements, LOT, latest="max(event_time)")
-    return lots.join(latest, list(LOT), "left").withColumn("last_event_time", F.coalesce("latest", "last_event_time"))
+    # A correction can move an event to another lot, so those that ever named a lot are looked up again by id.
+    table = lake.table(COUNTED_MOVEMENTS)
+    movements = table.matching(table.matching(stale, LOT, version), ["event_id"], version).where("counts")
+    looked_up = lots.join(summarize(movements, LOT, latest="max(event_time)"), list(LOT), "left")
+    return looked_up.withColumn("last_event_time", F.expr("IF(lost_latest, latest, last_event_time)"))

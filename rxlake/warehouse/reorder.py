@@ -72,6 +72,6 @@ def run_reorder_check(
 
 def drafts_of_run(lake: Lake, earlier_orders: DataFrame, run_time: datetime) -> DataFrame:
     """The stored orders that the reorder check at ``run_time`` added."""
-    made_then = lake.table(DRAFTED_ORDERS).read(only=lambda orders: orders.where(F.col("created_at") == run_time))
+    made_then = lake.table(DRAFTED_ORDERS).read().where(F.col("created_at") == run_time)
     copied = earlier_orders.where(F.col("created_at") == run_time).select("po_id")
     return made_then.join(copied, "po_id", "left_anti")

@@ -27,7 +27,7 @@ def test_the_inventory_steps_one_by_one(spark, lake, small_dir, tmp_path, comman
         assert command(*step.split()) == 0
     assert command("check", "inventory") == 1
     assert "staged_events_not_loaded" in caplog.text
-    assert (command("balances"), command("reorder")) == (0, 0)
+    assert (command("balances"), command("reorder"), command("compact")) == (0, 0, 0)
     assert_matches(lake.table(LOT_BALANCES).read(), run_sql(small_dir, definition("lot_balances")))
 
     assert command("--output", str(tmp_path / "risk"), "sql", "SELECT * FROM reorder_risk") == 0

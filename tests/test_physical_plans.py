@@ -5,9 +5,10 @@ import re
 import pytest
 
 from rxlake.catalog import all_queries
-from rxlake.operators import joins
+from rxlake.operators import joins, spread
 from rxlake.operators.frames import summarize
 from rxlake.reports import queries as reports
+from tests.support import bag
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTS = [name for name, query in all_queries().items() if query.__module__ == reports.__name__]
@@ -68,6 +69,17 @@ def test_a_lookup_between_aggregations_is_split_at_a_hot_key(spark, configure, p
 def test_batch_keys_are_broadcast_only_while_they_are_small(spark, configure, plan, monkeypatch, limit, is_broadcast):
     configure(NO_BROADCASTS)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
-    picked = joins.having_keys_of(spark.range(10), ["id"])(spark.range(1_000))
+    picked = joins.lookup(spark.range(1_000), joins.distinct_keys(spark.range(10), ["id"]), ["id"], "left_semi")
     assert ("Broadcast" in plan(picked)) == is_broadcast
     assert picked.count() == 10
+
+
+def test_only_input_with_too_few_row_groups_is_spread_before_parsing(spark, small_dir, plan, monkeypatch):
+    check = all_queries()["sales_contract_check"]
+    unspread = check(spark, small_dir)
+    assert "Exchange" not in plan(unspread)
+    monkeypatch.setattr(spread, "MIN_TASK_BYTES", 1_000)
+    assert ("Exchange" in plan(check(spark, small_dir))) == (spark.sparkContext.defaultParallelism > 2)
+    assert bag(check(spark, small_dir)) == bag(unspread)
+    monkeypatch.setattr(spread, "ROW_GROUP_BYTES", 1_000)
+    assert "Exchange" not in plan(check(spark, small_dir))

@@ -1,5 +1,6 @@
 """Versioned tables and scratch space."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rxlake.storage import versioned
+from rxlake.storage.lake import Lake
 from rxlake.storage.scratch import CHECKPOINT_SETTING, materialize
 from rxlake.storage.versioned import TableSpec
 from tests.support import rows
@@ -38,11 +40,15 @@ def test_upserts_insert_update_and_delete(spark, table):
     assert sorted(rows(table.read(as_of=0))) == [("a", 1), ("b", 2)]
 
 
-def test_a_filter_does_not_bring_back_replaced_rows(spark, table):
-    table.replace(amounts(spark, a=1, b=1, c=1))
-    table.upsert(amounts(spark, a=2, b=1))
-    table.upsert(amounts(spark, b=2))
-    assert rows(table.read(only=lambda stored: stored.where("amount = 1"))) == [("c", 1)]
+def test_matching_rows_come_from_only_the_files_that_hold_their_keys(spark, tmp_path):
+    table = Lake(spark, str(tmp_path / "100% odd name")).table(SPEC)
+    table.replace(amounts(spark, a=1, b=1, c=1).coalesce(1))
+    table.upsert(amounts(spark, a=2, b=0).coalesce(1), delete=F.expr("amount = 0"))
+    table.upsert(amounts(spark, d=3))
+    found = table.matching(amounts(spark, a=9, b=9, missing=9), ["name"])
+    assert (rows(found), len(found.inputFiles())) == ([("a", 2)], 2)
+    assert rows(table.matching(amounts(spark, b=9), ["name"], as_of=0)) == [("b", 1)]
+    assert rows(table.matching(amounts(spark, missing=9), ["name"])) == []
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, table):
@@ -63,14 +69,28 @@ def test_a_numbered_write_happens_once_and_never_goes_back(spark, table):
         table.upsert(amounts(spark, a=3), version=4)
 
 
-def test_change_sets_are_folded_into_a_full_version(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
-    for number in range(5):
+def test_change_sets_are_folded_tier_by_tier(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_AT", 2)
+    chance, expected = random.Random(0), {}
+    for _ in range(10):
+        changes = {name: chance.randrange(3) for name in chance.sample("abcdef", 3)}
+        table.upsert(amounts(spark, **changes), delete=F.expr("amount = 0"))
+        expected = {name: amount for name, amount in (expected | changes).items() if amount}
+        assert sorted(rows(table.read())) == sorted(expected.items())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_compacting_keeps_the_rows_and_frees_old_folders(spark, table):
+    for number in range(3):
         table.upsert(amounts(spark, shared=number, **{f"own{number}": number}))
-    assert dict(rows(table.read())) == {"shared": 4, **{f"own{number}": number for number in range(5)}}
-    obsolete = table.obsolete_folders()
-    assert [Path(folder).suffix for folder in obsolete] == [".full", ".changes", ".changes"]
-    assert not any(folder in file for folder in obsolete for file in table.read().inputFiles())
+    table.compact()
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    table.upsert(amounts(spark, shared=3))
+    assert dict(rows(table.read())) == {"shared": 3, "own0": 0, "own1": 1, "own2": 2}
+
+    obsolete, in_use = table.obsolete_folders(), table.read().inputFiles() + table.read(as_of=2).inputFiles()
+    assert len(obsolete) == 3
+    assert not any(folder in file for folder in obsolete for file in in_use)
 
 
 def test_lineage_is_cut_in_the_configured_folder(spark):

@@ -133,8 +133,8 @@ def test_withdrawing_movements_turns_a_lot_back_and_then_removes_it(spark, lake,
     assert balances_after(received[1], event("STOCK_RECEIVED", "early", arrived=1, quantity_delta=0)) == []
 
 
-def test_live_revenue_follows_corrections_across_a_compaction(spark, lake, tmp_path, stop_once, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 1)
+def test_live_revenue_follows_corrections_across_a_fold(spark, lake, tmp_path, stop_once, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_AT", 2)
     inputs = spread_over_files(spark, tmp_path, "topic_records", corrected_events())
     stop_once(lambda: totals.stream_hourly_revenue(lake, inputs.stream_records(1)), totals.HOURLY_REVENUE.folder)
     assert_matches(lake.table(totals.HOURLY_REVENUE).read(), run_sql(tmp_path, definition("hourly_revenue_stream")))
@@ -145,7 +145,7 @@ def test_live_lots_equal_a_replay_in_order(spark, lake, tmp_path, stop_once):
     log = replay.random_stock_requests(10, 150, 0.35)
     inputs = spread_over_files(spark, tmp_path, "operator_requests", log)
     stop_once(lambda: requests.stream_lots(lake, inputs.stream_requests(1)), requests.LIVE_LOTS.folder)
-    assert_matches(lake.table(requests.LIVE_LOTS).read(), run_sql(tmp_path, definition("lot_ledger")))
+    assert_matches(requests.live_lots(lake), run_sql(tmp_path, definition("lot_ledger_stream")))
     decided = rows(lake.table(requests.LIVE_STOCK_OUTCOMES).read(), "request_id", "outcome", "on_hand_after")
     assert {request_id: tuple(outcome) for request_id, *outcome in decided} == replay.replay_stock(log)
 
@@ -159,7 +159,7 @@ def test_requests_that_arrive_in_order_are_decided_only_once(spark, lake, tmp_pa
         add_file(tmp_path, "operator_requests", arriving)
         requests.stream_lots(lake, inputs.stream_requests()).awaitTermination()
     assert spark.read.parquet(*outcomes.read().inputFiles()).count() == len(log)
-    assert_matches(lake.table(requests.LIVE_LOTS).read(), run_sql(tmp_path, definition("lot_ledger")))
+    assert_matches(requests.live_lots(lake), run_sql(tmp_path, definition("lot_ledger_stream")))
 
 
 @pytest.mark.usefixtures("any_group_size")
