@@ -59,7 +59,8 @@ class Run:
     def inputs(self) -> Inputs:
         """The tables given with --data and --source-database."""
         url = self.options.source_database
-        return Inputs(self.spark, self.required("data"), Database(url) if url else None)
+        database = Database.from_settings(self.spark, url, "source") if url else None
+        return Inputs(self.spark, self.required("data"), database)
 
     def records(self, topic: str, start: str = broker.EARLIEST) -> DataFrame:
         """The stream of broker records, from Kafka if --kafka is given."""
@@ -85,7 +86,8 @@ def stage(run: Run) -> None:
     """Replace a domain's staging table, in the lake or in an outside database, with its silver events."""
     require_silver(run.lake, run.options.domain)
     if run.options.target_database:
-        staging.stage_to_database(run.lake, run.options.domain, Database(run.options.target_database))
+        database = Database.from_settings(run.spark, run.options.target_database, "target")
+        staging.stage_to_database(run.lake, run.options.domain, database)
     else:
         staging.stage(run.lake, run.options.domain)
 

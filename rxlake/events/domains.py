@@ -77,6 +77,7 @@ class Domain:
         return self.json_names.get(column, column)
 
 
+# Each topic's payload fields, and its quarantine reason codes in the order in which they are reported.
 INVENTORY = Domain(
     name="inventory",
     event_types=(STOCK_RECEIVED, STOCK_SOLD, STOCK_ADJUSTED, STOCK_EXPIRED),

@@ -31,6 +31,7 @@ def _unlisted(column: str, allowed: tuple[str, ...]) -> str:
     return f"{column} <> '' AND {column} NOT IN {sql_list(allowed)}"
 
 
+# Per domain, the violation codes for values that are present but not allowed.
 VALUE_RULES = {
     d.INVENTORY.name: (
         Rule("missing_payload_quantity_delta", "quantity_delta IS NULL", d.INVENTORY.event_types),

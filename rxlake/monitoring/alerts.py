@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.monitoring.status import quarantine_severity
-from rxlake.operators.frames import cached, summarize, union_all
+from rxlake.operators.frames import summarize, union_all
 from rxlake.reports.common import active
 from rxlake.reports.prescriptions import unprescribed_lines
 from rxlake.reports.suppliers import with_license_status
 from rxlake.storage.lake import Lake
+from rxlake.storage.scratch import materialize
 from rxlake.storage.versioned import TableSpec
 
 ACTIVE_ALERTS = TableSpec(
-    "monitoring/active_alerts", ("alert_id",), "alert_id string, alert_date date, severity string, observed_value bigint"
+    "monitoring/active_alerts",
+    ("alert_id",),
+    "alert_id string, alert_date date, severity string, observed_value bigint",
 )
 ALERT_LOG = TableSpec(
     "monitoring/alert_log",
@@ -81,13 +84,13 @@ def reconcile_alerts(lake: Lake, evaluations: DataFrame) -> None:
     active_alerts = lake.table(ACTIVE_ALERTS)
     reconciled = date.fromordinal(active_alerts.latest_version() or 1)
     is_new = f"alert_date > DATE '{reconciled}'"
-    with cached(evaluations.where(is_new)) as new_days:
-        last_day = new_days.agg(F.max("alert_date")).first()[0]
-        if last_day is None:
-            return
-        firing = new_days.where("severity IS NOT NULL")
-        lake.table(ALERT_LOG).upsert(alert_changes(union_all([firing, active_alerts.read()]), last_day).where(is_new))
-        active_alerts.replace(firing.where(F.col("alert_date") == last_day), version=last_day.toordinal())
+    new_days = materialize(evaluations.where(is_new))
+    last_day = new_days.agg(F.max("alert_date")).first()[0]
+    if last_day is None:
+        return
+    firing = new_days.where("severity IS NOT NULL")
+    lake.table(ALERT_LOG).upsert(alert_changes(union_all([firing, active_alerts.read()]), last_day).where(is_new))
+    active_alerts.replace(firing.where(F.col("alert_date") == last_day), version=last_day.toordinal())
 
 
 def health_summary(evaluations: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
@@ -133,6 +136,8 @@ def compliance_alerts(suppliers: DataFrame, invoices: DataFrame, products: DataF
     )
     licence_alert = licences.selectExpr(f"CASE {most_urgent} END AS alert").select("alert.*")
     dispensing_alert = unprescribed_lines(invoices, products).selectExpr(
-        "'compliance:controlled_substance_no_prescription' AS alert_id", "'CRITICAL' AS severity", "count(*) AS affected"
+        "'compliance:controlled_substance_no_prescription' AS alert_id",
+        "'CRITICAL' AS severity",
+        "count(*) AS affected",
     )
     return licence_alert.unionByName(dispensing_alert).where("affected > 0")

@@ -86,7 +86,10 @@ def reorder_risk(
 
 
 def recent_stock_movements(movements: DataFrame, limit: int = 50) -> DataFrame:
-    """The newest movements by event time, numbered from 1; MAX_RECENT_MOVEMENTS at most."""
+    """The newest movements by event time, numbered from 1; MAX_RECENT_MOVEMENTS at most.
+
+    Each task keeps only its own newest, so the numbering window sees no more than the limit.
+    """
     newest_first = [F.desc("event_time"), F.asc("event_id")]
     shown = movements.select(
         "event_id", "event_type", "event_time", *LOT, "quantity_delta", "supplier_id", "sale_id", "adjustment_reason"

@@ -71,7 +71,8 @@ def supplier_scorecard(suppliers: DataFrame, orders: DataFrame, as_of: date) ->
 def unlicensed_supplier_orders(purchase_orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The orders, unless cancelled, that were placed after their supplier's present licence had expired."""
     licence = ("supplier_id", "supplier_name", "drug_license_no", "license_expiry_date")
-    placed = with_details(purchase_orders.where("status IS DISTINCT FROM 'cancelled'"), suppliers, *licence, how="inner")
+    standing = purchase_orders.where("status IS DISTINCT FROM 'cancelled'")
+    placed = with_details(standing, suppliers, *licence, how="inner")
     return placed.where("order_date > license_expiry_date").selectExpr(
         "po_id",
         "po_number",

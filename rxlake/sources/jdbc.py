@@ -30,6 +30,13 @@ class Database:
     connections: int = 8
     quote: str = '"'
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str, role: str) -> "Database":
+        """Take the options from the settings ``spark.rxlake.<role>.*``, which keeps passwords off command lines."""
+        prefix = f"spark.rxlake.{role}."
+        settings = spark.conf.getAll.items()
+        return cls(url, {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)})
+
 
 def read_operational_table(spark: SparkSession, database: Database, name: str) -> DataFrame:
     """Read a table over parallel connections, in the same shape as its Parquet form.

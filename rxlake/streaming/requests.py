@@ -30,7 +30,9 @@ LIVE_LOTS = TableSpec(
     """product_id string, warehouse_id string, batch_number string, quantity_on_hand bigint,
        accepted_requests bigint, refused_requests bigint""",
 )
-LIVE_STOCK_OUTCOMES = TableSpec("live/stock_outcomes", ("request_id",), f"{STOCK_REQUEST_SCHEMA}, {ledger.OUTCOME_SCHEMA}")
+LIVE_STOCK_OUTCOMES = TableSpec(
+    "live/stock_outcomes", ("request_id",), f"{STOCK_REQUEST_SCHEMA}, {ledger.OUTCOME_SCHEMA}"
+)
 LIVE_ORDER_OUTCOMES = replace(orders.ORDER_OUTCOMES, folder="live/order_outcomes")
 LIVE_ORDERS = TableSpec(
     "live/orders", ("po_id",), f"{SCHEMAS['pending_orders']}, applied_requests bigint, refused_requests bigint"

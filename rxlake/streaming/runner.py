@@ -10,6 +10,13 @@ from rxlake.storage.lake import Lake
 
 BatchHandler = Callable[[Lake, DataFrame, int], None]
 
+# Set on a stream's private session. Compressing rows that are cached for one batch costs more than
+# parsing them, and a small batch should not be written as one file per shuffle partition.
+_BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def checkpoint_folder(name: str) -> str:
     """Where a stream keeps its position within the lake."""
@@ -33,8 +40,8 @@ def for_each_batch(lake: Lake, stream: DataFrame, name: str, handle: BatchHandle
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # Compressing rows that are cached for one batch costs more than parsing them. The session is the stream's own.
-        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        for setting, value in _BATCH_SETTINGS.items():
+            batch.sparkSession.conf.set(setting, value)
         with cached(batch):
             handle(Lake(batch.sparkSession, lake.root), batch, batch_id + 1)
 

@@ -37,8 +37,8 @@ def reorder_drafts(
     lowest = summarize(lots, PAIR, lowest_balance="min(current_quantity)")
     on_order = orders.where(IS_OPEN_ORDER).select(*PAIR).distinct()
     due = active_policies(policies).join(lowest, list(PAIR)).where("lowest_balance < reorder_point")
-    due = lookup(due.join(on_order, list(PAIR), "left_anti"), products.select("product_id", "supplier_id"), ["product_id"])
-    drafts = due.selectExpr(
+    due = due.join(on_order, list(PAIR), "left_anti")
+    drafts = lookup(due, products.select("product_id", "supplier_id"), ["product_id"]).selectExpr(
         f"sha2(concat_ws('|', product_id, warehouse_id, '{run_time.astimezone(UTC).date()}'), 256) AS po_id",
         *PAIR,
         "coalesce(preferred_supplier_id, supplier_id, 'UNKNOWN') AS supplier_id",

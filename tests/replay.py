@@ -24,7 +24,8 @@ def random_stock_requests(seed, count, receipt_share):
     chance = random.Random(seed)
     requests = []
     for request_id in range(count):
-        route = "received" if chance.random() < receipt_share else chance.choice(["sold", "sold", "expired", "adjusted"])
+        is_receipt = chance.random() < receipt_share
+        route = "received" if is_receipt else chance.choice(["sold", "sold", "expired", "adjusted"])
         requests.append(
             stock_request(
                 request_id,

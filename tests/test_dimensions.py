@@ -74,7 +74,7 @@ def test_merging_extracts_one_by_one_equals_merging_them_at_once(spark, lake, sm
 def test_current_rows_are_published_as_a_view(spark, lake):
     dimensions.refresh_dimension(lake, SUPPLIER, supplier_extracts(spark, kept={1: "A", 2: "B"}, gone={1: "A"}))
     dimensions.publish_current(lake, SUPPLIER)
-    assert rows(spark.sql("SELECT supplier_id, date(valid_from) FROM current_suppliers")) == [("kept", date(2026, 2, 1))]
+    assert rows(spark.table("current_suppliers"), "supplier_id", "date(valid_from)") == [("kept", date(2026, 2, 1))]
 
 
 def test_surrogate_keys_stay_unique_when_rows_share_a_lane(spark, monkeypatch):

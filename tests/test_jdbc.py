@@ -54,6 +54,9 @@ def test_a_staging_load_replaces_what_the_table_held(spark, lake, database):
     assert bag(spark.read.jdbc(database.url, "stg_sales_events")) == bag(read_silver(lake, SALES))
 
 
-def test_credentials_stay_out_of_logs():
+def test_credentials_come_from_settings_and_stay_out_of_logs(spark, configure):
     # The password is made up for the test.
-    assert "swordfish" not in repr(jdbc.Database("jdbc:x://host?password=swordfish", {"password": "swordfish"}))
+    configure({"spark.rxlake.source.password": "swordfish"})
+    database = jdbc.Database.from_settings(spark, "jdbc:x://host?password=swordfish", "source")
+    assert database.options == {"password": "swordfish"}
+    assert "swordfish" not in repr(database)

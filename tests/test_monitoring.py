@@ -104,7 +104,7 @@ def test_reconciling_alerts_in_instalments_gives_the_same_log(spark, lake, tiny_
 
 def test_health_can_be_limited_to_some_sources(spark, tiny_dir):
     everything, sales = queries.health_summary(spark, tiny_dir), queries.health_summary(spark, tiny_dir, ["sales"])
-    expected = {day: "sales" if "sales" in sources else "" for day, sources in rows(everything, "check_date", "sources")}
+    expected = {day: "sales" if "sales" in names else "" for day, names in rows(everything, "check_date", "sources")}
     assert dict(rows(sales, "check_date", "sources")) == expected
 
 

@@ -68,9 +68,11 @@ def test_retries_equal_a_replay(spark):
 
 
 def test_the_intake_stores_lots_refusals_and_events_that_pass_silver(spark, lake):
-    requests = [stock_request(n, route, 5, n / 2) for n, route in enumerate(["received", "sold", "expired", "adjusted"])]
+    routes = ["received", "sold", "expired", "adjusted"]
+    requests = [stock_request(n, route, 5, n / 2) for n, route in enumerate(routes)]
     stock.run_stock_intake(lake, frame(spark, "operator_requests", requests))
-    assert rows(lake.table(stock.LOTS).read(), "quantity_on_hand", "accepted_requests", "refused_requests") == [(5, 3, 1)]
+    lots = lake.table(stock.LOTS).read()
+    assert rows(lots, "quantity_on_hand", "accepted_requests", "refused_requests") == [(5, 3, 1)]
     assert lake.table(stock.STOCK_OUTCOMES).read().count() == 4
 
     messages = sorted(rows(lake.table(stock.STOCK_MESSAGES).read(), "request_id", "key", "value"))

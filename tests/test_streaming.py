@@ -34,7 +34,8 @@ def corrected_events():
         }
         lot = {"product_id": chance.choice(["p1"] * 5 + ["unknown"]), "batch_number": f"b{chance.randrange(15)}"}
         records.append(event("STOCK_RECEIVED", **copy, **lot, quantity_delta=chance.randint(-2, 9)))
-        records.append(event(chance.choice(["SALE_CREATED"] * 5 + ["SALE_CANCELLED"]), **copy, quantity=chance.randrange(5)))
+        sale_type = chance.choice(["SALE_CREATED"] * 5 + ["SALE_CANCELLED"])
+        records.append(event(sale_type, **copy, quantity=chance.randrange(5)))
     return records + records[:40]
 
 
