@@ -62,7 +62,7 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each reason holds back, by domain and event type."""
-    return silver.quarantine_summary(silver.classify_all(Inputs(spark, data_dir).records))
+    return silver.quarantine_summary(Inputs(spark, data_dir).records)
 
 
 def inventory_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:

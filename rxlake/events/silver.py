@@ -15,14 +15,12 @@ from rxlake.operators.skew import with_row_number
 
 DUPLICATE = "duplicate_event_id"
 IS_VALID = "violations = ''"
-
-# What the copies of a topic share: their event_id, or without one their text.
-COPY_KEY = "coalesce(event_id || ':id', sha2(raw_event, 256), '') AS copy_key"
+ADDRESS = ("source_kafka_timestamp", "source_offset", "source_partition")
 
 
 def newest_first() -> list[Column]:
     """The order of copies: by arrival, with an unknown time oldest, then by broker address."""
-    return [F.desc_nulls_last("source_kafka_timestamp"), F.desc("source_offset"), F.desc("source_partition")]
+    return [F.desc_nulls_last(column) for column in ADDRESS]
 
 
 def validate(bronze: DataFrame, domain: Domain) -> DataFrame:
@@ -38,13 +36,20 @@ def silver_events(bronze: DataFrame, domain: Domain) -> DataFrame:
 
 def classify(bronze: DataFrame, domain: Domain) -> DataFrame:
     """Every record of a domain with its dedupe_rank and quarantine_reasons; silver has no reasons."""
-    return with_reasons(rank_copies(validate(bronze, domain), of_topic(bronze, domain)))
+    ranked = rank_copies(with_copy_key(validate(bronze, domain)), of_topic(bronze, domain))
+    return with_reasons(ranked).drop("copy_key")
 
 
-def classify_all(bronze: DataFrame) -> DataFrame:
-    """Like classify, for all domains in one shuffle, with a ``domain`` column."""
+def classify_all(bronze: DataFrame, *event_columns: str) -> DataFrame:
+    """Like classify for all domains in one shuffle, keeping ``domain``, the address and some event columns."""
     validated = union_all(validate(bronze, domain).withColumn("domain", F.lit(domain.name)) for domain in DOMAINS)
-    return with_reasons(rank_copies(validated, bronze))
+    kept = ("domain", "source_topic", "copy_key", "violations", *ADDRESS, *event_columns)
+    return with_reasons(rank_copies(with_copy_key(validated).selectExpr(*kept), bronze))
+
+
+def with_copy_key(events: DataFrame) -> DataFrame:
+    """Add what the copies within a topic share: their event_id, or without one their text."""
+    return events.selectExpr("*", "coalesce(event_id || ':id', sha2(raw_event, 256), '') AS copy_key")
 
 
 def with_reasons(ranked: DataFrame) -> DataFrame:
@@ -54,23 +59,23 @@ def with_reasons(ranked: DataFrame) -> DataFrame:
     return ranked.withColumn("quarantine_reasons", reasons).drop("violations")
 
 
-def rank_copies(validated: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
-    """Add ``dedupe_rank``, which numbers copies from the newest.
+def rank_copies(keyed: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
+    """Add ``dedupe_rank``, which numbers the rows with the same copy_key from the newest.
 
-    Given the ``bronze`` records behind ``validated``, looking for hot ids parses only a few of them.
+    Given the ``bronze`` records behind ``keyed``, looking for hot keys parses only a few of them.
     """
 
     def probe(fraction: float) -> DataFrame:
         sampled = with_document(bronze.sample(fraction, seed=0), "event_id string")
-        return sampled.selectExpr("*", "document.event_id").selectExpr("*", COPY_KEY)
+        return with_copy_key(sampled.selectExpr("*", "document.event_id"))
 
-    keyed, sampler = validated.selectExpr("*", COPY_KEY), None if bronze is None else probe
-    return with_row_number(keyed, ["copy_key", "source_topic"], newest_first(), "dedupe_rank", sampler).drop("copy_key")
+    sampler = None if bronze is None else probe
+    return with_row_number(keyed, ["copy_key", "source_topic"], newest_first(), "dedupe_rank", sampler)
 
 
-def quarantine_summary(classified: DataFrame) -> DataFrame:
+def quarantine_summary(bronze: DataFrame) -> DataFrame:
     """Count quarantined records by domain, event type and single reason, to see what to repair first."""
-    reasons = classified.selectExpr(
+    reasons = classify_all(bronze, "event_type").selectExpr(
         "domain",
         "event_type",
         "source_kafka_timestamp",

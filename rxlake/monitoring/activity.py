@@ -66,7 +66,7 @@ def total_activity(records: DataFrame, products: DataFrame, warehouses: DataFram
     The groups are those of the stock snapshot, so that it can be counted along with the rest.
     """
     groups = summarize(
-        classify_all(records),
+        classify_all(records, *LOT, "supplier_id", "expiry_date", "event_time", "quantity_delta"),
         ["domain", F.expr("size(quarantine_reasons) = 0 AS passed"), *LOT, "supplier_id", "expiry_date"],
         records="count(*)",
         arrived=f"max({_ARRIVAL})",

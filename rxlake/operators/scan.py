@@ -23,8 +23,9 @@ def scan_groups(
     """Append the ``outputs`` (DDL) that a stateful step computes for each row of a group, in order.
 
     ``new_step`` makes the step for one group, which is then called with each row's ``inputs``.
-    Spark shuffles and sorts; a task holds one Arrow batch and one group's state at a time. Callers
-    cut hot groups into slices first and make the slice part of the keys.
+    ``rows`` must be partitioned so that no group is divided; hot groups are cut into slices first,
+    and the slice made part of the keys. Spark sorts, and a task holds only one Arrow batch and one
+    group's state at a time.
     """
     added = StructType.fromDDL(outputs)
     added_fields = list(to_arrow_schema(added))
@@ -46,5 +47,4 @@ def scan_groups(
                 batch = batch.append_column(field, pa.array(values, field.type))
             yield batch
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(scan, StructType(rows.schema.fields + added.fields))
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(scan, StructType(rows.schema.fields + added.fields))

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rxlake.operators.frames import summarize
 from rxlake.operators.joins import lookup
 from rxlake.storage.scratch import materialize
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.rxlake.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
+MIN_SLICES = 4
 
 # These two bound everything that is collected or broadcast here. A group beyond the largest
 # MAX_HOT_GROUPS holds less than that fraction of the rows and takes the ordinary path.
@@ -44,16 +46,24 @@ class Groups:
     hot: DataFrame | None = None
     slice_count: int = 0
 
-    def hot_slices(self, order: Sequence[Column | str]) -> DataFrame:
+    def hot_slices(self, order: Sequence[Column | str], position: str | None = None) -> DataFrame:
         """The hot rows with a SLICE number that never decreases along the order within a group.
 
-        The tie-break spreads even identical rows. Both it and the slice numbers are stored before
-        they are used, so a task that is run again sees the same ones.
+        With ``position``, a column of that name counts up by one along each slice. A tie-break
+        spreads even identical rows. Both it and the slice numbers are stored before they are used,
+        so a task that is run again sees the same ones.
         """
+        full_order = [*self.keys, *order, "_tie"]
         distinguished = materialize(self.hot.withColumn("_tie", F.monotonically_increasing_id()))
-        ranges = distinguished.repartitionByRange(self.slice_count, *self.keys, *order, "_tie")
+        ranges = distinguished.repartitionByRange(self.slice_count, *full_order)
+        if position:
+            ranges = ranges.sortWithinPartitions(*full_order).withColumn(position, F.monotonically_increasing_id())
         return materialize(ranges.withColumn(SLICE, F.spark_partition_id()).drop("_tie"))
 
+    def task_per_slice(self, slices: DataFrame) -> DataFrame:
+        """Give each slice a task of its own, which hashing the slice numbers would not."""
+        return slices.repartitionById(self.slice_count, SLICE)
+
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], sampler: Sampler | None = None) -> Groups:
     """Divide rows into ordinary and hot groups; every row is in exactly one of the two.
@@ -71,7 +81,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], sampler: Sampler | Non
         return Groups(keys, rows)
     is_hot = f"{fingerprint} IN ({', '.join(f'{group.fingerprint}L' for group in largest)})"
     slices = math.ceil(sum(group["count"] for group in largest) / fraction / limit)
-    return Groups(keys, rows.where(f"NOT {is_hot}"), rows.where(is_hot), min(slices, MAX_SLICES))
+    return Groups(keys, rows.where(f"NOT {is_hot}"), rows.where(is_hot), min(max(slices, MIN_SLICES), MAX_SLICES))
 
 
 def with_row_number(
@@ -84,13 +94,12 @@ def with_row_number(
     if groups.hot is None:
         return numbered
 
-    slices = groups.hot_slices(order)
-    up_to_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    sizes = slices.groupBy(*keys, SLICE).count()
-    offsets = sizes.select(*keys, SLICE, (F.sum("count").over(up_to_slice) - F.col("count")).alias("_offset"))
-    in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    stitched = _with_slice_facts(slices, offsets, keys).withColumn(name, F.col("_offset") + in_slice)
-    return numbered.unionByName(stitched.drop(SLICE, "_offset"))
+    slices = groups.hot_slices(order, position=name)
+    extents = summarize(slices, [*keys, SLICE], size="count(*)", start=f"min({name})")
+    rows_before = F.sum("size").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("size")
+    shifts = extents.select(*keys, SLICE, (rows_before + 1 - F.col("start")).alias("_shift"))
+    stitched = _with_slice_facts(slices, shifts, keys).withColumn(name, F.col(name) + F.col("_shift"))
+    return numbered.unionByName(stitched.drop(SLICE, "_shift"))
 
 
 def with_next_value(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
@@ -107,7 +116,7 @@ def with_next_value(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     ends_slice = F.lead(SLICE).over(in_slice).isNull()
     value = F.when(ends_slice, F.col("_successor")).otherwise(F.lead(column).over(in_slice))
-    stitched = _with_slice_facts(slices, successors, keys).withColumn(name, value)
+    stitched = _with_slice_facts(groups.task_per_slice(slices), successors, keys).withColumn(name, value)
     return led.unionByName(stitched.drop(SLICE, "_successor"))
 
 

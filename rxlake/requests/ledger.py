@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rxlake.events.domains import LOT
 from rxlake.operators.frames import summarize, union_all
 from rxlake.operators.scan import Step, scan_groups
-from rxlake.operators.skew import SLICE, find_hot_groups
+from rxlake.operators.skew import SLICE, Groups, find_hot_groups
 from rxlake.requests.stock_rules import ADJUSTED, RECEIVED, RETRY_WINDOW_MICROS
 from rxlake.storage.scratch import materialize
 
@@ -37,10 +37,10 @@ _LOT_COLUMNS = ", ".join(LOT)
 def apply_requests(requests: DataFrame) -> DataFrame:
     """Give each well-formed stock request its outcome, the stock before it and, if accepted, that after."""
     groups = find_hot_groups(requests, LOT)
-    outcomes = _scan(groups.ordinary, LOT)
+    outcomes = _scan(groups.ordinary.repartition(*LOT), LOT)
     if groups.hot is None:
         return outcomes
-    return outcomes.unionByName(_settle(groups.hot_slices(REQUEST_ORDER)))
+    return outcomes.unionByName(_settle_hot_lots(groups))
 
 
 def lot_ledger(outcomes: DataFrame) -> DataFrame:
@@ -128,12 +128,12 @@ def _scan(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scan_groups(timed, keys, REQUEST_ORDER, _new_lot, inputs, OUTCOME_SCHEMA).drop("_micros")
 
 
-def _settle(slices: DataFrame) -> DataFrame:
-    requests = slices.withColumn("_carried", F.lit(False))
+def _settle_hot_lots(groups: Groups) -> DataFrame:
+    requests = groups.hot_slices(REQUEST_ORDER).withColumn("_carried", F.lit(False))
     all_accepted = requests.selectExpr("*", f"'{ACCEPTED}' AS outcome", "bigint(NULL) AS on_hand_after")
     carried = materialize(_carried_entries(all_accepted))
     while True:
-        outcomes = materialize(_scan(union_all([requests, carried]), [*LOT, SLICE]))
+        outcomes = materialize(_scan(groups.task_per_slice(union_all([requests, carried])), [*LOT, SLICE]))
         revised = materialize(_carried_entries(outcomes))
         if _same_rows(revised, carried):
             return outcomes.where("NOT _carried").drop("_carried", SLICE)

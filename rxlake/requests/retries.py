@@ -43,7 +43,7 @@ def _new_key() -> Step:
 
 
 def _scan(requests: DataFrame) -> DataFrame:
-    return scan_groups(requests, _KEY, _ORDER, _new_key, _ORDER, "executed_request_id bigint")
+    return scan_groups(requests.repartition(*_KEY), _KEY, _ORDER, _new_key, _ORDER, "executed_request_id bigint")
 
 
 def _executions(slices: DataFrame) -> DataFrame:

@@ -7,14 +7,12 @@ forgotten. The newest copies are kept in a table rather than in streaming state.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.events.silver import newest_first
+from rxlake.events.silver import ADDRESS, newest_first
 from rxlake.operators.frames import first_per_key
 from rxlake.storage.versioned import VersionedTable
 
 ADDRESS_SCHEMA = "source_kafka_timestamp timestamp, source_offset bigint, source_partition int"
 
-_ADDRESS = ("source_kafka_timestamp", "source_offset", "source_partition")
-
 
 def replacements(newest_copies: VersionedTable, batch: DataFrame, version: int) -> DataFrame:
     """The events whose newest copy a batch changes, as structs ``arrived`` and ``displaced``.
@@ -28,7 +26,7 @@ def replacements(newest_copies: VersionedTable, batch: DataFrame, version: int)
     stored = newest_copies.matching(identified, ["event_id"], version - 1)
 
     def address(side: str):
-        return F.struct(*(f"{side}.{name}" for name in _ADDRESS))
+        return F.struct(*(f"{side}.{name}" for name in ADDRESS))
 
     compared = arrived.join(stored.selectExpr("event_id", f"{copy} AS displaced"), "event_id", "left")
     return compared.where(F.isnull("displaced") | (address("arrived") > address("displaced"))).drop("event_id")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxlake.events.domains import Domain
 from rxlake.events.layers import silver_schema
-from rxlake.events.silver import COPY_KEY, IS_VALID, rank_copies, validate, with_reasons
+from rxlake.events.silver import IS_VALID, rank_copies, validate, with_copy_key, with_reasons
 from rxlake.operators.frames import cached
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
@@ -31,17 +31,16 @@ def stream_silver(lake: Lake, records: DataFrame, domain: Domain, every: str | N
     keep older copies out. Superseded copies, which never come back, are appended to a folder. The
     tables equal those of the batch job, however the records are ordered or cut into batches.
     """
-    merge = partial(_merge, domain=domain)
-    return for_each_batch(lake, validate(records, domain), newest_copies(domain).folder, merge, every)
+    events = with_copy_key(validate(records, domain))
+    return for_each_batch(lake, events, newest_copies(domain).folder, partial(_merge, domain=domain), every)
 
 
 def _merge(lake: Lake, batch: DataFrame, version: int, domain: Domain) -> None:
     table = lake.table(newest_copies(domain))
-    stored = table.matching(batch.selectExpr(COPY_KEY), ["copy_key"], version - 1).drop("copy_key")
-    with cached(rank_copies(batch.unionByName(stored))) as ranked:
-        superseded = with_reasons(ranked.where("dedupe_rank > 1")).drop("dedupe_rank")
+    with cached(rank_copies(batch.unionByName(table.matching(batch, ["copy_key"], version - 1)))) as ranked:
+        superseded = with_reasons(ranked.where("dedupe_rank > 1")).drop("dedupe_rank", "copy_key")
         superseded.write.mode("overwrite").parquet(lake.path(f"{_superseded_folder(domain)}/batch={version}"))
-        table.upsert(ranked.where("dedupe_rank = 1").selectExpr("*", COPY_KEY), version)
+        table.upsert(ranked.where("dedupe_rank = 1"), version)
 
 
 def live_silver(lake: Lake, domain: Domain) -> DataFrame:
