@@ -11,9 +11,9 @@ from typing import get_args
 from rxlake import commands
 from rxlake.catalog import all_queries, optional_parameters
 from rxlake.events.domains import DOMAINS_BY_NAME, Domain
-from rxlake.events.layers import SilverNotReady
 from rxlake.session import build_session
 from rxlake.sources.broker import EARLIEST, LATEST
+from rxlake.storage.lake import LayerNotReady
 from rxlake.warehouse.quality import QualityError
 
 log = logging.getLogger("rxlake")
@@ -109,7 +109,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if the data is not fit for it: no silver events, or a failed check."""
+    """Run one command. Returns 1 if the data is not fit for it: a missing layer or a failed check."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -118,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = options.command(commands.Run(build_session(), options))
     except commands.MissingOption as error:
         parser.error(str(error))
-    except (QualityError, SilverNotReady) as error:
+    except (QualityError, LayerNotReady) as error:
         log.error("%s", error)
         return 1
     if result is not None and options.output:

@@ -1,6 +1,7 @@
 """What each command of the command line does. A command that returns a DataFrame has it shown or saved."""
 
 from argparse import Namespace
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,11 @@ from rxlake.catalog import optional_parameters
 from rxlake.events.domains import DOMAINS, INVENTORY, SALES
 from rxlake.events.layers import build_silver, require_silver
 from rxlake.inputs import Inputs
-from rxlake.monitoring import alerts, status
+from rxlake.monitoring import alerts, board, status
 from rxlake.monitoring.activity import stored_activity
 from rxlake.monitoring.artifacts import artifact_summary
 from rxlake.plans.gold import build_gold
 from rxlake.plans.inventory_flow import run_inventory_flow
-from rxlake.plans.monitor import finished_days, recent_freshness
 from rxlake.plans.views import publish_operational_views, publish_views
 from rxlake.requests import orders, outbox, policies, stock
 from rxlake.sources import broker
@@ -25,9 +25,9 @@ from rxlake.streaming import silver as silver_stream
 from rxlake.streaming import totals
 from rxlake.streaming.bronze import ingest_bronze
 from rxlake.warehouse import staging
-from rxlake.warehouse.balance import lot_balances, refresh_balances
+from rxlake.warehouse.balance import LOT_BALANCES, lot_balances, refresh_balances
 from rxlake.warehouse.dimensions import CUSTOMER_TYPES, refresh_dimensions
-from rxlake.warehouse.facts import load_facts, read_facts
+from rxlake.warehouse.facts import fact_folder, load_facts, read_facts
 from rxlake.warehouse.quality import failed_checks
 from rxlake.warehouse.reorder import DRAFTED_ORDERS, run_reorder_check
 
@@ -62,6 +62,11 @@ class Run:
         database = Database.from_settings(self.spark, url, "source") if url else None
         return Inputs(self.spark, self.required("data"), database)
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """What the layers of the lake hold."""
+        return stored_activity(self.lake)
+
     def records(self, topic: str, start: str = broker.EARLIEST) -> DataFrame:
         """The stream of broker records, from Kafka if --kafka is given."""
         if self.options.kafka:
@@ -99,11 +104,13 @@ def dimensions(run: Run) -> None:
 
 def facts(run: Run) -> None:
     """Append a domain's staged events that are not facts yet."""
+    run.lake.require(staging.staging_folder(run.options.domain))
     load_facts(run.lake, run.options.domain, run.options.run_time)
 
 
 def check(run: Run) -> None:
     """Run a domain's quality checks and fail if any finds an issue."""
+    run.lake.require(staging.staging_folder(run.options.domain))
     failed_checks(run.lake, run.options.domain, strict=True)
 
 
@@ -114,11 +121,13 @@ def gold(run: Run) -> None:
 
 def balances(run: Run) -> None:
     """Bring the stored lot balances in step with the inventory facts."""
+    run.lake.require(fact_folder(INVENTORY))
     refresh_balances(run.lake, lot_balances(read_facts(run.lake, INVENTORY)))
 
 
 def reorder(run: Run) -> None:
     """Draft purchase orders for stock below its reorder point."""
+    run.lake.require(LOT_BALANCES.folder)
     in_use = policies.latest_policies(run.lake, run.inputs["reorder_policies"])
     run_reorder_check(run.lake, in_use, run.inputs.products, run.inputs["pending_orders"], run.options.run_time)
 
@@ -195,25 +204,32 @@ def compact(run: Run) -> None:
             print(folder)
 
 
-def _reconciled_alerts(run: Run) -> DataFrame:
-    alerts.reconcile_alerts(run.lake, finished_days(run.lake, run.options.run_time))
+def _reconciled_alerts(run: Run, now: datetime) -> DataFrame:
+    alerts.reconcile_alerts(run.lake, board.finished_days(run.activity, now))
     return run.lake.table(alerts.ACTIVE_ALERTS).read().orderBy("severity", "alert_id")
 
 
+def _alert_board(run: Run, now: datetime) -> DataFrame:
+    inputs, today = run.inputs, now.astimezone(UTC).date()
+    compliance = alerts.compliance_alerts(inputs.suppliers, inputs["invoices"], inputs.products, today)
+    return board.alert_board(run.activity, compliance, now)
+
+
 MONITORS = {
-    "status": lambda run: status.layer_status(stored_activity(run.lake)),
-    "consistency": lambda run: status.layer_consistency(status.layer_status(stored_activity(run.lake))),
-    "freshness": lambda run: recent_freshness(run.lake, run.options.run_time),
-    "volume": lambda run: status.volume_anomaly(stored_activity(run.lake)),
+    "board": _alert_board,
+    "status": lambda run, now: status.layer_status(run.activity),
+    "consistency": lambda run, now: status.layer_consistency(status.layer_status(run.activity)),
+    "freshness": lambda run, now: board.recent_freshness(run.activity, now),
+    "volume": lambda run, now: status.volume_anomaly(run.activity),
     "alerts": _reconciled_alerts,
-    "health": lambda run: alerts.health_summary(finished_days(run.lake, run.options.run_time), run.options.source),
-    "artifacts": lambda run: artifact_summary(run.lake),
+    "health": lambda run, now: alerts.health_summary(board.finished_days(run.activity, now), run.options.source),
+    "artifacts": lambda run, now: artifact_summary(run.lake),
 }
 
 
 def monitor(run: Run) -> DataFrame:
     """Report on the layers that the lake holds."""
-    return MONITORS[run.options.report](run)
+    return MONITORS[run.options.report](run, run.options.run_time)
 
 
 def sql(run: Run) -> DataFrame:

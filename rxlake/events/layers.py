@@ -11,7 +11,7 @@ from rxlake.events.parsing import of_topic
 from rxlake.events.silver import classify
 from rxlake.operators.frames import counted
 from rxlake.sources.broker import BRONZE_SCHEMA
-from rxlake.storage.lake import Lake
+from rxlake.storage.lake import Lake, LayerNotReady
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +24,6 @@ class SilverCounts(NamedTuple):
     quarantine: int
 
 
-class SilverNotReady(RuntimeError):
-    """A job needs silver events, but the domain has none."""
-
-
 def bronze_folder(domain: Domain) -> str:
     """Where a domain's raw records are appended."""
     return f"bronze/{domain.name}"
@@ -79,7 +75,10 @@ def build_silver(lake: Lake, domain: Domain, bronze: DataFrame | None = None) ->
     The two folders are partitions of one write, so records are parsed and shuffled once, and the
     two always come from the same run.
     """
-    classified = classify(read_bronze(lake, domain) if bronze is None else bronze, domain)
+    if bronze is None:
+        lake.require(bronze_folder(domain))
+        bronze = read_bronze(lake, domain)
+    classified = classify(bronze, domain)
     routed, counts = counted(
         classified.withColumn("layer", F.expr("IF(size(quarantine_reasons) = 0, 'silver', 'quarantine')")),
         bronze="count(*)",
@@ -94,6 +93,6 @@ def build_silver(lake: Lake, domain: Domain, bronze: DataFrame | None = None) ->
 
 
 def require_silver(lake: Lake, domain: Domain) -> None:
-    """Raise SilverNotReady if a domain's silver folder is missing or holds no data file."""
+    """Raise LayerNotReady if a domain's silver folder is missing or holds no data file."""
     if not read_silver(lake, domain).inputFiles():
-        raise SilverNotReady(f"No silver {domain.name} events in {lake.path(silver_folder(domain))}.")
+        raise LayerNotReady(f"No silver {domain.name} events in {lake.path(silver_folder(domain))}.")

@@ -1,7 +1,7 @@
 """The monitoring reports, worked out from the tables of a data folder."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from rxlake import period
 from rxlake.events import layers
 from rxlake.events.domains import DOMAINS, Domain
 from rxlake.inputs import Inputs
-from rxlake.monitoring import activity, alerts, artifacts, status
+from rxlake.monitoring import activity, alerts, artifacts, board, status
 from rxlake.session import concurrently
 from rxlake.storage.lake import Lake
 
@@ -66,6 +66,13 @@ def compliance_alerts(spark: SparkSession, data_dir: str, as_of: date = period.R
     return alerts.compliance_alerts(inputs.suppliers, inputs["invoices"], inputs.products, as_of)
 
 
+def alert_board(spark: SparkSession, data_dir: str, now: datetime = period.PERIOD_END) -> DataFrame:
+    """The alerts of all rules that fire at one moment, the critical ones first."""
+    inputs = Inputs(spark, data_dir)
+    updates = activity.flow_activity(inputs.records, inputs.products, inputs.warehouses)
+    return board.alert_board(updates, compliance_alerts(spark, data_dir, now.astimezone(UTC).date()), now)
+
+
 def artifact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in each bronze, silver and quarantine folder once the log has been loaded."""
     lake, records = Lake.scratch(spark), Inputs(spark, data_dir).records

@@ -21,7 +21,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def summarize(rows: DataFrame, keys: Sequence[Column | str], **measures: str) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[Column | str], /, **measures: str) -> DataFrame:
     """Group rows by keys and compute SQL aggregates, each named by its keyword."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
@@ -36,7 +36,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def counted(rows: DataFrame, **counts: str) -> tuple[DataFrame, Observation]:
+def counted(rows: DataFrame, /, **counts: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that are measured while rows are written, without another pass."""
     observation = Observation()
     return rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in counts.items())), observation

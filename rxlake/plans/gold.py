@@ -33,7 +33,7 @@ def build_gold(
 ) -> GoldReport:
     """Stage silver, refresh the dimensions, append new facts, publish the views and check quality.
 
-    Raises SilverNotReady without silver events, unless ``allow_empty``, and in strict mode
+    Raises LayerNotReady without silver events, unless ``allow_empty``, and in strict mode
     QualityError if a check fails. Every step can be repeated, so a stopped build is simply rerun.
     """
     if not allow_empty:

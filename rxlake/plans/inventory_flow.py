@@ -15,7 +15,7 @@ from rxlake.streaming.bronze import ingest_bronze
 from rxlake.warehouse.balance import LOT_BALANCES, lot_balances, refresh_balances
 from rxlake.warehouse.dimensions import DIMENSIONS, current_versions
 from rxlake.warehouse.facts import read_facts
-from rxlake.warehouse.reorder import drafts_of_run, run_reorder_check
+from rxlake.warehouse.reorder import drafts_of_day, run_reorder_check
 from rxlake.warehouse.staging import read_staging
 
 
@@ -47,7 +47,7 @@ def run_inventory_flow(
         "snapshot": gold.views["inventory_snapshot"],
         "failed_checks": lake.spark.range(len(gold.failed_checks), numPartitions=1),
         "balance": lake.table(LOT_BALANCES).read(),
-        "drafts": drafts_of_run(lake, earlier_orders, run_time),
+        "drafts": drafts_of_day(lake, earlier_orders, run_time),
     }
     return union_all(
         rows.selectExpr(f"{number} AS step_no", f"'{step}' AS step", "count(*) AS row_count")

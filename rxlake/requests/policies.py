@@ -28,10 +28,32 @@ POLICIES = TableSpec(
 )
 
 _SETTINGS = ("reorder_point", "reorder_quantity", "preferred_supplier_id", "lead_time_days")
-_WITHIN_LIMITS = f"({' OR '.join(SETTING_CHECKS.values())}) IS NOT TRUE"
 _PLACE = "struct(received_at, request_id)"
 
 
+def _screened(requests: DataFrame) -> DataFrame:
+    """The policy requests with the ``result`` that follows from their own fields."""
+    incomplete = " OR ".join(f"{name} IS NULL" for name in (*PAIR, "reorder_point", "reorder_quantity"))
+    sets_nothing = " AND ".join(f"{name} IS NULL" for name in _SETTINGS)
+    routed = requests.where("route IN ('policy_create', 'policy_update', 'policy_deactivate')")
+    return routed.withColumnRenamed("supplier_id", "preferred_supplier_id").selectExpr(
+        "*",
+        f"""CASE WHEN route = 'policy_deactivate' THEN 'deactivated'
+                 WHEN route = 'policy_create' AND ({incomplete}) THEN 'missing_field'
+                 WHEN {" OR ".join(SETTING_CHECKS.values())} THEN 'out_of_range'
+                 WHEN route = 'policy_create' THEN 'created'
+                 WHEN {sets_nothing} THEN 'no_changes'
+                 ELSE 'updated' END AS result""",
+    )
+
+
+def policy_request_outcomes(policies: DataFrame, requests: DataFrame) -> DataFrame:
+    """What became of each policy request, and why those that changed nothing were ignored."""
+    addressed = lookup(_screened(requests), policies.selectExpr("policy_id", "true AS known"), ["policy_id"])
+    result = "IF(result IN ('updated', 'deactivated') AND known IS NULL, 'not_found', result) AS result"
+    return addressed.selectExpr("request_id", "received_at", "route", "policy_id", result)
+
+
 def apply_policy_requests(policies: DataFrame, requests: DataFrame) -> DataFrame:
     """All policies, stored and newly created, after the policy requests in order of arrival.
 
@@ -39,16 +61,14 @@ def apply_policy_requests(policies: DataFrame, requests: DataFrame) -> DataFrame
     policies of its product and warehouse, which stay as inactive rows. Updates and deactivations
     address stored policies by id.
     """
-    requests = requests.withColumnRenamed("supplier_id", "preferred_supplier_id")
-    creates = requests.where(f"route = 'policy_create' AND {_WITHIN_LIMITS}").dropna(
-        subset=[*PAIR, "reorder_point", "reorder_quantity"]
-    )
-    return _stored_policies(policies, requests, creates).unionByName(_created_policies(creates))
+    screened = _screened(requests)
+    creates = screened.where("result = 'created'")
+    return _stored_policies(policies, screened, creates).unionByName(_created_policies(creates))
 
 
 def _stored_policies(policies: DataFrame, requests: DataFrame, creates: DataFrame) -> DataFrame:
-    updates = requests.where(f"route = 'policy_update' AND {_WITHIN_LIMITS}").dropna(how="all", subset=list(_SETTINGS))
-    stops = requests.where("route = 'policy_deactivate'").selectExpr("policy_id", "received_at", f"{_PLACE} AS stop")
+    updates = requests.where("result = 'updated'")
+    stops = requests.where("result = 'deactivated'").selectExpr("policy_id", "received_at", f"{_PLACE} AS stop")
     edits = summarize(
         union_all([updates, stops]),
         ["policy_id"],

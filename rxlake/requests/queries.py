@@ -66,6 +66,12 @@ def policy_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(policies.POLICIES).read()
 
 
+def policy_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every policy request."""
+    inputs = Inputs(spark, data_dir)
+    return policies.policy_request_outcomes(inputs["reorder_policies"], inputs["operator_requests"])
+
+
 def active_reorder_policies(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """The policy in force for each product and warehouse after all policy requests, by both if ``ordered``."""
     inputs = Inputs(spark, data_dir)

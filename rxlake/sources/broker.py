@@ -12,6 +12,7 @@ BRONZE_SCHEMA = """
     source_kafka_timestamp timestamp"""
 
 EARLIEST, LATEST = "earliest", "latest"
+BATCH_RECORDS_PER_CORE = 500_000
 
 
 def from_log(topic_records: DataFrame) -> DataFrame:
@@ -45,8 +46,19 @@ def stream_kafka(
     start: str = EARLIEST,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to topics. ``start`` only matters while the consuming job has no checkpoint."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": start}
+    """Subscribe to topics. ``start`` only matters while the consuming job has no checkpoint.
+
+    A backlog is worked off in batches that fit the cluster, and a busy broker partition is read by
+    several tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": ",".join(topics),
+        "startingOffsets": start,
+        "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * cores,
+        "minPartitions": cores,
+    }
     return from_kafka(spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load())
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.sources.schemas import SCHEMAS
 
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -13,10 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as a stream, picking up every new file however old its modification time."""
+    """Follow a table as a stream, picking up every new file however old its modification time.
+
+    A backlog is worked off in batches that fit the cluster, or of ``files_per_batch`` files.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")

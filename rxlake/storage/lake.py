@@ -10,6 +10,10 @@ from rxlake.storage.scratch import scratch_folder
 from rxlake.storage.versioned import TableSpec, VersionedTable
 
 
+class LayerNotReady(RuntimeError):
+    """A job needs a layer that has not been built, and would otherwise replace its output with nothing."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """A session and the root folder under which the jobs keep their results."""
@@ -30,6 +34,11 @@ class Lake:
         """Whether a folder or file of the lake exists."""
         return files.exists(self.spark, self.path(folder))
 
+    def require(self, folder: str) -> None:
+        """Raise LayerNotReady unless a folder exists."""
+        if not self.has(folder):
+            raise LayerNotReady(f"{self.path(folder)} does not exist; run the job that builds it first.")
+
     def read(self, folder: str, schema: str) -> DataFrame:
         """A plain Parquet folder; no rows if nothing has been written to it yet."""
         if not self.has(folder):

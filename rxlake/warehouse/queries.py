@@ -137,6 +137,6 @@ def reorder_check(spark: SparkSession, data_dir: str, run_time: datetime = perio
         partial(reorder.drafted_orders, lake, earlier_orders),
     )
     reorder.run_reorder_check(lake, inputs["reorder_policies"], inputs.products, earlier_orders, run_time)
-    return reorder.drafts_of_run(lake, earlier_orders, run_time).select(
+    return reorder.drafts_of_day(lake, earlier_orders, run_time).select(
         "po_id", *PAIR, "supplier_id", "ordered_quantity", "trigger_reason", "status", "created_at"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.events.domains import PAIR
+from rxlake.functions.times import utc_day
 from rxlake.operators.frames import counted, first_per_key, summarize
 from rxlake.operators.joins import lookup
 from rxlake.sources.schemas import SCHEMAS
@@ -70,8 +71,8 @@ def run_reorder_check(
     return drafted
 
 
-def drafts_of_run(lake: Lake, earlier_orders: DataFrame, run_time: datetime) -> DataFrame:
-    """The stored orders that the reorder check at ``run_time`` added."""
-    made_then = lake.table(DRAFTED_ORDERS).read().where(F.col("created_at") == run_time)
-    copied = earlier_orders.where(F.col("created_at") == run_time).select("po_id")
-    return made_then.join(copied, "po_id", "left_anti")
+def drafts_of_day(lake: Lake, earlier_orders: DataFrame, run_time: datetime) -> DataFrame:
+    """The stored orders that reorder checks added on the UTC day of ``run_time``."""
+    that_day = utc_day("created_at") == run_time.astimezone(UTC).date()
+    copied = earlier_orders.where(that_day).select("po_id")
+    return lake.table(DRAFTED_ORDERS).read().where(that_day).join(copied, "po_id", "left_anti")

@@ -101,7 +101,7 @@ def test_the_demand_forecast_does_not_see_the_future(spark, small_dir):
 def test_the_demand_forecast_learns_to_forget_when_demand_has_shifted(spark):
     sellers = {age: "new" if age <= 56 else "old" for age in range(1, 150)}
     sold = [event("SALE_CREATED", happened=-age * DAY, product_id=product) for age, product in sellers.items()]
-    sold.append(event("SALE_CREATED", happened=-20_000 * DAY, product_id="wrong clock"))
+    sold += [event("SALE_CREATED", happened=days * DAY, product_id="wrong clock") for days in (-20_000, 2_000_000)]
     forecast = demand.demand_forecast(silver_events(bronze(spark, sold), SALES), START.date())
     assert dict(rows(forecast, "product_id", "forecast_units")) == {
         "new": pytest.approx(56, abs=5),

@@ -36,6 +36,12 @@ def test_the_inventory_steps_one_by_one(spark, lake, small_dir, tmp_path, comman
         assert_matches(spark.table(view), run_sql(small_dir, definition(view)))
 
 
+@pytest.mark.parametrize("step", ["silver sales", "stage sales", "facts sales", "check sales", "balances", "reorder"])
+def test_a_step_refuses_to_run_before_its_input_is_built(lake, command, step):
+    assert command(*step.split()) == 1
+    assert not lake.has("")
+
+
 def test_the_flow_and_its_monitors_print_their_reports(lake, small_dir, command, capsys):
     assert command("inventory-flow") == 0
     assert "drafts" in capsys.readouterr().out

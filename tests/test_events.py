@@ -13,6 +13,7 @@ from rxlake.events.producer_contract import contract_rules, contract_violations
 from rxlake.events.rules import Rule
 from rxlake.events.silver import classify, silver_events
 from rxlake.sources.broker import from_kafka
+from rxlake.storage.lake import LayerNotReady
 from tests.support import VALID_PAYLOADS, assert_matches, at, bag, bronze, event, make_inputs, record, rows, run_sql
 
 REASONS = "array_join(quarantine_reasons, ',')"
@@ -123,7 +124,7 @@ def test_the_silver_job_replaces_both_folders(spark, lake):
     }
 
     assert layers.build_silver(lake, INVENTORY, bronze(spark, [junk])) == (1, 0, 1)
-    with pytest.raises(layers.SilverNotReady):
+    with pytest.raises(LayerNotReady):
         layers.require_silver(lake, INVENTORY)
 
 

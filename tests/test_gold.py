@@ -8,10 +8,11 @@ import pytest
 from rxlake import period
 from rxlake.definitions import definition
 from rxlake.events.domains import INVENTORY, PROCUREMENT, SALES
-from rxlake.events.layers import SilverNotReady, build_silver
+from rxlake.events.layers import build_silver
 from rxlake.inputs import Inputs
 from rxlake.plans import inventory_flow, queries
 from rxlake.plans.gold import build_gold
+from rxlake.storage.lake import LayerNotReady
 from rxlake.warehouse import balance, facts, quality, reorder
 from rxlake.warehouse.dimensions import CUSTOMER_TYPES
 from tests.support import DAY, MASTER, assert_matches, at, bag, bronze, event, extract, frame, rows, run_sql
@@ -23,7 +24,7 @@ def build(lake, domain, records, master=MASTER, seconds=0, strict=False):
 
 
 def test_a_gold_build_needs_silver(spark, lake):
-    with pytest.raises(SilverNotReady):
+    with pytest.raises(LayerNotReady):
         build_gold(lake, SALES, frame(spark, "master_extracts", MASTER), at(0))
 
 
@@ -130,7 +131,7 @@ def test_one_draft_a_day_for_each_low_pair_without_an_open_order(spark, lake):
     sources = frame(spark, "reorder_policies", policies), products, frame(spark, "pending_orders", earlier)
 
     assert [reorder.run_reorder_check(lake, *sources, at(seconds)) for seconds in (0, 3_600, DAY)] == [2, 0, 1]
-    assert bag(reorder.drafts_of_run(lake, sources[2], at(0)), "po_id", "supplier_id", "ordered_quantity") == {
+    assert bag(reorder.drafts_of_day(lake, sources[2], at(0)), "po_id", "supplier_id", "ordered_quantity") == {
         (draft_id("p1"), "s1", 50): 1,
         (draft_id("orphan"), "UNKNOWN", 50): 1,
     }
@@ -146,7 +147,7 @@ def test_the_inventory_flow_can_be_stopped_before_any_step(lake, small_dir, monk
     def stop(*_, **__):
         raise InterruptedError
 
-    for step in ("build_silver", "build_gold", "refresh_balances", "run_reorder_check", "drafts_of_run"):
+    for step in ("build_silver", "build_gold", "refresh_balances", "run_reorder_check", "drafts_of_day"):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(inventory_flow, step, stop)
             run_flow(lake, small_dir)

@@ -11,11 +11,10 @@ from rxlake.definitions import definition
 from rxlake.events import layers
 from rxlake.events.domains import DOMAINS
 from rxlake.inputs import Inputs
-from rxlake.monitoring import alerts, queries, status
+from rxlake.monitoring import alerts, board, queries, status
 from rxlake.monitoring.activity import stored_activity
 from rxlake.monitoring.artifacts import artifact_summary
 from rxlake.plans.gold import build_gold
-from rxlake.plans.monitor import finished_days
 from rxlake.storage.lake import Lake
 from rxlake.storage.scratch import materialize
 from tests.support import DAY, assert_matches, at, extract, make_inputs, record, rows, run_sql
@@ -45,7 +44,7 @@ def test_a_stored_lake_measures_the_same_as_its_log(full_lake, tiny_dir):
 
 
 def test_a_total_outage_raises_alerts_but_the_running_day_does_not(full_lake):
-    evaluations = finished_days(full_lake, period.PERIOD_END + timedelta(days=1, hours=5))
+    evaluations = board.finished_days(stored_activity(full_lake), period.PERIOD_END + timedelta(days=1, hours=5))
     latest = evaluations.where(F.col("alert_date") >= period.REPORTING_DAY).where("alert_id = 'volume:sales:bronze'")
     assert rows(latest, "alert_date", "severity") == [(period.REPORTING_DAY, "CRITICAL")]
 

@@ -10,6 +10,7 @@ from rxlake.events.domains import INVENTORY
 from rxlake.events.layers import read_bronze
 from rxlake.events.silver import classify
 from rxlake.inputs import Inputs
+from rxlake.sources import folders
 from rxlake.storage import versioned
 from rxlake.streaming import queries, requests, silver, totals
 from rxlake.streaming.bronze import ingest_bronze, stored_offsets
@@ -88,6 +89,15 @@ def test_starting_from_the_latest_record_skips_only_what_was_there_at_first(spar
     assert sorted(rows(read_bronze(lake, INVENTORY), "raw_event")) == [("new",), ("new partition",)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "BATCH_BYTES_PER_CORE", 1)
+    inputs = spread_over_files(spark, tmp_path, "topic_records", [record(str(n)) for n in range(9)])
+    stream = ingest_bronze(lake, inputs.stream_records(), INVENTORY)
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress] == [3, 3, 3]
+    assert read_bronze(lake, INVENTORY).count() == 9
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
     stream = ingest_bronze(lake, make_inputs(spark, tmp_path).stream_records(), INVENTORY, every="100 milliseconds")
     try:
