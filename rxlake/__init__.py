@@ -1,3 +1 @@
 """A lakehouse for a pharmacy stock business, from raw broker events to reports and alerts."""
-
-__version__ = "0.1.0"

@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("streaming", "events", "warehouse", "plans", "requests", "reports", "monitoring", "analytics")
+PACKAGES = ("streaming", "events", "warehouse", "plans", "intake", "reports", "monitoring", "analytics")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -10,13 +10,13 @@ from rxlake.catalog import optional_parameters
 from rxlake.events.domains import DOMAINS, INVENTORY, SALES
 from rxlake.events.layers import build_silver, require_silver
 from rxlake.inputs import Inputs
+from rxlake.intake import orders, outbox, policies, stock
 from rxlake.monitoring import alerts, board, status
 from rxlake.monitoring.activity import stored_activity
 from rxlake.monitoring.artifacts import artifact_summary
 from rxlake.plans.gold import build_gold
 from rxlake.plans.inventory_flow import run_inventory_flow
 from rxlake.plans.views import publish_operational_views, publish_views
-from rxlake.requests import orders, outbox, policies, stock
 from rxlake.sources import broker
 from rxlake.sources.jdbc import Database
 from rxlake.storage.lake import Lake

@@ -93,6 +93,6 @@ def build_silver(lake: Lake, domain: Domain, bronze: DataFrame | None = None) ->
 
 
 def require_silver(lake: Lake, domain: Domain) -> None:
-    """Raise LayerNotReady if a domain's silver folder is missing or holds no data file."""
-    if not read_silver(lake, domain).inputFiles():
+    """Raise LayerNotReady if a domain's silver folder is missing or empty."""
+    if read_silver(lake, domain).isEmpty():
         raise LayerNotReady(f"No silver {domain.name} events in {lake.path(silver_folder(domain))}.")

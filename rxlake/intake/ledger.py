@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.events.domains import LOT
+from rxlake.intake.stock_rules import ADJUSTED, RECEIVED, RETRY_WINDOW_MICROS
 from rxlake.operators.frames import summarize, union_all
 from rxlake.operators.scan import Step, scan_groups
 from rxlake.operators.skew import SLICE, Groups, find_hot_groups
-from rxlake.requests.stock_rules import ADJUSTED, RECEIVED, RETRY_WINDOW_MICROS
 from rxlake.storage.scratch import materialize
 
 ACCEPTED, REPLAYED = "accepted", "replayed"

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rxlake.events.domains import PAIR, STOCK_RECEIVED
 from rxlake.functions.text import sql_list
 from rxlake.functions.times import utc_iso_text
+from rxlake.intake import outbox
 from rxlake.operators.frames import summarize, union_all
 from rxlake.operators.skew import with_group_aggregates
-from rxlake.requests import outbox
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
 from rxlake.warehouse.reorder import DRAFTED_ORDERS

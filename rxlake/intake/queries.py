@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.events.domains import LOT, PAIR
 from rxlake.inputs import Inputs
-from rxlake.requests import ledger, orders, outbox, policies, stock
-from rxlake.requests.stock_rules import well_formed_requests
+from rxlake.intake import ledger, orders, outbox, policies, stock
+from rxlake.intake.stock_rules import well_formed_requests
 from rxlake.storage.lake import Lake
 
 

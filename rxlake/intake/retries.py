@@ -7,11 +7,11 @@ Retries do not extend the window, so a key has at most one execution a day.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlake.intake.stock_rules import RETRY_WINDOW_MICROS
 from rxlake.operators.frames import summarize, union_all
 from rxlake.operators.joins import lookup
 from rxlake.operators.scan import Step, scan_groups
 from rxlake.operators.skew import SLICE, find_hot_groups
-from rxlake.requests.stock_rules import RETRY_WINDOW_MICROS
 from rxlake.storage.scratch import materialize
 
 _KEY = ["retry_key"]

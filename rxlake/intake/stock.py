@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rxlake.events.domains import LOT
 from rxlake.functions.times import utc_iso_text
+from rxlake.intake import outbox
+from rxlake.intake.ledger import IS_ACCEPTED, apply_requests, lot_ledger
+from rxlake.intake.stock_rules import ADJUSTED, IS_WELL_FORMED, RECEIVED, SOLD, STOCK_REQUEST_SCHEMA, stock_requests
 from rxlake.operators.frames import union_all
-from rxlake.requests import outbox
-from rxlake.requests.ledger import IS_ACCEPTED, apply_requests, lot_ledger
-from rxlake.requests.stock_rules import ADJUSTED, IS_WELL_FORMED, RECEIVED, SOLD, STOCK_REQUEST_SCHEMA, stock_requests
 from rxlake.session import concurrently
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec

@@ -16,10 +16,7 @@ def spread_few_files(rows: DataFrame, key: str) -> DataFrame:
 
     A Parquet row group is read by a single task. Input of many files or row groups is left alone.
     """
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(paths) <= FEW_FILES:
-        return rows
-    sizes = [files.size(rows.sparkSession, path) for path in paths]
+    sizes = [] if rows.isStreaming else files.input_sizes(rows, FEW_FILES)
     scan_tasks = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes if size > MIN_TASK_BYTES)
     useful_tasks = min(sum(sizes) // MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(useful_tasks, key) if 0 < 2 * scan_tasks < useful_tasks else rows

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from rxlake.events.domains import INVENTORY
 from rxlake.events.layers import build_silver, read_bronze, read_quarantine, read_silver
 from rxlake.inputs import Inputs
+from rxlake.intake.policies import latest_policies
 from rxlake.operators.frames import union_all
 from rxlake.plans.gold import build_gold
-from rxlake.requests.policies import latest_policies
 from rxlake.storage.lake import Lake
 from rxlake.streaming.bronze import ingest_bronze
 from rxlake.warehouse.balance import LOT_BALANCES, lot_balances, refresh_balances

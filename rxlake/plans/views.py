@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from rxlake.events.domains import INVENTORY, PROCUREMENT, SALES, Domain
 from rxlake.inputs import Inputs
+from rxlake.intake.policies import latest_policies
 from rxlake.reports import (
     audit,
     customers,
@@ -21,7 +22,6 @@ from rxlake.reports import (
     staff,
     suppliers,
 )
-from rxlake.requests.policies import latest_policies
 from rxlake.storage.lake import Lake
 from rxlake.warehouse.balance import LOT_BALANCES, detailed_balances
 from rxlake.warehouse.dimensions import DIMENSIONS, publish_current

@@ -13,7 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default, this type has row group statistics, so filters on time can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch generates more classes than the default cache holds, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,8 +1,11 @@
-"""The few file system calls the lake needs, on any store that Hadoop can reach."""
+"""The few file system calls the lake needs, on any store that Hadoop can reach.
+
+Every element fetched from the JVM is a call of its own, so long lists stay there or cross as one text.
+"""
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,10 +24,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(children).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named by a URI as ``DataFrame.inputFiles`` gives it."""
-    store, location = _locate(spark, unquote(uri))
-    return store.getFileStatus(location).getLen()
+def input_sizes(rows: DataFrame, at_most: int) -> list[int]:
+    """The bytes in each file that rows are read from; none if there are more than ``at_most`` files."""
+    uris = rows._jdf.inputFiles()
+    if len(uris) > at_most:
+        return []
+    located = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)
+    return [store.getFileStatus(location).getLen() for store, location in located]

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxlake.events.domains import LOT
+from rxlake.intake import ledger, orders
+from rxlake.intake.retries import recognise_retries
+from rxlake.intake.stock_rules import RETRY_WINDOW_MICROS, STOCK_REQUEST_SCHEMA, well_formed_requests
 from rxlake.operators.frames import cached, summarize, union_all
 from rxlake.operators.joins import distinct_keys, lookup
-from rxlake.requests import ledger, orders
-from rxlake.requests.retries import recognise_retries
-from rxlake.requests.stock_rules import RETRY_WINDOW_MICROS, STOCK_REQUEST_SCHEMA, well_formed_requests
 from rxlake.sources.schemas import SCHEMAS
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec, VersionedTable

@@ -16,6 +16,7 @@ from rxlake.streaming.runner import for_each_batch
 
 
 def newest_copies(domain: Domain) -> TableSpec:
+    """The table of each event's newest copy, whose valid rows are the live silver table."""
     schema = f"{silver_schema(domain)}, violations string, copy_key string"
     return TableSpec(f"live/newest_copies/{domain.name}", ("copy_key",), schema)
 

@@ -89,7 +89,8 @@ def load_facts(lake: Lake, domain: Domain, run_time: datetime) -> int:
     measures = {name: F.expr(sql).cast(data_type) for name, (data_type, sql) in layout.measures.items()}
     facts = events.withColumns({**measures, "inserted_at": F.lit(run_time), "event_month": utc_month("event_time")})
     facts, counts = counted(facts.selectExpr(*_fact_columns(domain)), inserted="count(*)")
-    facts.write.mode("append").partitionBy("event_month").parquet(lake.path(fact_folder(domain)))
+    in_time_order = facts.sortWithinPartitions("event_month", "event_time")
+    in_time_order.write.mode("append").partitionBy("event_month").parquet(lake.path(fact_folder(domain)))
     inserted = counts.get["inserted"]
     log.info("%s facts: %d rows inserted", domain.name, inserted)
     return inserted

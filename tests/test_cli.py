@@ -5,8 +5,8 @@ import pytest
 from rxlake import cli
 from rxlake.definitions import definition, with_definitions
 from rxlake.events.domains import SALES
+from rxlake.intake import orders, policies, stock
 from rxlake.monitoring.alerts import ALERT_LOG
-from rxlake.requests import orders, policies, stock
 from rxlake.streaming import requests, silver, totals
 from rxlake.warehouse.balance import LOT_BALANCES
 from tests.support import assert_matches, run_sql

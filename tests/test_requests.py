@@ -9,9 +9,9 @@ from rxlake.definitions import definition
 from rxlake.events.domains import INVENTORY
 from rxlake.events.producer_contract import contract_violations
 from rxlake.events.silver import silver_events
-from rxlake.requests import orders, outbox, policies, queries, stock
-from rxlake.requests.retries import recognise_retries
-from rxlake.requests.stock_rules import well_formed_requests
+from rxlake.intake import orders, outbox, policies, queries, stock
+from rxlake.intake.retries import recognise_retries
+from rxlake.intake.stock_rules import well_formed_requests
 from rxlake.warehouse.reorder import DRAFTED_ORDERS
 from tests import replay
 from tests.replay import stock_request
