@@ -37,6 +37,7 @@ _ARGUMENTS = {
     "statement": {"help": "for example SHOW VIEWS"},
     "--start": {"choices": (EARLIEST, LATEST), "default": EARLIEST, "help": "where to begin without a checkpoint"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every so often, such as '1 minute'"},
+    "--since": {"type": _instant, "help": "leave out the events that arrived before this ISO time"},
     "--strict": {"action": "store_true", "help": "stop with an error if a quality check fails"},
     "--target-database": {"metavar": "JDBC_URL", "help": "stage into this database instead of the lake"},
     "--source": {"action": "append", "help": "count only this domain's alerts towards health"},
@@ -46,6 +47,7 @@ _COMMANDS = {
     commands.ingest: ("domain", "--start", "--every"),
     commands.silver: ("domain",),
     commands.stage: ("domain", "--target-database"),
+    commands.stage_live: ("domain", "--since"),
     commands.dimensions: (),
     commands.facts: ("domain",),
     commands.check: ("domain",),

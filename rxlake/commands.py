@@ -16,6 +16,7 @@ from rxlake.monitoring.activity import stored_activity
 from rxlake.monitoring.artifacts import artifact_summary
 from rxlake.plans.gold import build_gold
 from rxlake.plans.inventory_flow import run_inventory_flow
+from rxlake.plans.tables import compact_tables, publish_tables
 from rxlake.plans.views import publish_operational_views, publish_views
 from rxlake.sources import broker
 from rxlake.sources.jdbc import Database
@@ -26,10 +27,10 @@ from rxlake.streaming import totals
 from rxlake.streaming.bronze import ingest_bronze
 from rxlake.warehouse import staging
 from rxlake.warehouse.balance import LOT_BALANCES, lot_balances, refresh_balances
-from rxlake.warehouse.dimensions import CUSTOMER_TYPES, refresh_dimensions
+from rxlake.warehouse.dimensions import refresh_dimensions
 from rxlake.warehouse.facts import fact_folder, load_facts, read_facts
 from rxlake.warehouse.quality import failed_checks
-from rxlake.warehouse.reorder import DRAFTED_ORDERS, run_reorder_check
+from rxlake.warehouse.reorder import run_reorder_check
 
 
 class MissingOption(ValueError):
@@ -97,6 +98,14 @@ def stage(run: Run) -> None:
         staging.stage(run.lake, run.options.domain)
 
 
+def stage_live(run: Run) -> None:
+    """Replace a domain's staging table with its live silver events, or only with those that arrived lately."""
+    domain, since = run.options.domain, run.options.since
+    run.lake.require(silver_stream.newest_copies(domain).folder)
+    events = silver_stream.live_silver(run.lake, domain)
+    staging.stage(run.lake, domain, staging.arrived_since(events, since) if since else events)
+
+
 def dimensions(run: Run) -> None:
     """Merge new master extracts into the product, supplier and warehouse dimensions."""
     refresh_dimensions(run.lake, run.inputs.extracts)
@@ -185,23 +194,10 @@ def live(run: Run) -> None:
     LIVE_TABLES[run.options.table](run, run.options.every).awaitTermination()
 
 
-UPSERTED_TABLES = (
-    DRAFTED_ORDERS,
-    CUSTOMER_TYPES,
-    alerts.ALERT_LOG,
-    orders.ORDER_OUTCOMES,
-    *(silver_stream.newest_copies(domain) for domain in DOMAINS),
-    *totals.TABLES,
-    *request_streams.TABLES,
-)
-
-
 def compact(run: Run) -> None:
-    """Merge the changes of all upserted tables for faster reading, and print the folders that may be expired."""
-    for table in map(run.lake.table, UPSERTED_TABLES):
-        table.compact()
-        for folder in table.obsolete_folders():
-            print(folder)
+    """Merge the pending changes of all tables for faster reading, and print the folders that may be expired."""
+    for folder in compact_tables(run.lake):
+        print(folder)
 
 
 def _reconciled_alerts(run: Run, now: datetime) -> DataFrame:
@@ -233,7 +229,8 @@ def monitor(run: Run) -> DataFrame:
 
 
 def sql(run: Run) -> DataFrame:
-    """Run SQL on the views of the lake and, with --data, on those of the operational tables."""
+    """Run SQL on the tables and views of the lake and, with --data, on the views of the operational tables."""
+    publish_tables(run.lake)
     for domain in DOMAINS:
         publish_views(run.lake, domain, run.options.run_time)
     if run.options.data:

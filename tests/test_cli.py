@@ -68,6 +68,18 @@ def test_live_tables_catch_up_and_stop(lake, command):
     assert all(lake.table(table).latest_version() == 1 for table in (*tables, requests.LIVE_ORDERS))
 
 
+def test_facts_can_be_loaded_from_live_silver_bit_by_bit(spark, small_dir, command):
+    assert (command("live-silver", "sales"), command("dimensions")) == (0, 0)
+    loaded = []
+    for since in (["--since", "2026-03-01"], []):
+        assert (command("stage-live", "sales", *since), command("facts", "sales")) == (0, 0)
+        assert command("sql", "SHOW VIEWS") == 0
+        loaded.append(spark.table("sales_facts").count())
+    assert 0 < loaded[0] < loaded[1] == spark.table("sales_live_silver").count()
+    versions = spark.table("dimensions_product").drop("product_sk")
+    assert_matches(versions, run_sql(small_dir, definition("product_versions")))
+
+
 def test_a_query_takes_its_parameters_as_options(spark, tmp_path, command):
     assert command("--output", str(tmp_path / "out"), "query", "recent_stock_movements", "--limit", "7") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7
