@@ -11,12 +11,14 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 MIN_TASK_BYTES = 2 * 1024 * 1024
 
 
-def spread_few_files(rows: DataFrame, key: str) -> DataFrame:
+def spread_few_files(rows: DataFrame, key: str, files_of: DataFrame | None = None) -> DataFrame:
     """Shuffle rows by a well-spread key before costly per-row work, if a scan would leave most cores idle.
 
     A Parquet row group is read by a single task. Input of many files or row groups is left alone.
+    A stream does not know its files, but ``files_of`` can name a batch read of the same ones.
     """
-    sizes = [] if rows.isStreaming else files.input_sizes(rows, FEW_FILES)
+    listed = rows if files_of is None else files_of
+    sizes = [] if listed.isStreaming else files.input_sizes(listed, FEW_FILES)
     scan_tasks = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes if size > MIN_TASK_BYTES)
     useful_tasks = min(sum(sizes) // MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(useful_tasks, key) if 0 < 2 * scan_tasks < useful_tasks else rows
