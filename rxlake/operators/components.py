@@ -1,38 +1,33 @@
 """Connected components of a graph of any size and shape."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxlake.operators.frames import counted, summarize
 from rxlake.operators.joins import lookup
-from rxlake.operators.skew import slice_rows
 from rxlake.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node of the text edges (source, target) with one node of its component.
+    """Label every node that an edge (source, target) joins to another with one node of its component.
 
-    Returns the columns node and label. The graph is contracted pass by pass: each node merges into
-    the neighbour with the least hash (local contraction, Lacki, Mirrokni and Wlodarczyk, 2018).
-    That shrinks it by a constant factor, so even long chains take logarithmically many passes. Once
-    the remaining edges fit one task, a union-find there saves the last passes.
+    Returns the columns node and label. The graph is contracted until no edge is left: in each pass
+    every node merges into the neighbour with the least hash (local contraction, Lacki, Mirrokni and
+    Wlodarczyk, 2018). That shrinks it by a constant factor, so even long chains take logarithmically
+    many passes.
     """
-    task_limit = slice_rows(edges.sparkSession)
     merges = []
     edges, edge_count = _stored(edges)
-    while edge_count > task_limit:
+    while edge_count:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         for end in ("source", "target"):
             renamed = merges[-1].selectExpr(f"node AS {end}", "label")
             edges = lookup(edges, renamed, [end]).drop(end).withColumnRenamed("label", end)
         edges, edge_count = _stored(edges)
 
-    labels = _label_in_one_task(edges)
+    labels = merges.pop() if merges else edges.selectExpr("source AS node", "target AS label")
     for merge in reversed(merges):
         final = labels.selectExpr("node AS label", "label AS final")
-        labels = materialize(lookup(merge, final, ["label"]).selectExpr("node", "coalesce(final, label) AS label"))
+        labels = lookup(merge, final, ["label"]).selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
 
@@ -50,23 +45,3 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         "explode(array(source, target)) AS node", f"least({ranked('source')}, {ranked('target')}) AS best"
     )
     return summarize(offers, ["node"], label="min(best).node")
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-                least, other = sorted((root(source), root(target)))
-                parents[other] = least
-        if parents:
-            yield pa.record_batch({"node": list(parents), "label": [root(node) for node in parents]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node string, label string")

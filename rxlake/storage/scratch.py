@@ -32,7 +32,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark)}/rxlake-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage.
 
     Unlike an RDD checkpoint, the Parquet copy lets later steps skip columns and row groups, and
@@ -40,5 +40,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
