@@ -1,26 +1,56 @@
 """Helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+import threading
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+READ_AHEAD_AFTER_SECONDS = 10.0
+MAX_BATCHES_AHEAD = 3
 
-def slices_of(sizes: pa.Array, budget: int) -> Iterator[slice]:
-    """Cut rows into consecutive runs whose sizes add up to about ``budget``; a row is never cut."""
-    filled = sizes.fill_null(0).to_numpy()
-    run = (np.cumsum(filled) - filled) // budget
-    starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-    return (slice(*ends) for ends in pairwise([*starts, len(sizes)]))
+Batch = pa.Array | pa.RecordBatch
+
+
+def in_slices(batches: Iterable[Batch], sizes_of: Callable[[Batch], pa.Array], budget: int) -> Iterator[Batch]:
+    """The rows of all batches in order, in runs whose sizes add up to about ``budget``; a row is never cut."""
+    for batch in kept_flowing(batches):
+        sizes = sizes_of(batch).fill_null(0).to_numpy()
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // budget, prepend=-1)).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
 def text_slices(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
     """The texts of all batches in order, about ``max_bytes`` at a time, with null as the empty text."""
-    for texts in batches:
-        for rows in slices_of(pc.binary_length(texts), max_bytes):
-            yield texts[rows].fill_null("")
+    return (texts.fill_null("") for texts in in_slices(batches, pc.binary_length, max_bytes))
+
+
+def kept_flowing(batches: Iterable[Batch], patience: float = READ_AHEAD_AFTER_SECONDS) -> Iterator[Batch]:
+    """The same batches, of which a few are read ahead while the work on one takes long.
+
+    A worker reads and writes on one TCP socket. If the kernel drops a packet of the input that waits
+    there, it may ignore the acknowledgements for the output too, until some input is read. A worker
+    in the middle of a large write would then wait for ever.
+    """
+    source, ahead = iter(batches), deque()
+
+    def read_ahead(finished: threading.Event) -> None:
+        while len(ahead) < MAX_BATCHES_AHEAD and not finished.wait(patience):
+            ahead.extend(islice(source, 1))
+
+    with ThreadPoolExecutor(max_workers=1) as reader:
+        while (batch := ahead.popleft() if ahead else next(source, None)) is not None:
+            finished = threading.Event()
+            reading = reader.submit(read_ahead, finished)
+            try:
+                yield batch
+            finally:
+                finished.set()
+            reading.result()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.llm.batches import as_lists, from_binaries, offsets_of, slices_of, text_slices
+from rxlake.llm.batches import as_lists, from_binaries, in_slices, offsets_of, text_slices
 from rxlake.llm.sharing import broadcast
 from rxlake.llm.vocabulary import BATCH_BYTES, BYTE_SYMBOLS, Vocabulary
 
@@ -164,8 +164,6 @@ def with_decoded_text(rows: DataFrame, codec: TrieCodec) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for id_lists in batches:
-            for part in slices_of(pc.list_value_length(id_lists), _DECODE_IDS):
-                yield shared.value.decode(id_lists[part])
+        return map(shared.value.decode, in_slices(batches, pc.list_value_length, _DECODE_IDS))
 
     return rows.withColumn("decoded", decode("ids"))

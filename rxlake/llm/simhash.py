@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.text import ascii_lower
 from rxlake.llm import golay
-from rxlake.llm.batches import slices_of
+from rxlake.llm.batches import in_slices, kept_flowing
 from rxlake.llm.expressions import let, words
 from rxlake.operators.components import connected_components
 from rxlake.operators.frames import summarize
@@ -23,7 +23,8 @@ from rxlake.storage.scratch import materialize
 
 MAX_BUCKET = 32
 
-_HASHES_AT_ONCE = 1 << 17
+# Hashes that are counted at a time. A document's tally of byte values weighs like 256 more.
+_VOTES = 1 << 17
 
 
 def majority_bits(hashes: pa.ListArray) -> np.ndarray:
@@ -44,9 +45,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_of(pc.add(pc.list_value_length(batch["hashes"]), 256), _HASHES_AT_ONCE):
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "fingerprint": majority_bits(batch["hashes"][part])})
+        for part in in_slices(batches, lambda batch: pc.add(pc.list_value_length(batch["hashes"]), 256), _VOTES):
+            yield pa.record_batch({"doc_id": part["doc_id"], "fingerprint": majority_bits(part["hashes"])})
 
     starts = f"sequence(0, greatest(size(words) - {shingle_words}, 0))"
     shingle = f"concat_ws(' ', {', '.join(f'get(words, at + {step})' for step in range(shingle_words))})"
@@ -68,7 +68,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int, max_bucket: int =
     table = golay.correction_table()
 
     def deal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in kept_flowing(batches):
             owners, keys = golay.fuzzy_keys(batch["fingerprint"].to_numpy(), table)
             yield pa.record_batch({"source": owners, "key": keys})
 

@@ -14,6 +14,7 @@ moves without looking at each id.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlake.llm.batches import as_binaries, as_lists, from_binaries, offsets_of, slices_of, text_slices
+from rxlake.llm.batches import as_binaries, as_lists, from_binaries, in_slices, offsets_of, text_slices
 from rxlake.llm.huffman import CanonicalCode, code_lengths
 from rxlake.llm.sharing import broadcast
 from rxlake.llm.vocabulary import BATCH_BYTES, Vocabulary
@@ -116,12 +117,10 @@ def read_store(spark: SparkSession, path: str, condition: str = "true") -> DataF
     shared = broadcast(spark, CanonicalCode(lengths))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_of(pc.list_value_length(batch["checkpoints"]), _UNPACK_BLOCKS):
-                coded = batch[part]
-                sizes = coded["n_tokens"].to_numpy()
-                ids = shared.value.unpack(sizes, coded["checkpoints"], coded["payload"]).astype("<u4", copy=False)
-                yield coded.select(["doc_id", "start"]).append_column("ids", as_binaries(offsets_of(sizes), ids))
+        for coded in in_slices(batches, lambda batch: pc.list_value_length(batch["checkpoints"]), _UNPACK_BLOCKS):
+            sizes = coded["n_tokens"].to_numpy()
+            ids = shared.value.unpack(sizes, coded["checkpoints"], coded["payload"]).astype("<u4", copy=False)
+            yield coded.select(["doc_id", "start"]).append_column("ids", as_binaries(offsets_of(sizes), ids))
 
     documents = spark.read.parquet(f"{path}/documents").where(condition)
     return documents.mapInArrow(unpack, "doc_id bigint, start bigint, ids binary")
@@ -132,9 +131,8 @@ def _count_ids(rows: DataFrame, id_limit: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(id_limit, np.int64)
-        for batch in batches:
-            for part in slices_of(batch["n_tokens"], 8 * _PACK_IDS):
-                counts += np.bincount(from_binaries(batch["ids"][part], _id_type(id_limit))[1], minlength=id_limit)
+        for part in in_slices(batches, itemgetter("n_tokens"), 8 * _PACK_IDS):
+            counts += np.bincount(from_binaries(part["ids"], _id_type(id_limit))[1], minlength=id_limit)
         yield pa.record_batch({"token_id": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
     partial = rows.select("n_tokens", "ids").mapInArrow(count, "token_id bigint, uses bigint")
@@ -157,10 +155,8 @@ def _pack(rows: DataFrame, code: CanonicalCode, id_type: str) -> DataFrame:
     shared = broadcast(rows.sparkSession, code)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_of(batch["n_tokens"], _PACK_IDS):
-                checkpoints, payload = shared.value.pack(*from_binaries(batch["ids"][part], id_type))
-                kept = batch[part].drop_columns("ids")
-                yield kept.append_column("checkpoints", checkpoints).append_column("payload", payload)
+        for part in in_slices(batches, itemgetter("n_tokens"), _PACK_IDS):
+            checkpoints, payload = shared.value.pack(*from_binaries(part["ids"], id_type))
+            yield part.drop_columns("ids").append_column("checkpoints", checkpoints).append_column("payload", payload)
 
     return rows.mapInArrow(pack, _CODED)
