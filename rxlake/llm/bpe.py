@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.llm.batches import as_lists, from_binaries, in_slices, offsets_of, text_slices
-from rxlake.llm.sharing import broadcast
-from rxlake.llm.vocabulary import BATCH_BYTES, BYTE_SYMBOLS, Vocabulary
+from rxlake.llm.sharing import BATCH_BYTES, broadcast, limit_batches
+from rxlake.llm.vocabulary import BYTE_SYMBOLS, Vocabulary
 
-_DECODE_IDS = 1 << 20
+_ENCODE_BYTES = BATCH_BYTES // 2
+_DECODE_IDS = 1 << 18
 
 
 class TrieCodec(Vocabulary):
@@ -144,11 +145,12 @@ def with_token_ids(docs: DataFrame, codec: TrieCodec) -> DataFrame:
 
     A null or empty text has no ids. A special token that is spelled out in a text gets its own id.
     """
+    limit_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, codec)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches, BATCH_BYTES):
+        for texts in text_slices(batches, _ENCODE_BYTES):
             yield shared.value.encode(texts, shared.value.encode_words)
 
     # The mark keeps the optimizer from copying the call into every expression that uses the ids.
@@ -167,3 +169,19 @@ def with_decoded_text(rows: DataFrame, codec: TrieCodec) -> DataFrame:
         return map(shared.value.decode, in_slices(batches, pc.list_value_length, _DECODE_IDS))
 
     return rows.withColumn("decoded", decode("ids"))
+
+
+def with_round_trip(docs: DataFrame, codec: TrieCodec) -> DataFrame:
+    """Add ``ids`` and ``decoded`` as the two steps above do, but with one Python worker per task instead of two."""
+    limit_batches(docs.sparkSession)
+    shared = broadcast(docs.sparkSession, codec)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches, _ENCODE_BYTES):
+            encoded = shared.value.encode(texts, shared.value.encode_words)
+            for ids in in_slices([encoded], pc.list_value_length, _DECODE_IDS):
+                yield pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("decoded", round_trip.asNondeterministic()("text"))
+    return both.withColumn("ids", F.col("decoded.ids")).withColumn("decoded", F.col("decoded.decoded"))

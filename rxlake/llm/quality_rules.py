@@ -16,6 +16,7 @@ from rxlake.llm.chain_crf import ChainCrf, fit_chain_crf
 from rxlake.llm.expressions import WORD, quoted
 from rxlake.llm.lines import FEATURES, describe_lines
 from rxlake.llm.quality_classifier import labelled_sample
+from rxlake.llm.sharing import limit_batches
 from rxlake.operators.frames import summarize
 from rxlake.storage.scratch import materialize
 
@@ -118,9 +119,11 @@ def with_quality_verdict(docs: DataFrame, model: ChainCrf, min_content_share: fl
     over MAX_REPEATED_PERCENT of its words in five-word windows that it has twice. Any other text is
     kept if its content lines hold at least ``min_content_share`` of the characters of its words.
     """
+    limit_batches(docs.sparkSession)
     return docs.withColumn("verdict", _verdict(model, min_content_share))
 
 
 def keep_content(docs: DataFrame, model: ChainCrf, min_content_share: float = MIN_CONTENT_SHARE) -> DataFrame:
     """The rows that ``with_quality_verdict`` keeps, unchanged."""
+    limit_batches(docs.sparkSession)
     return docs.where(_verdict(model, min_content_share)["kept"])

@@ -38,8 +38,7 @@ def span_report(found: DataFrame, base: Sequence[Pattern]) -> DataFrame:
 def round_trip_report(docs: DataFrame, tokenizer: str | None = None, *further: str) -> DataFrame:
     """Encode and decode each text; give the number of ids, digests of both, and any further columns."""
     codec = bpe.TrieCodec(tokenizer or tokenizer_file())
-    decoded = bpe.with_decoded_text(bpe.with_token_ids(docs.select("doc_id", "text"), codec), codec)
-    return decoded.selectExpr(
+    return bpe.with_round_trip(docs.select("doc_id", "text"), codec).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -1,10 +1,21 @@
-"""Sending objects of this package to the executors."""
+"""Sending objects and rows to the Python workers."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = 12 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent in batches of BATCH_BYTES, unless the session has a limit of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default size suits short rows.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
 
 class _WithItsCode:
     def __init__(self, value: object):

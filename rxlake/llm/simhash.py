@@ -16,6 +16,7 @@ from rxlake.functions.text import ascii_lower
 from rxlake.llm import golay
 from rxlake.llm.batches import in_slices, kept_flowing
 from rxlake.llm.expressions import let, words
+from rxlake.llm.sharing import limit_batches
 from rxlake.operators.components import connected_components
 from rxlake.operators.frames import summarize
 from rxlake.operators.joins import lookup
@@ -48,6 +49,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         for part in in_slices(batches, lambda batch: pc.add(pc.list_value_length(batch["hashes"]), 256), _VOTES):
             yield pa.record_batch({"doc_id": part["doc_id"], "fingerprint": majority_bits(part["hashes"])})
 
+    limit_batches(docs.sparkSession)
     starts = f"sequence(0, greatest(size(words) - {shingle_words}, 0))"
     shingle = f"concat_ws(' ', {', '.join(f'get(words, at + {step})' for step in range(shingle_words))})"
     hashes = let({"words": words("text")}, f"IF(size(words) = 0, array(), transform({starts}, at -> xxhash64({shingle})))")

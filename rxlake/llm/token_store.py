@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from rxlake.llm.batches import as_binaries, as_lists, from_binaries, in_slices, offsets_of, text_slices
 from rxlake.llm.huffman import CanonicalCode, code_lengths
-from rxlake.llm.sharing import broadcast
-from rxlake.llm.vocabulary import BATCH_BYTES, Vocabulary
+from rxlake.llm.sharing import BATCH_BYTES, broadcast, limit_batches
+from rxlake.llm.vocabulary import Vocabulary
 from rxlake.storage.scratch import materialize
 
 SHARD_IDS = 200_000_000
@@ -50,6 +50,7 @@ def _id_type(id_limit: int) -> str:
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> PackedIds:
     """Encode each whole text with the tokenizers library and append ``end_id``; null and empty texts have only that."""
+    limit_batches(docs.sparkSession)
     shared = broadcast(docs.sparkSession, vocabulary)
     id_limit = max(vocabulary.size, end_id + 1)
 

@@ -19,8 +19,6 @@ from tokenizers import Tokenizer
 
 from rxlake.llm.batches import as_lists, concatenate_lists
 
-BATCH_BYTES = 12 * 1024 * 1024
-
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as U+0100 onwards.
 _HIDDEN_BYTES = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
 BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
