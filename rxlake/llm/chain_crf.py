@@ -40,7 +40,7 @@ class ChainCrf:
 
 
 def fit_chain_crf(
-    features: np.ndarray, begins: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 200
+    features: np.ndarray, begins: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int = 200
 ) -> ChainCrf:
     """Maximise the conditional likelihood, less a ridge penalty, by resilient gradient steps (Rprop).
 

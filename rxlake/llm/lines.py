@@ -23,6 +23,7 @@ FEATURES = (
     "constant",
     "log_words",
     "few_words",
+    "document_share",
     "word_length",
     "symbol_share",
     "punctuation_share",
@@ -30,6 +31,7 @@ FEATURES = (
     "upper_case_words",
     "boilerplate_words",
     "repeated_word_share",
+    "stuttered_words",
     "ends_sentence",
     "occurs_again",
     "is_first",
@@ -79,6 +81,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         "constant": np.ones(len(words)),
         "log_words": np.log(np.minimum(words, 64)) - 3,
         "few_words": words <= 3,
+        "document_share": np.sqrt(words / np.bincount(document, words)[document]),
         "word_length": np.log(chars / words / 5),
         "symbol_share": np.sqrt(symbols / chars),
         "punctuation_share": per_line(_count_bytes(distinct, b"!\"'()+-/:;=?@[\\]^_`{}~")) / chars,
@@ -86,6 +89,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         "upper_case_words": per_line(pc.utf8_is_upper(distinct)) / words,
         "boilerplate_words": np.sqrt(per_line(cues) / words),
         "repeated_word_share": repeated_words / words,
+        "stuttered_words": np.add.reduceat(np.diff(word, prepend=-1) == 0, borders[:-1], dtype=np.int64) / words,
         "ends_sentence": pc.match_substring_regex(distinct.take(word[borders[1:] - 1]), r"[\pL\pN][.!?。][\"')]?$"),
         "occurs_again": copies[same] > 1,
         "is_first": is_first,

@@ -54,12 +54,17 @@ def training_lines(docs: DataFrame, max_lines: int) -> DataFrame:
     return materialize(ordered.limit(max_lines))
 
 
-def fit_line_model(lines: DataFrame) -> ChainCrf:
-    """Fit the field to ``training_lines`` that have been given the label ``is_content``."""
+def fit_line_model(lines: DataFrame, spliced: bool = False) -> ChainCrf:
+    """Fit the field to ``training_lines`` that have been given the label ``is_content``.
+
+    ``spliced`` chains each document to the next. Where whole documents share a label, the field would
+    otherwise never see content turn into boilerplate, and would not believe that it can.
+    """
     order = [(name, "ascending") for name in ("doc_id", "line_no", "line_hash", "is_content")]
     table = lines.toArrow().sort_by(order)
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return fit_chain_crf(features, table["line_no"].to_numpy() == 0, table["is_content"].to_numpy().astype(float))
+    begins = (table["line_no"].to_numpy() == 0) & (not spliced)
+    return fit_chain_crf(features, begins, table["is_content"].to_numpy().astype(float))
 
 
 def learn_line_model(
@@ -78,7 +83,7 @@ def learn_line_model(
     shared_lead = F.sum(F.expr("IF(is_shared, size, -size)")).over(Window.partitionBy("doc_id"))
     is_template = F.col("is_shared") & (shared_lead < 0)
     labelled = lines.join(F.broadcast(spread), "line_hash").withColumn("is_content", (F.col("label") == 1) & ~is_template)
-    return fit_line_model(labelled)
+    return fit_line_model(labelled, spliced=True)
 
 
 def _verdict(model: ChainCrf, min_content_share: float) -> Column:
