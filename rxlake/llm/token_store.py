@@ -29,7 +29,7 @@ from rxlake.llm.sharing import BATCH_BYTES, broadcast, limit_batches
 from rxlake.llm.vocabulary import Vocabulary
 from rxlake.storage.scratch import materialize
 
-SHARD_IDS = 200_000_000
+SHARD_IDS = 64_000_000
 
 _CODED = "shard int, doc_id bigint, n_tokens bigint, checkpoints array<bigint>, payload binary"
 _PACK_IDS = 1 << 17
