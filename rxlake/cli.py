@@ -37,26 +37,32 @@ _ARGUMENTS = {
     "statement": {"help": "for example SHOW VIEWS"},
     "--start": {"choices": (EARLIEST, LATEST), "default": EARLIEST, "help": "where to begin without a checkpoint"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every so often, such as '1 minute'"},
-    "--since": {"type": _instant, "help": "leave out the events that arrived before this ISO time"},
+    "--check-references": {"action": "store_true", "help": "also quarantine events whose ids lead nowhere"},
+    "--database": {"default": "rxlake", "help": "the database of Spark's catalog that gets the views"},
     "--strict": {"action": "store_true", "help": "stop with an error if a quality check fails"},
     "--target-database": {"metavar": "JDBC_URL", "help": "stage into this database instead of the lake"},
-    "--source": {"action": "append", "help": "count only this domain's alerts towards health"},
+    "--source": {"action": "append", "help": "count only the alerts of this domain, or of compliance"},
 }
 
 _COMMANDS = {
     commands.ingest: ("domain", "--start", "--every"),
-    commands.silver: ("domain",),
+    commands.recover: ("domain",),
+    commands.silver: ("domain", "--check-references"),
+    commands.repair: (),
     commands.stage: ("domain", "--target-database"),
-    commands.stage_live: ("domain", "--since"),
+    commands.load_live: ("domain",),
     commands.dimensions: (),
     commands.facts: ("domain",),
     commands.check: ("domain",),
     commands.gold: ("domain", "--strict"),
+    commands.warehouse: ("--database",),
+    commands.drift: (),
     commands.balances: (),
     commands.reorder: (),
     commands.inventory_flow: ("--strict",),
     commands.stock_requests: (),
     commands.order_requests: (),
+    commands.operator_stock: (),
     commands.policy_requests: (),
     commands.publish: (),
     commands.live_silver: ("domain", "--every"),
@@ -86,6 +92,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rxlake", description=__doc__)
     parser.add_argument("--data", metavar="FOLDER", help="the folder of the input tables")
     parser.add_argument("--lake", metavar="FOLDER", help="the folder in which the jobs keep their tables")
+    parser.add_argument("--checkpoints", metavar="FOLDER", help="where streams keep their position; default in the lake")
     parser.add_argument("--kafka", metavar="SERVERS", help="read and publish events through these brokers")
     parser.add_argument("--source-database", metavar="JDBC_URL", help="read the operational tables from there")
     parser.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time of the run; default now")

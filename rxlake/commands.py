@@ -2,20 +2,26 @@
 
 from argparse import Namespace
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.catalog import optional_parameters
 from rxlake.events.domains import DOMAINS, INVENTORY, SALES
-from rxlake.events.layers import build_silver, require_silver
+from rxlake.events.layers import build_silver, read_bronze, require_silver
+from rxlake.events.references import unknown_references
 from rxlake.inputs import Inputs
 from rxlake.intake import orders, outbox, policies, stock
-from rxlake.monitoring import alerts, board, status
+from rxlake.monitoring import alerts, board, daily, status
 from rxlake.monitoring.activity import stored_activity
 from rxlake.monitoring.artifacts import artifact_summary
+from rxlake.operators.frames import union_all
 from rxlake.plans.gold import build_gold
 from rxlake.plans.inventory_flow import run_inventory_flow
+from rxlake.plans.live_load import load_live_silver
+from rxlake.plans.operator_stock import load_operator_events, reconcile_operator_stock
+from rxlake.plans.publish import build_warehouse, publish_warehouse
+from rxlake.plans.repairs import REPAIR_OUTCOMES, apply_repairs
 from rxlake.plans.tables import compact_tables, publish_tables
 from rxlake.plans.views import publish_operational_views, publish_views
 from rxlake.sources import broker
@@ -24,10 +30,11 @@ from rxlake.storage.lake import Lake
 from rxlake.streaming import requests as request_streams
 from rxlake.streaming import silver as silver_stream
 from rxlake.streaming import totals
-from rxlake.streaming.bronze import ingest_bronze
+from rxlake.streaming.bronze import backfill_bronze, ingest_bronze, open_generation
 from rxlake.warehouse import staging
 from rxlake.warehouse.balance import LOT_BALANCES, lot_balances, refresh_balances
 from rxlake.warehouse.dimensions import refresh_dimensions
+from rxlake.warehouse.drift import fact_drift
 from rxlake.warehouse.facts import fact_folder, load_facts, read_facts
 from rxlake.warehouse.quality import failed_checks
 from rxlake.warehouse.reorder import run_reorder_check
@@ -54,7 +61,7 @@ class Run:
     @cached_property
     def lake(self) -> Lake:
         """The lake given with --lake."""
-        return Lake(self.spark, self.required("lake"))
+        return Lake(self.spark, self.required("lake"), self.options.checkpoints)
 
     @cached_property
     def inputs(self) -> Inputs:
@@ -68,6 +75,11 @@ class Run:
         """What the layers of the lake hold."""
         return stored_activity(self.lake)
 
+    @cached_property
+    def bronze(self) -> DataFrame:
+        """The raw records of all domains that the lake holds."""
+        return union_all(read_bronze(self.lake, domain) for domain in DOMAINS)
+
     def records(self, topic: str, start: str = broker.EARLIEST) -> DataFrame:
         """The stream of broker records, from Kafka if --kafka is given."""
         if self.options.kafka:
@@ -83,9 +95,25 @@ def ingest(run: Run) -> None:
     ingest_bronze(run.lake, records, options.domain, options.every, skipped).awaitTermination()
 
 
+def recover(run: Run) -> None:
+    """Restart a domain's ingestion after its checkpoint is lost, and backfill what that skips."""
+    domain, captured_log = run.options.domain, None if run.options.kafka else run.inputs.records
+    open_generation(run.lake, domain, captured_log)
+    ingest_bronze(run.lake, run.records(domain.topic), domain).awaitTermination()
+    if captured_log is not None:
+        backfill_bronze(run.lake, captured_log, domain)
+
+
 def silver(run: Run) -> None:
     """Rebuild a domain's silver and quarantine folders from bronze."""
-    build_silver(run.lake, run.options.domain)
+    validator = partial(unknown_references, inputs=run.inputs) if run.options.check_references else None
+    build_silver(run.lake, run.options.domain, validator=validator)
+
+
+def repair(run: Run) -> DataFrame:
+    """Apply the staff's repairs of quarantined records to silver and the facts."""
+    apply_repairs(run.lake, run.inputs["record_repairs"], run.options.run_time)
+    return run.lake.table(REPAIR_OUTCOMES).read()
 
 
 def stage(run: Run) -> None:
@@ -98,12 +126,9 @@ def stage(run: Run) -> None:
         staging.stage(run.lake, run.options.domain)
 
 
-def stage_live(run: Run) -> None:
-    """Replace a domain's staging table with its live silver events, or only with those that arrived lately."""
-    domain, since = run.options.domain, run.options.since
-    run.lake.require(silver_stream.newest_copies(domain).folder)
-    events = silver_stream.live_silver(run.lake, domain)
-    staging.stage(run.lake, domain, staging.arrived_since(events, since) if since else events)
+def load_live(run: Run) -> None:
+    """Append the facts that a domain's live silver table has gained since the last such load."""
+    load_live_silver(run.lake, run.options.domain, run.options.run_time)
 
 
 def dimensions(run: Run) -> None:
@@ -128,6 +153,17 @@ def gold(run: Run) -> None:
     build_gold(run.lake, run.options.domain, run.inputs.extracts, run.options.run_time, run.options.strict)
 
 
+def warehouse(run: Run) -> None:
+    """Build all domains from the log to facts and balances, and publish the reports as lasting views."""
+    build_warehouse(run.lake, run.inputs, run.options.run_time)
+    publish_warehouse(run.lake, run.inputs, run.options.database, run.options.run_time)
+
+
+def drift(run: Run) -> DataFrame:
+    """List the stored facts whose newest copy in bronze differs or is invalid."""
+    return fact_drift(run.lake, run.bronze)
+
+
 def balances(run: Run) -> None:
     """Bring the stored lot balances in step with the inventory facts."""
     run.lake.require(fact_folder(INVENTORY))
@@ -158,6 +194,12 @@ def order_requests(run: Run) -> None:
     orders.store_receipt_messages(run.lake)
 
 
+def operator_stock(run: Run) -> DataFrame:
+    """Carry stock requests and order receipts straight into the warehouse, and compare the two stocks."""
+    load_operator_events(run.lake, run.inputs, run.options.run_time)
+    return reconcile_operator_stock(run.lake)
+
+
 def policy_requests(run: Run) -> None:
     """Merge the policy requests into the reorder policies."""
     policies.run_policy_requests(run.lake, run.inputs["reorder_policies"], run.inputs["operator_requests"])
@@ -177,9 +219,7 @@ def live_silver(run: Run) -> None:
 
 
 LIVE_TABLES = {
-    "balances": lambda run, every: totals.stream_balances(
-        run.lake, run.records(INVENTORY.topic), run.inputs.products, run.inputs.warehouses, every
-    ),
+    "balances": lambda run, every: totals.stream_balances(run.lake, run.records(INVENTORY.topic), every),
     "revenue": lambda run, every: totals.stream_hourly_revenue(run.lake, run.records(SALES.topic), every),
     "retries": lambda run, every: request_streams.stream_retries(run.lake, run.inputs.stream_requests(), every),
     "lots": lambda run, every: request_streams.stream_lots(run.lake, run.inputs.stream_requests(), every),
@@ -205,20 +245,26 @@ def _reconciled_alerts(run: Run, now: datetime) -> DataFrame:
     return run.lake.table(alerts.ACTIVE_ALERTS).read().orderBy("severity", "alert_id")
 
 
-def _alert_board(run: Run, now: datetime) -> DataFrame:
+def _health(run: Run, now: datetime) -> DataFrame:
+    """Catch up on the midnight checks of all rules; with --source, count only those sources' alerts."""
     inputs, today = run.inputs, now.astimezone(UTC).date()
-    compliance = alerts.compliance_alerts(inputs.suppliers, inputs["invoices"], inputs.products, today)
-    return board.alert_board(run.activity, compliance, now)
+    daily.run_checks(run.lake, run.bronze, inputs.extracts, inputs["invoices"], today, today)
+    health = run.lake.table(daily.HEALTH).read()
+    if run.options.source:
+        firing = run.lake.table(daily.OBSERVATIONS).read().where("status = 'ACTIVE'")
+        checks = health.select("check_date").join(firing, "check_date", "left")
+        health = alerts.health_summary(checks.withColumnRenamed("check_date", "alert_date"), run.options.source)
+    return health.orderBy("check_date", ascending=False)
 
 
 MONITORS = {
-    "board": _alert_board,
+    "board": lambda run, now: board.alert_board(run.activity, run.inputs, now),
     "status": lambda run, now: status.layer_status(run.activity),
     "consistency": lambda run, now: status.layer_consistency(status.layer_status(run.activity)),
     "freshness": lambda run, now: board.recent_freshness(run.activity, now),
     "volume": lambda run, now: status.volume_anomaly(run.activity),
     "alerts": _reconciled_alerts,
-    "health": lambda run, now: alerts.health_summary(board.finished_days(run.activity, now), run.options.source),
+    "health": _health,
     "artifacts": lambda run, now: artifact_summary(run.lake),
 }
 

@@ -1,6 +1,7 @@
 """The three event domains: their payloads and the rules an event must pass to reach silver.
 
 To validate more strictly, pass the jobs ``dataclasses.replace(SALES, rules=SALES.rules + extra)``.
+Rules that need other tables go into a validator; see ``layers.build_silver``.
 """
 
 from collections.abc import Mapping
@@ -72,6 +73,12 @@ class Domain:
             *self.rules,
         )
 
+    def changed_fields(self, old: str, new: str) -> str:
+        """SQL for the JSON names, ascending and joined by commas, of the fields in which two event structs differ."""
+        names = sorted((self.json_name(column), column) for column in self.event_columns if column != "event_date")
+        tests = (f"IF({old}.{column} <=> {new}.{column}, NULL, '{name}')" for name, column in names)
+        return f"concat_ws(',', {', '.join(tests)})"
+
     def json_name(self, column: str) -> str:
         """The payload member that a column is read from."""
         return self.json_names.get(column, column)

@@ -1,6 +1,7 @@
 """The bronze, silver and quarantine folders of the lake, and the batch job between them."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,21 @@ from pyspark.sql import functions as F
 
 from rxlake.events.domains import Domain
 from rxlake.events.parsing import of_topic
-from rxlake.events.silver import classify
-from rxlake.operators.frames import counted
+from rxlake.events.silver import classify, with_reasons
+from rxlake.operators.frames import counted, union_all
 from rxlake.sources.broker import BRONZE_SCHEMA
+from rxlake.storage import files
 from rxlake.storage.lake import Lake, LayerNotReady
+from rxlake.storage.scratch import materialize
+from rxlake.storage.versioned import TableSpec
 
 log = logging.getLogger(__name__)
 
+ADDRESS_COLUMNS = ("source_topic", "source_partition", "source_offset")
+
+# Takes the events that would reach silver, and returns each with ``violations``: reason codes joined by commas.
+Validator = Callable[[DataFrame], DataFrame]
+
 
 class SilverCounts(NamedTuple):
     """How a run divided the bronze records."""
@@ -24,9 +33,18 @@ class SilverCounts(NamedTuple):
     quarantine: int
 
 
-def bronze_folder(domain: Domain) -> str:
-    """Where a domain's raw records are appended."""
-    return f"bronze/{domain.name}"
+def bronze_folder(domain: Domain | None) -> str:
+    """Where the raw records of a domain, or of all topics, are appended."""
+    return f"bronze/{domain.name if domain else 'all_topics'}"
+
+
+def generation_folder(domain: Domain | None, generation: int) -> str:
+    """Where the stream writes after it has lost its checkpoint so many times."""
+    return f"{_additions_folder(domain)}/stream-{generation}" if generation else bronze_folder(domain)
+
+
+def _additions_folder(domain: Domain | None) -> str:
+    return f"{bronze_folder(domain)}_additions"
 
 
 def silver_folder(domain: Domain) -> str:
@@ -48,20 +66,48 @@ def silver_schema(domain: Domain) -> str:
     return f"{domain.event_schema}, {BRONZE_SCHEMA}"
 
 
-def read_bronze(lake: Lake, domain: Domain) -> DataFrame:
-    """The stored raw records."""
-    return lake.read(bronze_folder(domain), BRONZE_SCHEMA)
+def repaired_events(domain: Domain) -> TableSpec:
+    """The events that staff have repaired. They are kept apart, so that rebuilding silver does not lose them."""
+    return TableSpec(f"repairs/{domain.name}", ("event_id",), f"{silver_schema(domain)}, repair_id bigint")
+
+
+def read_bronze(lake: Lake, domain: Domain | None) -> DataFrame:
+    """The stored raw records: those of the first stream, of later generations and of finished additions."""
+    additions = _additions_folder(domain)
+    parts = [
+        f"{additions}/{name}"
+        for name in files.child_names(lake.spark, lake.path(additions))
+        if name.startswith("stream") or lake.has(f"{additions}/{name}/_SUCCESS")
+    ]
+    return union_all(lake.read(part, BRONZE_SCHEMA) for part in (bronze_folder(domain), *parts))
 
 
-def read_silver(lake: Lake, domain: Domain) -> DataFrame:
-    """The stored silver events."""
-    return lake.read(silver_folder(domain), silver_schema(domain))
+def read_silver(lake: Lake, domain: Domain, with_repairs: bool = True) -> DataFrame:
+    """The stored silver events. A repaired event counts until the producer sends a valid copy of its own."""
+    silver, repairs = lake.read(silver_folder(domain), silver_schema(domain)), lake.table(repaired_events(domain))
+    if not with_repairs or not repairs.exists():
+        return silver
+    return silver.unionByName(repairs.read().drop("repair_id").join(silver.select("event_id"), "event_id", "left_anti"))
 
 
 def read_quarantine(lake: Lake, domain: Domain) -> DataFrame:
-    """The stored rejects: raw text, parsed fields, rank among their copies and all reasons."""
+    """The stored rejects: raw text, parsed fields, rank among their copies, all reasons and any accepted repair."""
     schema = f"{silver_schema(domain)}, dedupe_rank bigint, quarantine_reasons array<string>"
-    return lake.read(quarantine_folder(domain), schema)
+    rejects = lake.read(quarantine_folder(domain), schema)
+    repairs = lake.table(repaired_events(domain)).read().select(*ADDRESS_COLUMNS, "repair_id")
+    return rejects.join(repairs, list(ADDRESS_COLUMNS), "left").select(*rejects.columns, "repair_id")
+
+
+def add_to_bronze(lake: Lake, domain: Domain | None, records: DataFrame) -> DataFrame:
+    """Store the records whose address bronze lacks, all or none of them, and return them as stored."""
+    additions = _additions_folder(domain)
+    folder = f"{additions}/batch-{len(files.child_names(lake.spark, lake.path(additions)))}"
+    stored = read_bronze(lake, domain)
+    missing = records.join(stored.select(*ADDRESS_COLUMNS), list(ADDRESS_COLUMNS), "left_anti")
+    missing, counts = counted(missing.select(*stored.columns), added="count(*)")
+    missing.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(lake.path(folder))
+    log.info("%s: %d records added", bronze_folder(domain), counts.get["added"])
+    return lake.read(folder, BRONZE_SCHEMA)
 
 
 def import_bronze(lake: Lake, domain: Domain, records: DataFrame) -> None:
@@ -69,16 +115,22 @@ def import_bronze(lake: Lake, domain: Domain, records: DataFrame) -> None:
     of_topic(records, domain).write.parquet(lake.path(bronze_folder(domain)))
 
 
-def build_silver(lake: Lake, domain: Domain, bronze: DataFrame | None = None) -> SilverCounts:
+def build_silver(
+    lake: Lake, domain: Domain, bronze: DataFrame | None = None, validator: Validator | None = None
+) -> SilverCounts:
     """Rewrite a domain's silver and quarantine folders from its bronze folder, or from ``bronze``.
 
     The two folders are partitions of one write, so records are parsed and shuffled once, and the
-    two always come from the same run.
+    two always come from the same run. A ``validator`` may join other tables, or the events to
+    themselves; those it rejects go to quarantine, and no older copy stands in for them.
     """
     if bronze is None:
         lake.require(bronze_folder(domain))
         bronze = read_bronze(lake, domain)
     classified = classify(bronze, domain)
+    if validator:
+        classified, passed = materialize(classified), F.size("quarantine_reasons") == 0
+        classified = classified.where(~passed).unionByName(with_reasons(validator(classified.where(passed))))
     routed, counts = counted(
         classified.withColumn("layer", F.expr("IF(size(quarantine_reasons) = 0, 'silver', 'quarantine')")),
         bronze="count(*)",

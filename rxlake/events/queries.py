@@ -1,11 +1,16 @@
 """The event jobs, run over a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.events import layers, silver
-from rxlake.events.domains import INVENTORY, PROCUREMENT, SALES, Domain
+from rxlake.events.domains import DOMAINS, INVENTORY, PROCUREMENT, SALES, Domain
 from rxlake.events.producer_contract import contract_violations
+from rxlake.events.references import unknown_references
 from rxlake.inputs import Inputs
+from rxlake.operators.frames import union_all
+from rxlake.session import concurrently
 from rxlake.storage.lake import Lake
 
 
@@ -60,6 +65,27 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_quarantine(spark, data_dir, SALES)
 
 
+def orphan_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The otherwise valid events that silver rejects when it also requires their references to exist."""
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    validator = partial(unknown_references, inputs=inputs)
+    concurrently(spark, *(partial(layers.build_silver, lake, domain, inputs.records, validator) for domain in DOMAINS))
+    return union_all(
+        layers.read_quarantine(lake, domain)
+        .where("startswith(quarantine_reasons[0], 'unknown_')")
+        .selectExpr(
+            f"'{domain.name}' AS domain",
+            "event_id",
+            "event_type",
+            "array_join(quarantine_reasons, ',') AS quarantine_reasons",
+            "source_partition",
+            "source_offset",
+            "raw_event",
+        )
+        for domain in DOMAINS
+    )
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each reason holds back, by domain and event type."""
     return silver.quarantine_summary(Inputs(spark, data_dir).records)

@@ -1,43 +1,7 @@
--- Every broker record with the event fields of all domains, and its rank among its copies.
-WITH documents AS (
-    SELECT *, CASE WHEN json_valid(record_value) THEN record_value::JSON END AS doc FROM topic_records
-), fields AS (
-    SELECT
-        replace(topic, '_events', '') AS domain,
-        record_key AS kafka_key, record_value AS raw_event, topic AS source_topic, partition_no AS source_partition,
-        record_offset AS source_offset, broker_time AS source_kafka_timestamp,
-        doc ->> '$.event_id' AS event_id,
-        doc ->> '$.event_type' AS event_type,
-        doc ->> '$.event_time' AS event_time_text,
-        doc ->> '$.producer' AS producer,
-        doc ->> '$.payload.product_id' AS product_id,
-        doc ->> '$.payload.warehouse_id' AS warehouse_id,
-        doc ->> '$.payload.batch_number' AS batch_number,
-        doc ->> '$.payload.expiry_date' AS expiry_date_text,
-        doc ->> '$.payload.supplier_id' AS supplier_id,
-        doc ->> '$.payload.sale_id' AS sale_id,
-        doc ->> '$.payload.reason' AS reason,
-        doc ->> '$.payload.po_id' AS po_id,
-        doc ->> '$.payload.trigger_reason' AS trigger_reason,
-        doc ->> '$.payload.approved_by' AS approved_by,
-        doc ->> '$.payload.currency' AS currency,
-        doc ->> '$.payload.customer_type' AS customer_type,
-        doc ->> '$.payload.original_event_id' AS original_event_id,
-        TRY_CAST(doc ->> '$.payload.unit_price' AS DECIMAL(10, 2)) AS unit_price,
-        TRY_CAST(regexp_extract(json_extract(doc, '$.schema_version'), '^-?\d+$') AS INT) AS schema_version,
-        TRY_CAST(regexp_extract(json_extract(doc, '$.payload.quantity'), '^-?\d+$') AS INT) AS quantity,
-        TRY_CAST(regexp_extract(json_extract(doc, '$.payload.quantity_delta'), '^-?\d+$') AS INT) AS quantity_delta,
-        TRY_CAST(regexp_extract(json_extract(doc, '$.payload.ordered_quantity'), '^-?\d+$') AS INT) AS ordered_quantity,
-        TRY_CAST(regexp_extract(json_extract(doc, '$.payload.received_quantity'), '^-?\d+$') AS INT) AS received_quantity
-    FROM documents
-)
+-- Every broker record with its event fields and its rank among its copies.
 SELECT *,
-    CASE WHEN event_time_text SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?'
-         THEN TRY_CAST(event_time_text AS TIMESTAMPTZ) END AS event_time,
-    event_time::DATE AS event_date,
-    CASE WHEN expiry_date_text SIMILAR TO '\d{4}-\d\d-\d\d' THEN TRY_CAST(expiry_date_text AS DATE) END AS expiry_date,
     row_number() OVER (
         PARTITION BY source_topic, event_id, CASE WHEN event_id IS NULL THEN raw_event END
         ORDER BY source_kafka_timestamp DESC NULLS LAST, source_offset DESC, source_partition DESC
     )::INT AS dedupe_rank
-FROM fields
+FROM parsed_texts WHERE repair_id ISNULL

@@ -1,19 +1,2 @@
 -- The newest copies that are valid, of all domains.
-SELECT * FROM parsed_records
-WHERE dedupe_rank = 1 AND event_id NOTNULL AND event_time NOTNULL AND producer NOTNULL AND CASE domain
-    WHEN 'inventory' THEN product_id NOTNULL AND warehouse_id NOTNULL AND batch_number NOTNULL AND CASE event_type
-        WHEN 'STOCK_RECEIVED' THEN quantity_delta > 0 AND expiry_date NOTNULL
-        WHEN 'STOCK_SOLD' THEN quantity_delta < 0 AND expiry_date NOTNULL AND sale_id NOTNULL
-        WHEN 'STOCK_EXPIRED' THEN quantity_delta < 0 AND expiry_date NOTNULL
-        WHEN 'STOCK_ADJUSTED' THEN quantity_delta <> 0 AND reason NOTNULL END
-    WHEN 'procurement' THEN po_id NOTNULL AND CASE event_type
-        WHEN 'PO_CREATED' THEN product_id NOTNULL AND supplier_id NOTNULL AND ordered_quantity > 0
-            AND (trigger_reason ISNULL OR trigger_reason IN ('AUTO_REORDER', 'MANUAL'))
-        WHEN 'PO_APPROVED' THEN approved_by NOTNULL
-        WHEN 'PO_RECEIVED' THEN product_id NOTNULL AND warehouse_id NOTNULL AND received_quantity > 0
-        WHEN 'PO_CANCELLED' THEN reason NOTNULL END
-    WHEN 'sales' THEN sale_id NOTNULL AND product_id NOTNULL AND warehouse_id NOTNULL AND quantity > 0 AND CASE event_type
-        WHEN 'SALE_CREATED' THEN unit_price > 0 AND currency NOTNULL
-            AND (customer_type ISNULL OR customer_type IN ('RETAIL', 'HOSPITAL', 'DISTRIBUTOR'))
-        WHEN 'SALE_CANCELLED' THEN original_event_id NOTNULL END
-END
+SELECT * FROM parsed_records WHERE dedupe_rank = 1 AND is_valid

@@ -1,17 +1,19 @@
 """One handle on all input tables, and on the views of them that many jobs start from."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxlake.events.domains import INVENTORY, Domain
 from rxlake.events.silver import silver_events
 from rxlake.functions.times import utc_day
 from rxlake.sources import broker, folders, master
 from rxlake.sources.jdbc import Database, read_operational_table
-from rxlake.sources.schemas import OPERATIONAL_TABLES
+from rxlake.sources.schemas import OPERATIONAL_TABLES, SCHEMAS
 from rxlake.warehouse.balance import known_stock, lot_balances
 
 
@@ -36,6 +38,13 @@ class Inputs:
             return read_operational_table(self.spark, self.database, name)
         return folders.read_table(self.spark, self.data_dir, name)
 
+    def with_line_fields(self, name: str, fields: Sequence[str]) -> DataFrame:
+        """A table whose line_items have only the named fields, so that Parquet reads no others."""
+        schema = StructType.fromDDL(SCHEMAS[name])
+        lines = schema["line_items"].dataType
+        lines.elementType = StructType([lines.elementType[field] for field in fields])
+        return self[name].to(schema) if self.database else folders.read_table(self.spark, self.data_dir, name, schema)
+
     @cached_property
     def records(self) -> DataFrame:
         """The broker's log of all topics, in the bronze layout."""

@@ -1,13 +1,14 @@
 """The guarded ledger: applying stock requests to lots in order, without ever overselling.
 
-Whether a request is accepted depends on the stock that the earlier ones left, so no sum or window
-expresses it. Each lot's requests are scanned in order, and lots are spread over the cluster.
-
-A lot with too many requests for one task is cut into slices that are scanned side by side, each
-from a predicted opening state. The predictions are revised from the results until they no longer
-change, and then every slice has started exactly where the one before it ended. Each pass settles at
-least one more slice; usually a few settle all, because away from zero the stock is a running sum,
-and near zero it soon stops depending on where it began.
+In most lots no request is refused once the lot exists, and then the stock is a running sum that
+windows compute. Where that sum shows a conflict, each outcome depends on the ones before, and only
+these lots are scanned request by request.
+
+A lot with too many requests for one task is cut into slices. At first they are decided side by side,
+each from a predicted opening state, and the slices up to the first wrong prediction are settled. That
+usually settles all in PREDICTING_PASSES, because away from zero the stock is a running sum, and near
+zero it soon stops depending on where it began. What is left is decided one slice after the other. So
+no request is looked at more than PREDICTING_PASSES + 1 times.
 """
 
 from collections.abc import Sequence
@@ -16,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.events.domains import LOT
+from rxlake.intake.retries import with_run_start
 from rxlake.intake.stock_rules import ADJUSTED, RECEIVED, RETRY_WINDOW_MICROS
-from rxlake.operators.frames import summarize, union_all
+from rxlake.operators.frames import counted, summarize, union_all
+from rxlake.operators.joins import lookup
 from rxlake.operators.scan import Step, scan_groups
 from rxlake.operators.skew import SLICE, Groups, find_hot_groups
-from rxlake.storage.scratch import materialize
+from rxlake.storage.scratch import Spool, materialize
 
 ACCEPTED, REPLAYED = "accepted", "replayed"
 UNKNOWN_LOT, INSUFFICIENT_STOCK = "unknown_lot", "insufficient_stock"
@@ -28,6 +31,7 @@ IS_ACCEPTED = f"outcome = '{ACCEPTED}'"
 
 REQUEST_ORDER = ("received_at", "request_id")
 OUTCOME_SCHEMA = "outcome string, on_hand_before bigint, on_hand_after bigint"
+PREDICTING_PASSES = 3
 
 _IS_REFUSED = f"outcome IN ('{UNKNOWN_LOT}', '{INSUFFICIENT_STOCK}')"
 _FINAL_STOCK = f"(max(struct(received_at, request_id, on_hand_after)) FILTER (WHERE {IS_ACCEPTED})).on_hand_after"
@@ -37,7 +41,7 @@ _LOT_COLUMNS = ", ".join(LOT)
 def apply_requests(requests: DataFrame) -> DataFrame:
     """Give each well-formed stock request its outcome, the stock before it and, if accepted, that after."""
     groups = find_hot_groups(requests, LOT)
-    outcomes = _scan(groups.ordinary.repartition(*LOT), LOT)
+    outcomes = _decide(groups.ordinary.repartition(*LOT), LOT)
     if groups.hot is None:
         return outcomes
     return outcomes.unionByName(_settle_hot_lots(groups))
@@ -122,22 +126,105 @@ def _new_lot() -> Step:
     return apply
 
 
-def _scan(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _decide(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The outcomes of each group of requests, from windows where these suffice and from a scan elsewhere."""
     timed = requests.withColumn("_micros", F.expr("coalesce(unix_micros(received_at), 0)"))
+    presumed = _presume_no_refusals(timed, keys)
+    conflicting = presumed.where("_conflict").select(*timed.columns)
     inputs = ["route", "quantity_delta", "retry_key", "_micros"]
-    return scan_groups(timed, keys, REQUEST_ORDER, _new_lot, inputs, OUTCOME_SCHEMA).drop("_micros")
+    scanned = scan_groups(conflicting, keys, REQUEST_ORDER, _new_lot, inputs, OUTCOME_SCHEMA).drop("_micros")
+    return presumed.where("NOT _conflict").select(*scanned.columns).unionByName(scanned)
+
+
+def _presume_no_refusals(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The outcomes if the stock always suffices and each run of a key ends within one retry window.
+
+    ``_conflict`` marks the groups for which that is not so. Stopping at zero is a running sum less
+    its lowest point so far.
+    """
+    group = f"PARTITION BY {', '.join(keys)}"
+    so_far = f"OVER ({group} ORDER BY {', '.join(REQUEST_ORDER)}, retry_key ROWS UNBOUNDED PRECEDING)"
+    placed = requests.selectExpr("*", f"count_if(route = '{RECEIVED}') {so_far} AS _receipts")
+    answered = with_run_start(placed.selectExpr("*", "_receipts > 0 AS _exists"), [*keys, "_exists", "retry_key"])
+    answered = answered.selectExpr(
+        "*",
+        f"""CASE WHEN NOT _exists THEN '{UNKNOWN_LOT}'
+                 WHEN retry_key IS NULL OR _run = struct(_micros, request_id) THEN '{ACCEPTED}'
+                 ELSE '{REPLAYED}' END AS outcome""",
+        f"IF({IS_ACCEPTED}, quantity_delta, 0) AS _change",
+    )
+    summed = answered.selectExpr("*", f"sum(_change) {so_far} - _change AS _sum")
+    stocked = summed.selectExpr("*", f"_sum - min(_sum) {so_far} AS _stock")
+    oversells = f"_stock + _change < 0 AND route <> '{ADJUSTED}'"
+    outlasts_window = f"outcome = '{REPLAYED}' AND _micros - _run._micros > {RETRY_WINDOW_MICROS}"
+    return stocked.selectExpr(
+        *requests.columns,
+        "outcome",
+        f"IF(_receipts > int(route = '{RECEIVED}'), _stock, NULL) AS on_hand_before",
+        f"IF({IS_ACCEPTED}, greatest(_stock + _change, 0), NULL) AS on_hand_after",
+        f"bool_or(({oversells}) OR ({outlasts_window})) OVER ({group}) AS _conflict",
+    )
 
 
 def _settle_hot_lots(groups: Groups) -> DataFrame:
     requests = groups.hot_slices(REQUEST_ORDER).withColumn("_carried", F.lit(False))
-    all_accepted = requests.selectExpr("*", f"'{ACCEPTED}' AS outcome", "bigint(NULL) AS on_hand_after")
-    carried = materialize(_carried_entries(all_accepted))
-    while True:
-        outcomes = materialize(_scan(groups.task_per_slice(union_all([requests, carried])), [*LOT, SLICE]))
-        revised = materialize(_carried_entries(outcomes))
-        if _same_rows(revised, carried):
-            return outcomes.where("NOT _carried").drop("_carried", SLICE)
+    unknown_stock = ("bigint(NULL) AS on_hand_before", "bigint(NULL) AS on_hand_after")
+    all_accepted = requests.selectExpr("*", f"'{ACCEPTED}' AS outcome", *unknown_stock)
+    settled, unsettled, carried = Spool(all_accepted), requests, materialize(_carried_entries(all_accepted))
+    entries = carried
+    for _ in range(PREDICTING_PASSES):
+        outcomes = materialize(_decide(groups.task_per_slice(union_all([unsettled, entries])), [*LOT, SLICE]))
+        revised = materialize(_carried_entries(settled.read().unionByName(outcomes)))
+        frontier, counts = counted(_first_differences(revised, carried), lots="count(*)")
+        frontier = materialize(frontier)
+        if not counts.get["lots"]:
+            break
+        settled.add(lookup(outcomes, frontier, LOT, "left_anti", condition=f"{SLICE} >= _frontier"))
+        unsettled, entries = (
+            lookup(rows, frontier, LOT, "left_semi", condition=f"{SLICE} >= _frontier") for rows in (requests, revised)
+        )
         carried = revised
+    else:
+        outcomes = _decide_in_turns(requests, settled.read(), frontier)
+    return settled.read().unionByName(outcomes).where("NOT _carried").drop("_carried", SLICE)
+
+
+def _decide_in_turns(requests: DataFrame, settled: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Decide the slices from each lot's ``_frontier`` on: in every turn the next slice of all lots, and only that.
+
+    A turn hands the stock to the next one, and each accepted key to the next turn that uses it.
+    A lot's rows are a range of the sorted requests, so its turns are its slice numbers less the frontier.
+    """
+
+    def in_turns(rows: DataFrame) -> DataFrame:
+        return lookup(rows, frontier, LOT, "inner").withColumn(SLICE, F.expr(f"{SLICE} - _frontier")).drop("_frontier")
+
+    waiting, counts = counted(in_turns(requests).where(f"{SLICE} >= 0"), last_turn=f"max({SLICE})")
+    waiting, last_turn = materialize(waiting.sortWithinPartitions(SLICE)), counts.get["last_turn"]
+    keyed = waiting.where("retry_key IS NOT NULL")
+    turn_before = f"lag(_next, 1, -1) OVER (PARTITION BY {_LOT_COLUMNS}, retry_key ORDER BY _next) AS {SLICE}"
+    uses = summarize(keyed, [*LOT, "retry_key", F.col(SLICE).alias("_next")], next_use="min(received_at)")
+    next_uses = materialize(uses.selectExpr("*", turn_before).orderBy(SLICE))
+
+    decided = Spool(settled)
+    handed = materialize(_handed_on(in_turns(settled), next_uses, turn=-1))
+    for turn in range(last_turn + 1):
+        entries = union_all([waiting, handed]).where(F.col(SLICE) == turn)
+        outcomes = decided.add(_decide(entries.repartition(*LOT), LOT))
+        handed = materialize(handed.where(F.col(SLICE) > turn).unionByName(_handed_on(outcomes, next_uses, turn)))
+    return decided.read()
+
+
+def _handed_on(outcomes: DataFrame, next_uses: DataFrame, turn: int) -> DataFrame:
+    """The opening entries that the exact outcomes up to a turn give to later turns."""
+    accepted = outcomes.where(IS_ACCEPTED)
+    stock = summarize(accepted, LOT, quantity_delta=_FINAL_STOCK).withColumn(SLICE, F.lit(turn + 1))
+    latest = summarize(accepted, [*LOT, "retry_key"], received_at="max(received_at)")
+    keys = latest.join(next_uses.where(F.col(SLICE) == turn), [*LOT, "retry_key"]).where(
+        f"unix_micros(next_use) - unix_micros(received_at) <= {RETRY_WINDOW_MICROS}"
+    )
+    addressed = keys.selectExpr(*LOT, f"_next AS {SLICE}", "received_at", "retry_key")
+    return _as_receipts(stock, addressed).withColumn("_carried", F.lit(True))
 
 
 def _carried_entries(outcomes: DataFrame) -> DataFrame:
@@ -189,6 +276,8 @@ def _open_keys(outcomes: DataFrame) -> DataFrame:
     return covered.select(*LOT, SLICE, "received_at", "retry_key")
 
 
-def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+def _first_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each lot whose two sets of entries differ, the first slice at which they do, as ``_frontier``."""
     sides = union_all([left.selectExpr("*", "1 AS _side"), right.selectExpr("*", "-1 AS _side")])
-    return summarize(sides, left.columns, surplus="sum(_side)").where("surplus <> 0").isEmpty()
+    differences = summarize(sides, left.columns, surplus="sum(_side)").where("surplus <> 0")
+    return summarize(differences, LOT, _frontier=f"min({SLICE})")

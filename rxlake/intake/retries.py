@@ -4,6 +4,8 @@ A request is executed unless one with its key was executed within the retry wind
 Retries do not extend the window, so a key has at most one execution a day.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from rxlake.operators.frames import summarize, union_all
 from rxlake.operators.joins import lookup
 from rxlake.operators.scan import Step, scan_groups
 from rxlake.operators.skew import SLICE, find_hot_groups
-from rxlake.storage.scratch import materialize
+from rxlake.storage.scratch import Spool, materialize
 
 _KEY = ["retry_key"]
 _ORDER = ["_micros", "request_id"]
@@ -23,13 +25,21 @@ def recognise_retries(requests: DataFrame) -> DataFrame:
     unkeyed = requests.where("retry_key IS NULL").selectExpr("*", "request_id AS executed_request_id")
     keyed = requests.where("retry_key IS NOT NULL").withColumn("_micros", F.unix_micros("received_at"))
     groups = find_hot_groups(keyed, _KEY)
-    answered = [unkeyed, _scan(groups.ordinary)]
+    answered = [unkeyed, _answer(groups.ordinary)]
     if groups.hot is not None:
         slices = groups.hot_slices(_ORDER)
         answered.append(_answer_from(slices.drop(SLICE), _executions(slices)))
     return union_all(answered).drop("_micros").selectExpr("*", "executed_request_id <> request_id AS replayed")
 
 
+def with_run_start(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_run``: the _micros and request_id of the first request since the last pause of over a retry window."""
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(_ORDER)})"
+    follows_closely = f"_micros - lag(_micros) {in_order} <= {RETRY_WINDOW_MICROS}"
+    marked = requests.withColumn("_run", F.expr(f"IF({follows_closely}, NULL, struct({', '.join(_ORDER)}))"))
+    return marked.withColumn("_run", F.expr(f"last(_run, true) {in_order}"))
+
+
 def _new_key() -> Step:
     covered_until, executed_id = None, None
 
@@ -42,30 +52,33 @@ def _new_key() -> Step:
     return answer
 
 
-def _scan(requests: DataFrame) -> DataFrame:
-    return scan_groups(requests.repartition(*_KEY), _KEY, _ORDER, _new_key, _ORDER, "executed_request_id bigint")
+def _answer(requests: DataFrame) -> DataFrame:
+    """A run's first request is executed and answers its first window. Only what comes later is scanned."""
+    runs, in_first_window = with_run_start(requests, _KEY), f"_micros - _run._micros <= {RETRY_WINDOW_MICROS}"
+    early = runs.where(in_first_window).withColumn("executed_request_id", F.col("_run.request_id"))
+    late = scan_groups(runs.where(f"NOT {in_first_window}"), _KEY, _ORDER, _new_key, _ORDER, "executed_request_id long")
+    return early.unionByName(late).drop("_run")
 
 
 def _executions(slices: DataFrame) -> DataFrame:
     """The executed requests of hot keys, found by jumping to the slice where each window runs out.
 
-    A pass scans one slice per key and finds at least one execution in it, so there are no more
-    passes than slices or days, and slices that hold only retries are never scanned.
+    A pass reads one slice per key and writes only the executions that it finds, at least one. So there
+    are no more passes than slices or days, and slices that hold only retries are never read.
     """
     requests = slices.select(*_KEY, *_ORDER, SLICE)
     slice_ends = materialize(summarize(requests, [*_KEY, SLICE], last_micros="max(_micros)"))
     uncovered = slice_ends.selectExpr("*", "bigint(NULL) AS covered_until")
-    executions = requests.drop(SLICE).limit(0)
+    executions = Spool(requests.drop(SLICE))
     while True:
         frontier = summarize(uncovered, [*_KEY, "covered_until"], **{SLICE: f"min({SLICE})"})
         wanted = [row[SLICE] for row in frontier.select(SLICE).distinct().collect()]
         if not wanted:
-            return executions
+            return executions.read()
         candidates = lookup(requests.where(F.col(SLICE).isin(wanted)), frontier, [*_KEY, SLICE], "inner")
-        scanned = _scan(candidates.where("covered_until IS NULL OR _micros > covered_until"))
-        found = scanned.where("executed_request_id = request_id").select(*executions.columns)
-        executions = materialize(executions.unionByName(found))
-        covered = summarize(executions, _KEY, covered_until=f"max(_micros) + {RETRY_WINDOW_MICROS}")
+        answered = _answer(candidates.where("covered_until IS NULL OR _micros > covered_until"))
+        found = executions.add(answered.where("executed_request_id = request_id"))
+        covered = summarize(found, _KEY, covered_until=f"max(_micros) + {RETRY_WINDOW_MICROS}")
         uncovered = slice_ends.join(covered, _KEY).where("last_micros > covered_until")
 
 

@@ -6,12 +6,12 @@ those of later layers with their event time. It is either measured on a lake's s
 worked out from the broker's log, as a full load would leave them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.events import layers
 from rxlake.events.domains import DOMAINS, INVENTORY, LOT, PAIR, PROCUREMENT, SALES, Domain
-from rxlake.events.silver import classify_all, silver_events
+from rxlake.events.silver import ADDRESS, IS_VALID, newest_first, silver_events, validate
 from rxlake.operators.frames import summarize, union_all
 from rxlake.reports.common import with_details
 from rxlake.storage.lake import Lake
@@ -46,7 +46,7 @@ def arrival_activity(records: DataFrame) -> DataFrame:
     """Row by row, the bronze and silver layers that a log gives."""
     events = union_all(_silver_times(records, domain) for domain in DOMAINS)
     silver = events.selectExpr("domain", "'silver' AS layer", f"{_ARRIVAL} AS stamped_at", "1L AS row_count")
-    return _bronze_activity(records).unionByName(silver)
+    return bronze_activity(records).unionByName(silver)
 
 
 def flow_activity(records: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -55,36 +55,43 @@ def flow_activity(records: DataFrame, products: DataFrame, warehouses: DataFrame
     others = (_silver_times(records, domain).withColumn("loadable", F.lit(True)) for domain in (PROCUREMENT, SALES))
     events = union_all([movements, *others])
     later_layers = _spread(
-        events, silver=("1L", _ARRIVAL), staging=("1L", "event_time"), fact=("bigint(loadable)", "event_time")
+        events, silver=("1L", _ARRIVAL), staging=("1L", "event_time"), fact=("IF(loadable, 1L, NULL)", "event_time")
     )
-    return _bronze_activity(records).unionByName(later_layers)
+    return bronze_activity(records).unionByName(later_layers)
 
 
 def total_activity(records: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """All layers that a log gives, from a single pass, in groups too coarse for anything but totals.
+    """All layers that a log gives, from a single parse, in groups too coarse for anything but totals.
 
     The groups are those of the stock snapshot, so that it can be counted along with the rest.
+    Quarantine is counted as bronze less silver. Its latest row is one of the two newest copies of some
+    event, so a task passes on no more than these, however often an event was sent.
     """
+    details = (*LOT, "supplier_id", "expiry_date")
+    copies = union_all(validate(records, domain).withColumn("domain", F.lit(domain.name)) for domain in DOMAINS)
+    place = F.row_number().over(Window.partitionBy("domain", "event_id").orderBy(*newest_first())).alias("place")
+    newest = copies.select("domain", "violations", "event_time", "quantity_delta", *ADDRESS, *details, place)
     groups = summarize(
-        classify_all(records, *LOT, "supplier_id", "expiry_date", "event_time", "quantity_delta"),
-        ["domain", F.expr("size(quarantine_reasons) = 0 AS passed"), *LOT, "supplier_id", "expiry_date"],
+        newest.where("place <= 2"),
+        ["domain", F.expr(f"place = 1 AND {IS_VALID} AS passed"), *details],
         records="count(*)",
         arrived=f"max({_ARRIVAL})",
         happened="max(event_time)",
         balance="sum(quantity_delta)",
     )
-    return _spread(
+    refined = _spread(
         _with_loadable(groups, products, warehouses),
-        bronze=("records", "arrived"),
-        silver=("IF(passed, records, 0)", "arrived"),
-        quarantine=("IF(passed, 0, records)", "arrived"),
-        staging=("IF(passed, records, 0)", "happened"),
-        fact=("IF(passed AND loadable, records, 0)", "happened"),
-        snapshot=("bigint(passed AND loadable AND balance <> 0)", "happened"),
+        silver=("IF(passed, records, NULL)", "arrived"),
+        quarantine=("IF(passed, -records, 0)", "IF(passed, NULL, arrived)"),
+        staging=("IF(passed, records, NULL)", "happened"),
+        fact=("IF(passed AND loadable, records, NULL)", "happened"),
+        snapshot=("IF(passed AND loadable AND balance <> 0, 1L, NULL)", "happened"),
     )
+    raw = _spread(bronze_activity(records), bronze=("1L", "stamped_at"), quarantine=("1L", "timestamp(NULL)"))
+    return refined.unionByName(raw.where("domain IS NOT NULL"))
 
 
-def _bronze_activity(records: DataFrame) -> DataFrame:
+def bronze_activity(records: DataFrame) -> DataFrame:
     domain_of_topic = " ".join(f"WHEN '{domain.topic}' THEN '{domain.name}'" for domain in DOMAINS)
     return records.selectExpr(
         f"CASE source_topic {domain_of_topic} END AS domain",
@@ -105,7 +112,7 @@ def _with_loadable(events: DataFrame, products: DataFrame, warehouses: DataFrame
 
 
 def _spread(rows: DataFrame, **count_and_time: tuple[str, str]) -> DataFrame:
-    """Turn each row into activity of every layer for which its count, a SQL expression, is positive."""
+    """Turn each row into activity of every layer for which its count, a SQL expression, is not null."""
     entries = ", ".join(f"'{layer}', {time}, {count}" for layer, (count, time) in count_and_time.items())
     spread = rows.selectExpr("domain", f"stack({len(count_and_time)}, {entries}) AS (layer, stamped_at, row_count)")
-    return spread.where("row_count > 0")
+    return spread.where("row_count IS NOT NULL")

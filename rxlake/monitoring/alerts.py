@@ -124,20 +124,24 @@ def freshness_incidents(freshness: DataFrame) -> DataFrame:
 
 def compliance_alerts(suppliers: DataFrame, invoices: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """The alerts for lapsing supplier licences and for controlled drugs dispensed without a prescription."""
-    licences = summarize(
-        with_license_status(active(suppliers), as_of),
-        [],
-        **{state: f"count_if(license_status = '{state}')" for state in LICENSE_ALERTS},
-    )
+    licences = licence_alerts(with_license_status(active(suppliers), as_of), [], "1")
+    return licences.unionByName(dispensing_alerts(unprescribed_lines(invoices, products), [], "1"))
+
+
+def licence_alerts(licences: DataFrame, keys: Sequence[str], suppliers: str) -> DataFrame:
+    """Per key, the alert for the most urgent license_status of rows that stand for so many suppliers each."""
+    counts = {state: f"sum({suppliers}) FILTER (WHERE license_status = '{state}')" for state in LICENSE_ALERTS}
     most_urgent = " ".join(
         f"""WHEN {state} > 0 THEN named_struct(
             'alert_id', 'compliance:supplier_license_{state.lower()}', 'severity', '{severity}', 'affected', {state})"""
         for state, severity in LICENSE_ALERTS.items()
     )
-    licence_alert = licences.selectExpr(f"CASE {most_urgent} END AS alert").select("alert.*")
-    dispensing_alert = unprescribed_lines(invoices, products).selectExpr(
-        "'compliance:controlled_substance_no_prescription' AS alert_id",
-        "'CRITICAL' AS severity",
-        "count(*) AS affected",
-    )
-    return licence_alert.unionByName(dispensing_alert).where("affected > 0")
+    graded = summarize(licences, keys, **counts).selectExpr(*keys, f"CASE {most_urgent} END AS alert")
+    return graded.select(*keys, "alert.*").where("affected > 0")
+
+
+def dispensing_alerts(unprescribed: DataFrame, keys: Sequence[str], lines: str) -> DataFrame:
+    """Per key, the alert for rows that stand for so many controlled lines without a prescription each."""
+    totals = summarize(unprescribed, keys, affected=f"sum({lines})").where("affected > 0")
+    alert = ("'compliance:controlled_substance_no_prescription' AS alert_id", "'CRITICAL' AS severity", "affected")
+    return totals.selectExpr(*keys, *alert)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.functions.times import hour_ceiling, utc_day
-from rxlake.monitoring.alerts import evaluate_alerts
+from rxlake.inputs import Inputs
+from rxlake.monitoring.alerts import compliance_alerts, evaluate_alerts
 from rxlake.monitoring.status import layer_consistency, layer_status, stage_freshness, volume_anomaly
 from rxlake.operators.frames import summarize, union_all
 from rxlake.storage.scratch import materialize
@@ -28,12 +29,16 @@ def finished_days(activity: DataFrame, now: datetime) -> DataFrame:
     return evaluate_alerts(volumes.where(F.col("sample_date") <= yesterday))
 
 
-def alert_board(activity: DataFrame, compliance: DataFrame, now: datetime) -> DataFrame:
-    """The freshness, volume, quarantine, gap and ``compliance`` alerts that fire, the critical ones first.
+def alert_board(activity: DataFrame, inputs: Inputs, now: datetime) -> DataFrame:
+    """The freshness, volume, quarantine, gap and compliance alerts that fire, the critical ones first.
 
     observed_value is a lag in seconds for freshness, and else a count. The activity is rolled up
-    by the hour once, and all rules read that.
+    by the hour once, and all rules read that. Nothing that is stamped after ``now`` counts.
     """
+    known = Inputs(inputs.spark, inputs.data_dir, inputs.database, known_at=now)
+    invoices = known["invoices"].where(F.col("sale_timestamp") < now)
+    compliance = compliance_alerts(known.suppliers, invoices, known.products, now.astimezone(UTC).date())
+    activity = activity.where(F.col("stamped_at") <= now)
     periods = [hour_ceiling("stamped_at").alias("hour"), utc_day("stamped_at").alias("day")]
     totals = summarize(activity, ["domain", "layer", *periods], latest="max(stamped_at)", rows="sum(row_count)")
     hourly = materialize(totals.selectExpr("domain", "layer", "latest AS stamped_at", "rows AS row_count"))

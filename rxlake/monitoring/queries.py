@@ -1,7 +1,7 @@
 """The monitoring reports, worked out from the tables of a data folder."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from rxlake import period
 from rxlake.events import layers
 from rxlake.events.domains import DOMAINS, Domain
 from rxlake.inputs import Inputs
-from rxlake.monitoring import activity, alerts, artifacts, board, status
+from rxlake.monitoring import activity, alerts, artifacts, board, daily, status
 from rxlake.session import concurrently
 from rxlake.storage.lake import Lake
 
@@ -67,10 +67,18 @@ def compliance_alerts(spark: SparkSession, data_dir: str, as_of: date = period.R
 
 
 def alert_board(spark: SparkSession, data_dir: str, now: datetime = period.PERIOD_END) -> DataFrame:
-    """The alerts of all rules that fire at one moment, the critical ones first."""
-    inputs = Inputs(spark, data_dir)
-    updates = activity.flow_activity(inputs.records, inputs.products, inputs.warehouses)
-    return board.alert_board(updates, compliance_alerts(spark, data_dir, now.astimezone(UTC).date()), now)
+    """The alerts of all rules that fire at one moment, on the data known then; the critical ones first."""
+    inputs = Inputs(spark, data_dir, known_at=now)
+    return board.alert_board(activity.flow_activity(inputs.records, inputs.products, inputs.warehouses), inputs, now)
+
+
+def monitoring_run(
+    spark: SparkSession, data_dir: str, first_day: date = period.FIRST_CHECK_DAY, last_day: date = period.REPORTING_DAY
+) -> DataFrame:
+    """The alerts of all rules and the overall health at every midnight, each on the data known then."""
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    daily.run_checks(lake, inputs.records, inputs.extracts, inputs["invoices"], first_day, last_day)
+    return daily.check_history(lake)
 
 
 def artifact_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,8 @@
-WITH last_day AS (
-    SELECT domain, layer, count(*) FILTER (stamp::DATE = '2026-03-31') AS arrived,
-        count(*) FILTER (stamp::DATE BETWEEN '2026-03-25' AND '2026-03-30') AS arrived_before,
-        (SELECT least(6, DATE '2026-03-31' - min(broker_time)::DATE) FROM topic_records) AS days_before
-    FROM layer_rows GROUP BY domain, layer
-)
-SELECT 'freshness:' || domain || ':' || layer AS alert_id, domain AS source, upper(status) AS severity,
-    floor(lag_seconds)::BIGINT AS observed_value
-FROM stage_freshness WHERE alert AND check_time = '2026-04-01'
-UNION ALL
-SELECT 'bronze_silver_gap:' || domain, domain, gap_severity, bronze_silver_gap
-FROM layer_consistency WHERE gap_severity NOTNULL
-UNION ALL
-SELECT 'volume:' || domain || ':' || layer, domain,
-    if(5 * arrived * days_before <= arrived_before, 'CRITICAL', 'WARNING'), arrived
-FROM last_day
-WHERE layer IN ('bronze', 'silver') AND days_before >= 3 AND arrived_before > 0
-    AND 2 * arrived * days_before <= arrived_before
-UNION ALL
-SELECT 'quarantine:' || domain, domain, if(arrived >= 5, 'CRITICAL', 'WARNING'), arrived
-FROM last_day WHERE layer = 'quarantine' AND arrived > 0
-UNION ALL
-SELECT alert_id, 'compliance', severity, affected FROM compliance_alerts
+SELECT replace(alert_id, 'gap:', 'bronze_silver_gap:') AS alert_id, source, severity, observed_value
+FROM checked_alerts WHERE check_time = '2026-04-01' AND severity NOTNULL AND alert_id NOT LIKE 'quarantine:%'
+UNION ALL
+SELECT 'quarantine:' || domain, domain, if(count(*) >= 5, 'CRITICAL', 'WARNING'), count(*)
+FROM checked_rows
+WHERE check_time = '2026-04-01' AND layer = 'quarantine' AND stamp >= '2026-03-31'
+    AND domain IN ('inventory', 'procurement', 'sales')
+GROUP BY domain

@@ -20,6 +20,7 @@ LAYERS = ("bronze", "silver", "quarantine", "staging", "fact")
 # Seconds within which a layer is expected to be updated, and after how many of them it is stale.
 EXPECTED_INTERVALS = {"bronze": 600, "silver": 1_800, "staging": 1_800, "warehouse": 3_600}
 STALE_WARNING_INTERVALS, STALE_CRITICAL_INTERVALS = 2, 5
+WATCHED_LAYERS = ("bronze", "silver", "warehouse")
 
 # A day's volume is compared with the mean of the days before it.
 BASELINE_DAYS, MIN_BASELINE_DAYS = 6, 3
@@ -34,6 +35,25 @@ def quarantine_severity(rows: str) -> str:
     return f"CASE WHEN {rows} >= {QUARANTINE_CRITICAL_ROWS} THEN 'CRITICAL' WHEN {rows} >= 1 THEN 'WARNING' END"
 
 
+def gap_severity(bronze: str, silver: str) -> str:
+    """SQL for the severity of the gap between so many bronze and silver rows; null for none."""
+    blocked = f"{silver} = 0 AND {bronze} >= {BLOCKED_CRITICAL_ROWS}"
+    return f"CASE WHEN {blocked} THEN 'CRITICAL' WHEN {bronze} > {silver} THEN 'WARNING' END"
+
+
+def staleness(lag: str, interval: str) -> str:
+    """SQL for critical or warning, if a lag is long for the expected interval; else null."""
+    return f"""CASE WHEN {lag} > {STALE_CRITICAL_INTERVALS} * {interval} THEN 'critical'
+                    WHEN {lag} > {STALE_WARNING_INTERVALS} * {interval} THEN 'warning' END"""
+
+
+def volume_severity(rows: str, total: str, days: str) -> str:
+    """SQL for the severity of a day's rows, given the total of so many days before it; null for none."""
+    return f"""CASE WHEN {days} < {MIN_BASELINE_DAYS} OR {total} = 0 THEN NULL
+                    WHEN {rows} * {days} <= {VOLUME_CRITICAL_SHARE} * {total} THEN 'CRITICAL'
+                    WHEN {rows} * {days} <= {VOLUME_WARNING_SHARE} * {total} THEN 'WARNING' END"""
+
+
 def _each_series(layers: Iterable[str], *extra: tuple[str, str]) -> Column:
     series = [*((domain.name, layer) for domain in DOMAINS for layer in layers), *extra]
     values = ", ".join(f"'{domain}', '{layer}'" for domain, layer in series)
@@ -62,8 +82,7 @@ def layer_consistency(status: DataFrame) -> DataFrame:
         "silver - staging AS silver_staging_gap",
         "staging - fact AS staging_fact_gap",
         "fact - snapshot AS fact_snapshot_gap",
-        f"""CASE WHEN silver = 0 AND bronze >= {BLOCKED_CRITICAL_ROWS} THEN 'CRITICAL'
-                 WHEN bronze > silver THEN 'WARNING' END AS gap_severity""",
+        f"{gap_severity('bronze', 'silver')} AS gap_severity",
         "quarantine AS quarantine_rows",
         f"{quarantine_severity('quarantine')} AS quarantine_severity",
     )
@@ -92,10 +111,7 @@ def stage_freshness(activity: DataFrame, first_check: datetime, last_check: date
     return known.drop("latest").selectExpr(
         "*",
         "CAST((unix_micros(check_time) - unix_micros(last_update)) * 0.000001 AS decimal(18,6)) AS lag_seconds",
-        f"""CASE WHEN last_update IS NULL THEN 'idle'
-                 WHEN lag_seconds > {STALE_CRITICAL_INTERVALS} * {interval} THEN 'critical'
-                 WHEN lag_seconds > {STALE_WARNING_INTERVALS} * {interval} THEN 'warning'
-                 ELSE 'healthy' END AS status""",
+        f"IF(last_update IS NULL, 'idle', coalesce({staleness('lag_seconds', interval)}, 'healthy')) AS status",
         f"status IN ('warning', 'critical') AND ({watched}) AS alert",
     )
 
@@ -107,22 +123,24 @@ def volume_anomaly(activity: DataFrame, at_least_until: date = date.min) -> Data
     """
     layers = ("bronze", "silver")
     arrivals = activity.where(f"layer IN {sql_list(layers)} AND stamped_at IS NOT NULL")
-    arrivals = arrivals.withColumn("sample_date", utc_day("stamped_at"))
-    span = summarize(arrivals.where("layer = 'bronze'"), [], first="min(sample_date)", last="max(sample_date)")
-    calendar = span.selectExpr(f"explode(sequence(first, greatest(last, DATE '{at_least_until}'))) AS sample_date")
-    days = calendar.select("*", _each_series(layers))
-    daily = summarize(
-        union_all([arrivals.where("domain IS NOT NULL"), days]),
-        ["domain", "layer", "sample_date"],
-        row_count="coalesce(sum(row_count), 0)",
-    )
+    counts = {
+        f"{domain.name}_{layer}": f"sum(IF(domain = '{domain.name}' AND layer = '{layer}', row_count, 0))"
+        for domain in DOMAINS
+        for layer in layers
+    }
+    # Each day with an arrival has a count for every series, and also stands for the silent days after it.
+    busy_days = summarize(arrivals, [utc_day("stamped_at").alias("day")], **counts).unpivot("day", None, "series", "rows")
+    last_silent = f"coalesce(lead(day) OVER (PARTITION BY series ORDER BY day) - 1, greatest(day, DATE '{at_least_until}'))"
+    days = busy_days.selectExpr("*", f"{last_silent} AS last").selectExpr("*", "explode(sequence(day, last)) AS sample_date")
+    daily = days.selectExpr("series", "sample_date", "IF(sample_date = day, rows, 0) AS row_count")
     days_before = f"ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING"
-    before = f"OVER (PARTITION BY domain, layer ORDER BY sample_date {days_before})"
+    before = f"OVER (PARTITION BY series ORDER BY sample_date {days_before})"
     compared = daily.selectExpr("*", f"sum(row_count) {before} AS total", f"count(*) {before} AS days")
     return compared.selectExpr(
-        *daily.columns,
+        "substring_index(series, '_', 1) AS domain",
+        "substring_index(series, '_', -1) AS layer",
+        "sample_date",
+        "row_count",
         f"IF(days >= {MIN_BASELINE_DAYS}, total / days, NULL) AS baseline",
-        f"""CASE WHEN days < {MIN_BASELINE_DAYS} OR total = 0 THEN NULL
-                 WHEN row_count * days <= {VOLUME_CRITICAL_SHARE} * total THEN 'CRITICAL'
-                 WHEN row_count * days <= {VOLUME_WARNING_SHARE} * total THEN 'WARNING' END AS severity""",
+        f"{volume_severity('row_count', 'total', 'days')} AS severity",
     )

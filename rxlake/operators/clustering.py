@@ -1,44 +1,41 @@
-"""Reproducible k-means for a few features, in two passes over the data.
+"""Reproducible k-means on all rows.
 
-Iterating over all rows would take a pass per iteration and restart, and its result would depend on
-how they are partitioned. Instead Spark reduces the rows to a grid of weighted cells, whose size is
-fixed by the grid and not by the data. The centres are fitted to the cells, and Spark assigns each
-row to its nearest centre.
+MLlib's start depends on how rows are partitioned. So the distinct points, weighted by their rows, are
+first laid out in a way that depends on nothing but their values.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.operators.frames import summarize
+from rxlake.operators.frames import cached, counted, summarize
+from rxlake.session import concurrently
+from rxlake.storage.scratch import materialize
 
-MAX_CELLS = 70_000
-GRID_REACH = 4.0
-RESTARTS = 10
-MAX_ITERATIONS = 100
+RESTARTS = 3
+POINTS_PER_TASK = 1_000_000
 
-_UNITS = 1_000_000
+Centres = list[list[float]]
 
 
 def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, name: str) -> DataFrame:
-    """Add a cluster number from 0, by k-means on standardised SQL expressions.
+    """Add a cluster number from 0, by the best of RESTARTS runs of k-means on standardised SQL expressions.
 
-    Clusters are numbered by their centre's last feature, ascending. ``rows`` is scanned three times.
+    Every number occurs unless there are fewer distinct points than clusters. Clusters are numbered by
+    their centre's last feature, ascending. ``rows`` is scanned three times.
     """
-    scores = _standardised(rows, features)
-    points, weights = _grid_cells(rows, scores)
-    if not len(points):
+    point = f"array({', '.join(_standardised(rows, features))})"
+    points, counts = counted(summarize(rows, [F.expr(f"{point} AS point")], weight="count(*)"), points="count(*)")
+    points, point_count = materialize(points), counts.get["points"]
+    if not point_count:
         return rows.withColumn(name, F.lit(0))
-    centres = fit_centres(points, weights, clusters)
-    centres = centres[np.lexsort(centres.T)]
-    distances = [
-        " + ".join(f"pow({score} - double({value!r}), 2)" for score, value in zip(scores, centre))
-        for centre in centres.tolist()
-    ]
-    options = ", ".join(f"named_struct('distance', {sql}, 'number', {n})" for n, sql in enumerate(distances))
-    return rows.withColumn(name, F.expr(f"array_min(array({options})).number"))
+    centres = _reseeded(points, _fit(points, point_count, clusters), min(clusters, point_count))
+    return rows.withColumn(name, F.expr(f"{_nearest(point, sorted(centres, key=lambda c: c[::-1]))}.number"))
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
@@ -52,47 +49,29 @@ def _standardised(rows: DataFrame, features: Sequence[str]) -> list[str]:
     ]
 
 
-def _grid_cells(rows: DataFrame, scores: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and row count of each occupied cell. Rows beyond GRID_REACH fall into the outer cells."""
-    steps = int(MAX_CELLS ** (1 / len(scores)))
-    width = 2 * GRID_REACH / steps
-    digits = (f"least(greatest(floor(({score} + {GRID_REACH}) / {width!r}D), 0), {steps - 1})" for score in scores)
-    cell = " + ".join(f"{digit} * {steps**place}" for place, digit in enumerate(digits))
-    sums = {f"sum{n}": f"sum(bigint(({score}) * {_UNITS}))" for n, score in enumerate(scores)}
-    grid = summarize(rows, [F.expr(f"{cell} AS cell")], weight="count(*)", **sums).toArrow().sort_by("cell")
-    weights = grid["weight"].to_numpy().astype(float)
-    totals = np.column_stack([grid[column].to_numpy() for column in sums])
-    return totals / _UNITS / weights[:, None], weights
-
-
-def fit_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of RESTARTS runs of weighted k-means, each seeded by k-means++."""
-    if len(points) <= clusters:
-        return points
-    random = np.random.default_rng(0)
-    runs = [_refine(points, weights, _seed(points, weights, clusters, random)) for _ in range(RESTARTS)]
-    return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(axis, position) ** 2 for axis, position in zip(points.T, centres.T))
-
-
-def _seed(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    chosen, odds = [], weights
-    for _ in range(clusters):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        mass = np.bincount(nearest, weights, len(centres))[:, None]
-        totals = np.column_stack([np.bincount(nearest, weights * axis, len(centres)) for axis in points.T])
-        moved = np.divide(totals, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+def _fit(points: DataFrame, point_count: int, clusters: int) -> Centres:
+    laid_out = points.repartition(math.ceil(point_count / POINTS_PER_TASK), "point").sortWithinPartitions("point")
+    with cached(laid_out.select(array_to_vector("point").alias("features"), "weight")) as vectors:
+        runs = (KMeans(k=clusters, weightCol="weight", maxIter=50, tol=0.005, seed=seed) for seed in range(RESTARTS))
+        models = concurrently(points.sparkSession, *(partial(run.fit, vectors) for run in runs))
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8e}"))
+    return [centre.round(9).tolist() for centre in best.clusterCenters()]
+
+
+def _reseeded(points: DataFrame, centres: Centres, clusters: int) -> Centres:
+    """Replace centres that are missing, or nearest to no point, with the points that are farthest from theirs."""
+    while True:
+        assigned = points.selectExpr("point", f"inline(array({_nearest('point', centres)}))")
+        occupied = summarize(assigned, ["number"], farthest="max(struct(distance, point))").collect()
+        centres = [centres[number] for number, _ in sorted(occupied)]
+        if len(centres) == clusters:
+            return centres
+        centres.append(max(cluster.farthest for cluster in occupied).point)
+
+
+def _nearest(point: str, centres: Centres) -> str:
+    def option(number: int, centre: list[float]) -> str:
+        distance = " + ".join(f"pow({point}[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        return f"named_struct('distance', {distance}, 'number', {number})"
+
+    return f"array_min(array({', '.join(option(*numbered) for numbered in enumerate(centres))}))"

@@ -1,12 +1,13 @@
 """A running computation over each group's rows, for rules in which every step depends on the last."""
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 Step = Callable[..., tuple]
@@ -17,34 +18,32 @@ def scan_groups(
     keys: Sequence[str],
     order: Sequence[Column | str],
     new_step: Callable[[], Step],
-    inputs: Sequence[str],
+    inputs: Sequence[Column | str],
     outputs: str,
 ) -> DataFrame:
     """Append the ``outputs`` (DDL) that a stateful step computes for each row of a group, in order.
 
-    ``new_step`` makes the step for one group, which is then called with each row's ``inputs``.
-    ``rows`` must be partitioned so that no group is divided; hot groups are cut into slices first,
-    and the slice made part of the keys. Spark sorts, and a task holds only one Arrow batch and one
-    group's state at a time.
+    ``new_step`` makes the step for one group, which is then called with each row's ``inputs``. Only
+    these leave the JVM. Spark sorts, and a task holds one Arrow batch and one group's state at a time.
+    Hot groups must be cut into slices first, and the slice made part of the keys.
     """
     added = StructType.fromDDL(outputs)
-    added_fields = list(to_arrow_schema(added))
+    result_type = to_arrow_type(added)
     # The step travels with the task, so executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[new_step.__module__])
 
-    def scan(batches: Iterable) -> Iterator:
-        def tuples(batch, names: Sequence[str]) -> Iterator[tuple]:
-            return zip(*(batch.column(name).to_numpy(zero_copy_only=False).tolist() for name in names))
-
-        group, step = None, None
-        for batch in batches:
+    @F.arrow_udf(added)
+    def scan(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        step = None
+        for columns in batches:
             results = []
-            for key, values in zip(tuples(batch, keys), tuples(batch, inputs)):
-                if key != group:
-                    group, step = key, new_step()
+            for begins_group, *values in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns)):
+                if begins_group:
+                    step = new_step()
                 results.append(step(*values))
-            for field, values in zip(added_fields, zip(*results)):
-                batch = batch.append_column(field, pa.array(values, field.type))
-            yield batch
+            yield pa.array(results, result_type)
 
-    return rows.sortWithinPartitions(*keys, *order).mapInArrow(scan, StructType(rows.schema.fields + added.fields))
+    # The mark keeps the optimizer from moving later filters before a function that must see every row.
+    ordered = rows.withColumn("_begins", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
+    scanned = ordered.withColumn("_results", scan.asNondeterministic()("_begins", *inputs))
+    return scanned.select(*rows.columns, "_results.*")

@@ -22,11 +22,6 @@ SLICE_ROWS_SETTING = "spark.rxlake.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MIN_SLICES = 4
 
-# These two bound everything that is collected or broadcast here. A group beyond the largest
-# MAX_HOT_GROUPS holds less than that fraction of the rows and takes the ordinary path.
-MAX_HOT_GROUPS = 10_000
-MAX_SLICES = 100_000
-
 _PROBE_ROWS_PER_SLICE = 100
 
 Sampler = Callable[[float], DataFrame]
@@ -69,19 +64,20 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], sampler: Sampler | Non
     """Divide rows into ordinary and hot groups; every row is in exactly one of the two.
 
     Group sizes are estimated from a small probe. Where the keys are costly to compute, ``sampler``
-    can draw that fraction of the rows before computing them.
+    can draw that fraction of the rows before computing them. If any group is hot, the rows are computed
+    once and stored before they are divided. The hot keys stay in a table, so there may be any number.
     """
     limit = slice_rows(rows.sparkSession)
     fraction = min(1.0, _PROBE_ROWS_PER_SLICE / limit)
     probe = sampler(fraction) if sampler else rows.sample(fraction, seed=0)
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    sizes = probe.groupBy(F.expr(f"{fingerprint} AS fingerprint")).count().where(f"count > {limit * fraction}")
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
-    if not largest:
+    fingerprint = F.xxhash64(*keys).alias("_group")
+    large = probe.groupBy(fingerprint).count().where(f"count > {limit * fraction}")
+    probed_rows = large.agg(F.sum("count")).first()[0]
+    if not probed_rows:
         return Groups(keys, rows)
-    is_hot = f"{fingerprint} IN ({', '.join(f'{group.fingerprint}L' for group in largest)})"
-    slices = math.ceil(sum(group["count"] for group in largest) / fraction / limit)
-    return Groups(keys, rows.where(f"NOT {is_hot}"), rows.where(is_hot), min(max(slices, MIN_SLICES), MAX_SLICES))
+    stored, hot_keys = materialize(rows).select("*", fingerprint), materialize(large.select("_group"))
+    ordinary, hot = (lookup(stored, hot_keys, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi"))
+    return Groups(keys, ordinary, hot, max(math.ceil(probed_rows / fraction / limit), MIN_SLICES))
 
 
 def with_row_number(
@@ -116,10 +112,25 @@ def with_next_value(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     ends_slice = F.lead(SLICE).over(in_slice).isNull()
     value = F.when(ends_slice, F.col("_successor")).otherwise(F.lead(column).over(in_slice))
-    stitched = _with_slice_facts(groups.task_per_slice(slices), successors, keys).withColumn(name, value)
+    stitched = groups.task_per_slice(_with_slice_facts(slices, successors, keys)).withColumn(name, value)
     return led.unionByName(stitched.drop(SLICE, "_successor"))
 
 
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Give each row the sum of a non-null column over its group up to and including itself, in a unique order."""
+    groups = find_hot_groups(rows, keys)
+    summed = groups.ordinary.withColumn(name, F.sum(column).over(Window.partitionBy(*keys).orderBy(*order)))
+    if groups.hot is None:
+        return summed
+
+    slices = groups.hot_slices(order)
+    before = F.sum("total").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("total")
+    openings = summarize(slices, [*keys, SLICE], total=f"sum({column})").select(*keys, SLICE, before.alias("_before"))
+    in_slice = F.sum(column).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    opened = groups.task_per_slice(_with_slice_facts(slices, openings, keys))
+    return summed.unionByName(opened.withColumn(name, F.col("_before") + in_slice).drop(SLICE, "_before"))
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *steps: Mapping[str, Column]) -> DataFrame:
     """Give each row aggregates over its whole group. A step may use the results of earlier steps."""
     groups = find_hot_groups(rows, keys)
@@ -129,10 +140,10 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *steps: Mapping[
         ordinary = ordinary.withColumns({name: aggregate.over(whole_group) for name, aggregate in step.items()})
         if hot is not None:
             totals = hot.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in step.items()))
-            hot = lookup(hot, F.broadcast(materialize(totals)), keys, match_nulls=True)
+            hot = lookup(hot, materialize(totals), keys, match_nulls=True)
     return ordinary if hot is None else ordinary.unionByName(hot)
 
 
 def _with_slice_facts(slices: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach one row per group and slice, of which there are MAX_HOT_GROUPS + MAX_SLICES at most."""
-    return lookup(slices, F.broadcast(facts), [*keys, SLICE], match_nulls=True)
+    """Attach one row per group and slice. Stored, they are broadcast if their true size allows."""
+    return lookup(slices, materialize(facts), [*keys, SLICE], match_nulls=True)

@@ -6,6 +6,7 @@ No job reads the wall clock, so a rerun gives the same result.
 from datetime import UTC, date, datetime
 
 FIRST_DAY = date(2025, 10, 1)
+FIRST_CHECK_DAY = date(2025, 10, 2)
 LAST_DAY = date(2026, 3, 31)
 REPORTING_DAY = date(2026, 4, 1)
 

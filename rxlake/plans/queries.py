@@ -1,18 +1,21 @@
-"""The gold builds and the inventory flow, run over a data folder."""
+"""The jobs that span several layers, run over a data folder."""
 
+import uuid
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake import period
-from rxlake.events.domains import INVENTORY, LOT, PROCUREMENT, SALES, Domain
-from rxlake.events.layers import build_silver
+from rxlake.events.domains import DOMAINS, INVENTORY, LOT, PROCUREMENT, SALES, Domain
+from rxlake.events.layers import build_silver, read_silver
 from rxlake.inputs import Inputs
+from rxlake.plans import operator_stock, publish, repairs
 from rxlake.plans.gold import build_gold
 from rxlake.plans.inventory_flow import run_inventory_flow
 from rxlake.session import concurrently
 from rxlake.storage.lake import Lake
+from rxlake.warehouse import drift
 from rxlake.warehouse.dimensions import PRODUCT, refresh_dimensions
 from rxlake.warehouse.facts import LAYOUTS, load_facts, read_facts
 from rxlake.warehouse.staging import stage
@@ -80,3 +83,47 @@ def inventory_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime
     """The rows that each step of the inventory flow stores, starting from an empty lake."""
     inputs = Inputs(spark, data_dir)
     return run_inventory_flow(Lake.scratch(spark), inputs.stream_records(), inputs, run_time)
+
+
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, database: str | None = None, run_time: datetime = period.PERIOD_END
+) -> DataFrame:
+    """The rows that a new session finds in each published view, once the whole warehouse has been built."""
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    database = database or f"rxlake_{uuid.uuid4().hex}"
+    publish.build_warehouse(lake, inputs, run_time)
+    publish.publish_warehouse(lake, inputs, database, run_time)
+    analyst = spark.newSession()
+    counts = concurrently(analyst, *(analyst.table(f"{database}.{name}").count for name in publish.REPORTS))
+    values = ", ".join(f"('{name}', {count}L)" for name, count in zip(publish.REPORTS, counts))
+    return spark.sql(f"VALUES {values} AS views(view_name, row_count)")
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str, run_time: datetime = period.PERIOD_END) -> DataFrame:
+    """What each of the staff's repairs of quarantined records changes in a fully loaded warehouse."""
+    lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
+    refresh = partial(refresh_dimensions, lake, inputs.extracts)
+    concurrently(spark, refresh, *(partial(build_silver, lake, domain, inputs.records) for domain in DOMAINS))
+    concurrently(spark, *(partial(load_facts, lake, domain, run_time, read_silver(lake, domain)) for domain in DOMAINS))
+    repairs.apply_repairs(lake, inputs["record_repairs"], run_time)
+    outcomes = lake.table(repairs.REPAIR_OUTCOMES).read()
+    return outcomes.select("repair_id", "event_id", "outcome", "changed_fields", "stock_change", "revenue_change")
+
+
+def fact_drift(
+    spark: SparkSession, data_dir: str, first_run: datetime = period.MID_PERIOD, last_run: datetime = period.PERIOD_END
+) -> DataFrame:
+    """The facts that later copies contradict, after one load of what was known at ``first_run`` and one of everything."""
+    lake = Lake.scratch(spark)
+    for run_time, known_at in ((first_run, first_run), (last_run, None)):
+        inputs = Inputs(spark, data_dir, known_at=known_at)
+        refresh_dimensions(lake, inputs.extracts)
+        concurrently(spark, *(partial(load_facts, lake, domain, run_time, inputs.silver(domain)) for domain in DOMAINS))
+    return drift.fact_drift(lake, Inputs(spark, data_dir).records)
+
+
+def operator_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lot, where the warehouse's balance of the operators' events departs from the stock on hand."""
+    lake = Lake.scratch(spark)
+    operator_stock.load_operator_events(lake, Inputs(spark, data_dir), period.PERIOD_END)
+    return operator_stock.reconcile_operator_stock(lake)

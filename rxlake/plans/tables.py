@@ -3,7 +3,8 @@
 from rxlake.events.domains import DOMAINS
 from rxlake.events.layers import read_bronze, read_quarantine, read_silver
 from rxlake.intake import orders, policies, stock
-from rxlake.monitoring import alerts
+from rxlake.monitoring import alerts, daily
+from rxlake.plans.repairs import REPAIR_OUTCOMES
 from rxlake.storage.lake import Lake
 from rxlake.streaming import requests, silver, totals
 from rxlake.warehouse.balance import LOT_BALANCES
@@ -23,6 +24,8 @@ KEYED_TABLES = (
     policies.POLICIES,
     alerts.ACTIVE_ALERTS,
     alerts.ALERT_LOG,
+    *daily.TABLES,
+    REPAIR_OUTCOMES,
     *(silver.newest_copies(domain) for domain in DOMAINS),
     *totals.TABLES,
     *requests.TABLES,

@@ -1,6 +1,7 @@
 """Publishing the reports as SQL views.
 
-The views belong to the session and show the lake as it was when they were published.
+The views belong to the session and show the lake as it was when they were published. For lasting
+views that other sessions find, see ``plans.publish``.
 """
 
 from datetime import UTC, datetime

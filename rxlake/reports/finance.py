@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxlake.functions.numbers import rounded_ratio
 from rxlake.functions.times import micros_between, utc_day, utc_month
@@ -11,10 +12,21 @@ from rxlake.operators.skew import with_next_value
 from rxlake.reports.common import completed, with_details
 
 DOUBLE_BOOKING_WINDOW = timedelta(minutes=10)
+TAXED_LINE_FIELDS = ("product_id", "tax_percentage_at_sale", "line_total")
 
 
-def accounts_payable(purchase_orders: DataFrame, payments: DataFrame, suppliers: DataFrame, as_of: date) -> DataFrame:
-    """What is still owed on each purchase order that was not cancelled.
+def booked_by(rows: DataFrame, column: str, day: date | None) -> DataFrame:
+    """The documents or payments that are not dated after a UTC day; all of them without a day."""
+    if day is None:
+        return rows
+    booked_on = utc_day(column) if dict(rows.dtypes)[column] == "timestamp" else F.col(column)
+    return rows.where(booked_on.isNull() | (booked_on <= day))
+
+
+def accounts_payable(
+    purchase_orders: DataFrame, payments: DataFrame, suppliers: DataFrame, as_of: date, ordered: bool = False
+) -> DataFrame:
+    """What is still owed on each purchase order that was not cancelled; the most first if ``ordered``.
 
     Lines and payments are totalled separately, so neither multiplies the other.
     """
@@ -23,7 +35,7 @@ def accounts_payable(purchase_orders: DataFrame, payments: DataFrame, suppliers:
     orders = purchase_orders.where("status <> 'cancelled'").selectExpr("*", f"{order_total} AS po_total_amount")
     paid = summarize(completed(payments).selectExpr("related_po_id AS po_id", "amount"), ["po_id"], paid="sum(amount)")
     owing = orders.join(paid, "po_id", "left").where("po_total_amount > coalesce(paid, 0)")
-    return with_details(owing, suppliers, "supplier_id", "supplier_name").selectExpr(
+    payable = with_details(owing, suppliers, "supplier_id", "supplier_name").selectExpr(
         "po_id",
         "po_number",
         "supplier_id",
@@ -35,6 +47,7 @@ def accounts_payable(purchase_orders: DataFrame, payments: DataFrame, suppliers:
         "CAST(po_total_amount - amount_paid AS decimal(22,2)) AS outstanding_amount",
         f"datediff(DATE '{as_of}', order_date) AS age_days",
     )
+    return payable.orderBy(F.desc("outstanding_amount")) if ordered else payable
 
 
 def accounts_receivable(invoices: DataFrame, payments: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
@@ -71,21 +84,27 @@ def duplicate_payments(payments: DataFrame, within: timedelta = DOUBLE_BOOKING_W
     )
 
 
-def payment_method_breakdown(payments: DataFrame) -> DataFrame:
-    """Monthly counts and amounts of all payments by payer, method and status."""
+def payment_method_breakdown(payments: DataFrame, ordered: bool = False) -> DataFrame:
+    """Monthly counts and amounts of all payments by payer, method and status; latest first if ``ordered``."""
     keys = [utc_month("payment_date").alias("payment_month"), "payer_type", "payment_method", "status"]
-    return summarize(payments, keys, transaction_count="count(*)", total_amount="sum(amount)")
+    months = summarize(payments, keys, transaction_count="count(*)", total_amount="sum(amount)")
+    return months.orderBy(F.desc("payment_month"), F.desc("total_amount")) if ordered else months
 
 
-def daily_collections(payments: DataFrame) -> DataFrame:
-    """The money collected from customers per day and payment method."""
+def daily_collections(payments: DataFrame, ordered: bool = False) -> DataFrame:
+    """The money collected from customers per day and payment method; latest first if ``ordered``."""
     keys = [utc_day("payment_date").alias("collection_date"), "payment_method"]
     collected = completed(payments).where("payer_type = 'customer'")
-    return summarize(collected, keys, payment_count="count(*)", total_collected="sum(amount)")
+    days = summarize(collected, keys, payment_count="count(*)", total_collected="sum(amount)")
+    return days.orderBy(F.desc("collection_date")) if ordered else days
 
 
 def gst_by_hsn(invoices: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales tax per month, tax class and rate, rounded once on the total and not line by line."""
+    """Sales tax per month, tax class and rate, rounded once on the total and not line by line.
+
+    Telling a null line from a line of nulls needs the whole line, so Spark cannot prune its fields.
+    Read the invoices with only TAXED_LINE_FIELDS instead.
+    """
     lines = completed(invoices).selectExpr("sale_timestamp", "explode(line_items) AS line").where("line IS NOT NULL")
     per_product = summarize(
         lines,

@@ -98,11 +98,16 @@ def recent_stock_movements(movements: DataFrame, limit: int = 50) -> DataFrame:
     return newest.select(F.row_number().over(Window.orderBy(*newest_first)).alias("position"), "*")
 
 
+def recent_demand(sales: DataFrame, last_day: date) -> DataFrame:
+    """The units sold per product and warehouse in the DEMAND_DAYS up to ``last_day``, whatever came back."""
+    recent = F.col("event_date").between(last_day - timedelta(days=DEMAND_DAYS - 1), last_day)
+    return summarize(created_sales(sales).where(recent), PAIR, units_30d="sum(quantity)")
+
+
 def stock_days_of_cover(lots: DataFrame, sales: DataFrame, policies: DataFrame, last_day: date) -> DataFrame:
     """How long each policy's stock lasts at the demand of the DEMAND_DAYS up to ``last_day``."""
     on_hand = summarize(lots.where("current_quantity > 0"), PAIR, on_hand="sum(current_quantity)")
-    recent = F.col("event_date").between(last_day - timedelta(days=DEMAND_DAYS - 1), last_day)
-    demand = summarize(created_sales(sales).where(recent), PAIR, units_30d="sum(quantity)")
+    demand = recent_demand(sales, last_day)
     pairs = active_policies(policies).join(on_hand, list(PAIR), "left").join(demand, list(PAIR), "left")
     return pairs.fillna(0, ["on_hand", "units_30d"]).select(
         *PAIR,

@@ -74,12 +74,13 @@ def prescription_violations(
     return lines.selectExpr(*_SALE, *_PATIENT, "dispensed_by")
 
 
-def doctor_prescribing_patterns(prescriptions: DataFrame, products: DataFrame) -> DataFrame:
-    """On how many prescriptions each doctor, by exact spelling, listed each known product."""
+def doctor_prescribing_patterns(prescriptions: DataFrame, products: DataFrame, ordered: bool = False) -> DataFrame:
+    """On how many prescriptions each doctor, by exact spelling, listed each known product; most first if ``ordered``."""
     listed = prescriptions.selectExpr(
         "doctor_name", "prescription_date", "explode(array_distinct(line_items.product_id)) AS product_id"
     )
     counts = {"total_prescriptions": "count(*)", "last_prescription_date": "max(prescription_date)"}
     patterns = summarize(listed, ["doctor_name", "product_id"], **counts)
     named = with_details(patterns, products, "product_id", *_DRUG, "therapeutic_class", how="inner")
-    return named.selectExpr("doctor_name", "product_id", *_DRUG, "therapeutic_class", *counts)
+    listing = named.selectExpr("doctor_name", "product_id", *_DRUG, "therapeutic_class", *counts)
+    return listing.orderBy(F.desc("total_prescriptions")) if ordered else listing

@@ -20,6 +20,7 @@ from rxlake.reports import (
     recalls,
     sales,
     staff,
+    stock_history,
     suppliers,
 )
 from rxlake.storage.scratch import materialize
@@ -64,6 +65,25 @@ def sales_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.sales_stock_reconciliation(inputs.silver(SALES), inputs.silver(INVENTORY))
 
 
+def stock_rollforward(spark: SparkSession, data_dir: str, last_month: date = period.LAST_DAY) -> DataFrame:
+    """A monthly statement per lot, from opening to closing stock."""
+    inputs = Inputs(spark, data_dir)
+    statements = stock_history.stock_rollforward(inputs.silver(INVENTORY), last_month)
+    return known_stock(statements, inputs.products, inputs.warehouses)
+
+
+def stock_balances_at(spark: SparkSession, data_dir: str, moment: datetime = period.MID_PERIOD) -> DataFrame:
+    """The balance of every lot at a moment of event time, such as the end of the year."""
+    inputs = Inputs(spark, data_dir)
+    return known_stock(stock_history.balances_at(inputs.silver(INVENTORY), moment), inputs.products, inputs.warehouses)
+
+
+def stock_expiry_risk(spark: SparkSession, data_dir: str, as_of: date = period.REPORTING_DAY) -> DataFrame:
+    """The stock that will expire unsold at the present rate of demand, and its value."""
+    inputs = Inputs(spark, data_dir)
+    return stock_history.stock_expiry_risk(inputs.lots, inputs.silver(SALES), inputs.products, as_of)
+
+
 def po_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase order's status, milestones and actual lead time."""
     inputs = Inputs(spark, data_dir)
@@ -158,15 +178,17 @@ def prescription_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def doctor_prescribing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def doctor_prescribing_patterns(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """How often each doctor prescribes each product."""
     inputs = Inputs(spark, data_dir)
-    return prescriptions.doctor_prescribing_patterns(inputs["prescriptions"], inputs.products)
+    return prescriptions.doctor_prescribing_patterns(inputs["prescriptions"], inputs.products, ordered)
 
 
-def supplier_license_expiry(spark: SparkSession, data_dir: str, as_of: date = period.REPORTING_DAY) -> DataFrame:
+def supplier_license_expiry(
+    spark: SparkSession, data_dir: str, as_of: date = period.REPORTING_DAY, ordered: bool = False
+) -> DataFrame:
     """The time left on each active supplier's drug licence, with the contact to call."""
-    return suppliers.supplier_license_expiry(Inputs(spark, data_dir).suppliers, as_of)
+    return suppliers.supplier_license_expiry(Inputs(spark, data_dir).suppliers, as_of, ordered)
 
 
 def supplier_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,16 +209,26 @@ def unlicensed_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.unlicensed_supplier_orders(inputs["purchase_orders"], inputs.suppliers)
 
 
-def accounts_payable(spark: SparkSession, data_dir: str, as_of: date = period.REPORTING_DAY) -> DataFrame:
-    """What is still owed to suppliers, and for how long."""
+def accounts_payable(spark: SparkSession, data_dir: str, as_of: date | None = None, ordered: bool = False) -> DataFrame:
+    """What is still owed to suppliers, and for how long.
+
+    With ``as_of``, orders and payments dated after that day are left out. Without, all count.
+    """
     inputs = Inputs(spark, data_dir)
-    return finance.accounts_payable(inputs["purchase_orders"], inputs["payments"], inputs.suppliers, as_of)
+    orders = finance.booked_by(inputs["purchase_orders"], "order_date", as_of)
+    payments = finance.booked_by(inputs["payments"], "payment_date", as_of)
+    return finance.accounts_payable(orders, payments, inputs.suppliers, as_of or period.REPORTING_DAY, ordered)
+
 
+def accounts_receivable(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """What customers still owe, and for how long.
 
-def accounts_receivable(spark: SparkSession, data_dir: str, as_of: date = period.REPORTING_DAY) -> DataFrame:
-    """What customers still owe, and for how long."""
+    With ``as_of``, invoices and payments dated after that day are left out. Without, all count.
+    """
     inputs = Inputs(spark, data_dir)
-    return finance.accounts_receivable(inputs["invoices"], inputs["payments"], inputs["customers"], as_of)
+    invoices = finance.booked_by(inputs["invoices"], "sale_timestamp", as_of)
+    payments = finance.booked_by(inputs["payments"], "payment_date", as_of)
+    return finance.accounts_receivable(invoices, payments, inputs["customers"], as_of or period.REPORTING_DAY)
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,20 +236,20 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.duplicate_payments(Inputs(spark, data_dir)["payments"])
 
 
-def payment_method_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_method_breakdown(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """Monthly payments by payer, method and status."""
-    return finance.payment_method_breakdown(Inputs(spark, data_dir)["payments"])
+    return finance.payment_method_breakdown(Inputs(spark, data_dir)["payments"], ordered)
 
 
-def daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_collections(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """The money collected from customers per day and method."""
-    return finance.daily_collections(Inputs(spark, data_dir)["payments"])
+    return finance.daily_collections(Inputs(spark, data_dir)["payments"], ordered)
 
 
 def gst_by_hsn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales tax per month, tax class and rate."""
     inputs = Inputs(spark, data_dir)
-    return finance.gst_by_hsn(inputs["invoices"], inputs.products)
+    return finance.gst_by_hsn(inputs.with_line_fields("invoices", finance.TAXED_LINE_FIELDS), inputs.products)
 
 
 def customer_summary(spark: SparkSession, data_dir: str, as_of: date = period.REPORTING_DAY) -> DataFrame:
@@ -226,11 +258,11 @@ def customer_summary(spark: SparkSession, data_dir: str, as_of: date = period.RE
     return customers.customer_summary(inputs["customers"], inputs["invoices"], inputs["prescriptions"], as_of)
 
 
-def recalled_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalled_product_sales(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """Every sale of a product that is now recalled or banned."""
     inputs = Inputs(spark, data_dir)
     return recalls.recalled_product_sales(
-        inputs["invoices"], inputs.products, inputs["customers"], inputs["staff_users"]
+        inputs["invoices"], inputs.products, inputs["customers"], inputs["staff_users"], ordered
     )
 
 
@@ -271,6 +303,8 @@ def staff_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.staff_outliers(inputs["staff_users"], inputs["invoices"], inputs["audit_logs"])
 
 
-def inactive_user_accounts(spark: SparkSession, data_dir: str, as_of: datetime = period.PERIOD_END) -> DataFrame:
+def inactive_user_accounts(
+    spark: SparkSession, data_dir: str, as_of: datetime = period.PERIOD_END, ordered: bool = False
+) -> DataFrame:
     """The active accounts that nobody has logged in to for more than 90 days."""
-    return staff.inactive_user_accounts(Inputs(spark, data_dir)["staff_users"], as_of)
+    return staff.inactive_user_accounts(Inputs(spark, data_dir)["staff_users"], as_of, ordered)

@@ -1,6 +1,7 @@
 """Products that have been recalled or banned, and what is affected."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxlake.operators.frames import summarize
 from rxlake.reports.common import completed, invoice_lines, with_details
@@ -12,14 +13,14 @@ def _withdrawn(products: DataFrame) -> DataFrame:
 
 
 def recalled_product_sales(
-    invoices: DataFrame, products: DataFrame, customers: DataFrame, users: DataFrame
+    invoices: DataFrame, products: DataFrame, customers: DataFrame, users: DataFrame, ordered: bool = False
 ) -> DataFrame:
-    """Every invoice line, of any status and date, whose product is now recalled or banned."""
+    """Every invoice line, of any status and date, whose product is now recalled or banned; newest first if ``ordered``."""
     product = ("product_id", "brand_name", "generic_name", "product_status")
     lines = invoice_lines(invoices, "sale_item_id", "product_id", "quantity_sold", "line_total")
     lines = with_details(lines, _withdrawn(products), *product, how="inner")
     lines = with_details(lines, customers, "customer_id", "full_name AS customer_name")
-    return with_details(lines, users, "user_id", "username AS dispensed_by").selectExpr(
+    sales = with_details(lines, users, "user_id", "username AS dispensed_by").selectExpr(
         "sale_id",
         "line_no",
         "sale_item_id",
@@ -31,6 +32,7 @@ def recalled_product_sales(
         "customer_name",
         "dispensed_by",
     )
+    return sales.orderBy(F.desc("sale_timestamp")) if ordered else sales
 
 
 def recall_impact(products: DataFrame, invoices: DataFrame, lots: DataFrame, orders: DataFrame) -> DataFrame:

@@ -70,9 +70,10 @@ def staff_outliers(users: DataFrame, invoices: DataFrame, audit_logs: DataFrame)
     return with_peers.selectExpr(*measured.columns, *scores, flagged)
 
 
-def inactive_user_accounts(users: DataFrame, as_of: datetime) -> DataFrame:
-    """The active accounts that were never used, or not for more than INACTIVE_AFTER."""
+def inactive_user_accounts(users: DataFrame, as_of: datetime, ordered: bool = False) -> DataFrame:
+    """The active accounts that were never used, or not for more than INACTIVE_AFTER; longest first if ``ordered``."""
     cutoff = as_of.astimezone(UTC) - INACTIVE_AFTER
     unused = active(users).where(F.isnull("last_login") | (F.col("last_login") < cutoff))
     days = F.datediff(F.lit(as_of.astimezone(UTC).date()), utc_day("last_login"))
-    return unused.select(*_PERSON, "last_login", days.alias("days_since_login"))
+    accounts = unused.select(*_PERSON, "last_login", days.alias("days_since_login"))
+    return accounts.orderBy(F.desc_nulls_first("days_since_login")) if ordered else accounts

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxlake.reports.common import active, with_details
 from rxlake.reports.procurement import delivery_record
@@ -14,22 +15,27 @@ _PRIMARY_CONTACTS = "inline_outer(filter(contacts, contact -> contact.is_primary
 _SHIPPING_ADDRESSES = "inline_outer(filter(addresses, address -> address.address_type = 'shipping'))"
 
 
+def license_status(days_left: str) -> str:
+    """SQL for the state of a licence with so many days left. One without an expiry date counts as valid."""
+    return f"""CASE WHEN {days_left} < 0 THEN 'EXPIRED'
+                    WHEN {days_left} <= {LICENSE_CRITICAL_DAYS} THEN 'CRITICAL'
+                    WHEN {days_left} <= {LICENSE_WARNING_DAYS} THEN 'WARNING'
+                    ELSE 'VALID' END"""
+
+
 def with_license_status(suppliers: DataFrame, as_of: date) -> DataFrame:
-    """Add days_until_expiry and license_status. A licence without an expiry date counts as valid."""
+    """Add days_until_expiry and license_status."""
     return suppliers.selectExpr(
         "*",
         f"datediff(license_expiry_date, DATE '{as_of}') AS days_until_expiry",
-        f"""CASE WHEN days_until_expiry < 0 THEN 'EXPIRED'
-                 WHEN days_until_expiry <= {LICENSE_CRITICAL_DAYS} THEN 'CRITICAL'
-                 WHEN days_until_expiry <= {LICENSE_WARNING_DAYS} THEN 'WARNING'
-                 ELSE 'VALID' END AS license_status""",
+        f"{license_status('days_until_expiry')} AS license_status",
     )
 
 
-def supplier_license_expiry(suppliers: DataFrame, as_of: date) -> DataFrame:
-    """The state of each active supplier's drug licence, once per primary contact."""
+def supplier_license_expiry(suppliers: DataFrame, as_of: date, ordered: bool = False) -> DataFrame:
+    """The state of each active supplier's drug licence, once per primary contact; soonest first if ``ordered``."""
     contacts = with_license_status(active(suppliers), as_of).selectExpr("*", _PRIMARY_CONTACTS)
-    return contacts.selectExpr(
+    licences = contacts.selectExpr(
         "supplier_id",
         "supplier_name",
         "drug_license_no",
@@ -43,6 +49,7 @@ def supplier_license_expiry(suppliers: DataFrame, as_of: date) -> DataFrame:
         "phone AS primary_phone",
         "email AS primary_email",
     )
+    return licences.orderBy(F.asc_nulls_last("days_until_expiry")) if ordered else licences
 
 
 def supplier_directory(suppliers: DataFrame) -> DataFrame:

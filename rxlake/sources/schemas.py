@@ -4,6 +4,9 @@ SCHEMAS = {
     "topic_records": """
         record_offset bigint, topic string, partition_no int, broker_time timestamp,
         record_key string, record_value string""",
+    "record_repairs": """
+        repair_id bigint, submitted_at timestamp, topic string, partition_no int, record_offset bigint,
+        repaired_by string, repaired_value string""",
     "operator_requests": """
         request_id bigint, received_at timestamp, route string, operator_name string, idempotency_key string,
         product_id string, warehouse_id string, batch_number string, expiry_date date, quantity int,

@@ -16,10 +16,14 @@ class LayerNotReady(RuntimeError):
 
 @dataclass(frozen=True)
 class Lake:
-    """A session and the root folder under which the jobs keep their results."""
+    """A session and the root folder under which the jobs keep their results.
+
+    Streams keep their checkpoints there too, unless ``checkpoints`` names another folder.
+    """
 
     spark: SparkSession
     root: str
+    checkpoints: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -30,6 +34,10 @@ class Lake:
         """The full path of a folder of the lake."""
         return f"{self.root}/{folder}"
 
+    def checkpoint(self, stream: str) -> str:
+        """The full path of the folder in which a stream keeps its position and state."""
+        return f"{self.checkpoints or self.path('checkpoints')}/{stream}"
+
     def has(self, folder: str) -> bool:
         """Whether a folder or file of the lake exists."""
         return files.exists(self.spark, self.path(folder))

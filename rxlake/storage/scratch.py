@@ -9,6 +9,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxlake.operators.frames import empty_frame
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,3 +44,23 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Spool:
+    """Rows that are stored part by part, each only once, and read as one table however many parts there are."""
+
+    def __init__(self, like: DataFrame):
+        self.spark, self.schema = like.sparkSession, like.schema.toNullable()
+        self.parts = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store the spool's columns of more rows, and return these as stored."""
+        self.parts.append(scratch_folder(self.spark))
+        rows.select(*self.schema.names).write.parquet(self.parts[-1])
+        return self.spark.read.schema(self.schema).parquet(self.parts[-1])
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        if not self.parts:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*self.parts)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +11,26 @@ from pyspark.sql.types import StructType
 
 from rxlake.operators.frames import empty_frame, first_per_key
 from rxlake.operators.joins import distinct_keys, lookup
-from rxlake.storage import files
+from rxlake.storage import catalog, files
 
 # So many change sets of one tier are folded into one of the next. The whole table is the top tier.
 FOLD_AT = 16
 _WHOLE_TABLE = 99
 
-_DELETED, _FILE = "_deleted", "_file"
+_DELETED, _FILE = catalog.DELETED, "_file"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's folder within the lake, its non-null key columns and its schema as DDL."""
+    """A table's folder within the lake, its non-null key columns and its schema as DDL.
+
+    Files are sorted by ``clustered_by``, so that a condition on that column skips most of them.
+    """
 
     folder: str
     keys: tuple[str, ...]
     schema: str
+    clustered_by: str | None = None
 
 
 class _Write(NamedTuple):
@@ -46,6 +49,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
+        self.root = root
         self.spec = spec
         self.path = f"{root}/{spec.folder}"
 
@@ -80,19 +84,19 @@ class VersionedTable:
     ) -> DataFrame:
         """The rows that meet ``where`` and share the values of ``columns`` with a row of ``wanted``.
 
-        Only these columns are scanned to find the files with a match, and only those files are read
-        in full. Both conditions must be on columns that never change for a key.
+        Both conditions must be on columns that never change for a key. Parquet skips what ``where``
+        rules out, so that is what keeps a lookup from reading the whole table.
         """
         live = self._paths(self._live(as_of))
         if not live:
             return empty_frame(self.spark, self.schema)
-        values = distinct_keys(wanted, columns)
+        found = lookup(self._load(live).where(where), distinct_keys(wanted, columns), columns, "left_semi")
+        return self._present(self._newest(found))
 
-        def matches(paths: list[str]) -> DataFrame:
-            return lookup(self._load(paths).where(where), values, columns, "left_semi")
-
-        touched = [unquote(row[_FILE]) for row in matches(live).select(_FILE).distinct().collect()]
-        return self._present(self._newest(matches(touched))) if touched else empty_frame(self.spark, self.schema)
+    def written_between(self, after: int, as_of: int) -> DataFrame:
+        """The rows as of a version that were written after another one, and those folded together with them."""
+        newer = self._paths([write for write in self._live(as_of) if write.version > after])
+        return self._present(self._newest(self._load(newer))) if newer else empty_frame(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make rows the whole content of the table."""
@@ -116,13 +120,17 @@ class VersionedTable:
         if tier:
             folded = self._load(self._paths([write for write in live if write.tier < tier]))
             changes = self._newest(changes.unionByName(folded, allowMissingColumns=True)).drop(_FILE)
-        self._write(changes, _Write(number, tier))
+        self._write(changes, _Write(number, tier), merges_writes=tier > 0)
 
     def compact(self) -> None:
         """Store the latest version as a whole, so that readers have nothing to merge. A writer may be running."""
         live = self._live()
         if len(live) > 1:
-            self._write(self.read(live[-1].version), _Write(live[-1].version, _WHOLE_TABLE))
+            self._write(self.read(live[-1].version), _Write(live[-1].version, _WHOLE_TABLE), merges_writes=True)
+
+    def expose(self, view: str) -> None:
+        """Point a lasting view at the latest version. In a database of this lake, it follows later writes."""
+        catalog.define_view(self.spark, view, catalog.merged(self._paths(self._live()), self.schema, self.spec.keys))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither new readers nor a repeated last write need, and that may be expired."""
@@ -176,6 +184,10 @@ class VersionedTable:
     def _present(changes: DataFrame) -> DataFrame:
         return changes.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED, _FILE)
 
-    def _write(self, rows: DataFrame, write: _Write) -> None:
+    def _write(self, rows: DataFrame, write: _Write, merges_writes: bool = False) -> None:
+        if column := self.spec.clustered_by:
+            rows = rows.orderBy(column, *self.spec.keys) if merges_writes else rows.sortWithinPartitions(column)
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._paths([write])[0])
+        for view in catalog.views_of(self.spark, self.root, self.spec.folder):
+            self.expose(view)

@@ -1,19 +1,63 @@
-"""Appending raw broker records to bronze, each exactly once."""
+"""Appending raw broker records to bronze, each exactly once, also after the stream's checkpoint is lost.
+
+Spark's file sink remembers its batch numbers, and would silently skip those of a new checkpoint. So a
+stream never writes to a folder whose checkpoint is gone. Recovery opens a new generation instead: a
+further folder with a checkpoint of its own, which is read together with the earlier ones.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rxlake.events.domains import Domain
-from rxlake.events.layers import bronze_folder
+from rxlake.events.layers import ADDRESS_COLUMNS, add_to_bronze, bronze_folder, generation_folder, read_bronze
 from rxlake.events.parsing import of_topic
-from rxlake.operators.frames import summarize
-from rxlake.storage.lake import Lake
-from rxlake.storage.versioned import TableSpec
-from rxlake.streaming.runner import checkpoint_folder, checkpointed
+from rxlake.operators.frames import empty_frame, summarize
+from rxlake.storage import files
+from rxlake.storage.lake import Lake, LayerNotReady
+from rxlake.storage.versioned import TableSpec, VersionedTable
+from rxlake.streaming.runner import checkpointed
+
+log = logging.getLogger(__name__)
+
+BROKER_PARTITION = ADDRESS_COLUMNS[:2]
+
+
+class CheckpointLost(LayerNotReady):
+    """A stream has written to a bronze folder, but the checkpoint with its position is gone."""
+
+
+def _skipped_files(lake: Lake, domain: Domain | None) -> VersionedTable:
+    """The files of the log that the present generation leaves out. The table's version is that generation."""
+    return lake.table(TableSpec(f"generations/{bronze_folder(domain)}", ("source_file",), "source_file string"))
+
+
+def _skipped_offsets(lake: Lake, folder: str) -> VersionedTable:
+    schema = "source_topic string, source_partition int, skipped_offset bigint"
+    return lake.table(TableSpec(f"start_offsets/{folder}", BROKER_PARTITION, schema))
+
+
+def _last_offsets(records: DataFrame) -> DataFrame:
+    return summarize(records, BROKER_PARTITION, skipped_offset="max(source_offset)")
+
 
-ALL_TOPICS_FOLDER = "bronze/all_topics"
+def _with_file(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", "_metadata.file_path AS source_file")
 
-BROKER_PARTITION = ("source_topic", "source_partition")
+
+def _generation(lake: Lake, domain: Domain | None) -> int:
+    return _skipped_files(lake, domain).latest_version() or 0
+
+
+def has_lost_checkpoint(lake: Lake, domain: Domain | None = None) -> bool:
+    """Whether the present generation's folder holds batches that its checkpoint does not know of."""
+
+    def has_batches(path: str) -> bool:
+        return any(name[0].isdigit() for name in files.child_names(lake.spark, path))
+
+    folder = generation_folder(domain, _generation(lake, domain))
+    return has_batches(f"{lake.path(folder)}/_spark_metadata") and not has_batches(f"{lake.checkpoint(folder)}/offsets")
 
 
 def ingest_bronze(
@@ -27,18 +71,49 @@ def ingest_bronze(
 
     Ingestion starts from the earliest record. To start from the latest record of a captured log,
     pass what it holds now as ``start_after``. As with Kafka's starting offsets, that only matters
-    on the first start; later ones resume from the checkpoint.
+    on the first start; later ones resume from the checkpoint, and raise CheckpointLost if it is gone.
     """
-    folder = bronze_folder(domain) if domain else ALL_TOPICS_FOLDER
+    folder = generation_folder(domain, _generation(lake, domain))
+    if has_lost_checkpoint(lake, domain):
+        raise CheckpointLost(f"The checkpoint of {lake.path(folder)} is gone; recover the ingestion first.")
+    skipped_files, start = _skipped_files(lake, domain), _skipped_offsets(lake, folder)
+    columns = records.columns
+    if skipped_files.exists() and not skipped_files.read().isEmpty():
+        records = _with_file(records).join(skipped_files.read(), "source_file", "left_anti")
     records = of_topic(records, domain) if domain else records
-    schema = "source_topic string, source_partition int, skipped_offset bigint"
-    start = lake.table(TableSpec(f"start_offsets/{folder}", BROKER_PARTITION, schema))
-    if start_after is not None and not start.exists() and not lake.has(checkpoint_folder(folder)):
-        start.replace(summarize(start_after, BROKER_PARTITION, skipped_offset="max(source_offset)"))
+    if start_after is not None and not start.exists() and not files.exists(lake.spark, lake.checkpoint(folder)):
+        start.replace(_last_offsets(start_after))
     if start.exists():
         placed = records.join(start.read(), list(BROKER_PARTITION), "left")
-        records = placed.where("skipped_offset IS NULL OR source_offset > skipped_offset").select(*records.columns)
-    return checkpointed(lake, records, folder, every).format("parquet").start(lake.path(folder))
+        records = placed.where("skipped_offset IS NULL OR source_offset > skipped_offset")
+    return checkpointed(lake, records.select(*columns), folder, every).format("parquet").start(lake.path(folder))
+
+
+def open_generation(lake: Lake, domain: Domain | None = None, captured_log: DataFrame | None = None) -> bool:
+    """If the checkpoint is lost, report it and prepare a new start; returns whether it was.
+
+    With the records that a ``captured_log`` holds now, ingestion restarts from the latest record, and
+    backfill_bronze adds what it skips. Without, as for a broker, it restarts after the stored offsets.
+    """
+    if not has_lost_checkpoint(lake, domain):
+        return False
+    generation, skipped = _generation(lake, domain) + 1, _skipped_files(lake, domain)
+    log.warning("%s has lost its checkpoint; opening generation %d", bronze_folder(domain), generation)
+    if captured_log is None:
+        _skipped_offsets(lake, generation_folder(domain, generation)).replace(_last_offsets(read_bronze(lake, domain)))
+        skipped.replace(empty_frame(lake.spark, skipped.schema), generation)
+    else:
+        skipped.replace(_with_file(captured_log).select("source_file").distinct(), generation)
+    return True
+
+
+def backfill_bronze(lake: Lake, captured_log: DataFrame, domain: Domain | None = None) -> DataFrame:
+    """Store the records that the restart skipped and whose address bronze lacks, and return them.
+
+    Only skipped files are looked at, so the stream may be running. A second backfill adds nothing.
+    """
+    skipped = _with_file(captured_log).join(_skipped_files(lake, domain).read(), "source_file", "left_semi")
+    return add_to_bronze(lake, domain, of_topic(skipped, domain) if domain else skipped)
 
 
 def stored_offsets(bronze: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keeping track of each event's newest copy across micro-batches.
 
 A copy may come months after the first, so there is no watermark after which an id can be
-forgotten. The newest copies are kept in a table rather than in streaming state.
+forgotten. The newest copies are kept in a table, clustered by when their id was first seen.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rxlake.events.silver import ADDRESS, newest_first
 from rxlake.operators.frames import first_per_key
 from rxlake.storage.versioned import VersionedTable
+from rxlake.streaming.first_seen import one_of
 
-ADDRESS_SCHEMA = "source_kafka_timestamp timestamp, source_offset bigint, source_partition int"
+ADDRESS_SCHEMA = "source_kafka_timestamp timestamp, source_offset bigint, source_partition int, event_seen bigint"
 
 
 def replacements(newest_copies: VersionedTable, batch: DataFrame, version: int) -> DataFrame:
@@ -23,7 +24,7 @@ def replacements(newest_copies: VersionedTable, batch: DataFrame, version: int)
     copy = f"struct({', '.join(newest_copies.schema.names)})"
     identified = batch.where("event_id IS NOT NULL")
     arrived = first_per_key(identified, ["event_id"], newest_first()).selectExpr("event_id", f"{copy} AS arrived")
-    stored = newest_copies.matching(identified, ["event_id"], version - 1)
+    stored = newest_copies.matching(identified, ["event_id"], version - 1, one_of(identified, "event_seen"))
 
     def address(side: str):
         return F.struct(*(f"{side}.{name}" for name in ADDRESS))

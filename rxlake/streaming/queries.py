@@ -6,7 +6,6 @@ from rxlake.events.domains import DOMAINS, INVENTORY, PROCUREMENT, SALES, Domain
 from rxlake.events.layers import read_bronze
 from rxlake.inputs import Inputs
 from rxlake.operators.frames import union_all
-from rxlake.operators.spread import spread_few_files
 from rxlake.storage.lake import Lake
 from rxlake.streaming import requests, silver, totals
 from rxlake.streaming.bronze import ingest_bronze
@@ -33,13 +32,9 @@ def sales_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir, SALES)
 
 
-def _records_to_parse(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
-    return spread_few_files(inputs.stream_records(files_per_batch), "source_offset", files_of=inputs.records)
-
-
 def silver_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The silver events of all domains as the stream leaves them."""
-    lake, records = Lake.scratch(spark), _records_to_parse(Inputs(spark, data_dir), files_per_batch)
+    lake, records = Lake.scratch(spark), Inputs(spark, data_dir).stream_records(files_per_batch)
     streams = [silver.stream_silver(lake, records, domain) for domain in DOMAINS]
     for stream in streams:
         stream.awaitTermination()
@@ -52,14 +47,13 @@ def silver_stream(spark: SparkSession, data_dir: str, files_per_batch: int | Non
 def balance_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The live stock balance per lot."""
     lake, inputs = Lake.scratch(spark), Inputs(spark, data_dir)
-    records = _records_to_parse(inputs, files_per_batch)
-    totals.stream_balances(lake, records, inputs.products, inputs.warehouses).awaitTermination()
-    return lake.table(totals.LIVE_BALANCES).read()
+    totals.stream_balances(lake, inputs.stream_records(files_per_batch)).awaitTermination()
+    return totals.live_balances(lake, inputs.products, inputs.warehouses)
 
 
 def hourly_revenue_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The live revenue per hour and currency."""
-    lake, records = Lake.scratch(spark), _records_to_parse(Inputs(spark, data_dir), files_per_batch)
+    lake, records = Lake.scratch(spark), Inputs(spark, data_dir).stream_records(files_per_batch)
     totals.stream_hourly_revenue(lake, records).awaitTermination()
     return lake.table(totals.HOURLY_REVENUE).read()
 

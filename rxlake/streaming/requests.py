@@ -6,7 +6,6 @@ for it and decides again from there. Requests that arrive in order are decided o
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,23 +21,30 @@ from rxlake.operators.joins import distinct_keys, lookup
 from rxlake.sources.schemas import SCHEMAS
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec, VersionedTable
+from rxlake.streaming.first_seen import one_of
 from rxlake.streaming.runner import for_each_batch
 
 LIVE_LOTS = TableSpec(
     "live/lots",
     LOT,
     """product_id string, warehouse_id string, batch_number string, quantity_on_hand bigint,
-       accepted_requests bigint, refused_requests bigint""",
+       accepted_requests bigint, refused_requests bigint, lot_seen bigint""",
+    clustered_by="lot_seen",
 )
 LIVE_STOCK_OUTCOMES = TableSpec(
-    "live/stock_outcomes", ("request_id",), f"{STOCK_REQUEST_SCHEMA}, {ledger.OUTCOME_SCHEMA}"
+    "live/stock_outcomes", ("request_id",), f"{STOCK_REQUEST_SCHEMA}, {ledger.OUTCOME_SCHEMA}", "received_at"
+)
+LIVE_ORDER_OUTCOMES = TableSpec(
+    "live/order_outcomes", ("request_id",), f"{orders.ORDER_OUTCOMES.schema}, order_seen bigint", "order_seen"
 )
-LIVE_ORDER_OUTCOMES = replace(orders.ORDER_OUTCOMES, folder="live/order_outcomes")
 LIVE_ORDERS = TableSpec(
     "live/orders", ("po_id",), f"{SCHEMAS['pending_orders']}, applied_requests bigint, refused_requests bigint"
 )
 RETRY_DECISIONS = TableSpec(
-    "live/retry_decisions", ("request_id",), f"{STOCK_REQUEST_SCHEMA}, replayed boolean, executed_request_id bigint"
+    "live/retry_decisions",
+    ("request_id",),
+    f"{STOCK_REQUEST_SCHEMA}, replayed boolean, executed_request_id bigint",
+    clustered_by="received_at",
 )
 EXECUTED_REQUESTS = TableSpec("live/executed_requests", ("request_id",), STOCK_REQUEST_SCHEMA)
 TABLES = (LIVE_LOTS, LIVE_STOCK_OUTCOMES, LIVE_ORDER_OUTCOMES, LIVE_ORDERS, RETRY_DECISIONS, EXECUTED_REQUESTS)
@@ -48,12 +54,13 @@ _OVERTAKEN = "received_at >= resume_at"
 
 def stream_lots(lake: Lake, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the guarded stock on hand up to date; live_lots reads it."""
-    return for_each_batch(lake, well_formed_requests(requests), LIVE_LOTS.folder, _update_lots, every)
+    stock_requests = well_formed_requests(requests)
+    return for_each_batch(lake, stock_requests, LIVE_LOTS.folder, _update_lots, every, {"lot_seen": LOT})
 
 
 def live_lots(lake: Lake) -> DataFrame:
     """The lots that exist. The stored table also counts the refusals of those still waiting for a receipt."""
-    return lake.table(LIVE_LOTS).read().where("quantity_on_hand IS NOT NULL")
+    return lake.table(LIVE_LOTS).read().where("quantity_on_hand IS NOT NULL").drop("lot_seen")
 
 
 def stream_retries(lake: Lake, requests: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -66,8 +73,8 @@ def stream_orders(lake: Lake, requests: DataFrame, drafted: DataFrame, every: st
     table = lake.table(LIVE_ORDERS)
     if not table.exists():
         table.replace(drafted.selectExpr("*", "0 AS applied_requests", "0 AS refused_requests"), version=0)
-    update = partial(_update_orders, drafted=drafted)
-    return for_each_batch(lake, orders.order_requests(requests), LIVE_ORDERS.folder, update, every)
+    update, indexes = partial(_update_orders, drafted=drafted), {"order_seen": ["po_id"]}
+    return for_each_batch(lake, orders.order_requests(requests), LIVE_ORDERS.folder, update, every, indexes)
 
 
 def _earlier_decisions(
@@ -86,14 +93,16 @@ def _within_reach_of(batch: DataFrame) -> Column:
 
 def _update_lots(lake: Lake, batch: DataFrame, version: int) -> None:
     outcomes, lots = lake.table(LIVE_STOCK_OUTCOMES), lake.table(LIVE_LOTS)
+    stored = lots.matching(batch, LOT, version - 1, one_of(batch, "lot_seen"))
+    first_seen, batch = batch.select(*LOT, "lot_seen").distinct(), batch.drop("lot_seen")
     with cached(_earlier_decisions(outcomes, batch, LOT, version, _within_reach_of(batch))) as recent:
         overtaken = recent.where(_OVERTAKEN)
-        rewound = ledger.rewind(lots.matching(batch, LOT, version - 1), overtaken)
+        rewound = ledger.rewind(stored, overtaken)
         opening = ledger.opening_entries(rewound, recent.where(f"NOT {_OVERTAKEN}"))
         entries = ledger.apply_requests(union_all([batch, overtaken.select(*batch.columns), opening]))
         with cached(entries.where("request_id IS NOT NULL")) as decided:
             outcomes.upsert(decided, version)
-            lots.upsert(ledger.advance(rewound, decided), version)
+            lots.upsert(ledger.advance(rewound, decided).join(first_seen, list(LOT)), version)
 
 
 def _update_retries(lake: Lake, batch: DataFrame, version: int) -> None:
@@ -111,11 +120,12 @@ def _update_retries(lake: Lake, batch: DataFrame, version: int) -> None:
 def _update_orders(lake: Lake, batch: DataFrame, version: int, drafted: DataFrame) -> None:
     outcomes, key = lake.table(LIVE_ORDER_OUTCOMES), ["po_id"]
     touched = lookup(drafted, distinct_keys(batch, key), key, "left_semi")
-    earlier = _earlier_decisions(outcomes, batch, key, version).drop("result", "status_after")
+    stored = _earlier_decisions(outcomes, batch.dropna(subset=key), key, version, one_of(batch, "order_seen"))
+    earlier, first_seen = stored.drop("result", "status_after"), batch.select(*key, "order_seen").distinct()
     # Earlier moves come out the same again, and bring an order to the state it was in.
     reopened = F.expr(f"{_OVERTAKEN} OR applied")
     requests = batch.unionByName(earlier.where(reopened).select(*batch.columns))
     with cached(orders.order_outcomes(touched, requests)) as decided:
-        outcomes.upsert(decided, version)
+        outcomes.upsert(lookup(decided, first_seen, key), version)
         all_outcomes = union_all([decided, earlier.where(~reopened)])
         lake.table(LIVE_ORDERS).upsert(orders.apply_outcomes(touched, all_outcomes), version)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rxlake.operators.frames import cached
 from rxlake.storage.lake import Lake
+from rxlake.streaming.first_seen import Indexes, apply_index_rows, with_index_rows
 
 BatchHandler = Callable[[Lake, DataFrame, int], None]
 
@@ -17,10 +18,13 @@ _BATCH_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-
-def checkpoint_folder(name: str) -> str:
-    """Where a stream keeps its position within the lake."""
-    return f"checkpoints/{name}"
+# Unless a session chooses otherwise, state is kept off the heap, and a batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def checkpointed(lake: Lake, stream: DataFrame, name: str, every: str | None) -> DataStreamWriter:
@@ -28,12 +32,14 @@ def checkpointed(lake: Lake, stream: DataFrame, name: str, every: str | None) ->
 
     It stops once it has caught up, or with an interval such as "1 minute" in ``every`` keeps running.
     """
-    writer = stream.writeStream.option("checkpointLocation", lake.path(checkpoint_folder(name)))
+    writer = stream.writeStream.option("checkpointLocation", lake.checkpoint(name))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def for_each_batch(lake: Lake, stream: DataFrame, name: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
-    """Call ``handle(lake, batch, version)`` for each micro-batch, which is read only once.
+def for_each_batch(
+    lake: Lake, stream: DataFrame, name: str, handle: BatchHandler, every: str | None, indexes: Indexes | None = None
+) -> StreamingQuery:
+    """Call ``handle(lake, batch, version)`` for each micro-batch, which has a column for each of the ``indexes``.
 
     A handler reads its tables as of ``version - 1`` and writes them as ``version``. A batch that is
     run again after a stop therefore sees the same state, and skips the writes it had finished.
@@ -43,6 +49,14 @@ def for_each_batch(lake: Lake, stream: DataFrame, name: str, handle: BatchHandle
         for setting, value in _BATCH_SETTINGS.items():
             batch.sparkSession.conf.set(setting, value)
         with cached(batch):
+            if indexes:
+                # The state is saved only once every partition has been computed, needed or not.
+                batch.count()
+                batch = apply_index_rows(batch, indexes)
             handle(Lake(batch.sparkSession, lake.root), batch, batch_id + 1)
 
-    return checkpointed(lake, stream, name, every).foreachBatch(run).start()
+    if indexes:
+        stream = with_index_rows(stream, indexes)
+        for setting, value in _STATE_SETTINGS.items():
+            lake.spark.conf.set(setting, lake.spark.conf.get(setting, value))
+    return checkpointed(lake, stream, name, every).outputMode("update").foreachBatch(run).start()

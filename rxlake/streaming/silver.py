@@ -12,13 +12,16 @@ from rxlake.events.silver import IS_VALID, rank_copies, validate, with_copy_key,
 from rxlake.operators.frames import cached
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
+from rxlake.streaming.first_seen import one_of
 from rxlake.streaming.runner import for_each_batch
 
+_BOOKKEEPING = ("copy_key", "copy_seen")
+
 
 def newest_copies(domain: Domain) -> TableSpec:
     """The table of each event's newest copy, whose valid rows are the live silver table."""
-    schema = f"{silver_schema(domain)}, violations string, copy_key string"
-    return TableSpec(f"live/newest_copies/{domain.name}", ("copy_key",), schema)
+    schema = f"{silver_schema(domain)}, violations string, copy_key string, copy_seen bigint"
+    return TableSpec(f"live/newest_copies/{domain.name}", ("copy_key",), schema, clustered_by="copy_seen")
 
 
 def _superseded_folder(domain: Domain) -> str:
@@ -33,25 +36,27 @@ def stream_silver(lake: Lake, records: DataFrame, domain: Domain, every: str | N
     tables equal those of the batch job, however the records are ordered or cut into batches.
     """
     events = with_copy_key(validate(records, domain))
-    return for_each_batch(lake, events, newest_copies(domain).folder, partial(_merge, domain=domain), every)
+    merge = partial(_merge, domain=domain)
+    return for_each_batch(lake, events, newest_copies(domain).folder, merge, every, {"copy_seen": ["copy_key"]})
 
 
 def _merge(lake: Lake, batch: DataFrame, version: int, domain: Domain) -> None:
     table = lake.table(newest_copies(domain))
-    with cached(rank_copies(batch.unionByName(table.matching(batch, ["copy_key"], version - 1)))) as ranked:
-        superseded = with_reasons(ranked.where("dedupe_rank > 1")).drop("dedupe_rank", "copy_key")
+    stored = table.matching(batch, ["copy_key"], version - 1, one_of(batch, "copy_seen"))
+    with cached(rank_copies(batch.unionByName(stored))) as ranked:
+        superseded = with_reasons(ranked.where("dedupe_rank > 1")).drop("dedupe_rank", *_BOOKKEEPING)
         superseded.write.mode("overwrite").parquet(lake.path(f"{_superseded_folder(domain)}/batch={version}"))
         table.upsert(ranked.where("dedupe_rank = 1"), version)
 
 
 def live_silver(lake: Lake, domain: Domain) -> DataFrame:
     """A domain's silver events as the stream has them now."""
-    return lake.table(newest_copies(domain)).read().where(IS_VALID).drop("violations", "copy_key")
+    return lake.table(newest_copies(domain)).read().where(IS_VALID).drop("violations", *_BOOKKEEPING)
 
 
 def live_quarantine(lake: Lake, domain: Domain) -> DataFrame:
     """A domain's invalid and superseded records as the stream has them now, with their reasons."""
     invalid = lake.table(newest_copies(domain)).read().where(f"NOT {IS_VALID}")
-    held = with_reasons(invalid.withColumn("dedupe_rank", F.lit(1))).drop("dedupe_rank", "copy_key")
+    held = with_reasons(invalid.withColumn("dedupe_rank", F.lit(1))).drop("dedupe_rank", *_BOOKKEEPING)
     superseded = lake.read(_superseded_folder(domain), f"{silver_schema(domain)}, quarantine_reasons array<string>")
     return held.unionByName(superseded.select(*held.columns))

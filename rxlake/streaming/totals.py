@@ -4,9 +4,6 @@ Each batch is reduced to the copies that start or stop counting. Their signed ef
 the stored totals of the keys they touch, and only those rows are written.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +15,8 @@ from rxlake.operators.frames import cached, summarize, union_all
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
 from rxlake.streaming.copies import ADDRESS_SCHEMA, replacements, signed_events
-from rxlake.streaming.runner import for_each_batch
+from rxlake.streaming.first_seen import Indexes, one_of
+from rxlake.streaming.runner import BatchHandler, for_each_batch
 from rxlake.warehouse.balance import known_stock
 
 LATE_AFTER_MICROS = MICROS_PER_HOUR
@@ -27,46 +25,52 @@ LIVE_BALANCES = TableSpec(
     "live/balances",
     LOT,
     """product_id string, warehouse_id string, batch_number string, current_quantity bigint, movements bigint,
-       last_event_time timestamp""",
+       last_event_time timestamp, lot_seen bigint""",
+    clustered_by="lot_seen",
 )
 HOURLY_REVENUE = TableSpec(
     "live/hourly_revenue",
     ("hour_start", "currency"),
     """hour_start timestamp, currency string, transactions bigint, units_sold bigint, gross_revenue decimal(30,2),
        late_transactions bigint""",
+    clustered_by="hour_start",
 )
 COUNTED_MOVEMENTS = TableSpec(
     "live/counted_movements",
     ("event_id",),
     f"""event_id string, {ADDRESS_SCHEMA}, counts boolean, event_time timestamp, product_id string,
-        warehouse_id string, batch_number string, quantity_delta int""",
+        warehouse_id string, batch_number string, quantity_delta int, lot_seen bigint""",
+    clustered_by="event_seen",
 )
 COUNTED_SALES = TableSpec(
     "live/counted_sales",
     ("event_id",),
     f"""event_id string, {ADDRESS_SCHEMA}, counts boolean, event_time timestamp, currency string, quantity int,
         unit_price decimal(10,2)""",
+    clustered_by="event_seen",
 )
 TABLES = (LIVE_BALANCES, HOURLY_REVENUE, COUNTED_MOVEMENTS, COUNTED_SALES)
 
 
-def stream_balances(
-    lake: Lake, records: DataFrame, products: DataFrame, warehouses: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep LIVE_BALANCES, the stock of each lot of the given products and warehouses, up to date."""
+def stream_balances(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep LIVE_BALANCES up to date for all lots, also those whose product or warehouse is not known yet."""
     events = validate(records, INVENTORY).withColumn("counts", F.expr(IS_VALID))
-    update = partial(_update_balances, products=products, warehouses=warehouses)
-    return _stream_effects(lake, events, COUNTED_MOVEMENTS, update, every)
+    return _stream_effects(lake, events, COUNTED_MOVEMENTS, _update_balances, every, {"lot_seen": LOT})
+
+
+def live_balances(lake: Lake, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The stock of each lot of the given products and warehouses, however late these became known."""
+    return known_stock(lake.table(LIVE_BALANCES).read().drop("lot_seen"), products, warehouses)
 
 
 def stream_hourly_revenue(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep HOURLY_REVENUE up to date; a late sale corrects the hour in which it happened."""
     events = validate(records, SALES).withColumn("counts", F.expr(f"{IS_VALID} AND event_type = '{SALE_CREATED}'"))
-    return _stream_effects(lake, events, COUNTED_SALES, _update_revenue, every)
+    return _stream_effects(lake, events, COUNTED_SALES, _update_revenue, every, {})
 
 
 def _stream_effects(
-    lake: Lake, events: DataFrame, copies: TableSpec, update: Callable[[Lake, DataFrame, int], None], every: str | None
+    lake: Lake, events: DataFrame, copies: TableSpec, update: BatchHandler, every: str | None, indexes: Indexes
 ) -> StreamingQuery:
     def handle(lake: Lake, batch: DataFrame, version: int) -> None:
         table = lake.table(copies)
@@ -74,7 +78,8 @@ def _stream_effects(
             table.upsert(replaced.select("arrived.*"), version)
             update(lake, signed_events(replaced), version)
 
-    return for_each_batch(lake, events.selectExpr(*lake.table(copies).schema.names), copies.folder, handle, every)
+    needed = events.select(*(name for name in lake.table(copies).schema.names if name in events.columns))
+    return for_each_batch(lake, needed, copies.folder, handle, every, {"event_seen": ["event_id"], **indexes})
 
 
 def _update_revenue(lake: Lake, effects: DataFrame, version: int) -> None:
@@ -87,31 +92,32 @@ def _update_revenue(lake: Lake, effects: DataFrame, version: int) -> None:
         "sign * quantity * unit_price AS gross_revenue",
         "IF(is_late, sign, 0) AS late_transactions",
     )
-    stored = table.matching(changes, HOURLY_REVENUE.keys, version - 1)
+    stored = table.matching(changes, HOURLY_REVENUE.keys, version - 1, one_of(changes, "hour_start"))
     sums = {name: f"sum({name})" for name in changes.columns if name not in HOURLY_REVENUE.keys}
     totals = summarize(union_all([stored, changes]), HOURLY_REVENUE.keys, **sums)
     table.upsert(totals, version, delete=F.expr("transactions = 0"))
 
 
-def _update_balances(lake: Lake, effects: DataFrame, version: int, products: DataFrame, warehouses: DataFrame) -> None:
+def _update_balances(lake: Lake, effects: DataFrame, version: int) -> None:
     table = lake.table(LIVE_BALANCES)
     changes = effects.selectExpr(
         *LOT,
+        "lot_seen",
         "sign * bigint(quantity_delta) AS current_quantity",
         "sign AS movements",
         "IF(sign > 0, event_time, NULL) AS added_time",
         "IF(sign < 0, event_time, NULL) AS withdrawn_time",
     )
     totals = summarize(
-        union_all([table.matching(changes, LOT, version - 1), changes]),
-        LOT,
+        union_all([table.matching(changes, LOT, version - 1, one_of(changes, "lot_seen")), changes]),
+        [*LOT, "lot_seen"],
         current_quantity="sum(current_quantity)",
         movements="sum(movements)",
         last_event_time="greatest(max(last_event_time), max(added_time))",
         lost_latest="""(max(withdrawn_time) = max(last_event_time)) IS TRUE
                        AND (max(added_time) >= max(last_event_time)) IS NOT TRUE""",
     )
-    with cached(known_stock(totals, products, warehouses)) as lots:
+    with cached(totals) as lots:
         table.upsert(_with_latest_times(lake, lots, version), version, delete=F.expr("movements = 0"))
 
 
@@ -122,6 +128,7 @@ def _with_latest_times(lake: Lake, lots: DataFrame, version: int) -> DataFrame:
         return lots
     # A correction can move an event to another lot, so those that ever named a lot are looked up again by id.
     table = lake.table(COUNTED_MOVEMENTS)
-    movements = table.matching(table.matching(stale, LOT, version), ["event_id"], version).where("counts")
+    named = table.matching(stale, LOT, version, one_of(stale, "lot_seen"))
+    movements = table.matching(named, ["event_id"], version, one_of(named, "event_seen")).where("counts")
     looked_up = lots.join(summarize(movements, LOT, latest="max(event_time)"), list(LOT), "left")
     return looked_up.withColumn("last_event_time", F.expr("IF(lost_latest, latest, last_event_time)"))

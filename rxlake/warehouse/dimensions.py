@@ -2,9 +2,10 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.times import utc_day
@@ -68,12 +69,27 @@ def publish_current(lake: Lake, dimension: Dimension) -> DataFrame:
     return current
 
 
+def contradicting_extracts(versions: DataFrame, dimension: Dimension, snapshots: DataFrame) -> list[date]:
+    """The dates on which the snapshots' ids and tracked values are not those of the versions valid then.
+
+    Both sides are reduced to a checksum per date, so they are scanned once and not joined.
+    """
+    content = F.xxhash64(dimension.id_column, *(F.coalesce(name, F.lit("")) for name in dimension.tracked))
+    borders = F.explode(F.array(utc_day("valid_from"), utc_day("valid_to"))).alias("snapshot_date")
+    marks = [versions.select(borders, content.alias("change")), snapshots.select("snapshot_date", content.alias("given"))]
+    days = summarize(union_all(marks), ["snapshot_date"], change="bit_xor(change)", given="bit_xor(given)")
+    stored = F.bit_xor("change").over(Window.orderBy(F.asc_nulls_last("snapshot_date")))
+    differing = days.withColumn("stored", stored).where("given <> coalesce(stored, 0)")
+    return sorted(row.snapshot_date for row in differing.collect())
+
+
 def refresh_dimension(lake: Lake, dimension: Dimension, extracts: DataFrame) -> int:
     """Merge every extract newer than the stored dimension's last change, oldest first.
 
     A backlog of extracts costs one pass and one write, and gives the versions that merging them
     one at a time would. No version is ever deleted. Returns the affected rows: versions opened
     plus versions closed, so that a changed id counts twice and a repeated refresh gives 0.
+    Older extracts that contradict the stored history are reported in a warning.
     """
     table = lake.table(dimension.table)
     stored = table.read()
@@ -84,6 +100,9 @@ def refresh_dimension(lake: Lake, dimension: Dimension, extracts: DataFrame) ->
 
     pending = entity_extracts(extracts, dimension.entity).withColumnRenamed("extract_date", "snapshot_date")
     if last_change:
+        if ignored := contradicting_extracts(stored, dimension, pending.where(F.col("snapshot_date") <= last_change)):
+            days = ", ".join(map(str, ignored))
+            log.warning("%s extracts of %s came late or were corrected, and are not merged", dimension.entity, days)
         pending = pending.where(F.col("snapshot_date") > last_change)
     dates = [row.snapshot_date for row in pending.select("snapshot_date").distinct().collect()]
     if not dates:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rxlake.events.domains import DOMAINS, INVENTORY, PROCUREMENT, SALE_CANCELLED, SALES, Domain
 from rxlake.functions.times import utc_month
 from rxlake.operators.frames import counted, summarize, union_all
+from rxlake.operators.joins import lookup
 from rxlake.storage.lake import Lake
 from rxlake.warehouse.dimensions import PRODUCT, SUPPLIER, WAREHOUSE, Dimension, current_versions
 from rxlake.warehouse.staging import read_staging
@@ -73,22 +74,24 @@ def read_facts(lake: Lake, domain: Domain) -> DataFrame:
     return lake.read(fact_folder(domain), schema)
 
 
-def load_facts(lake: Lake, domain: Domain, run_time: datetime) -> int:
-    """Append the staged events that are not facts yet, with the keys of the current dimension rows.
+def load_facts(lake: Lake, domain: Domain, run_time: datetime, events: DataFrame | None = None) -> int:
+    """Append the staged or given events that are not facts yet, with the keys of the current dimension rows.
 
     Loaded facts never change, and a repeated or restarted load adds only what is still missing.
     Ids are looked for in all months, because a newer copy of an event may carry another time.
     Returns the rows inserted.
     """
     layout = LAYOUTS[domain.name]
-    events = read_staging(lake, domain).join(read_facts(lake, domain).select("event_id"), "event_id", "left_anti")
+    events = read_staging(lake, domain) if events is None else events
+    events = events.join(read_facts(lake, domain).select("event_id"), "event_id", "left_anti")
     for dimension in layout.dimensions:
         keys = current_versions(lake, dimension).select(dimension.id_column, dimension.key_column)
-        events = events.join(keys, dimension.id_column, "inner" if dimension in layout.required else "left")
+        events = lookup(events, keys, [dimension.id_column], "inner" if dimension in layout.required else "left")
 
     measures = {name: F.expr(sql).cast(data_type) for name, (data_type, sql) in layout.measures.items()}
     facts = events.withColumns({**measures, "inserted_at": F.lit(run_time), "event_month": utc_month("event_time")})
-    facts, counts = counted(facts.selectExpr(*_fact_columns(domain)), inserted="count(*)")
+    by_month = facts.selectExpr(*_fact_columns(domain)).hint("rebalance", "event_month")
+    facts, counts = counted(by_month, inserted="count(*)")
     in_time_order = facts.sortWithinPartitions("event_month", "event_time")
     in_time_order.write.mode("append").partitionBy("event_month").parquet(lake.path(fact_folder(domain)))
     inserted = counts.get["inserted"]

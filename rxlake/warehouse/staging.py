@@ -1,10 +1,8 @@
 """Staging tables: the events of the next fact load, in fixed columns and types."""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxlake.events.domains import Domain
@@ -31,16 +29,6 @@ def read_staging(lake: Lake, domain: Domain) -> DataFrame:
     return lake.read(staging_folder(domain), silver_schema(domain))
 
 
-def arrived_since(events: DataFrame, since: datetime) -> DataFrame:
-    """The events that a load at ``since`` cannot have seen, and those whose arrival is unknown.
-
-    Staging only these keeps frequent loads small. Events that waited for their master data get
-    their next chance with the next full staging.
-    """
-    arrival = F.col("source_kafka_timestamp")
-    return events.where(arrival.isNull() | (arrival >= since))
-
-
 def stage(lake: Lake, domain: Domain, events: DataFrame | None = None) -> int:
     """Replace a domain's staging table with its silver folder, or with ``events``; returns the rows staged."""
     rows = read_silver(lake, domain) if events is None else events

@@ -23,7 +23,9 @@ def command(lake, small_dir):
 def test_the_inventory_steps_one_by_one(spark, lake, small_dir, tmp_path, command, caplog):
     assert command("gold", "inventory") == 1
     assert "No silver inventory events" in caplog.text
-    for step in ("ingest inventory", "silver inventory", "stage inventory", "dimensions", "facts inventory"):
+    for step in ("ingest", "recover", "silver", "stage"):
+        assert command(step, "inventory") == 0
+    for step in ("dimensions", "facts inventory", "drift"):
         assert command(*step.split()) == 0
     assert command("check", "inventory") == 1
     assert "staged_events_not_loaded" in caplog.text
@@ -68,14 +70,10 @@ def test_live_tables_catch_up_and_stop(lake, command):
     assert all(lake.table(table).latest_version() == 1 for table in (*tables, requests.LIVE_ORDERS))
 
 
-def test_facts_can_be_loaded_from_live_silver_bit_by_bit(spark, small_dir, command):
-    assert (command("live-silver", "sales"), command("dimensions")) == (0, 0)
-    loaded = []
-    for since in (["--since", "2026-03-01"], []):
-        assert (command("stage-live", "sales", *since), command("facts", "sales")) == (0, 0)
-        assert command("sql", "SHOW VIEWS") == 0
-        loaded.append(spark.table("sales_facts").count())
-    assert 0 < loaded[0] < loaded[1] == spark.table("sales_live_silver").count()
+def test_facts_can_be_loaded_from_live_silver(spark, small_dir, command):
+    assert (command("live-silver", "sales"), command("dimensions"), command("load-live", "sales")) == (0, 0, 0)
+    assert command("sql", "SHOW VIEWS") == 0
+    assert 0 < spark.table("sales_facts").count() == spark.table("sales_live_silver").count()
     versions = spark.table("dimensions_product").drop("product_sk")
     assert_matches(versions, run_sql(small_dir, definition("product_versions")))
 

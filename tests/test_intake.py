@@ -9,9 +9,10 @@ from rxlake.definitions import definition
 from rxlake.events.domains import INVENTORY
 from rxlake.events.producer_contract import contract_violations
 from rxlake.events.silver import silver_events
-from rxlake.intake import orders, outbox, policies, queries, stock
+from rxlake.intake import ledger, orders, outbox, policies, queries, retries, stock
 from rxlake.intake.retries import recognise_retries
 from rxlake.intake.stock_rules import well_formed_requests
+from rxlake.operators.skew import SLICE_ROWS_SETTING
 from rxlake.warehouse.reorder import DRAFTED_ORDERS
 from tests import replay
 from tests.replay import stock_request
@@ -60,6 +61,41 @@ def test_a_lot_whose_stock_never_forgets_its_start(spark):
     assert outcomes_of(spark, requests) == replay.replay_stock(requests)
 
 
+def rows_given_to(monkeypatch, module, name):
+    """The number of rows that each call of a function gets."""
+    counts, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda given, *others: counts.append(given.count()) or function(given, *others))
+    return counts
+
+
+def test_only_lots_with_a_conflict_are_scanned_in_python(spark, monkeypatch):
+    scanned = rows_given_to(monkeypatch, ledger, "scan_groups")
+    calm = [("sold", 1, "k"), ("received", 5, "k"), ("sold", 9, "k"), ("adjusted", -9, None), ("received", 2, None)]
+    requests = [stock_request(n, route, quantity, idempotency_key=key) for n, (route, quantity, key) in enumerate(calm)]
+    requests += [stock_request(8, "received", 1, batch_number="short"), stock_request(9, "sold", 2, batch_number="short")]
+    assert outcomes_of(spark, requests) == replay.replay_stock(requests)
+    assert scanned == [2]
+
+
+@pytest.mark.parametrize("count", [150, 300])
+def test_the_work_on_the_worst_hot_lot_grows_in_proportion(spark, configure, monkeypatch, count):
+    configure({SLICE_ROWS_SETTING: 25})
+    decided = rows_given_to(monkeypatch, ledger, "_decide")
+    requests = [stock_request(n, "received", 1 + n, n * DAY // 11, idempotency_key="k") for n in range(count)]
+    assert outcomes_of(spark, requests) == replay.replay_stock(requests)
+    assert len(decided) > ledger.PREDICTING_PASSES
+    assert 2 * count < sum(decided) < 4.2 * count
+
+
+def test_only_runs_of_a_key_that_outlast_the_window_are_scanned_in_python(spark, monkeypatch):
+    scanned = rows_given_to(monkeypatch, retries, "scan_groups")
+    days = [0, 0.5, 1, 5, 6, 6.5, 7.5, 10]
+    requests = [stock_request(n, "received", 1, day * DAY, idempotency_key="k") for n, day in enumerate(days)]
+    decided = recognise_retries(well_formed_requests(frame(spark, "operator_requests", requests)))
+    assert [executed for _, executed in sorted(rows(decided, "request_id", "executed_request_id"))] == [0, 0, 0, 3, 3, 5, 5, 7]
+    assert scanned == [2]
+
+
 @pytest.mark.usefixtures("any_group_size")
 def test_retries_equal_a_replay(spark):
     requests = replay.random_stock_requests(4, 500, 0.3)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rxlake.operators import joins, skew
+from rxlake.operators import clustering, joins, skew
 from rxlake.operators.clustering import with_clusters
 from rxlake.operators.components import connected_components
 from tests.support import bag, rows
@@ -33,11 +33,10 @@ def test_hot_groups_are_cut_into_small_ordered_slices(lopsided, configure):
     assert values == sorted(values)
 
 
-def test_groups_beyond_the_largest_few_take_the_ordinary_path(lopsided, configure, monkeypatch):
-    configure({skew.SLICE_ROWS_SETTING: 25})
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 1)
-    groups = skew.find_hot_groups(lopsided, ["key"])
-    assert (groups.hot.count(), groups.ordinary.count()) == (120, 240)
+def test_any_number_of_hot_groups_is_split(spark, configure):
+    configure({skew.SLICE_ROWS_SETTING: 2})
+    groups = skew.find_hot_groups(spark.range(60_002).selectExpr("id div 3 AS key"), ["key"])
+    assert (groups.hot.count(), groups.ordinary.count(), groups.slice_count) == (60_000, 2, 30_000)
 
 
 def test_a_sparse_probe_finds_a_group_with_a_third_of_the_rows(spark):
@@ -58,6 +57,12 @@ def test_next_values_equal_a_plain_window(lopsided):
     assert bag(skew.with_next_value(lopsided, ["key"], ["id"], "value", "next")) == bag(expected)
 
 
+@pytest.mark.usefixtures("any_group_size")
+def test_running_totals_equal_a_plain_window(lopsided):
+    expected = lopsided.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("id")))
+    assert bag(skew.with_running_total(lopsided, ["key"], ["id"], "id", "total")) == bag(expected)
+
+
 @pytest.mark.usefixtures("any_group_size")
 def test_group_aggregates_equal_plain_windows(lopsided):
     least, second = F.min("value"), F.expr("min(IF(value > least, value, NULL))")
@@ -73,7 +78,6 @@ def test_a_lookup_matches_null_only_when_asked(spark):
     assert dict(rows(joins.lookup(left, right, ["key"], match_nulls=True))) == {"a": 1, "": None, None: 2}
 
 
-@pytest.mark.usefixtures("any_group_size")
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     expected = [[f"chain{n:03d}" for n in range(300)], [f"star{n}" for n in range(100)]]
     expected += [[f"left{n}", f"right{n}"] for n in range(20)]
@@ -97,3 +101,9 @@ def test_clusters_find_separate_clouds_however_the_rows_are_partitioned(spark):
 def test_fewer_distinct_points_than_clusters(spark):
     table = spark.sql("VALUES (1D), (1D), (5D) AS t(x)")
     assert bag(with_clusters(table, ["x"], 5, "cluster")) == {(1.0, 0): 2, (5.0, 1): 1}
+
+
+def test_missing_and_empty_clusters_are_reseeded(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_fit", lambda *_: [[0.0], [100.0]])
+    clustered = with_clusters(spark.range(9), ["id"], 3, "cluster")
+    assert bag(clustered, "cluster").keys() == {(0,), (1,), (2,)}

@@ -3,14 +3,29 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rxlake.catalog import all_queries
-from rxlake.operators import joins, spread
+from rxlake.events.domains import SALES
+from rxlake.events.layers import build_silver
+from rxlake.events.silver import silver_events
+from rxlake.operators import joins
 from rxlake.operators.frames import summarize
+from rxlake.operators.skew import SLICE_ROWS_SETTING
 from rxlake.reports import queries as reports
-from tests.support import bag
+from rxlake.reports.finance import TAXED_LINE_FIELDS
+from rxlake.storage.scratch import materialize
+from rxlake.warehouse.dimensions import refresh_dimensions
+from rxlake.warehouse.facts import load_facts
+from tests.support import MASTER, START, bronze, event, frame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SPLIT_SMALL_JOINS = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 REPORTS = [name for name, query in all_queries().items() if query.__module__ == reports.__name__]
 
 
@@ -25,6 +40,19 @@ def plan(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def written_plans(plan, monkeypatch):
+    """The plan of everything that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_force_no_broadcast_and_need_no_cross_join_or_python(spark, tiny_dir, configure, plan, name):
     configure(NO_BROADCASTS)
@@ -50,14 +78,7 @@ def test_invoice_lines_are_read_field_by_field(spark, tiny_dir, plan):
 
 
 def test_a_lookup_between_aggregations_is_split_at_a_hot_key(spark, configure, plan):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(SPLIT_SMALL_JOINS)
     events = spark.range(100_000).selectExpr("IF(id % 10 < 9, 0, id) AS key", "xxhash64(id) AS payload")
     joined = joins.lookup(events, summarize(events, ["key"], size="count(*)"), ["key"])
     result = summarize(joined, ["key"], largest="max(payload % size)")
@@ -74,12 +95,30 @@ def test_batch_keys_are_broadcast_only_while_they_are_small(spark, configure, pl
     assert picked.count() == 10
 
 
-def test_only_input_with_too_few_row_groups_is_spread_before_parsing(spark, small_dir, plan, monkeypatch):
-    check = all_queries()["sales_contract_check"]
-    unspread = check(spark, small_dir)
-    assert "Exchange" not in plan(unspread)
-    monkeypatch.setattr(spread, "MIN_TASK_BYTES", 1_000)
-    assert ("Exchange" in plan(check(spark, small_dir))) == (spark.sparkContext.defaultParallelism > 2)
-    assert bag(check(spark, small_dir)) == bag(unspread)
-    monkeypatch.setattr(spread, "ROW_GROUP_BYTES", 1_000)
-    assert "Exchange" not in plan(check(spark, small_dir))
+def test_sales_tax_reads_three_fields_of_a_line(spark, tiny_dir, plan):
+    scan = re.search(r"invoices\.parquet.*ReadSchema.*", plan(reports.gst_by_hsn(spark, tiny_dir))).group()
+    assert re.findall(r"(\w+):", scan.partition("line_items:array")[2]) == list(TAXED_LINE_FIELDS)
+
+
+def test_daily_volumes_scan_the_log_once_for_bronze_and_once_per_topic(spark, tiny_dir, plan):
+    assert plan(all_queries()["volume_anomaly"](spark, tiny_dir)).count("FileScan") == 4
+
+
+def test_records_are_parsed_in_full_only_once_even_if_a_key_is_hot(spark, lake, configure, written_plans):
+    configure({SLICE_ROWS_SETTING: 25})
+    records = bronze(spark, [event("SALE_CREATED", "storm") for _ in range(100)] + [event("SALE_CREATED")])
+    assert build_silver(lake, SALES, records) == (101, 2, 99)
+    full_parses = [text for text in written_plans if "from_json(" in text and "Sample" not in text]
+    assert len(written_plans) > 2
+    assert [text.count("from_json(") for text in full_parses] == [1]
+
+
+def test_a_fact_load_splits_a_hot_product_and_writes_by_month(spark, lake, configure, monkeypatch, plan):
+    refresh_dimensions(lake, frame(spark, "master_extracts", MASTER))
+    sale = silver_events(bronze(spark, [event("SALE_CREATED")]), SALES).drop("event_id")
+    sales = sale.selectExpr("*", "explode(sequence(1, 20000)) AS n").selectExpr("*", "sha1(string(n)) AS event_id")
+    written, sales = [], materialize(sales.repartition(8))
+    configure(SPLIT_SMALL_JOINS)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, _: written.append(writer._df) or writer._df.collect())
+    assert load_facts(lake, SALES, START, sales) == 20_000
+    assert re.search(r"hashpartitioning\(event_month.*REBALANCE.*skew=true", plan(written[0]), re.DOTALL)

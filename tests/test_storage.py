@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rxlake.storage import versioned
+from rxlake.storage import catalog, versioned
 from rxlake.storage.lake import Lake
 from rxlake.storage.scratch import CHECKPOINT_SETTING, materialize
 from rxlake.storage.versioned import TableSpec
@@ -40,15 +40,24 @@ def test_upserts_insert_update_and_delete(spark, table):
     assert sorted(rows(table.read(as_of=0))) == [("a", 1), ("b", 2)]
 
 
-def test_matching_rows_come_from_only_the_files_that_hold_their_keys(spark, tmp_path):
+def test_matching_rows_are_the_newest_of_the_wanted_keys(spark, tmp_path):
     table = Lake(spark, str(tmp_path / "100% odd name")).table(SPEC)
-    table.replace(amounts(spark, a=1, b=1, c=1).coalesce(1))
-    table.upsert(amounts(spark, a=2, b=0).coalesce(1), delete=F.expr("amount = 0"))
+    table.replace(amounts(spark, a=1, b=1, c=1))
+    table.upsert(amounts(spark, a=2, b=0), delete=F.expr("amount = 0"))
     table.upsert(amounts(spark, d=3))
-    found = table.matching(amounts(spark, a=9, b=9, missing=9), ["name"])
-    assert (rows(found), len(found.inputFiles())) == ([("a", 2)], 2)
+    assert rows(table.matching(amounts(spark, a=9, b=9, missing=9), ["name"])) == [("a", 2)]
     assert rows(table.matching(amounts(spark, b=9), ["name"], as_of=0)) == [("b", 1)]
     assert rows(table.matching(amounts(spark, missing=9), ["name"])) == []
+    assert (rows(table.written_between(0, 1)), rows(table.written_between(1, 2))) == ([("a", 2)], [("d", 3)])
+
+
+def test_a_published_table_follows_later_writes(spark, lake, table):
+    catalog.create_database(spark, lake.root, "followed")
+    table.expose("followed.counts")
+    assert rows(spark.newSession().table("followed.counts")) == []
+    table.replace(amounts(spark, a=1, b=1, c=1))
+    table.upsert(amounts(spark, a=2, b=0), delete=F.expr("amount = 0"))
+    assert sorted(rows(spark.newSession().table("followed.counts"))) == [("a", 2), ("c", 1)]
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, table):

@@ -1,6 +1,8 @@
 """Streams end with the batch results, however records are ordered, cut into batches or interrupted."""
 
 import random
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,7 @@ from rxlake.inputs import Inputs
 from rxlake.sources import folders
 from rxlake.storage import versioned
 from rxlake.streaming import queries, requests, silver, totals
-from rxlake.streaming.bronze import ingest_bronze, stored_offsets
+from rxlake.streaming.bronze import CheckpointLost, backfill_bronze, ingest_bronze, open_generation, stored_offsets
 from tests import replay
 from tests.support import MASTER, add_file, assert_matches, at, bag, event, make_inputs, record, rows, run_sql
 
@@ -89,6 +91,30 @@ def test_starting_from_the_latest_record_skips_only_what_was_there_at_first(spar
     assert sorted(rows(read_bronze(lake, INVENTORY), "raw_event")) == [("new",), ("new partition",)]
 
 
+def test_a_lost_checkpoint_is_refused_and_then_recovered_without_loss_or_repeats(spark, lake, tmp_path):
+    def arrive(*records):
+        add_file(tmp_path, "topic_records", records)
+        return Inputs(spark, str(tmp_path))
+
+    ingest_bronze(lake, arrive(record("before", offset=1)).stream_records(), INVENTORY).awaitTermination()
+    assert not open_generation(lake, INVENTORY)
+    lake, missed = replace(lake, checkpoints=str(tmp_path / "new checkpoints")), record("missed", offset=9)
+    inputs = arrive(missed, missed, record("before", offset=1), record("other", "sales_events"))
+    with pytest.raises(CheckpointLost):
+        ingest_bronze(lake, inputs.stream_records(), INVENTORY)
+
+    assert [open_generation(lake, INVENTORY, inputs.records) for _ in range(2)] == [True, False]
+    inputs = arrive(record("after", offset=2))
+    assert [backfill_bronze(lake, inputs.records, INVENTORY).count() for _ in range(2)] == [2, 0]
+    ingest_bronze(lake, inputs.stream_records(), INVENTORY).awaitTermination()
+    assert bag(read_bronze(lake, INVENTORY), "raw_event") == {("before",): 1, ("missed",): 2, ("after",): 1}
+
+    lake = replace(lake, checkpoints=str(tmp_path / "lost again"))
+    assert open_generation(lake, INVENTORY)
+    ingest_bronze(lake, arrive(record("next offset", offset=10)).stream_records(), INVENTORY).awaitTermination()
+    assert read_bronze(lake, INVENTORY).count() == 5
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "BATCH_BYTES_PER_CORE", 1)
     inputs = spread_over_files(spark, tmp_path, "topic_records", [record(str(n)) for n in range(9)])
@@ -123,11 +149,9 @@ def test_live_silver_and_quarantine_equal_the_batch_job(spark, lake, tmp_path, s
 
 def test_live_balances_follow_corrections(spark, lake, tmp_path, stop_once):
     inputs = spread_over_files(spark, tmp_path, "topic_records", corrected_events(), master_extracts=MASTER)
-    stop_once(
-        lambda: totals.stream_balances(lake, inputs.stream_records(1), inputs.products, inputs.warehouses),
-        totals.LIVE_BALANCES.folder,
-    )
-    assert_matches(lake.table(totals.LIVE_BALANCES).read(), run_sql(tmp_path, definition("balance_stream")))
+    stop_once(lambda: totals.stream_balances(lake, inputs.stream_records(1)), totals.LIVE_BALANCES.folder)
+    balances = totals.live_balances(lake, inputs.products, inputs.warehouses)
+    assert_matches(balances, run_sql(tmp_path, definition("balance_stream")))
 
 
 def test_withdrawing_movements_turns_a_lot_back_and_then_removes_it(spark, lake, tmp_path):
@@ -136,7 +160,7 @@ def test_withdrawing_movements_turns_a_lot_back_and_then_removes_it(spark, lake,
 
     def balances_after(*records):
         add_file(tmp_path, "topic_records", records)
-        totals.stream_balances(lake, inputs.stream_records(), inputs.products, inputs.warehouses).awaitTermination()
+        totals.stream_balances(lake, inputs.stream_records()).awaitTermination()
         return rows(lake.table(totals.LIVE_BALANCES).read(), "current_quantity", "movements", "last_event_time")
 
     assert balances_after(*received) == [(20, 2, at(60))]
@@ -144,6 +168,39 @@ def test_withdrawing_movements_turns_a_lot_back_and_then_removes_it(spark, lake,
     assert balances_after(received[1], event("STOCK_RECEIVED", "early", arrived=1, quantity_delta=0)) == []
 
 
+def test_a_product_that_becomes_known_late_has_its_whole_balance(spark, lake, tmp_path):
+    inputs = make_inputs(spark, tmp_path, topic_records=[event("STOCK_RECEIVED", quantity_delta=100)])
+    totals.stream_balances(lake, inputs.stream_records()).awaitTermination()
+    assert rows(totals.live_balances(lake, inputs.products, inputs.warehouses)) == []
+    inputs = make_inputs(spark, tmp_path, topic_records=[event("STOCK_SOLD")], master_extracts=MASTER)
+    totals.stream_balances(lake, inputs.stream_records()).awaitTermination()
+    assert rows(totals.live_balances(lake, inputs.products, inputs.warehouses), "current_quantity") == [(98,)]
+
+
+def rows_read_by(spark, stream):
+    """Wait for a stream, and add up the input rows of its stages."""
+    stream.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(stream.runId) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+@pytest.mark.parametrize("start", [totals.stream_balances, partial(silver.stream_silver, domain=INVENTORY)])
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, lake, tmp_path, start):
+    inputs = make_inputs(spark, tmp_path)
+
+    def arrive(numbers, arrived=0):
+        receipts = [event("STOCK_RECEIVED", f"e{n}", arrived=arrived, batch_number=f"b{n}") for n in numbers]
+        add_file(tmp_path, "topic_records", receipts)
+        return rows_read_by(spark, start(lake, inputs.stream_records()))
+
+    arrive(range(1_000))
+    early = arrive([0, 1, -1, -2], arrived=1)
+    arrive(range(1_000, 10_000))
+    assert 0 < arrive([2, 3, -3, -4], arrived=1) < 1.25 * early
+
+
 def test_live_revenue_follows_corrections_across_a_fold(spark, lake, tmp_path, stop_once, monkeypatch):
     monkeypatch.setattr(versioned, "FOLD_AT", 2)
     inputs = spread_over_files(spark, tmp_path, "topic_records", corrected_events())
