@@ -66,7 +66,8 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
 def as_binaries(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     """The bytes of values, cut at offsets that count values."""
     byte_offsets = (offsets * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)])
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def from_binaries(binaries: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:

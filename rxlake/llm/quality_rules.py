@@ -47,10 +47,11 @@ def training_lines(docs: DataFrame, max_lines: int) -> DataFrame:
             yield as_lists(offsets_of(np.bincount(lines.document, minlength=len(texts))), vectors)
 
     others = [name for name in docs.columns if name != "text"]
-    described = docs.select(*others, F.expr(_LINES).alias("line"), features.asNondeterministic()("text").alias("features"))
+    described = docs.withColumns({"line": F.expr(_LINES), "features": features.asNondeterministic()("text")})
     lines = described.select(*others, F.posexplode(F.arrays_zip("line", "features")).alias("line_no", "entry"))
     measures = ("xxhash64(entry.line) AS line_hash", "length(entry.line) AS size", "entry.features")
-    ordered = lines.selectExpr(*others, "line_no", *measures).orderBy(F.hash("doc_id"), "doc_id", "line_no", "line_hash")
+    measured = lines.selectExpr(*others, "line_no", *measures)
+    ordered = measured.orderBy(F.hash("doc_id"), "doc_id", "line_no", "line_hash")
     return materialize(ordered.limit(max_lines))
 
 
@@ -82,7 +83,8 @@ def learn_line_model(
     spread = summarize(sampled, ["line_hash"], is_shared=f"count(*) >= {TEMPLATE_DOCUMENTS}")
     shared_lead = F.sum(F.expr("IF(is_shared, size, -size)")).over(Window.partitionBy("doc_id"))
     is_template = F.col("is_shared") & (shared_lead < 0)
-    labelled = lines.join(F.broadcast(spread), "line_hash").withColumn("is_content", (F.col("label") == 1) & ~is_template)
+    is_content = (F.col("label") == 1) & ~is_template
+    labelled = lines.join(F.broadcast(spread), "line_hash").withColumn("is_content", is_content)
     return fit_line_model(labelled, spliced=True)
 
 

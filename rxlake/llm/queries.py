@@ -102,6 +102,6 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
-    """The secrets in every document. With a ``lake`` folder the ledger is kept, and later runs scan only what is new."""
+    """The secrets in every document. A ``lake`` folder keeps the ledger, so that later runs scan only what is new."""
     ledger = secrets.BlobLedger(Lake(spark, lake) if lake else Lake.scratch(spark))
     return span_report(secrets.with_secret_spans(read_table(spark, data_dir, "documents"), ledger), secrets.BASIC_RULES)

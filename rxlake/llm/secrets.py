@@ -41,7 +41,8 @@ RULES = (
     Pattern("url_login", r"(?<=://)[^\s/:@]{1,256}+:[^\s/@]{3,256}+(?=@)", hint="://"),
 )
 
-_ENTRY = "blob_id binary, rule_versions array<string>, findings array<struct<rule_version: string, start: int, end: int>>"
+_ENTRY = """
+    blob_id binary, rule_versions array<string>, findings array<struct<rule_version: string, start: int, end: int>>"""
 _BLOB_ID = "unhex(sha2(coalesce(text, ''), 256)) AS blob_id"
 
 
@@ -69,7 +70,8 @@ class BlobLedger:
         blobs = summarize(addressed, ["blob_id"], text="any_value(text)")
         seen = summarize(self.entries(), ["blob_id"], seen="flatten(collect_set(rule_versions))")
         missing = f"array_except({self._versions}, coalesce(seen, array())) AS rule_versions"
-        return blobs.join(seen, "blob_id", "left").selectExpr("blob_id", "text", missing).where("size(rule_versions) > 0")
+        compared = blobs.join(seen, "blob_id", "left").selectExpr("blob_id", "text", missing)
+        return compared.where("size(rule_versions) > 0")
 
     def scan(self, versions: DataFrame) -> None:
         """Bring the ledger up to date for rows with a ``text``. Null is the empty text."""
@@ -79,7 +81,8 @@ class BlobLedger:
             finding = struct({"rule_version": version, "start": "s.start", "end": "s.end"})
             is_due = f"array_contains(rule_versions, {version}) AND text RLIKE {quoted(rule.hint)}"
             found.append(f"IF({is_due}, transform({matches('text', rule, 0)}, s -> {finding}), array())")
-        scanned = self.unseen(versions).selectExpr("blob_id", "rule_versions", f"concat({', '.join(found)}) AS findings")
+        findings = f"concat({', '.join(found)}) AS findings"
+        scanned = self.unseen(versions).selectExpr("blob_id", "rule_versions", findings)
         scanned.write.mode("append").parquet(self.lake.path(self.folder))
 
     def findings(self) -> DataFrame:
@@ -91,7 +94,8 @@ class BlobLedger:
             .withColumn("rank", F.expr(f"int(array_position({self._versions}, rule_version)) - 1"))
             .where("rank >= 0")
         )
-        return summarize(ranked, ["blob_id"], spans=f"sort_array(collect_set(struct(start, rank, end, {kinds}[rank] AS kind)))")
+        span = f"struct(start, rank, end, {kinds}[rank] AS kind)"
+        return summarize(ranked, ["blob_id"], spans=f"sort_array(collect_set({span}))")
 
     @property
     def _versions(self) -> str:

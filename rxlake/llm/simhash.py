@@ -34,7 +34,8 @@ def majority_bits(hashes: pa.ListArray) -> np.ndarray:
     octets = hashes.flatten().to_numpy().astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
     bits_of_octet = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
     row = np.repeat(np.arange(len(sizes)) * 256, sizes)
-    votes = [np.bincount(row + octet, minlength=256 * len(sizes)).reshape(-1, 256) @ bits_of_octet for octet in octets.T]
+    tallies = (np.bincount(row + octet, minlength=256 * len(sizes)).reshape(-1, 256) for octet in octets.T)
+    votes = [tally @ bits_of_octet for tally in tallies]
     return np.packbits(2 * np.hstack(votes) > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
@@ -52,7 +53,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     limit_batches(docs.sparkSession)
     starts = f"sequence(0, greatest(size(words) - {shingle_words}, 0))"
     shingle = f"concat_ws(' ', {', '.join(f'get(words, at + {step})' for step in range(shingle_words))})"
-    hashes = let({"words": words("text")}, f"IF(size(words) = 0, array(), transform({starts}, at -> xxhash64({shingle})))")
+    of_words = f"IF(size(words) = 0, array(), transform({starts}, at -> xxhash64({shingle})))"
+    hashes = let({"words": words("text")}, of_words)
     lowered = docs.select("doc_id", ascii_lower(F.col("text")).alias("text"))
     hashed = lowered.selectExpr("bigint(doc_id)", f"{hashes} AS hashes")
     return hashed.mapInArrow(vote, "doc_id bigint, fingerprint bigint")
@@ -109,7 +111,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     linked = materialize(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     named = lookup(linked, summarize(linked, ["label"], least_id="min(first_id)"), ["label"])
     groups = distinct.join(named.select("fingerprint", "least_id"), "fingerprint", "left")
-    return lookup(prints, groups.selectExpr("fingerprint", "coalesce(least_id, first_id) AS component_id"), ["fingerprint"])
+    names = groups.selectExpr("fingerprint", "coalesce(least_id, first_id) AS component_id")
+    return lookup(prints, names, ["fingerprint"])
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -55,7 +55,9 @@ def all_matches(text: str, patterns: Sequence[Pattern]) -> str:
     by_hint = {}
     for rank, pattern in enumerate(patterns):
         by_hint.setdefault(pattern.hint, []).append(matches(text, pattern, rank))
-    groups = (f"IF({text} RLIKE {quoted(hint)}, concat({', '.join(found)}), array())" for hint, found in by_hint.items())
+    groups = (
+        f"IF({text} RLIKE {quoted(hint)}, concat({', '.join(found)}), array())" for hint, found in by_hint.items()
+    )
     return f"concat({', '.join(groups)})"
 
 

@@ -65,7 +65,8 @@ def top_k(
 
     unbounded = queries.selectExpr("*", "0 AS shard", "CAST(NULL AS bigint) AS threshold")
     first = materialize(search(shards.where("shard = 0"), unbounded))
-    thresholds = summarize(first, [F.col("query_id").alias("vec_id")], threshold=f"IF(count(*) >= {k}, min(score), NULL)")
+    kth_score = f"IF(count(*) >= {k}, min(score), NULL)"
+    thresholds = summarize(first, [F.col("query_id").alias("vec_id")], threshold=kth_score)
     in_reach = (
         queries.join(thresholds, "vec_id", "left")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))

@@ -67,7 +67,8 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
     """Rules as a table of host, path and verdict, from pairs like ("block", "example.org/ads/")."""
     parts = [(verdict, *rule.partition("/")) for verdict, rule in rules]
     rows = [{"host": host, "path": slash + path, "verdict": verdict} for verdict, host, slash, path in parts]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(("host", "path", "verdict"), "string"))))
+    schema = pa.schema({"host": "string", "path": "string", "verdict": "string"})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def _parsed(rows: DataFrame, *kept: F.Column | str) -> DataFrame:
@@ -89,7 +90,8 @@ def matching_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     places = _parsed(pages).selectExpr("host", "path", f"explode({endings}) AS domain")
     fitting = lookup(places, rules, ["domain"], "inner", condition="startswith(path, prefix)")
     ranked = "struct(length(domain || prefix) AS size, length(domain) AS depth, verdict, domain || prefix AS rule)"
-    return summarize(fitting, ["host", "path"], best=f"max({ranked})").select("host", "path", "best.rule", "best.verdict")
+    longest = summarize(fitting, ["host", "path"], best=f"max({ranked})")
+    return longest.select("host", "path", "best.rule", "best.verdict")
 
 
 def labelled_by_rules(pages: DataFrame, matched: DataFrame) -> DataFrame:
@@ -120,7 +122,9 @@ def fit_url_model(examples: DataFrame, max_urls: int = 20_000, trees: int = 12)
     return UrlModel(fit_trees(materialize(sample), FEATURES, trees, depth=4, min_leaf=10), statistics, blocked_share)
 
 
-def with_url_verdict(pages: DataFrame, matched: DataFrame, model: UrlModel, block_from: float = BLOCK_FROM) -> DataFrame:
+def with_url_verdict(
+    pages: DataFrame, matched: DataFrame, model: UrlModel, block_from: float = BLOCK_FROM
+) -> DataFrame:
     """Add host, path, rule, verdict and block_score for each ``url``, given the pages' ``matching_rules``.
 
     The host stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z lower-cased;
@@ -130,6 +134,7 @@ def with_url_verdict(pages: DataFrame, matched: DataFrame, model: UrlModel, bloc
     urls = lookup(_parsed(pages, F.struct("*").alias("page")), matched, ["host", "path"])
     described = _with_features(urls, model.suffix_statistics, model.blocked_share)
     scored = described.withColumn("block_score", F.expr(logistic(model.trees.log_odds())))
-    judged = scored.withColumn("verdict", F.expr(f"coalesce(verdict, IF(block_score >= {block_from}, 'block', 'allow'))"))
+    by_score = F.when(F.col("block_score") >= block_from, "block").otherwise("allow")
+    judged = scored.withColumn("verdict", F.coalesce("verdict", by_score))
     results = ["host", "path", "rule", "verdict", "block_score"]
     return judged.select(*(F.col("page")[name].alias(name) for name in pages.drop(*results).columns), *results)

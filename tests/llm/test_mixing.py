@@ -43,7 +43,8 @@ def test_a_deep_tree_meets_every_target_however_the_rows_are_partitioned(spark,
     chance = random.Random(1)
     sources = chance.choices(["big", "mid", "tiny", None], [60, 20, 2, 18], k=600)
     docs = documents(spark, ["word " * chance.randrange(40) for _ in sources], sources=sources)
-    plan, again = (rows(mixing.plan_mix(layout, mixing.cyclic_weights([1, 2, 3]))) for layout in (docs, docs.repartition(5)))
+    weigh = mixing.cyclic_weights([1, 2, 3])
+    plan, again = (rows(mixing.plan_mix(layout, weigh)) for layout in (docs, docs.repartition(5)))
     assert sorted(plan) == sorted(again)
     assert sorted(row[0] for row in plan) == list(range(600))
 

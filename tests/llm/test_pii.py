@@ -60,7 +60,8 @@ def model(spark):
 
 def test_strict_spans_equal_plain_matching(spark):
     chance = random.Random(1)
-    pieces = [*"@.-+ ()_é😀\n", "a", "b.c", "a@b.cd", "0", "18", "256", "1.2.3", "10.0.0.1", "4111 1111 1111 1111", "+1 555 0100"]
+    pieces = [*"@.-+ ()_é😀\n", "a", "b.c", "a@b.cd", "0", "18", "256", "1.2.3", "10.0.0.1"]
+    pieces += ["4111 1111 1111 1111", "+1 555 0100"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(chance.choices(pieces, k=25)) for _ in range(800))]
     expected = list(map(plain_spans, texts))
     assert {kind for spans in expected for *_, kind in spans} == set(PLAIN_RULES)
@@ -76,19 +77,22 @@ def test_long_runs_and_many_matches_take_neither_stack_nor_quadratic_time(spark,
 def test_context_decides_on_unseen_sentences(spark, model):
     texts, marked = zip(*marked_sentences(2, 200))
     found = spans_of(pii.with_pii_spans(documents(spark, texts), model))
-    assert sum([(kind, start, end) for start, _, end, kind in spans] == gold for spans, gold in zip(found, marked)) >= 196
+    named = [[(kind, start, end) for start, _, end, kind in spans] for spans in found]
+    assert sum(spans == expected for spans, expected in zip(named, marked)) >= 196
     assert set(model.thresholds) == {"phone", "national_id", "birth_date"}
 
 
 @pytest.mark.parametrize(("miss_cost", "cut"), [(1.0, 3.5), (3.0, 0.5)])
 def test_costlier_misses_lower_the_threshold(spark, miss_cost, cut):
     scored = [("phone", label, float(score)) for score, label in enumerate([0, 1, 0, 0, 1, 1])]
-    held_out = spark.createDataFrame([*scored, ("card", 1, 1.0), ("card", 1, 2.0)], "kind string, label int, score double")
+    scored += [("card", 1, 1.0), ("card", 1, 2.0)]
+    held_out = spark.createDataFrame(scored, "kind string, label int, score double")
     assert pii.calibrate(held_out, miss_cost) == {"phone": cut}
 
 
 def test_redaction_leaves_the_rest_alone_and_needs_no_python_or_shuffle(spark, model, capsys):
-    texts = ["\ufeff😀 jo@example.com\ufeff, call 555-010-0199; order 555-010-0199", "+1.2.3.4 555 010", "clean", "", None]
+    letter = "\ufeff😀 jo@example.com\ufeff, call 555-010-0199; order 555-010-0199"
+    texts = [letter, "+1.2.3.4 555 010", "clean", "", None]
     docs = with_clashes(documents(spark, texts, ids=[1, 1, None, 2, 3]))
     redacted = pii.redact_pii(docs, model)
     expected = ["\ufeff😀 [EMAIL]\ufeff, call [PHONE]; order 555-010-0199", "[PHONE]", "clean", "", None]

@@ -29,7 +29,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], folder)))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
-    filtered, distinct, redacted, mixed = (sorted(rows(result, "doc_id", "text", "n_chars")) for result in results[1:-1])
+    filtered, distinct, redacted, mixed = (sorted(rows(kept, "doc_id", "text", "n_chars")) for kept in results[1:-1])
 
     clean = [n for n, quality in enumerate(qualities) if quality]
     assert [n for n, *_ in filtered] == sorted([*clean, 2, 122, 123])
@@ -44,7 +44,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
-    assert rows(corpus_pipeline.run(spark, data_folder(tmp_path, documents=document_table([]), labels=label_table([])))) == []
+    folder = data_folder(tmp_path, documents=document_table([]), labels=label_table([]))
+    assert rows(corpus_pipeline.run(spark, folder)) == []
 
 
 def test_the_command_line_writes_a_query(spark, tiny_dir, tmp_path):

@@ -39,7 +39,8 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
 
 
 def test_held_out_documents_are_classified_well(spark, small_dir):
-    scored = queries.quality_scores(spark, small_dir).join(queries.read_table(spark, small_dir, "labels"), "doc_id", "left")
+    labels = queries.read_table(spark, small_dir, "labels")
+    scored = queries.quality_scores(spark, small_dir).join(labels, "doc_id", "left")
     results = rows(scored, "held_out", "quality", "predicted", "score")
     assert len(results) == 1_000
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, predicted, score in results)
@@ -51,11 +52,13 @@ def test_held_out_documents_are_classified_well(spark, small_dir):
 def test_the_lasso_keeps_few_rules_which_score_any_row(spark):
     texts, qualities = zip(*labelled_corpus(0, 120), (None, 0), ("", None))
     labels = spark.createDataFrame(label_table([*qualities, 1]))
-    model = classifier.fit_rule_ensemble(with_clashes(documents(spark, texts)), with_clashes(labels), trees=3, penalty=0.02)
+    docs = with_clashes(documents(spark, texts))
+    model = classifier.fit_rule_ensemble(docs, with_clashes(labels), trees=3, penalty=0.02)
     assert 0 < len(model.weights) < 12
 
     unseen, expected = zip(*labelled_corpus(1, 40))
-    scored = classifier.with_quality_score(with_clashes(documents(spark, [*unseen, *ODD_TEXTS, "word " * 300_000])), model)
+    docs = with_clashes(documents(spark, [*unseen, *ODD_TEXTS, "word " * 300_000]))
+    scored = classifier.with_quality_score(docs, model)
     scores = [score for (score,) in rows(scored, "score")]
     assert sum((score >= 0.5) == quality for score, quality in zip(scores, expected)) >= 38
     assert all(0 <= score <= 1 for score in scores)

@@ -64,7 +64,8 @@ def test_a_model_keeps_unseen_clean_documents_and_drops_junk(spark, small_dir):
     docs, labels = (queries.read_table(spark, small_dir, name) for name in ("documents", "labels"))
     model = quality_rules.learn_line_model(docs, labels.where("doc_id % 2 = 0"))
     judged = quality_rules.with_quality_verdict(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model)
-    kept = dict(rows(judged.where("NOT verdict.base_failed").selectExpr("quality", "int(verdict.kept) AS kept").groupBy("quality").avg("kept")))
+    decided = judged.where("NOT verdict.base_failed").selectExpr("quality", "int(verdict.kept) AS kept")
+    kept = dict(rows(decided.groupBy("quality").avg("kept")))
     assert kept[1] >= 0.98
     assert kept[0] <= 0.15
 
@@ -81,6 +82,7 @@ def test_the_share_of_content_lines_decides(spark):
     docs = with_clashes(documents(spark, [*pages, pages[0], None], ids=[1, None, 1, 2]))
     judged = quality_rules.with_quality_verdict(docs, model)
     mostly_content, mostly_menu = ([False, True, True, True], True), ([False, False, False, True], False)
-    assert rows(judged, "verdict.line_is_content", "verdict.kept") == [mostly_content, mostly_menu, mostly_content, ([], False)]
+    expected = [mostly_content, mostly_menu, mostly_content, ([], False)]
+    assert rows(judged, "verdict.line_is_content", "verdict.kept") == expected
     support.assert_clashes_survive(judged, "verdict")
     assert rows(quality_rules.keep_content(docs, model)) == rows(docs.where("doc_id = 1"))

@@ -38,7 +38,8 @@ def test_a_word_gets_the_codewords_that_it_and_its_neighbours_decode_to():
     position, index = golay.nearby_codewords(words, golay.correction_table())
     for number, word in enumerate(words):
         neighbours = word ^ np.append(0, 1 << np.arange(23))
-        assert sorted(index[position == number]) == sorted(set(np.bitwise_count(neighbours[:, None] ^ codewords).argmin(axis=1)))
+        decoded = np.bitwise_count(neighbours[:, None] ^ codewords).argmin(axis=1)
+        assert sorted(index[position == number]) == sorted(set(decoded))
 
 
 @pytest.mark.parametrize("fingerprint", [0, -1, *np.random.default_rng(1).integers(-(2**63), 2**63, size=6).tolist()])
@@ -53,7 +54,8 @@ def test_every_fingerprint_within_two_bits_shares_a_key(fingerprint):
 def test_crowded_buckets_lose_no_link(spark, max_distance, max_bucket):
     chance = random.Random(2)
     centres, bits = [chance.getrandbits(64) for _ in range(3)], [*range(0, 64, 3), 1, 2]
-    prints = {chance.choice(centres) ^ sum(1 << b for b in chance.sample(bits, chance.randrange(7))) for _ in range(500)}
+    flips = [sum(1 << bit for bit in chance.sample(bits, chance.randrange(7))) for _ in range(500)]
+    prints = {chance.choice(centres) ^ flipped for flipped in flips}
     table = spark.createDataFrame(pa.table({"fingerprint": np.array(list(prints), np.uint64).view(np.int64)}))
     edges = [(a % 2**64, b % 2**64) for a, b in rows(simhash.close_fingerprints(table, max_distance, max_bucket))]
     close = [(a, b) for a, b in itertools.combinations(prints, 2) if (a ^ b).bit_count() <= max_distance]
@@ -77,7 +79,8 @@ def test_the_query_equals_brute_force(spark, tiny_dir, tmp_path):
     close = [(a, b) for a, b in itertools.combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     expected = [(n, f"{prints[n]:016x}", least) for n, least in components(prints, close).items()]
     assert any((prints[n] ^ prints[least]).bit_count() > 2 for n, _, least in expected)
-    assert sorted(rows(queries.near_duplicates(spark, data_folder(tmp_path, documents=document_table(texts))))) == expected
+    folder = data_folder(tmp_path, documents=document_table(texts))
+    assert sorted(rows(queries.near_duplicates(spark, folder))) == expected
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):

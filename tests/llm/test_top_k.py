@@ -30,16 +30,23 @@ def mixed_vectors(count):
 def as_table(vectors):
     lengths = [float(np.linalg.norm(np.array(vector, float))) for vector in vectors.values()]
     no_thresholds = pa.nulls(len(vectors), pa.int64())
-    return pa.table({"vec_id": list(vectors), "vector": list(vectors.values()), "length": lengths, "threshold": no_thresholds})
+    columns = [list(vectors), list(vectors.values()), lengths, no_thresholds]
+    return pa.table(columns, ["vec_id", "vector", "length", "threshold"])
 
 
 def test_both_kinds_of_pruning_save_products_and_lose_nothing(monkeypatch):
     shapes, products = [], top_k.Vectors.products
     monkeypatch.setattr(top_k, "BUCKET_ROWS", 32)
-    monkeypatch.setattr(top_k.Vectors, "products", lambda a, b: shapes.append((len(a.ids), len(b.ids))) or products(a, b))
+
+    def counted_products(asking, members):
+        shapes.append((len(asking.ids), len(members.ids)))
+        return products(asking, members)
+
+    monkeypatch.setattr(top_k.Vectors, "products", counted_products)
     vectors = mixed_vectors(600)
     found = top_k.search_shard(as_table(vectors), as_table(vectors), 5)
-    assert list(zip(*found.to_pydict().values())) == [(q, n, score) for q, _, n, score in brute_force(vectors, vectors, 5)]
+    expected = [(query, vec_id, score) for query, _, vec_id, score in brute_force(vectors, vectors, 5)]
+    assert list(zip(*found.to_pydict().values())) == expected
     assert sum(asking * members for asking, members in shapes) < 0.3 * 600 * 600
     assert any(asking == 1 and members < 32 for asking, members in shapes)
     assert any(asking > 1 for asking, _ in shapes)
@@ -62,7 +69,8 @@ def test_many_shards_and_blocks_with_odd_rows(spark):
 @pytest.mark.parametrize("count", [0, 1, 7])
 def test_few_and_unusable_embeddings(spark, tmp_path, count):
     listed = [[0.5, -0.3], [0.1, 0.1], None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0], [0.1, 0.1]][:count]
-    table = pa.table([pa.array(range(count), "int64"), pa.array(listed, pa.list_(pa.float32()))], ["vec_id", "embedding"])
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+    table = pa.table([list(range(count)), listed], schema)
     found = rows(queries.nearest_vectors(spark, data_folder(tmp_path, embeddings=table)))
     assert sorted(found) == ([(0, 1, 1, 1275), (0, 2, 6, 1275)] if count == 7 else [])
 

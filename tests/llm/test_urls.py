@@ -34,9 +34,11 @@ def labelled_urls(seed, count):
 
     for _ in range(count // 2):
         section, suffix = chance.choice(["news", "about", "docs/guide"]), chance.choice(["example", "test"])
-        yield f"https://www.{chance.choice(['garden', 'library'])}.{suffix}/{section}/{chance.randrange(99)}.html", False
+        site = chance.choice(["garden", "library"])
+        yield f"https://www.{site}.{suffix}/{section}/{chance.randrange(99)}.html", False
         query = "&".join(f"{noise(2)}={noise(6)}" for _ in range(chance.randrange(5)))
-        yield f"https://{noise(chance.randint(5, 20))}.{chance.choice(['invalid', suffix])}/{noise(8)}.php?{query}", True
+        host = f"{noise(chance.randint(5, 20))}.{chance.choice(['invalid', suffix])}"
+        yield f"https://{host}/{noise(8)}.php?{query}", True
 
 
 def test_the_longest_fitting_rule_decides_for_any_row(spark):
@@ -50,7 +52,8 @@ def test_the_longest_fitting_rule_decides_for_any_row(spark):
 def test_equally_long_rules_go_by_host_and_then_block(spark):
     rules = [("block", "c/xyz"), ("allow", "b.c/x"), ("allow", "d/"), ("block", "D/")]
     pages = spark.sql("VALUES ('h://a.b.c/xyz'), ('h://d/') AS t(url)")
-    assert dict(rows(urls.matching_rules(pages, urls.rule_table(spark, rules)), "rule", "verdict")) == {"b.c/x": "allow", "d/": "block"}
+    matched = urls.matching_rules(pages, urls.rule_table(spark, rules))
+    assert dict(rows(matched, "rule", "verdict")) == {"b.c/x": "allow", "d/": "block"}
 
 
 def test_lexical_features(spark):
