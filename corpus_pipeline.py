@@ -24,9 +24,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by marks and n_chars counted anew; null texts stay null."""
-    redacted = secrets.redact_secrets(docs, secrets.BlobLedger(Lake.scratch(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace secrets by marks and adjust n_chars to that. Every other document, null texts too, stays as it is."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    ledger = secrets.BlobLedger(Lake.scratch(spark))
+    redacted = secrets.redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), ledger)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
