@@ -92,7 +92,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rxlake", description=__doc__)
     parser.add_argument("--data", metavar="FOLDER", help="the folder of the input tables")
     parser.add_argument("--lake", metavar="FOLDER", help="the folder in which the jobs keep their tables")
-    parser.add_argument("--checkpoints", metavar="FOLDER", help="where streams keep their position; default in the lake")
+    parser.add_argument("--checkpoints", metavar="FOLDER", help="where streams keep their position, if not in the lake")
     parser.add_argument("--kafka", metavar="SERVERS", help="read and publish events through these brokers")
     parser.add_argument("--source-database", metavar="JDBC_URL", help="read the operational tables from there")
     parser.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time of the run; default now")

@@ -97,7 +97,8 @@ def firing_alerts(
 
     suppliers = active(_extract_spans(extracts, "supplier"))
     licences = by_day(summarize(suppliers, ["since", "until", "license_expiry_date"], suppliers="count(*)"))
-    licences = licences.withColumn("license_status", F.expr(license_status("datediff(license_expiry_date, check_date)")))
+    days_left = "datediff(license_expiry_date, check_date)"
+    licences = licences.withColumn("license_status", F.expr(license_status(days_left)))
     legal = union_all(
         [
             licence_alerts(licences, ["check_date"], "suppliers"),
@@ -110,7 +111,7 @@ def firing_alerts(
 def _silver_spans(records: DataFrame) -> DataFrame:
     """Silver events by span. A copy is seen from the day after it arrives until a newer one is."""
     shown = ("event_id", "violations", "event_time", *ADDRESS, *PAIR)
-    copies = union_all(validate(records, domain).select(F.lit(domain.name).alias("domain"), *shown) for domain in DOMAINS)
+    copies = union_all(validate(records, domain).selectExpr(f"'{domain.name}' AS domain", *shown) for domain in DOMAINS)
     copies = copies.withColumn("since", F.date_add(utc_day("source_kafka_timestamp"), 1))
     spans = first_per_key(copies, ["domain", "event_id", "since"], newest_first()).selectExpr(
         "*", "lead(since) OVER (PARTITION BY domain, event_id ORDER BY since) AS until"
@@ -164,7 +165,10 @@ def _layer_alerts(seen: DataFrame) -> DataFrame:
     domains = summarize(aged, ["check_date", "domain"], oldest="max(age)", **figures).select(
         "*",
         F.expr(f"least(max(oldest) OVER (PARTITION BY check_date), {status.BASELINE_DAYS}) AS days"),
-        *(micros_between(f"{name}_update", utc_midnight("check_date")).alias(f"{name}_lag") for name in status.WATCHED_LAYERS),
+        *(
+            micros_between(f"{layer}_update", utc_midnight("check_date")).alias(f"{layer}_lag")
+            for layer in status.WATCHED_LAYERS
+        ),
     )
 
     gap = "bronze_rows - silver_rows"
@@ -173,7 +177,8 @@ def _layer_alerts(seen: DataFrame) -> DataFrame:
         ("'gap:' || domain", status.gap_severity("bronze_rows", "silver_rows"), gap),
     ]
     for layer in status.WATCHED_LAYERS:
-        severity = f"upper({status.staleness(f'{layer}_lag', f'{status.EXPECTED_INTERVALS[layer] * MICROS_PER_SECOND}L')})"
+        interval = f"{status.EXPECTED_INTERVALS[layer] * MICROS_PER_SECOND}L"
+        severity = f"upper({status.staleness(f'{layer}_lag', interval)})"
         alerts.append((f"'freshness:' || domain || ':{layer}'", severity, f"{layer}_lag div {MICROS_PER_SECOND}"))
     for layer in ("bronze", "silver"):
         severity = status.volume_severity(f"{layer}_day", f"{layer}_before", "days")

@@ -129,9 +129,11 @@ def volume_anomaly(activity: DataFrame, at_least_until: date = date.min) -> Data
         for layer in layers
     }
     # Each day with an arrival has a count for every series, and also stands for the silent days after it.
-    busy_days = summarize(arrivals, [utc_day("stamped_at").alias("day")], **counts).unpivot("day", None, "series", "rows")
-    last_silent = f"coalesce(lead(day) OVER (PARTITION BY series ORDER BY day) - 1, greatest(day, DATE '{at_least_until}'))"
-    days = busy_days.selectExpr("*", f"{last_silent} AS last").selectExpr("*", "explode(sequence(day, last)) AS sample_date")
+    totals = summarize(arrivals, [utc_day("stamped_at").alias("day")], **counts)
+    next_busy = "lead(day) OVER (PARTITION BY series ORDER BY day)"
+    last_silent = f"coalesce({next_busy} - 1, greatest(day, DATE '{at_least_until}'))"
+    busy_days = totals.unpivot("day", None, "series", "rows").selectExpr("*", f"{last_silent} AS last")
+    days = busy_days.selectExpr("*", "explode(sequence(day, last)) AS sample_date")
     daily = days.selectExpr("series", "sample_date", "IF(sample_date = day, rows, 0) AS row_count")
     days_before = f"ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING"
     before = f"OVER (PARTITION BY series ORDER BY sample_date {days_before})"

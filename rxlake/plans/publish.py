@@ -117,5 +117,6 @@ def _readable_facts(lake: Lake, domain: Domain) -> str:
     """A fact folder, given one file without rows if it has none, so that SQL can tell its columns."""
     facts = read_facts(lake, domain)
     if facts.isEmpty():
-        facts.drop("event_month").write.mode("append").parquet(lake.path(f"{fact_folder(domain)}/event_month=1970-01-01"))
+        unused_month = lake.path(f"{fact_folder(domain)}/event_month=1970-01-01")
+        facts.drop("event_month").write.mode("append").parquet(unused_month)
     return fact_folder(domain)

@@ -113,7 +113,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str, run_time: datetime = p
 def fact_drift(
     spark: SparkSession, data_dir: str, first_run: datetime = period.MID_PERIOD, last_run: datetime = period.PERIOD_END
 ) -> DataFrame:
-    """The facts that later copies contradict, after one load of what was known at ``first_run`` and one of everything."""
+    """The facts that later copies contradict, after a load of what was known at ``first_run`` and one of everything."""
     lake = Lake.scratch(spark)
     for run_time, known_at in ((first_run, first_run), (last_run, None)):
         inputs = Inputs(spark, data_dir, known_at=known_at)

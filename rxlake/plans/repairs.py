@@ -47,12 +47,14 @@ def apply_repairs(lake: Lake, repairs: DataFrame, run_time: datetime) -> None:
     )
     outcomes = concurrently(lake.spark, *(partial(_apply, lake, submitted, domain, run_time) for domain in DOMAINS))
     stray = submitted.where(f"(source_topic IN {sql_list(domain.topic for domain in DOMAINS)}) IS NOT TRUE")
-    unknown = with_document(stray, "event_id string").selectExpr("*", "document.event_id", "'unknown_record' AS outcome")
+    identified = with_document(stray, "event_id string").select("*", "document.event_id")
+    unknown = identified.withColumn("outcome", F.lit("unknown_record"))
     lake.table(REPAIR_OUTCOMES).replace(union_all([*outcomes, unknown]).withColumnRenamed("raw_event", "new_text"))
 
 
 def _apply(lake: Lake, submitted: DataFrame, domain: Domain, run_time: datetime) -> DataFrame:
-    judged, accepted = materialize(_judge(lake, validate(submitted, domain), domain)), lake.table(repaired_events(domain))
+    judged = materialize(_judge(lake, validate(submitted, domain), domain))
+    accepted = lake.table(repaired_events(domain))
     accepted.replace(judged.where("refusal IS NULL").select("*", "record.kafka_key", "record.source_kafka_timestamp"))
     load_facts(lake, domain, run_time, accepted.read())
 
@@ -74,7 +76,8 @@ def _apply(lake: Lake, submitted: DataFrame, domain: Domain, run_time: datetime)
 def _judge(lake: Lake, repairs: DataFrame, domain: Domain) -> DataFrame:
     """Add the ``record`` that each validated repair addresses, and the first reason for its ``refusal``, if any."""
     silver = read_silver(lake, domain, with_repairs=False)
-    stored = union_all([silver.withColumn("is_silver", F.lit(True)), read_quarantine(lake, domain).select(*silver.columns)])
+    rejects = read_quarantine(lake, domain).select(*silver.columns)
+    stored = union_all([silver.withColumn("is_silver", F.lit(True)), rejects])
     latest = summarize(repairs, ADDRESS_COLUMNS, latest=f"max({_PLACE})")
     records = first_per_key(stored.join(latest, list(ADDRESS_COLUMNS)), ADDRESS_COLUMNS, [F.desc("is_silver")])
     addressed = lookup(repairs, records.select(*ADDRESS_COLUMNS, F.struct("*").alias("record")), ADDRESS_COLUMNS)

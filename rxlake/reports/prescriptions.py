@@ -75,7 +75,7 @@ def prescription_violations(
 
 
 def doctor_prescribing_patterns(prescriptions: DataFrame, products: DataFrame, ordered: bool = False) -> DataFrame:
-    """On how many prescriptions each doctor, by exact spelling, listed each known product; most first if ``ordered``."""
+    """How often each doctor, by exact spelling, prescribed each known product; the most first if ``ordered``."""
     listed = prescriptions.selectExpr(
         "doctor_name", "prescription_date", "explode(array_distinct(line_items.product_id)) AS product_id"
     )

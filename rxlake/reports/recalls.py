@@ -15,7 +15,7 @@ def _withdrawn(products: DataFrame) -> DataFrame:
 def recalled_product_sales(
     invoices: DataFrame, products: DataFrame, customers: DataFrame, users: DataFrame, ordered: bool = False
 ) -> DataFrame:
-    """Every invoice line, of any status and date, whose product is now recalled or banned; newest first if ``ordered``."""
+    """Every invoice line, of any status and date, of a product now recalled or banned; newest first if ``ordered``."""
     product = ("product_id", "brand_name", "generic_name", "product_status")
     lines = invoice_lines(invoices, "sale_item_id", "product_id", "quantity_sold", "line_total")
     lines = with_details(lines, _withdrawn(products), *product, how="inner")

@@ -38,7 +38,8 @@ def stock_rollforward(movements: DataFrame, last_month: date) -> DataFrame:
         f"least(add_months(lead(month) {by_month}, -1), DATE '{last_month.replace(day=1)}') AS last_quiet",
     )
     carried_to = "IF(closing_quantity = 0, month, greatest(month, last_quiet))"
-    return closed.selectExpr("*", f"explode(sequence(month, {carried_to}, INTERVAL 1 MONTH)) AS stock_month").selectExpr(
+    listed = closed.selectExpr("*", f"explode(sequence(month, {carried_to}, INTERVAL 1 MONTH)) AS stock_month")
+    return listed.selectExpr(
         *LOT,
         "stock_month",
         "closing_quantity - IF(stock_month = month, change, 0) AS opening_quantity",

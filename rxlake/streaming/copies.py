@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxlake.events.silver import ADDRESS, newest_first
 from rxlake.operators.frames import first_per_key
 from rxlake.storage.versioned import VersionedTable
-from rxlake.streaming.first_seen import one_of
+from rxlake.streaming.first_seen import stored_rows
 
 ADDRESS_SCHEMA = "source_kafka_timestamp timestamp, source_offset bigint, source_partition int, event_seen bigint"
 
@@ -24,7 +24,7 @@ def replacements(newest_copies: VersionedTable, batch: DataFrame, version: int)
     copy = f"struct({', '.join(newest_copies.schema.names)})"
     identified = batch.where("event_id IS NOT NULL")
     arrived = first_per_key(identified, ["event_id"], newest_first()).selectExpr("event_id", f"{copy} AS arrived")
-    stored = newest_copies.matching(identified, ["event_id"], version - 1, one_of(identified, "event_seen"))
+    stored = stored_rows(newest_copies, identified, ["event_id"], version - 1)
 
     def address(side: str):
         return F.struct(*(f"{side}.{name}" for name in ADDRESS))

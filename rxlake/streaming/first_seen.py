@@ -8,11 +8,12 @@ key is then looked for nowhere, and one that comes again only among those that f
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.operators.frames import summarize, union_all
 from rxlake.operators.joins import lookup
+from rxlake.storage.versioned import VersionedTable
 
 # The name of each column to add, and the columns of the key whose first batch it gives.
 Indexes = Mapping[str, Sequence[str]]
@@ -38,13 +39,18 @@ def apply_index_rows(batch: DataFrame, indexes: Indexes) -> DataFrame:
     return rows
 
 
-def one_of(rows: DataFrame, column: str) -> Column:
-    """Whether a column has a value that it has in ``rows``, as a constant condition that Parquet can apply.
+def stored_rows(
+    table: VersionedTable, wanted: DataFrame, keys: Sequence[str], as_of: int, period: str | None = None
+) -> DataFrame:
+    """A table's rows with the keys of ``wanted``, read only from the parts that share a ``period`` with it.
 
-    The column must be a time of batches or a full hour, so that the calendar bounds its values.
+    That column, by default the one the table is clustered by, is a time of batches or a full hour.
+    So the calendar bounds its values, and they can be listed in a condition that Parquet applies.
     """
-    if dict(rows.dtypes)[column] == "timestamp":
-        instants = rows.select(F.unix_micros(column)).dropna().distinct().collect()
-        return F.col(column).isin([F.timestamp_micros(F.lit(micros)) for (micros,) in instants])
-    values = rows.select(column).dropna().distinct().collect()
-    return F.expr(f"{column} IN ({', '.join(f'{value}L' for (value,) in values)})" if values else "false")
+    if not table.exists():
+        return table.read()
+    period = period or table.spec.clustered_by
+    is_hour = dict(wanted.dtypes)[period] == "timestamp"
+    numbers = wanted.select(F.unix_micros(period) if is_hour else period).dropna().distinct().collect()
+    listed = ", ".join(f"timestamp_micros({number}L)" if is_hour else f"{number}L" for (number,) in numbers)
+    return table.matching(wanted, keys, as_of, f"{period} IN ({listed or 'NULL'})")

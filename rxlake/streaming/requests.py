@@ -8,7 +8,7 @@ for it and decides again from there. Requests that arrive in order are decided o
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ from rxlake.operators.joins import distinct_keys, lookup
 from rxlake.sources.schemas import SCHEMAS
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec, VersionedTable
-from rxlake.streaming.first_seen import one_of
+from rxlake.streaming.first_seen import stored_rows
 from rxlake.streaming.runner import for_each_batch
 
 LIVE_LOTS = TableSpec(
@@ -77,25 +77,23 @@ def stream_orders(lake: Lake, requests: DataFrame, drafted: DataFrame, every: st
     return for_each_batch(lake, orders.order_requests(requests), LIVE_ORDERS.folder, update, every, indexes)
 
 
-def _earlier_decisions(
-    decisions: VersionedTable, batch: DataFrame, keys: Sequence[str], version: int, where: Column | str = "true"
-) -> DataFrame:
-    """The stored decisions on the batch's keys, with ``resume_at``: the time of its first request for the key."""
-    resume_times = summarize(batch, keys, resume_at="min(received_at)")
-    return lookup(decisions.matching(batch, keys, version - 1, where), resume_times, keys, "inner")
+def _with_resume_time(decisions: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The decisions on the batch's keys, with ``resume_at``: the time of its first request for the key."""
+    return lookup(decisions, summarize(batch, keys, resume_at="min(received_at)"), keys, "inner")
 
 
-def _within_reach_of(batch: DataFrame) -> Column:
-    """Whether a decision is recent enough to matter to a batch. The constant lets Parquet skip all older ones."""
+def _recent_decisions(decisions: VersionedTable, batch: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
+    """The stored decisions that are recent enough to matter to a batch. A constant lets Parquet skip older ones."""
     earliest = batch.selectExpr("min(unix_micros(received_at))").first()[0] or 0
-    return F.col("received_at") >= F.timestamp_micros(F.lit(earliest - RETRY_WINDOW_MICROS))
+    in_reach = F.col("received_at") >= F.timestamp_micros(F.lit(earliest - RETRY_WINDOW_MICROS))
+    return _with_resume_time(decisions.matching(batch, keys, version - 1, in_reach), batch, keys)
 
 
 def _update_lots(lake: Lake, batch: DataFrame, version: int) -> None:
     outcomes, lots = lake.table(LIVE_STOCK_OUTCOMES), lake.table(LIVE_LOTS)
-    stored = lots.matching(batch, LOT, version - 1, one_of(batch, "lot_seen"))
+    stored = stored_rows(lots, batch, LOT, version - 1)
     first_seen, batch = batch.select(*LOT, "lot_seen").distinct(), batch.drop("lot_seen")
-    with cached(_earlier_decisions(outcomes, batch, LOT, version, _within_reach_of(batch))) as recent:
+    with cached(_recent_decisions(outcomes, batch, LOT, version)) as recent:
         overtaken = recent.where(_OVERTAKEN)
         rewound = ledger.rewind(stored, overtaken)
         opening = ledger.opening_entries(rewound, recent.where(f"NOT {_OVERTAKEN}"))
@@ -107,7 +105,7 @@ def _update_lots(lake: Lake, batch: DataFrame, version: int) -> None:
 
 def _update_retries(lake: Lake, batch: DataFrame, version: int) -> None:
     decisions = lake.table(RETRY_DECISIONS)
-    recent = _earlier_decisions(decisions, batch, ["retry_key"], version, _within_reach_of(batch))
+    recent = _recent_decisions(decisions, batch, ["retry_key"], version)
     # Earlier executions come out the same again, and tell which windows are open.
     with (
         cached(recent.where(f"{_OVERTAKEN} OR NOT replayed").select(*batch.columns)) as reopened,
@@ -120,7 +118,7 @@ def _update_retries(lake: Lake, batch: DataFrame, version: int) -> None:
 def _update_orders(lake: Lake, batch: DataFrame, version: int, drafted: DataFrame) -> None:
     outcomes, key = lake.table(LIVE_ORDER_OUTCOMES), ["po_id"]
     touched = lookup(drafted, distinct_keys(batch, key), key, "left_semi")
-    stored = _earlier_decisions(outcomes, batch.dropna(subset=key), key, version, one_of(batch, "order_seen"))
+    stored = _with_resume_time(stored_rows(outcomes, batch.dropna(subset=key), key, version - 1), batch, key)
     earlier, first_seen = stored.drop("result", "status_after"), batch.select(*key, "order_seen").distinct()
     # Earlier moves come out the same again, and bring an order to the state it was in.
     reopened = F.expr(f"{_OVERTAKEN} OR applied")

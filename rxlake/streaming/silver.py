@@ -12,7 +12,7 @@ from rxlake.events.silver import IS_VALID, rank_copies, validate, with_copy_key,
 from rxlake.operators.frames import cached
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
-from rxlake.streaming.first_seen import one_of
+from rxlake.streaming.first_seen import stored_rows
 from rxlake.streaming.runner import for_each_batch
 
 _BOOKKEEPING = ("copy_key", "copy_seen")
@@ -42,7 +42,7 @@ def stream_silver(lake: Lake, records: DataFrame, domain: Domain, every: str | N
 
 def _merge(lake: Lake, batch: DataFrame, version: int, domain: Domain) -> None:
     table = lake.table(newest_copies(domain))
-    stored = table.matching(batch, ["copy_key"], version - 1, one_of(batch, "copy_seen"))
+    stored = stored_rows(table, batch, ["copy_key"], version - 1)
     with cached(rank_copies(batch.unionByName(stored))) as ranked:
         superseded = with_reasons(ranked.where("dedupe_rank > 1")).drop("dedupe_rank", *_BOOKKEEPING)
         superseded.write.mode("overwrite").parquet(lake.path(f"{_superseded_folder(domain)}/batch={version}"))

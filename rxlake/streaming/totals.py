@@ -15,7 +15,7 @@ from rxlake.operators.frames import cached, summarize, union_all
 from rxlake.storage.lake import Lake
 from rxlake.storage.versioned import TableSpec
 from rxlake.streaming.copies import ADDRESS_SCHEMA, replacements, signed_events
-from rxlake.streaming.first_seen import Indexes, one_of
+from rxlake.streaming.first_seen import Indexes, stored_rows
 from rxlake.streaming.runner import BatchHandler, for_each_batch
 from rxlake.warehouse.balance import known_stock
 
@@ -92,7 +92,7 @@ def _update_revenue(lake: Lake, effects: DataFrame, version: int) -> None:
         "sign * quantity * unit_price AS gross_revenue",
         "IF(is_late, sign, 0) AS late_transactions",
     )
-    stored = table.matching(changes, HOURLY_REVENUE.keys, version - 1, one_of(changes, "hour_start"))
+    stored = stored_rows(table, changes, HOURLY_REVENUE.keys, version - 1)
     sums = {name: f"sum({name})" for name in changes.columns if name not in HOURLY_REVENUE.keys}
     totals = summarize(union_all([stored, changes]), HOURLY_REVENUE.keys, **sums)
     table.upsert(totals, version, delete=F.expr("transactions = 0"))
@@ -109,7 +109,7 @@ def _update_balances(lake: Lake, effects: DataFrame, version: int) -> None:
         "IF(sign < 0, event_time, NULL) AS withdrawn_time",
     )
     totals = summarize(
-        union_all([table.matching(changes, LOT, version - 1, one_of(changes, "lot_seen")), changes]),
+        union_all([stored_rows(table, changes, LOT, version - 1), changes]),
         [*LOT, "lot_seen"],
         current_quantity="sum(current_quantity)",
         movements="sum(movements)",
@@ -128,7 +128,7 @@ def _with_latest_times(lake: Lake, lots: DataFrame, version: int) -> DataFrame:
         return lots
     # A correction can move an event to another lot, so those that ever named a lot are looked up again by id.
     table = lake.table(COUNTED_MOVEMENTS)
-    named = table.matching(stale, LOT, version, one_of(stale, "lot_seen"))
-    movements = table.matching(named, ["event_id"], version, one_of(named, "event_seen")).where("counts")
+    named = stored_rows(table, stale, LOT, version, period="lot_seen")
+    movements = stored_rows(table, named, ["event_id"], version).where("counts")
     looked_up = lots.join(summarize(movements, LOT, latest="max(event_time)"), list(LOT), "left")
     return looked_up.withColumn("last_event_time", F.expr("IF(lost_latest, latest, last_event_time)"))

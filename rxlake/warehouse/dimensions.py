@@ -76,7 +76,10 @@ def contradicting_extracts(versions: DataFrame, dimension: Dimension, snapshots:
     """
     content = F.xxhash64(dimension.id_column, *(F.coalesce(name, F.lit("")) for name in dimension.tracked))
     borders = F.explode(F.array(utc_day("valid_from"), utc_day("valid_to"))).alias("snapshot_date")
-    marks = [versions.select(borders, content.alias("change")), snapshots.select("snapshot_date", content.alias("given"))]
+    marks = [
+        versions.select(borders, content.alias("change")),
+        snapshots.select("snapshot_date", content.alias("given")),
+    ]
     days = summarize(union_all(marks), ["snapshot_date"], change="bit_xor(change)", given="bit_xor(given)")
     stored = F.bit_xor("change").over(Window.orderBy(F.asc_nulls_last("snapshot_date")))
     differing = days.withColumn("stored", stored).where("given <> coalesce(stored, 0)")

@@ -72,7 +72,7 @@ def test_only_lots_with_a_conflict_are_scanned_in_python(spark, monkeypatch):
     scanned = rows_given_to(monkeypatch, ledger, "scan_groups")
     calm = [("sold", 1, "k"), ("received", 5, "k"), ("sold", 9, "k"), ("adjusted", -9, None), ("received", 2, None)]
     requests = [stock_request(n, route, quantity, idempotency_key=key) for n, (route, quantity, key) in enumerate(calm)]
-    requests += [stock_request(8, "received", 1, batch_number="short"), stock_request(9, "sold", 2, batch_number="short")]
+    requests += [stock_request(8, "received", 1, batch_number="low"), stock_request(9, "sold", 2, batch_number="low")]
     assert outcomes_of(spark, requests) == replay.replay_stock(requests)
     assert scanned == [2]
 
@@ -92,7 +92,7 @@ def test_only_runs_of_a_key_that_outlast_the_window_are_scanned_in_python(spark,
     days = [0, 0.5, 1, 5, 6, 6.5, 7.5, 10]
     requests = [stock_request(n, "received", 1, day * DAY, idempotency_key="k") for n, day in enumerate(days)]
     decided = recognise_retries(well_formed_requests(frame(spark, "operator_requests", requests)))
-    assert [executed for _, executed in sorted(rows(decided, "request_id", "executed_request_id"))] == [0, 0, 0, 3, 3, 5, 5, 7]
+    assert dict(rows(decided, "request_id", "executed_request_id")) == dict(enumerate([0, 0, 0, 3, 3, 5, 5, 7]))
     assert scanned == [2]
 
 

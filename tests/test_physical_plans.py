@@ -119,6 +119,11 @@ def test_a_fact_load_splits_a_hot_product_and_writes_by_month(spark, lake, confi
     sales = sale.selectExpr("*", "explode(sequence(1, 20000)) AS n").selectExpr("*", "sha1(string(n)) AS event_id")
     written, sales = [], materialize(sales.repartition(8))
     configure(SPLIT_SMALL_JOINS)
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, _: written.append(writer._df) or writer._df.collect())
+
+    def run_instead_of_writing(writer, _):
+        written.append(writer._df)
+        writer._df.collect()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", run_instead_of_writing)
     assert load_facts(lake, SALES, START, sales) == 20_000
     assert re.search(r"hashpartitioning\(event_month.*REBALANCE.*skew=true", plan(written[0]), re.DOTALL)

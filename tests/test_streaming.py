@@ -183,7 +183,8 @@ def rows_read_by(spark, stream):
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(stream.runId) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    started = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in started)
 
 
 @pytest.mark.parametrize("start", [totals.stream_balances, partial(silver.stream_silver, domain=INVENTORY)])

@@ -70,7 +70,8 @@ def test_published_views_show_later_loads_and_a_rerun_loads_nothing_twice(spark,
 
 
 def test_each_outcome_of_a_repair_also_when_it_is_run_again(spark, lake, tmp_path):
-    good, broken, junk, other_junk = event("SALE_CREATED", "good"), event("SALE_CREATED", "s", quantity=0), record(None), record("?")
+    good, broken = event("SALE_CREATED", "good"), event("SALE_CREATED", "s", quantity=0)
+    junk, other_junk, unsold = record(None), record("?"), event("STOCK_SOLD", "j", sale_id=None)
     stranger = event("STOCK_RECEIVED", "x", product_id=None)
     story = [
         (record("never arrived"), event("STOCK_SOLD", "new"), ("new", "unknown_record", None, None, None)),
@@ -79,7 +80,7 @@ def test_each_outcome_of_a_repair_also_when_it_is_run_again(spark, lake, tmp_pat
         (broken, event("SALE_CREATED", "s"), ("s", "superseded", None, None, None)),
         (broken, event("SALE_CREATED", "s", quantity=3), ("s", "loaded", "quantity", None, Decimal("31.50"))),
         (junk, event("STOCK_SOLD", "j"), ("j", "duplicate", None, None, None)),
-        (event("STOCK_SOLD", "j", sale_id=None), event("STOCK_SOLD", "j", reason="R"), ("j", "loaded", "reason,sale_id", -2, None)),
+        (unsold, event("STOCK_SOLD", "j", reason="R"), ("j", "loaded", "reason,sale_id", -2, None)),
         (other_junk, record(None), (None, "still_invalid", None, None, None)),
         (event("STOCK_SOLD", "a", sale_id=None), event("STOCK_SOLD", "b"), ("b", "id_changed", None, None, None)),
         (stranger, event("STOCK_RECEIVED", "x", product_id="p9"), ("x", "silver_only", "product_id", None, None)),
@@ -95,7 +96,8 @@ def test_each_outcome_of_a_repair_also_when_it_is_run_again(spark, lake, tmp_pat
         for domain in (INVENTORY, SALES):
             layers.build_silver(lake, domain, inputs.records)
         repairs.apply_repairs(lake, inputs["record_repairs"], START)
-        assert [row[1:6] for row in sorted(rows(lake.table(repairs.REPAIR_OUTCOMES).read()))] == [end for *_, end in story]
+        outcomes = sorted(rows(lake.table(repairs.REPAIR_OUTCOMES).read()))
+        assert [outcome[1:6] for outcome in outcomes] == [expected for *_, expected in story]
         assert rows(read_facts(lake, INVENTORY), "event_id") == [("j",)]
     assert bag(layers.read_silver(lake, SALES), "event_id") == {("good",): 1, ("s",): 1}
     assert dict(rows(layers.read_quarantine(lake, SALES), "event_id", "repair_id")) == {"good": None, "s": 4}
@@ -118,7 +120,8 @@ def test_a_validator_that_joins_other_tables_moves_orphans_to_quarantine(spark,
 
 
 def test_only_copies_that_say_something_else_are_drift(spark, lake, tmp_path):
-    first = make_inputs(spark, tmp_path, topic_records=[event("SALE_CREATED", name) for name in ("same", "more", "none")])
+    sales = [event("SALE_CREATED", name) for name in ("same", "more", "none")]
+    first = make_inputs(spark, tmp_path, topic_records=sales)
     load_facts(lake, SALES, START, first.silver(SALES))
     resent = [event("SALE_CREATED", name, arrived=1, quantity=n) for name, n in (("same", 2), ("more", 5), ("none", 0))]
     drift = fact_drift(lake, make_inputs(spark, tmp_path, topic_records=resent).records)

@@ -24,12 +24,14 @@ def invoice(sale_id, day, total, lines, status="completed", **fields):
 
 
 def payment(day, amount, status="completed", **related):
-    return {"payment_id": f"{day}{related}", "payment_date": at(day * DAY), "amount": Decimal(amount), "status": status, **related}
+    paid = {"payment_date": at(day * DAY), "amount": Decimal(amount), "status": status}
+    return {"payment_id": f"{day}{related}", **paid, **related}
 
 
 def purchase(po_id, day, total, status="approved"):
     lines = [{"line_total": Decimal(total)}]
-    return {"po_id": po_id, "supplier_id": "s1", "order_date": at(day * DAY).date(), "status": status, "line_items": lines}
+    placed = {"supplier_id": "s1", "order_date": at(day * DAY).date()}
+    return {"po_id": po_id, "status": status, "line_items": lines, **placed}
 
 
 def prescription(prescription_id, day, *products):
@@ -62,14 +64,17 @@ def pharmacy(spark, tmp_path_factory):
             event("STOCK_RECEIVED", quantity_delta=4, expiry_date="2026-04-20", batch_number="b2", happened=LAST_WEEK),
             event("STOCK_SOLD", quantity_delta=-2, expiry_date="2026-04-10", happened=LAST_WEEK),
             event("SALE_CREATED", quantity=3, unit_price=10, happened=LAST_WEEK),
-            event("SALE_CREATED", quantity=9, unit_price=10, happened=LAST_WEEK, sale_id="sale2", customer_type="HOSPITAL"),
+            event(
+                "SALE_CREATED", quantity=9, unit_price=10, happened=LAST_WEEK, sale_id="sale2", customer_type="HOSPITAL"
+            ),
             event("PO_CREATED"),
             event("PO_RECEIVED", happened=3 * DAY + DAY // 2, received_quantity=80),
             event("PO_CREATED", po_id="po2", ordered_quantity=60),
         ],
         "customers": [{"customer_id": "c1", "full_name": "Mira"}],
         "invoices": [
-            invoice("i1", 0, 100, [line("p1", 2, "10.05", 5), line("p2", 1, "10.05", 5), None], customer_id="c1", prescription_id="r1"),
+            invoice("i1", 0, 100, [line("p1", 2, "10.05", 5), line("p2", 1, "10.05", 5), None])
+            | {"customer_id": "c1", "prescription_id": "r1"},
             invoice("i2", 15, 40, [line("p1", 3, "30", 12), {}]),
             invoice("i3", 1, 70, [line("p1", 7, "70", 5)], "returned", prescription_id="r2"),
         ],
@@ -82,7 +87,9 @@ def pharmacy(spark, tmp_path_factory):
         "purchase_orders": [purchase("o1", 0, 500), purchase("o2", 12, 80), purchase("o3", 13, 90, "cancelled")],
         "prescriptions": [prescription("r1", 0, "p1", "p1", "p2"), prescription("r2", 5, "p1", "unknown")],
         "pending_orders": [{"po_id": status, "product_id": "p1", "status": status} for status in ("SENT", "RECEIVED")],
-        "reorder_policies": [{"policy_id": 1, "product_id": "p1", "warehouse_id": "w1", "lead_time_days": 31, "active": True}],
+        "reorder_policies": [
+            {"policy_id": 1, "product_id": "p1", "warehouse_id": "w1", "lead_time_days": 31, "active": True}
+        ],
     }
     return make_inputs(spark, tmp_path_factory.mktemp("pharmacy"), **tables).data_dir
 
@@ -96,11 +103,15 @@ WORKED = {
     "unlicensed_supplier_orders": ("po_id supplier_name days_unlicensed", [("o2", "One", 12)]),
     "gst_by_hsn": (
         "hsn_code tax_percentage_at_sale line_count taxable_amount tax_amount",
-        [("3004", 5, 2, Decimal("20.10"), Decimal("1.01")), ("3004", 12, 1, 30, Decimal("3.60")), (None, None, 1, None, None)],
+        [
+            ("3004", 5, 2, Decimal("20.10"), Decimal("1.01")),
+            ("3004", 12, 1, 30, Decimal("3.60")),
+            (None, None, 1, None, None),
+        ],
     ),
     "recall_impact": (
-        "product_id units_sold invoice_count customer_count anonymous_invoices lots_in_stock units_in_stock open_orders",
-        [("p1", 5, 2, 1, 1, 2, 12, 1)],
+        "units_sold invoice_count customer_count anonymous_invoices lots_in_stock units_in_stock open_orders",
+        [(5, 2, 1, 1, 2, 12, 1)],
     ),
     "stock_days_of_cover": ("on_hand units_30d days_of_cover runs_out_first", [(12, 12, 30, True)]),
     "sales_stock_reconciliation": (
@@ -155,14 +166,17 @@ def test_a_report_gives_the_worked_figures(spark, pharmacy, name):
     assert bag(all_queries()[name](spark, pharmacy), *columns.split()) == dict.fromkeys(expected, 1)
 
 
-@pytest.mark.parametrize(("name", "expected"), [("accounts_receivable", (30, 70, 10)), ("accounts_payable", (0, 500, 10))])
+@pytest.mark.parametrize(
+    ("name", "expected"), [("accounts_receivable", (30, 70, 10)), ("accounts_payable", (0, 500, 10))]
+)
 def test_an_earlier_day_knows_neither_later_documents_nor_later_payments(spark, pharmacy, name, expected):
     owed = all_queries()[name](spark, pharmacy, as_of=date(2026, 1, 20))
     assert rows(owed, "amount_paid", "outstanding_amount", "age_days") == [expected]
 
 
 def test_balances_at_a_moment_include_the_movements_of_that_moment(spark, pharmacy):
-    assert rows(all_queries()["stock_balances_at"](spark, pharmacy, START), "batch_number", "current_quantity") == [("b1", 10)]
+    balances = all_queries()["stock_balances_at"](spark, pharmacy, START)
+    assert rows(balances, "batch_number", "current_quantity") == [("b1", 10)]
 
 
 @pytest.mark.parametrize("name", SORT_KEYS)
@@ -174,7 +188,8 @@ def test_a_listing_can_be_ordered(spark, medium_dir, name):
 
 def test_a_few_huge_buyers_do_not_merge_all_others_into_one_segment(spark):
     spends = [100 + n % 20 for n in range(190)] + [5_200_000 + n for n in range(10)]
-    invoices = frame(spark, "invoices", [invoice(f"i{n}", 0, spend, [], customer_id=f"c{n}") for n, spend in enumerate(spends)])
+    sales = [invoice(f"i{n}", 0, spend, [], customer_id=f"c{n}") for n, spend in enumerate(spends)]
+    invoices = frame(spark, "invoices", sales)
     first, second = (bag(customer_segments(layout, JANUARY_10)) for layout in (invoices, invoices.repartition(3)))
     assert {row[-1] for row in first} == set(range(5))
     assert first == second
