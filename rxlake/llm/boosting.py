@@ -9,17 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DRAWS = 1 << 40
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` of the rows, chosen by a hash of their values and so alike on every run."""
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
-    likely_enough = min(1.0, (2 * max_rows + 100) / max(rows.count(), 1))
-    return rows.where(draw <= likely_enough * _DRAWS).orderBy(draw, *rows.columns).limit(max_rows)
-
-
 def as_vectors(sample: DataFrame, features: Sequence[str]) -> DataFrame:
     """A stored, bounded sample as MLlib reads it. The fixed order makes a fit independent of partitioning."""
     values = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")

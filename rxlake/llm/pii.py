@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlake.llm.boosting import BoostedTrees, bounded_sample, fit_trees
+from rxlake.llm.boosting import BoostedTrees, fit_trees
 from rxlake.llm.expressions import count_characters, let, quoted, struct
+from rxlake.llm.sampling import bounded_sample
 from rxlake.llm.spans import Pattern, all_matches, in_order, reach, redacted
 from rxlake.operators.frames import summarize
 from rxlake.storage.scratch import materialize

@@ -12,8 +12,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.llm.boosting import Split, as_vectors, bounded_sample, fit_trees, logistic
+from rxlake.llm.boosting import Split, as_vectors, fit_trees, logistic
 from rxlake.llm.expressions import count_characters, let, quoted, share, struct, words
+from rxlake.llm.sampling import labelled_sample
 from rxlake.storage.scratch import materialize
 
 # ``marks`` is the text without its lower-case letters and spaces, which leaves little to search.
@@ -73,13 +74,6 @@ def tree_rules(node: Split | float, path: dict[tuple[str, str], float] | None =
             yield from tree_rules(child, bounds)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """doc_id, text and label of at most ``max_documents`` documents whose ``quality`` label is 0 or 1."""
-    texts = docs.select("doc_id", "text")
-    known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "quality AS label").join(texts, "doc_id", "semi")
-    return texts.join(F.broadcast(bounded_sample(known, max_documents)), "doc_id")
-
-
 def fit_rule_ensemble(
     docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, trees: int = 12, penalty: float = 0.002
 ) -> RuleEnsemble:

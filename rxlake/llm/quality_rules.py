@@ -15,7 +15,7 @@ from rxlake.llm.batches import as_lists, offsets_of, text_slices
 from rxlake.llm.chain_crf import ChainCrf, fit_chain_crf
 from rxlake.llm.expressions import WORD, quoted
 from rxlake.llm.lines import FEATURES, describe_lines
-from rxlake.llm.quality_classifier import labelled_sample
+from rxlake.llm.sampling import labelled_sample
 from rxlake.llm.sharing import limit_batches
 from rxlake.operators.frames import summarize
 from rxlake.storage.scratch import materialize

@@ -4,12 +4,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.functions.text import ascii_lower
-from rxlake.llm.boosting import BoostedTrees, bounded_sample, fit_trees, logistic
+from rxlake.llm.boosting import BoostedTrees, fit_trees, logistic
 from rxlake.llm.expressions import count_characters, let, share
+from rxlake.llm.sampling import bounded_sample
 from rxlake.operators.frames import summarize
 from rxlake.operators.joins import lookup
 from rxlake.storage.scratch import materialize
@@ -71,7 +72,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
-def _parsed(rows: DataFrame, *kept: F.Column | str) -> DataFrame:
+def _parsed(rows: DataFrame, *kept: Column | str) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     return rows.select(*kept, url.alias("url"), ascii_lower(host).alias("host"), path.alias("path"))

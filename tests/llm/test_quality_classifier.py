@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
-from rxlake.llm import boosting, queries
+from rxlake.llm import boosting, queries, sampling
 from rxlake.llm import quality_classifier as classifier
 from rxlake.llm.boosting import Split
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, label_table, labelled_corpus, with_clashes
@@ -34,7 +34,7 @@ def test_compiled_trees_score_as_mllib_does(spark, monkeypatch):
 
 
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
-    first, second = (bag(boosting.bounded_sample(spark.range(0, 5_000, 1, parts), 40)) for parts in (1, 7))
+    first, second = (bag(sampling.bounded_sample(spark.range(0, 5_000, 1, parts), 40)) for parts in (1, 7))
     assert (first, len(first)) == (second, 40)
 
 
