@@ -1,5 +1,5 @@
 -- The scalar fields of each distinct event text of a topic, as a map in the order of their names.
-SELECT domain, raw_event, map_from_entries(list((field, value) ORDER BY field)) AS fields
+SELECT concat(domain, ':' || raw_event) AS text_key, map_from_entries(list((field, value) ORDER BY field)) AS fields
 FROM (SELECT DISTINCT domain, raw_event, COLUMNS([
     'event_id', 'event_type', 'event_time', 'producer', 'schema_version', 'product_id', 'warehouse_id', 'batch_number',
     'expiry_date', 'quantity_delta', 'supplier_id', 'sale_id', 'reason', 'po_id', 'ordered_quantity', 'trigger_reason',

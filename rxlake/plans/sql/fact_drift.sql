@@ -12,8 +12,8 @@ WITH early AS (
         n.source_partition AS newest_partition, n.source_offset AS newest_offset,
         n.source_kafka_timestamp AS newest_broker_time
     FROM early f JOIN parsed_records n ON n.domain = f.domain AND n.event_id = f.event_id AND n.dedupe_rank = 1
-    JOIN event_fields a ON a.domain = f.domain AND a.raw_event = f.raw_event
-    JOIN event_fields b ON b.domain = f.domain AND b.raw_event = n.raw_event
+    LEFT JOIN event_fields a ON a.text_key = f.domain || ':' || f.raw_event
+    LEFT JOIN event_fields b ON b.text_key = f.domain || ':' || n.raw_event
     WHERE f.is_valid AND f.dedupe_rank > 1
         AND (f.domain <> 'inventory' OR f.event_id IN (SELECT event_id FROM mid_period_movements))
 )

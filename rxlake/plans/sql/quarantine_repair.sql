@@ -22,9 +22,9 @@ SELECT repair_id, event_id, outcome,
         coalesce(array_to_string(
             list_filter(map_keys(a.fields), lambda name: a.fields[name] IS DISTINCT FROM b.fields[name]), ','), '')
     END AS changed_fields,
-    if(outcome = 'loaded' AND r.domain = 'inventory', quantity_delta, NULL) AS stock_change,
-    CASE WHEN outcome = 'loaded' AND r.domain = 'sales'
+    if(outcome = 'loaded' AND domain = 'inventory', quantity_delta, NULL) AS stock_change,
+    CASE WHEN outcome = 'loaded' AND domain = 'sales'
          THEN (if(event_type = 'SALE_CANCELLED', -quantity, quantity) * unit_price)::DECIMAL(20, 2) END AS revenue_change
-FROM judged r
-LEFT JOIN event_fields a ON a.domain = r.domain AND a.raw_event IS NOT DISTINCT FROM old_text
-LEFT JOIN event_fields b ON b.domain = r.domain AND b.raw_event = r.raw_event
+FROM judged
+LEFT JOIN event_fields a ON a.text_key = concat(domain, ':' || old_text)
+LEFT JOIN event_fields b ON b.text_key = domain || ':' || raw_event

@@ -115,7 +115,7 @@ def make_inputs(spark, folder, **tables):
 
 def run_sql(data_dir, statement):
     """The result of a statement in DuckDB, over the tables of a data folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
