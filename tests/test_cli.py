@@ -54,6 +54,19 @@ def test_the_flow_and_its_monitors_print_their_reports(lake, small_dir, command,
     assert_matches(lake.table(ALERT_LOG).read(), run_sql(small_dir, logged))
 
 
+def test_the_whole_warehouse_and_the_jobs_that_follow_it(spark, lake, tiny_dir, capsys):
+    def printed(*arguments):
+        assert cli.main(["--data", tiny_dir, "--lake", lake.root, "--run-time", "2026-04-01", *arguments]) == 0
+        return capsys.readouterr().out
+
+    printed("warehouse", "--database", "pharmacy")
+    assert_matches(spark.newSession().table("pharmacy.po_aging"), run_sql(tiny_dir, definition("po_aging")))
+    assert "not_quarantined" in printed("repair")
+    assert "quarantined_quantity" in printed("operator-stock")
+    assert "|sales  |" in printed("monitor", "health", "--source", "sales")
+    printed("silver", "sales", "--check-references")
+
+
 def test_requests_fill_their_tables(lake, command):
     for name in ("stock-requests", "order-requests", "policy-requests"):
         assert command(name) == 0
