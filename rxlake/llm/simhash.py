@@ -105,14 +105,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link at ``max_distance`` differing bits or fewer. Texts without words link like any
     other. A row without a doc_id links too but names no group, so a group of only such rows has null.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(summarize(prints, ["fingerprint"], first_id="min(doc_id)"))
+    prints = materialize(fingerprints(docs, shingle_words)).withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(64)))
+    facts = {"first_id": "min(doc_id)", "copies": "count(*)", "salts": "bit_or(shiftleft(1L, salt))"}
+    distinct = materialize(summarize(prints, ["fingerprint"], **facts))
     labels = materialize(connected_components(close_fingerprints(distinct, max_distance)))
-    linked = materialize(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    named = lookup(linked, summarize(linked, ["label"], least_id="min(first_id)"), ["label"])
-    groups = distinct.join(named.select("fingerprint", "least_id"), "fingerprint", "left")
-    names = groups.selectExpr("fingerprint", "coalesce(least_id, first_id) AS component_id")
-    return lookup(prints, names, ["fingerprint"])
+    labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    shared = labelled.where("label IS NOT NULL OR copies > 1").withColumn("label", F.coalesce("label", "fingerprint"))
+    shared = materialize(shared)
+    named = lookup(shared, summarize(shared, ["label"], least_id="min(first_id)"), ["label"])
+
+    # A group's name is repeated for each salt that its documents have, which spreads a large group of copies.
+    salts = "explode(filter(sequence(0, 63), n -> bit_get(salts, n) = 1)) AS salt"
+    grouped = lookup(prints, named.selectExpr("fingerprint", salts, "least_id"), ["fingerprint", "salt"])
+    return grouped.selectExpr("doc_id", "fingerprint", "coalesce(least_id, doc_id) AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
