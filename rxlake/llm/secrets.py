@@ -18,6 +18,7 @@ from rxlake.llm.spans import Pattern, matches, redacted
 from rxlake.operators.frames import summarize
 from rxlake.operators.joins import lookup
 from rxlake.storage.lake import Lake
+from rxlake.storage.scratch import materialize
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -65,13 +66,18 @@ class BlobLedger:
         return self.lake.read(self.folder, _ENTRY)
 
     def unseen(self, versions: DataFrame) -> DataFrame:
-        """One row for each blob that some rule has yet to see: blob_id, text and those ``rule_versions``."""
+        """One row for each blob that some rule has yet to see: blob_id, text and those ``rule_versions``.
+
+        What is due is worked out on hashes alone. If that is little, as in most runs, Spark applies
+        the semi-join while it reads, and no text that has been seen is shuffled.
+        """
         addressed = versions.selectExpr(_BLOB_ID, "coalesce(text, '') AS text")
-        blobs = summarize(addressed, ["blob_id"], text="any_value(text)")
         seen = summarize(self.entries(), ["blob_id"], seen="flatten(collect_set(rule_versions))")
         missing = f"array_except({self._versions}, coalesce(seen, array())) AS rule_versions"
-        compared = blobs.join(seen, "blob_id", "left").selectExpr("blob_id", "text", missing)
-        return compared.where("size(rule_versions) > 0")
+        compared = addressed.select("blob_id").distinct().join(seen, "blob_id", "left").selectExpr("blob_id", missing)
+        due = materialize(compared.where("size(rule_versions) > 0"))
+        blobs = summarize(addressed, ["blob_id"], text="any_value(text)")
+        return blobs.join(due, "blob_id", "semi").join(due, "blob_id")
 
     def scan(self, versions: DataFrame) -> None:
         """Bring the ledger up to date for rows with a ``text``. Null is the empty text."""
@@ -79,7 +85,7 @@ class BlobLedger:
         for rule in self.rules:
             version = quoted(rule_version(rule))
             finding = struct({"rule_version": version, "start": "s.start", "end": "s.end"})
-            is_due = f"array_contains(rule_versions, {version}) AND text RLIKE {quoted(rule.hint)}"
+            is_due = f"array_contains(rule_versions, {version}) AND {rule.may_match('text')}"
             found.append(f"IF({is_due}, transform({matches('text', rule, 0)}, s -> {finding}), array())")
         findings = f"concat({', '.join(found)}) AS findings"
         scanned = self.unseen(versions).selectExpr("blob_id", "rule_versions", findings)

@@ -25,6 +25,10 @@ class Pattern:
     check: str = "true"
     hint: str = ""
 
+    def may_match(self, text: str) -> str:
+        """SQL for whether a text is worth searching."""
+        return f"{text} RLIKE {quoted(self.hint)}" if self.hint else "true"
+
 
 def matches(text: str, pattern: Pattern, rank: int) -> str:
     """The spans of a pattern in a non-null text, each also with its ``value`` and what stands ``before`` and ``after``.
@@ -54,10 +58,8 @@ def all_matches(text: str, patterns: Sequence[Pattern]) -> str:
     """The matches of all patterns, in no particular order. Patterns with the same hint share one look for it."""
     by_hint = {}
     for rank, pattern in enumerate(patterns):
-        by_hint.setdefault(pattern.hint, []).append(matches(text, pattern, rank))
-    groups = (
-        f"IF({text} RLIKE {quoted(hint)}, concat({', '.join(found)}), array())" for hint, found in by_hint.items()
-    )
+        by_hint.setdefault(pattern.may_match(text), []).append(matches(text, pattern, rank))
+    groups = (f"IF({hinted}, concat({', '.join(found)}), array())" for hinted, found in by_hint.items())
     return f"concat({', '.join(groups)})"
 
 
