@@ -8,7 +8,7 @@ from rxlake.llm import bpe, mixing, quality_classifier, quality_rules, secrets,
 from rxlake.llm.spans import Pattern, listing
 from rxlake.llm.vocabulary import Vocabulary, tokenizer_file
 from rxlake.storage.lake import Lake
-from rxlake.storage.scratch import materialize, scratch_folder
+from rxlake.storage.scratch import scratch_folder
 
 END_ID = 1
 GOOD_FROM_SCORE = 0.3
@@ -90,9 +90,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for every page: by the rules, and elsewhere by trees learned from the pages that rules decide."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    matched = materialize(urls.matching_rules(pages, urls.rule_table(spark, URL_RULES)))
-    model = urls.fit_url_model(urls.labelled_by_rules(pages, matched))
-    return urls.with_url_verdict(pages, matched, model).drop("url")
+    rules = urls.index_rules(urls.rule_table(spark, URL_RULES))
+    model = urls.fit_url_model(urls.labelled_by_rules(pages, rules))
+    return urls.with_url_verdict(pages, rules, model).drop("url")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

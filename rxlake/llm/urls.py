@@ -54,6 +54,8 @@ LEXICAL_FEATURES = {
 }
 FEATURES = [*LEXICAL_FEATURES, *(f"{suffix}_{figure}" for suffix in SUFFIXES for figure in ("urls", "blocked"))]
 
+RuleIndex = dict[int, DataFrame]
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -78,26 +80,32 @@ def _parsed(rows: DataFrame, *kept: Column | str) -> DataFrame:
     return rows.select(*kept, url.alias("url"), ascii_lower(host).alias("host"), path.alias("path"))
 
 
-def matching_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each host and path of the pages that a rule fits: the longest such ``rule`` and its ``verdict``.
+def index_rules(rules: DataFrame) -> RuleIndex:
+    """Store rules of host, path and verdict for lookup; rules with a null are ignored.
 
-    A rule fits its host and all subdomains, if the path begins with the rule's. Of equally long rules
-    the one with the longer host wins, then block over allow. Hosts are joined by their endings, so the
-    list of rules may be of any size.
+    There is a table for each number of labels in a host. Spark broadcasts those that are small, so
+    with an ordinary list URLs are not shuffled, and a list of millions still works.
     """
-    rules = rules.select(ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix"), "verdict").dropna()
-    most_labels = rules.selectExpr("max(size(split(domain, '[.]')))").first()[0] or 1
-    endings = f"array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n)))"
-    places = _parsed(pages).selectExpr("host", "path", f"explode({endings}) AS domain")
-    fitting = lookup(places, rules, ["domain"], "inner", condition="startswith(path, prefix)")
-    ranked = "struct(length(domain || prefix) AS size, length(domain) AS depth, verdict, domain || prefix AS rule)"
-    longest = summarize(fitting, ["host", "path"], best=f"max({ranked})")
-    return longest.select("host", "path", "best.rule", "best.verdict")
+    rules = rules.select(ascii_lower(F.col("host")).alias("domain"), "path", "verdict").dropna()
+    ranked = "struct(length(domain || path) AS size, length(domain) AS depth, verdict, path, domain || path AS rule)"
+    by_domain, labels = summarize(rules, ["domain"], rules=f"collect_set({ranked})"), F.size(F.split("domain", "[.]"))
+    depths = sorted(depth for (depth,) in rules.select(labels).distinct().collect())
+    return {depth: materialize(by_domain.where(labels == depth)) for depth in depths}
+
 
+def _with_rule(urls: DataFrame, index: RuleIndex) -> DataFrame:
+    no_rule = "CAST(NULL AS struct<size: int, depth: int, verdict: string, path: string, rule: string>)"
+    urls = urls.withColumn("best", F.expr(no_rule))
+    for depth, rules in index.items():
+        urls = lookup(urls.withColumn("domain", F.substring_index("host", ".", -depth)), rules, ["domain"])
+        best = F.expr("greatest(best, array_max(filter(rules, rule -> startswith(path, rule.path))))")
+        urls = urls.withColumn("best", best).drop("rules")
+    return urls.select("*", "best.rule", "best.verdict")
 
-def labelled_by_rules(pages: DataFrame, matched: DataFrame) -> DataFrame:
-    """url and ``blocked`` of the pages for which ``matching_rules`` found a verdict, as examples for a model."""
-    return lookup(_parsed(pages), matched, ["host", "path"], "inner").selectExpr("url", "verdict = 'block' AS blocked")
+
+def labelled_by_rules(pages: DataFrame, index: RuleIndex) -> DataFrame:
+    """url and ``blocked`` of the pages that a rule decides, as examples for a model."""
+    return _with_rule(_parsed(pages), index).where("rule IS NOT NULL").selectExpr("url", "verdict = 'block' AS blocked")
 
 
 def _with_features(urls: DataFrame, suffix_statistics: dict[str, DataFrame], blocked_share: float) -> DataFrame:
@@ -123,16 +131,17 @@ def fit_url_model(examples: DataFrame, max_urls: int = 20_000, trees: int = 12)
     return UrlModel(fit_trees(materialize(sample), FEATURES, trees, depth=4, min_leaf=10), statistics, blocked_share)
 
 
-def with_url_verdict(
-    pages: DataFrame, matched: DataFrame, model: UrlModel, block_from: float = BLOCK_FROM
-) -> DataFrame:
-    """Add host, path, rule, verdict and block_score for each ``url``, given the pages' ``matching_rules``.
+def with_url_verdict(pages: DataFrame, index: RuleIndex, model: UrlModel, block_from: float = BLOCK_FROM) -> DataFrame:
+    """Add host, path, rule, verdict and block_score for each ``url``.
 
     The host stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z lower-cased;
-    the path follows up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Where no
-    rule fits, ``rule`` is null, and the verdict is block from a score of ``block_from``, else allow.
+    the path follows up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
+
+    A rule fits its host and all subdomains, if the path begins with the rule's. The longest decides;
+    of equally long ones that with the longer host, then block over allow. Where none fits, ``rule`` is
+    null, and the verdict is block from a score of ``block_from``, else allow.
     """
-    urls = lookup(_parsed(pages, F.struct("*").alias("page")), matched, ["host", "path"])
+    urls = _with_rule(_parsed(pages, F.struct("*").alias("page")), index)
     described = _with_features(urls, model.suffix_statistics, model.blocked_share)
     scored = described.withColumn("block_score", F.expr(logistic(model.trees.log_odds())))
     by_score = F.when(F.col("block_score") >= block_from, "block").otherwise("allow")

@@ -41,19 +41,27 @@ def labelled_urls(seed, count):
         yield f"https://{host}/{noise(8)}.php?{query}", True
 
 
-def test_the_longest_fitting_rule_decides_for_any_row(spark):
+@pytest.fixture(scope="module")
+def untrained(spark):
+    return urls.fit_url_model(spark.sql("SELECT 'http://a.b/' AS url, boolean(NULL) AS blocked"))
+
+
+def test_the_longest_fitting_rule_decides_for_any_row_without_a_shuffle(spark, untrained, capsys):
     pages = with_clashes(spark.createDataFrame(pa.table({"url": [*PARSED] * 2})))
-    matched = urls.matching_rules(pages, urls.rule_table(spark, queries.URL_RULES))
-    judged = urls.with_url_verdict(pages, matched, urls.fit_url_model(urls.labelled_by_rules(pages, matched).limit(0)))
+    rules = urls.index_rules(urls.rule_table(spark, queries.URL_RULES))
+    assert bag(urls.labelled_by_rules(pages, rules), "blocked") == {(True,): 4, (False,): 10}
+    judged = urls.with_url_verdict(pages, rules, untrained)
+    judged.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert bag(judged, "url", "host", "path", "rule", "verdict") == {(url, *parts): 2 for url, parts in PARSED.items()}
     assert_clashes_survive(judged, "host", "rule", "verdict")
 
 
-def test_equally_long_rules_go_by_host_and_then_block(spark):
+def test_equally_long_rules_go_by_host_and_then_block(spark, untrained):
     rules = [("block", "c/xyz"), ("allow", "b.c/x"), ("allow", "d/"), ("block", "D/")]
     pages = spark.sql("VALUES ('h://a.b.c/xyz'), ('h://d/') AS t(url)")
-    matched = urls.matching_rules(pages, urls.rule_table(spark, rules))
-    assert dict(rows(matched, "rule", "verdict")) == {"b.c/x": "allow", "d/": "block"}
+    judged = urls.with_url_verdict(pages, urls.index_rules(urls.rule_table(spark, rules)), untrained)
+    assert dict(rows(judged, "rule", "verdict")) == {"b.c/x": "allow", "d/": "block"}
 
 
 def test_lexical_features(spark):
@@ -68,7 +76,7 @@ def test_the_trees_judge_unseen_urls(spark):
     model = urls.fit_url_model(examples, max_urls=400, trees=4)
     assert sum(count for (count,) in rows(model.suffix_statistics["host_suffix"], "host_suffix_urls")) == 601
     unseen = spark.createDataFrame(labelled_urls(1, 200), schema)
-    judged = urls.with_url_verdict(unseen, urls.matching_rules(unseen, urls.rule_table(spark, [])), model)
+    judged = urls.with_url_verdict(unseen, urls.index_rules(urls.rule_table(spark, [])), model)
     assert judged.where("blocked = (verdict = 'block')").count() >= 196
 
 
