@@ -32,6 +32,7 @@ from rxlake.storage.scratch import materialize
 SHARD_IDS = 64_000_000
 
 _CODED = "shard int, doc_id bigint, n_tokens bigint, checkpoints array<bigint>, payload binary"
+_DRAWS_PER_SHARD = 50
 _PACK_IDS = 1 << 17
 _UNPACK_BLOCKS = 1 << 12
 
@@ -83,7 +84,7 @@ def write_store(tokens: PackedIds, path: str, max_bits: int = 18, shard_ids: int
     counts = _count_ids(rows, tokens.id_limit)
     lengths = code_lengths(counts, max_bits)
     shards = max(math.ceil(counts.sum() / shard_ids), spark.sparkContext.defaultParallelism, 2)
-    rows = _with_shard(rows, shards)
+    rows = _with_shard(rows, shards, int(counts.sum()))
 
     # Only coded bytes are shuffled. Where each shard starts is known from the two narrow columns.
     totals = dict(rows.groupBy("shard").agg(F.sum("n_tokens")).collect())
@@ -143,10 +144,16 @@ def _count_ids(rows: DataFrame, id_limit: int) -> np.ndarray:
     return totals
 
 
-def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
-    """Add a shard number that never falls as doc_id grows, and gives all shards about as many documents."""
-    quantiles = rows.approxQuantile("doc_id", [number / shards for number in range(1, shards)], 0.1 / shards)
-    borders = [-math.inf, *(sorted(set(quantiles)) or [0.0]), math.inf]
+def _with_shard(rows: DataFrame, shards: int, total_ids: int) -> DataFrame:
+    """Add a shard number that never falls as doc_id grows, and gives all shards about as many ids.
+
+    The borders come from a few documents per shard, drawn in proportion to their length.
+    """
+    spacing = max(total_ids // (_DRAWS_PER_SHARD * shards), 1)
+    is_drawn = F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(spacing)) < F.col("n_tokens"))
+    drawn = rows.where(is_drawn).select("doc_id").distinct().toArrow()["doc_id"].to_numpy().astype(float)
+    quantiles = np.quantile(drawn, np.arange(1, shards) / shards) if len(drawn) else [0.0]
+    borders = [-math.inf, *np.unique(quantiles).tolist(), math.inf]
     placed = rows.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
     numbered = Bucketizer(splits=borders, inputCol="place", outputCol="shard").transform(placed)
     return numbered.select(F.col("shard").cast("int"), *rows.columns)

@@ -72,6 +72,13 @@ def test_a_store_is_sorted_compressed_and_read_back_exactly(spark, tmp_path):
         token_store.write_store(tokens, path)
 
 
+def test_a_range_of_long_documents_is_spread_over_many_files(spark, tmp_path):
+    rows_of_ids = spark.range(2_000).selectExpr("id AS doc_id", "binary(repeat('ab', IF(id < 100, 1000, 1))) AS ids")
+    token_store.write_store(token_store.PackedIds(rows_of_ids, 2**16), str(tmp_path / "store"), shard_ids=10_000)
+    files = (tmp_path / "store/documents").glob("*.parquet")
+    assert max(sum(pq.read_table(file)["n_tokens"].to_pylist()) for file in files) < 25_000
+
+
 @pytest.mark.parametrize("texts", [[], [None], [*ODD_TEXTS, prose(random.Random(2), 100_000)]], ids=len)
 def test_the_query_gives_the_ids_of_the_library(spark, tmp_path, texts):
     library, expected, start = Tokenizer.from_file(tokenizer_file()), [], 0
