@@ -26,7 +26,10 @@ def in_slices(batches: Iterable[Batch], sizes_of: Callable[[Batch], pa.Array], b
 
 def text_slices(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
     """The texts of all batches in order, about ``max_bytes`` at a time, with null as the empty text."""
-    return (texts.fill_null("") for texts in in_slices(batches, pc.binary_length, max_bytes))
+    for texts in in_slices(batches, pc.binary_length, max_bytes):
+        yield texts.fill_null("")
+    # The worker outlives its task, and would otherwise keep the freed pages through later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def kept_flowing(batches: Iterable[Batch], patience: float = READ_AHEAD_AFTER_SECONDS) -> Iterator[Batch]:
