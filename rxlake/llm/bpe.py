@@ -8,6 +8,7 @@ Every task builds the tries for its own batches, so texts are never shuffled.
 """
 
 import json
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -49,9 +50,8 @@ class TrieCodec(Vocabulary):
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct, non-empty words."""
         order = pc.sort_indices(words).to_numpy()
-        encodings = pa.array(self._walk(*self.trie(words.take(order))), pa.binary())
-        sizes, ids = from_binaries(encodings, "<i4")
-        return as_lists(offsets_of(sizes), ids).take(np.argsort(order))
+        backwards, ends = map(np.asarray, self._walk(*self.trie(words.take(order))))
+        return as_lists(len(backwards) - ends[::-1], backwards[::-1]).take(np.argsort(order[::-1]))
 
     def trie(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The trie of sorted words as its nodes in depth-first order: depth, byte's id, and whether a word ends.
@@ -73,17 +73,17 @@ class TrieCodec(Vocabulary):
         is_new = np.maximum.accumulate(np.where(departs, position, -1)) >= word_start
         return depth[is_new], byte_ids[is_new], ends_word[is_new]
 
-    def _walk(self, depths: np.ndarray, byte_ids: np.ndarray, ends_word: np.ndarray) -> list[bytes]:
-        """Visit the nodes and give the packed ids of each word. The two stacks hold the states of the ancestors.
+    def _walk(self, depths: np.ndarray, byte_ids: np.ndarray, ends_word: np.ndarray) -> tuple[array, array]:
+        """Visit the nodes and give the ids of each word from its last to its first, and the offsets of the words.
 
+        The stack holds just the last token of each ancestor, so time and memory are linear in a word's length.
         The token ending a prefix was built up from its last byte through ever longer right parts.
         A new token joins the first of these that it can merge with before that part is merged away,
         and then meets the prefix that is left.
         """
-        joins, right_parts, sizes, packed = self._tables
+        joins, right_parts, sizes = self._tables
         last_token = [-1] * (int(depths.max(initial=0)) + 1)
-        encoding = [b""] * len(last_token)
-        encodings = []
+        backwards, ends = array("i"), array("i", [0])
         for depth, token, is_leaf in zip(memoryview(depths), memoryview(byte_ids), memoryview(ends_word)):
             rest = depth - 1
             while rest:
@@ -96,16 +96,20 @@ class TrieCodec(Vocabulary):
                 else:
                     break
             if is_leaf:
-                encodings.append(encoding[rest] + packed[token])
+                backwards.append(token)
+                while rest:
+                    token = last_token[rest]
+                    backwards.append(token)
+                    rest -= sizes[token]
+                ends.append(len(backwards))
             else:
                 last_token[depth] = token
-                encoding[depth] = encoding[rest] + packed[token]
-        return encodings
+        return backwards, ends
 
     @cached_property
-    def _tables(self) -> tuple[list[dict], list[tuple], list[int], list[bytes]]:
+    def _tables(self) -> tuple[list[dict], list[tuple], list[int]]:
         """By token: what it becomes behind each left partner, its right parts with the merge that ends each
-        (a token's id is the time of its merge), its length in bytes, and its packed id."""
+        (a token's id is the time of its merge), and its length in bytes."""
         joins = [{} for _ in range(self.size)]
         right_parts = [((token, self.size),) for token in range(self.size)]
         sizes = [1] * self.size
@@ -113,7 +117,7 @@ class TrieCodec(Vocabulary):
             joins[right][left] = merged
             right_parts[merged] = (*right_parts[right][:-1], (right, merged), (merged, self.size))
             sizes[merged] = sizes[left] + sizes[right]
-        return joins, right_parts, sizes, [token.to_bytes(4, "little") for token in range(self.size)]
+        return joins, right_parts, sizes
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Unknown and null ids are skipped, and a null list is empty."""

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -59,6 +60,20 @@ def test_words_made_of_the_vocabulary_itself(codec_and_library):
     assert_same_as_library(*codec_and_library, ["".join(chance.choices(tokens, k=3)) for _ in range(5_000)])
 
 
+@pytest.mark.parametrize("letters", ["acgt", "漢字仮名交文"])
+def test_a_very_long_word_takes_memory_in_proportion_to_its_length(codec_and_library, letters):
+    codec, library = codec_and_library
+    word = "".join(random.Random(2).choices(letters, k=20_000))
+    assert_same_as_library(codec, library, [word, f"{word[:-9]} {word}s"])
+    tracemalloc.start()
+    try:
+        codec.encode(pa.array([word]), codec.encode_words)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * len(word.encode())
+
+
 def test_a_shared_prefix_is_one_path_of_the_trie(codec_and_library):
     depths, _, ends_word = codec_and_library[0].trie(pa.array(["car", "card", "care", "cares", "do"]))
     assert depths.tolist() == [1, 2, 3, 3, 4, 4, 4, 5, 1, 2]
