@@ -76,6 +76,8 @@ def describe_lines(texts: pa.Array) -> Lines:
     line_text = split.values.filter(has_word).dictionary_encode().indices.to_numpy()
     _, earliest, same, copies = np.unique(document * len(document) + line_text, True, True, True)
     is_first, is_last = np.diff(document, prepend=-1) != 0, np.diff(document, append=-1) != 0
+    stutters = np.diff(word, prepend=-1) == 0
+    stutters[borders[:-1][is_first]] = False
     cues = pc.match_substring_regex(distinct, f"^({BOILERPLATE_WORDS.replace(' ', '|')})", ignore_case=True)
     features = {
         "constant": np.ones(len(words)),
@@ -89,7 +91,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         "upper_case_words": per_line(pc.utf8_is_upper(distinct)) / words,
         "boilerplate_words": np.sqrt(per_line(cues) / words),
         "repeated_word_share": repeated_words / words,
-        "stuttered_words": np.add.reduceat(np.diff(word, prepend=-1) == 0, borders[:-1], dtype=np.int64) / words,
+        "stuttered_words": np.add.reduceat(stutters, borders[:-1], dtype=np.int64) / words,
         "ends_sentence": pc.match_substring_regex(distinct.take(word[borders[1:] - 1]), r"[\pL\pN][.!?。][\"')]?$"),
         "occurs_again": copies[same] > 1,
         "is_first": is_first,

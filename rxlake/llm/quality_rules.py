@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.llm.batches import as_lists, offsets_of, text_slices
-from rxlake.llm.chain_crf import ChainCrf, fit_chain_crf
+from rxlake.llm.chain_crf import TRAINING_PIECE, ChainCrf, fit_chain_crf
 from rxlake.llm.expressions import WORD, quoted
 from rxlake.llm.lines import FEATURES, describe_lines
 from rxlake.llm.sampling import labelled_sample
@@ -34,7 +34,10 @@ _LINES = rf"filter(split(coalesce(text, ''), '\n'), line -> line RLIKE {quoted(W
 
 
 def training_lines(docs: DataFrame, max_lines: int) -> DataFrame:
-    """At most ``max_lines`` lines, document after document, with the documents' other columns.
+    """At most ``max_lines`` lines, with the documents' other columns.
+
+    The documents take turns to give a run of lines, each beginning at a place of its own, so that a
+    very long one cannot crowd out the others.
 
     A line has its ``line_no`` among the lines with a word, its ``line_hash``, its ``size`` and its ``features``.
     """
@@ -48,11 +51,13 @@ def training_lines(docs: DataFrame, max_lines: int) -> DataFrame:
 
     others = [name for name in docs.columns if name != "text"]
     described = docs.withColumns({"line": F.expr(_LINES), "features": features.asNondeterministic()("text")})
-    lines = described.select(*others, F.posexplode(F.arrays_zip("line", "features")).alias("line_no", "entry"))
+    runs = f"ceil(size(line) / {TRAINING_PIECE}) AS runs"
+    lines = described.selectExpr(*others, runs, "posexplode(arrays_zip(line, features)) AS (line_no, entry)")
     measures = ("xxhash64(entry.line) AS line_hash", "length(entry.line) AS size", "entry.features")
-    measured = lines.selectExpr(*others, "line_no", *measures)
-    ordered = measured.orderBy(F.hash("doc_id"), "doc_id", "line_no", "line_hash")
-    return materialize(ordered.limit(max_lines))
+    turn = f"pmod(line_no div {TRAINING_PIECE} + hash(doc_id), runs) AS turn"
+    measured = lines.selectExpr(*others, "line_no", *measures, turn)
+    ordered = measured.orderBy("turn", F.hash("doc_id"), "doc_id", "line_no", "line_hash")
+    return materialize(ordered.limit(max_lines).drop("turn"))
 
 
 def fit_line_model(lines: DataFrame, spliced: bool = False) -> ChainCrf:
@@ -60,12 +65,17 @@ def fit_line_model(lines: DataFrame, spliced: bool = False) -> ChainCrf:
 
     ``spliced`` chains each document to the next. Where whole documents share a label, the field would
     otherwise never see content turn into boilerplate, and would not believe that it can.
+
+    Without an example of content it would learn to reject everything, so it then takes every line for content.
     """
     order = [(name, "ascending") for name in ("doc_id", "line_no", "line_hash", "is_content")]
     table = lines.toArrow().sort_by(order)
+    is_content = table["is_content"].to_numpy().astype(float)
+    if not is_content.any():
+        return ChainCrf((0.0,) * len(FEATURES), 0.0)
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     begins = (table["line_no"].to_numpy() == 0) & (not spliced)
-    return fit_chain_crf(features, begins, table["is_content"].to_numpy().astype(float))
+    return fit_chain_crf(features, begins, is_content)
 
 
 def learn_line_model(
@@ -75,7 +85,7 @@ def learn_line_model(
 
     The lines of a bad document are boilerplate. So is a template: a line that TEMPLATE_DOCUMENTS or
     more documents of the whole corpus share, unless such lines are most of its document, which is then
-    just a copy. Null labels are ignored; without labels, the model takes every line for content.
+    just a copy. Null labels are ignored; without a good document, the model takes every line for content.
     """
     lines = training_lines(labelled_sample(docs, labels, max_documents), max_lines)
     everywhere = docs.selectExpr(r"explode(array_distinct(transform(split(text, '\n'), line -> xxhash64(line))))")

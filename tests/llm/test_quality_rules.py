@@ -4,10 +4,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rxlake.definitions import definition
 from rxlake.llm import chain_crf, quality_rules, queries
+from rxlake.llm.lines import describe_lines
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, data_folder, document_table, documents, label_table, prose, with_clashes
 from tests.support import assert_matches, rows, run_sql
@@ -86,3 +88,24 @@ def test_the_share_of_content_lines_decides(spark):
     assert rows(judged, "verdict.line_is_content", "verdict.kept") == expected
     support.assert_clashes_survive(judged, "verdict")
     assert rows(quality_rules.keep_content(docs, model)) == rows(docs.where("doc_id = 1"))
+
+
+def test_the_features_of_a_text_do_not_depend_on_its_neighbours_in_a_batch():
+    texts = [*ODD_TEXTS[1:], "we go", "go on\non we go", "go"]
+    alone = np.vstack([describe_lines(pa.array([text])).features for text in texts])
+    assert describe_lines(pa.array(texts)).features.tolist() == alone.tolist()
+
+
+def test_a_very_long_document_leaves_room_for_all_others_in_the_sample(spark):
+    texts = ["home | about\n" * 2_000 if n % 4 == 0 else "One line.\nAnd another." for n in range(20)]
+    lines = quality_rules.training_lines(documents(spark, texts), max_lines=300)
+    taken = dict(rows(lines.groupBy("doc_id").count()))
+    assert sum(taken.values()) == 300
+    assert all(16 <= taken[n] <= 96 if n % 4 == 0 else taken[n] == 2 for n in range(20))
+
+
+def test_labels_of_bad_documents_alone_reject_nothing(spark):
+    texts, qualities = zip(*support.labelled_corpus(6, 20))
+    docs, labels = documents(spark, texts), spark.createDataFrame(label_table(qualities))
+    model = quality_rules.learn_line_model(docs, labels.where("quality = 0"))
+    assert quality_rules.with_quality_verdict(docs, model).where("verdict.kept = verdict.base_failed").count() == 0
