@@ -28,13 +28,18 @@ BASIC_RULES = (
     Pattern("hex", r"[0-9a-f]{16,}"),
 )
 
+# A key reaches to its end mark, whatever headers or escaped line breaks it has. One that is cut off ends with
+# its last run of base64, so that the prose after it stays.
+_KEY_MARK = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = f"(?:[^-]++|-(?!----))*+-----END {_KEY_MARK}"
+_CUT_OFF_KEY = r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++"
+_NAMED_KEY = r"""(?i)(?:secret|access|private|account|signing)[_-]?key["']?\x20*+[:=]\x20*+["']?[\w+/.=-]{16,}+"""
+
 # Published formats of keys and tokens.
 RULES = (
     *BASIC_RULES,
-    Pattern(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Pattern("private_key", f"-----BEGIN {_KEY_MARK}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
+    Pattern("named_key", _NAMED_KEY, "value RLIKE '[0-9]'", hint="[:=]"),
     Pattern("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", hint=r"\.eyJ"),
     Pattern("github_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{40,})", hint="_"),
     Pattern("slack_token", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
