@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.text import ascii_lower
 from rxlake.llm.boosting import BoostedTrees, fit_trees, logistic
-from rxlake.llm.expressions import count_characters, let, share
+from rxlake.llm.expressions import count_characters, let, quoted, share
 from rxlake.llm.sampling import bounded_sample
 from rxlake.operators.frames import summarize
 from rxlake.operators.joins import lookup
@@ -21,6 +21,7 @@ BLOCK_FROM = 0.8
 SUFFIX_PRIOR_URLS = 20
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RUN = r"(?s)(.)\1*+"
 _QUERY = "regexp_extract(url, '^[^?#]*[?]([^#]*)', 1)"
 SUFFIXES = {
     "host_suffix": "substring_index(substring_index(host, '.', -1), ':', 1)",
@@ -29,10 +30,10 @@ SUFFIXES = {
 
 
 def _entropy(text: str) -> str:
-    """Bits per character, by the frequencies of a text's own characters."""
-    frequency = share(f"length({text}) - length(replace({text}, symbol))", f"length({text})")
-    term = let({"p": frequency}, "coalesce(p * log2(p), 0D)")
-    return f"aggregate(array_distinct(split({text}, '')), 0D, (bits, symbol) -> bits - {term})"
+    """Bits per character, by the frequencies of a text's own characters, which sorting turns into runs."""
+    runs = f"regexp_extract_all(array_join(sort_array(split({text}, '')), ''), {quoted(_RUN)}, 0)"
+    frequencies = let({"characters": f"length({text})"}, f"transform({runs}, run -> length(run) / characters)")
+    return f"aggregate({frequencies}, 0D, (bits, p) -> bits - p * log2(p))"
 
 
 LEXICAL_FEATURES = {

@@ -1,12 +1,14 @@
 """Rules by hand, and the trees on unseen URLs. All hosts are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from rxlake.llm import queries, urls
-from tests.llm.support import assert_clashes_survive, data_folder, with_clashes
+from tests.llm.support import ODD_TEXTS, assert_clashes_survive, data_folder, with_clashes
 from tests.support import bag, rows
 
 PARSED = {
@@ -70,6 +72,13 @@ def test_lexical_features(spark):
     assert rows(url, *map(urls.LEXICAL_FEATURES.get, names))[0] == pytest.approx((2, 1, 2, 5, 0.2, 1.585, 1), abs=0.001)
 
 
+def test_entropy_of_any_characters_however_many(spark):
+    texts = [*ODD_TEXTS[1:], "".join(chr(0x4E00 + n % 20_000) for n in range(200_000)), "a" * 200_000]
+    expected = [-sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()) for text in texts]
+    measured = rows(spark.createDataFrame(pa.table({"url": texts})), urls.LEXICAL_FEATURES["url_entropy"])
+    assert [bits for (bits,) in measured] == pytest.approx(expected)
+
+
 def test_the_trees_judge_unseen_urls(spark):
     schema = "url string, blocked boolean"
     examples = spark.createDataFrame([*labelled_urls(0, 600), (None, True), ("http://a.b/", None)], schema)
