@@ -123,8 +123,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The document with the least doc_id of each group, unchanged.
 
-    Rows that repeat an id and its text become one. Rows without a doc_id cannot be told from their
-    group's other members, and stay.
+    An id with several rows stays if it is the least of any group, with each of its texts once; only
+    such rows are compared by text. Rows without a doc_id cannot be told from their group's other
+    members, and stay.
     """
-    surplus = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id <> component_id")
-    return docs.join(surplus.select("doc_id"), "doc_id", "anti").dropDuplicates(["doc_id", "text"]).select(docs["*"])
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    ids = summarize(groups, ["doc_id"], leads="bool_or(doc_id = component_id)", copies="count(*)")
+    affected = materialize(ids.where("NOT leads OR copies > 1"))
+    repeated = materialize(affected.where("leads"))
+    untouched = docs.join(affected, docs["doc_id"] == affected["doc_id"], "anti")
+    merged = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "semi").dropDuplicates(["doc_id", "text"])
+    return untouched.union(merged)

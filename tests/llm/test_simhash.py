@@ -91,5 +91,10 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert bag(kept) == bag(docs.where("doc_id IS NULL OR doc_id IN (4, 6, 1)").distinct())
 
 
+def test_a_text_is_not_lost_because_its_id_also_names_a_copy(spark):
+    docs = documents(spark, ["a common text", "a common text", "found nowhere else"], ids=[1, 2, 2])
+    assert (2, "found nowhere else") in rows(simhash.drop_near_duplicates(docs), "doc_id", "text")
+
+
 def test_no_documents(spark):
     assert rows(simhash.near_duplicate_groups(documents(spark, []))) == []
