@@ -87,6 +87,7 @@ def write_store(tokens: PackedIds, path: str, max_bits: int = 18, shard_ids: int
     rows = _with_shard(rows, shards, int(counts.sum()))
 
     # Only coded bytes are shuffled. Where each shard starts is known from the two narrow columns.
+    # That table grows with the corpus, so it is left to Spark to broadcast it only while it is small.
     totals = dict(rows.groupBy("shard").agg(F.sum("n_tokens")).collect())
     starts = offsets_of(np.array([totals.get(number, 0) for number in range(shards)]))
     shard_starts = spark.createDataFrame(pa.table({"shard": np.arange(shards + 1, dtype=np.int32), "before": starts}))
@@ -95,7 +96,7 @@ def write_store(tokens: PackedIds, path: str, max_bits: int = 18, shard_ids: int
     start = F.col("before") + F.sum("n_tokens").over(so_far) - F.col("n_tokens")
     (
         _pack(rows, CanonicalCode(lengths), id_type)
-        .join(F.broadcast(shard_starts), "shard", "left")
+        .join(shard_starts, "shard", "left")
         .repartitionById(shards, "shard")
         .sortWithinPartitions(*order)
         .select("doc_id", start.alias("start"), "n_tokens", "checkpoints", "payload")

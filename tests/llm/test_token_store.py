@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from rxlake.llm import huffman, queries, token_store
@@ -79,6 +80,22 @@ def test_a_range_of_long_documents_is_spread_over_many_files(spark, tmp_path):
     assert max(sum(pq.read_table(file)["n_tokens"].to_pylist()) for file in files) < 25_000
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("256k", True), ("1", False)])
+def test_starts_are_broadcast_only_while_small(spark, tmp_path, configure, monkeypatch, capsys, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    write, path = DataFrameWriter.parquet, str(tmp_path / "store")
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    rows_of_ids = spark.range(100, numPartitions=2).selectExpr("id AS doc_id", "binary('ababcd') AS ids")
+    token_store.write_store(token_store.PackedIds(rows_of_ids, 2**16), path)
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert sorted(rows(token_store.read_store(spark, path), "doc_id", "start")) == [(n, 3 * n) for n in range(100)]
+
+
 @pytest.mark.parametrize("texts", [[], [None], [*ODD_TEXTS, prose(random.Random(2), 100_000)]], ids=len)
 def test_the_query_gives_the_ids_of_the_library(spark, tmp_path, texts):
     library, expected, start = Tokenizer.from_file(tokenizer_file()), [], 0
