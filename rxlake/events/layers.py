@@ -129,7 +129,7 @@ def build_silver(
         bronze = read_bronze(lake, domain)
     classified = classify(bronze, domain)
     if validator:
-        classified, passed = materialize(classified), F.size("quarantine_reasons") == 0
+        classified, passed = materialize(classified, compression="zstd"), F.size("quarantine_reasons") == 0
         classified = classified.where(~passed).unionByName(with_reasons(validator(classified.where(passed))))
     routed, counts = counted(
         classified.withColumn("layer", F.expr("IF(size(quarantine_reasons) = 0, 'silver', 'quarantine')")),

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from rxlake.events.domains import PO_CREATED, SALE_CANCELLED, SALE_CREATED
 from rxlake.events.rules import Rule, broken_rules
 from rxlake.inputs import Inputs
-from rxlake.operators.joins import lookup
+from rxlake.operators.joins import distinct_keys, lookup
+from rxlake.storage.scratch import materialize
 
 
 def unknown_references(events: DataFrame, inputs: Inputs) -> DataFrame:
@@ -13,6 +14,9 @@ def unknown_references(events: DataFrame, inputs: Inputs) -> DataFrame:
 
     Only the fields that the events have are tested, and a null id breaks no rule. Orders and sales are
     looked up among all the given events, so one rejection never causes another.
+
+    The tables grow with the events, so joining the two would shuffle every event, raw text included,
+    once per reference. Instead the ids are compared on their own, and the events meet only the unknown ones.
     """
     orders, sales = (events.where(f"event_type = '{created}'") for created in (PO_CREATED, SALE_CREATED))
     references = (
@@ -26,7 +30,14 @@ def unknown_references(events: DataFrame, inputs: Inputs) -> DataFrame:
     resolved, rules = events, []
     for code, field, table, key, event_types in references:
         if field in events.columns:
-            known = table.selectExpr(f"{key} AS {field}", f"true AS _found_{field}").distinct()
-            resolved = lookup(resolved, known, [field])
-            rules.append(Rule(code, f"{field} IS NOT NULL AND _found_{field} IS NULL", event_types))
+            unknown = _unknown_ids(events, field, table, key).selectExpr(field, f"true AS _unknown_{field}")
+            resolved = lookup(resolved, unknown, [field])
+            rules.append(Rule(code, f"_unknown_{field}", event_types))
     return resolved.select(*events.columns, broken_rules(rules).alias("violations"))
+
+
+def _unknown_ids(events: DataFrame, field: str, table: DataFrame, key: str) -> DataFrame:
+    """The distinct ids in a field that are the key of no table row, broadcast if their measured size allows."""
+    named = events.select(field).dropna().distinct()
+    known = table.selectExpr(f"{key} AS {field}").distinct()
+    return distinct_keys(materialize(named.join(known, field, "left_anti")), [field])

@@ -1,13 +1,15 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from rxlake.catalog import all_queries
-from rxlake.events.domains import SALES
+from rxlake.events.domains import DOMAINS, SALES
 from rxlake.events.layers import build_silver
+from rxlake.events.references import unknown_references
 from rxlake.events.silver import silver_events
 from rxlake.operators import joins
 from rxlake.operators.frames import summarize
@@ -17,7 +19,7 @@ from rxlake.reports.finance import TAXED_LINE_FIELDS
 from rxlake.storage.scratch import materialize
 from rxlake.warehouse.dimensions import refresh_dimensions
 from rxlake.warehouse.facts import load_facts
-from tests.support import MASTER, START, bronze, event, frame
+from tests.support import MASTER, START, bronze, event, frame, make_inputs
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SPLIT_SMALL_JOINS = {
@@ -113,6 +115,18 @@ def test_records_are_parsed_in_full_only_once_even_if_a_key_is_hot(spark, lake,
     assert [text.count("from_json(") for text in full_parses] == [1]
 
 
+@pytest.mark.parametrize("domain", DOMAINS, ids=lambda domain: domain.name)
+def test_a_reference_check_does_not_shuffle_the_events_again(spark, lake, tmp_path, configure, written_plans, domain):
+    configure(NO_BROADCASTS)
+    kinds = ("STOCK_SOLD", "PO_CREATED", "SALE_CREATED")
+    log = [event(kind, product_id=product) for kind in kinds for product in ("p1", "p9")]
+    inputs = make_inputs(spark, tmp_path, topic_records=log, master_extracts=MASTER, invoices=[{"sale_id": "sale1"}])
+    assert build_silver(lake, domain, inputs.records, partial(unknown_references, inputs=inputs)) == (2, 1, 1)
+    ranking, routing = (text for text in written_plans if "raw_event" in text)
+    assert ranking.count("Exchange") == 1
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", routing)
+
+
 def test_a_fact_load_splits_a_hot_product_and_writes_by_month(spark, lake, configure, monkeypatch, plan):
     refresh_dimensions(lake, frame(spark, "master_extracts", MASTER))
     sale = silver_events(bronze(spark, [event("SALE_CREATED")]), SALES).drop("event_id")

@@ -6,6 +6,8 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
+import pytest
+
 from rxlake import period
 from rxlake.definitions import definition
 from rxlake.events import layers
@@ -14,6 +16,7 @@ from rxlake.events.references import unknown_references
 from rxlake.inputs import Inputs
 from rxlake.monitoring import daily
 from rxlake.monitoring.queries import alert_board
+from rxlake.operators import joins
 from rxlake.plans import operator_stock, publish, repairs
 from rxlake.plans.live_load import load_live_silver
 from rxlake.streaming.silver import stream_silver
@@ -119,6 +122,23 @@ def test_a_validator_that_joins_other_tables_moves_orphans_to_quarantine(spark,
     ]
 
 
+@pytest.mark.parametrize("limit", [10**6, 0], ids=["few unknown ids", "too many to broadcast"])
+def test_each_event_gets_one_verdict_though_ids_repeat_or_are_null(spark, tmp_path, configure, monkeypatch, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    verdicts = [
+        ("e1", "SALE_CREATED", "p9", "sale9", None, "unknown_product,unknown_sale"),
+        ("e1", "SALE_CREATED", "p1", "sale1", "e9", ""),
+        (None, "SALE_CREATED", None, None, None, ""),
+        (None, "SALE_CANCELLED", "P1", "sale1", "e1", "unknown_product"),
+        ("e2", "SALE_CANCELLED", "p1", "", "e9", "unknown_sale,unknown_original"),
+    ]
+    schema = "event_id string, event_type string, product_id string, sale_id string, original_event_id string"
+    events = spark.createDataFrame([verdict[:-1] for verdict in verdicts * 2], schema)
+    inputs = make_inputs(spark, tmp_path, master_extracts=MASTER * 2, invoices=[{"sale_id": "sale1"}, {}] * 2)
+    assert bag(unknown_references(events, inputs)) == dict.fromkeys(verdicts, 2)
+
+
 def test_only_copies_that_say_something_else_are_drift(spark, lake, tmp_path):
     sales = [event("SALE_CREATED", name) for name in ("same", "more", "none")]
     first = make_inputs(spark, tmp_path, topic_records=sales)
